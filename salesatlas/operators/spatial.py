@@ -1,0 +1,162 @@
+"""Exact radius and nearest-neighbour searches on the globe, without comparing all pairs.
+
+Points are placed on the unit sphere, where the straight line between two of them orders pairs as
+the great circle does, and poles and the date line are nothing special. Space is cut into cubic
+cells, each summed up by the box around its points. A box that is wholly near enough, or too far,
+is settled at once however many points it holds; only the others are cut finer.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from salesatlas.operators.rows import union_all
+from salesatlas.storage.scratch import observed, pin
+
+EARTH_RADIUS_KM = 6371.0
+
+_AXES = ("x", "y", "z")
+_POINT = ("{}", "{}")
+_BOX = ("low_{}", "high_{}")
+_BOX_COLUMNS = [corner.format(axis) for corner in _BOX for axis in _AXES]
+# Each pass divides a cell's edge by this. A power of two makes the cells nest exactly.
+_SPLIT = 8
+# Lengths that differ by less, some micrometres on the ground, count as equal.
+_TOLERANCE = 1e-12
+
+
+def on_sphere(rows: DataFrame, latitude: str = "latitud", longitude: str = "longitud") -> DataFrame:
+    """The rows whose degrees are present and in range, with their position as `x`, `y`, `z`."""
+    located = rows.where(F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180))
+    north, east = F.radians(latitude), F.radians(longitude)
+    position = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return located.withColumns(dict(zip(_AXES, position)))
+
+
+def sum_within(points: DataFrame, key: str, radius_km: float, values: Sequence[str]) -> DataFrame:
+    """For each point's key, the sums of some columns over all points within the radius of it."""
+    near = _cells_within(points, key, radius_km, values)
+    return near.groupBy(key).agg(*(F.sum(name).alias(name) for name in values))
+
+
+def links_within(points: DataFrame, key: str, radius_km: float) -> DataFrame:
+    """Edges between keys with the same components as the pairs within the radius would have.
+
+    The points of a first-pass cell are all near each other, so one link to its smallest key stands
+    for a link to any of them. A point thus has a bounded number of edges however dense the area.
+    """
+    return _cells_within(points, key, radius_km, ()).select(key, "anchor")
+
+
+def nearest(
+    probes: DataFrame, probe_key: str, sites: DataFrame, site_key: str, max_candidates: int = 64
+) -> DataFrame:
+    """For each probe, the nearest site however far, and the `distance_km` to it.
+
+    Among equally near sites the smallest key wins. Each cell of probes keeps the sites that could
+    be nearest to some point of its box, and is cut finer while it has more than `max_candidates`.
+    """
+    probes = pin(probes.select(probe_key, *_AXES))
+    sites = sites.groupBy(*_AXES).agg(F.min(site_key).alias(site_key))
+    site_at = ("site_{}", "site_{}")
+    candidates = sites.withColumnsRenamed({axis: f"site_{axis}" for axis in _AXES})
+    site_columns = candidates.columns
+
+    edge, pairs = 2.0**-4, []
+    candidates, parent = candidates.withColumn("parent", _whole_globe(site_key)), _whole_globe("x")
+    while True:
+        boxes = probes.groupBy(parent.alias("parent"), _cell(edge).alias("cell")).agg(*_box())
+        offers = candidates.join(boxes, "parent")
+        bounds = offers.groupBy("cell").agg(F.min(_farthest(site_at, _BOX)).alias("bound"))
+        kept = offers.join(bounds, "cell").where(_closest(site_at, _BOX) <= F.col("bound") + _TOLERANCE)
+        kept = pin(kept.select("cell", *site_columns, _is_point().alias("is_point")))
+        crowded = kept.where(~F.col("is_point")).groupBy("cell").count()
+        crowded, observation = observed(crowded.where(F.col("count") > max_candidates), n=F.count("*"))
+        crowded = pin(crowded)
+        settled = kept.join(crowded, "cell", "left_anti")
+        pairs.append(probes.withColumn("cell", _cell(edge)).join(settled, "cell"))
+        if not observation.get["n"]:
+            break
+        candidates = kept.join(crowded, "cell", "left_semi").select(F.col("cell").alias("parent"), *site_columns)
+        parent, edge = _cell(edge), edge / _SPLIT
+
+    chord = _closest(site_at, _POINT)
+    best = union_all(*pairs).groupBy(probe_key).agg(
+        F.min(F.struct(F.round(chord / _TOLERANCE), site_key, chord.alias("chord"))).alias("best")
+    )
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.col("best.chord") / 2, F.lit(1.0)))
+    return best.select(probe_key, f"best.{site_key}", distance.alias("distance_km"))
+
+
+def _whole_globe(column: str) -> Column:
+    return F.isnan(F.col(column).cast("double"))
+
+
+def _cells_within(points: DataFrame, key: str, radius_km: float, values: Sequence[str]) -> DataFrame:
+    """For each point's key, cells that together hold exactly the points within the radius.
+
+    A cell comes with the sums of `values`, and the smallest key of its first-pass cell as `anchor`.
+    """
+    reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + _TOLERANCE
+    points = pin(points.select(key, *_AXES, *values))
+
+    # A ball lies within two cells along each axis if they are as wide as it is.
+    edge = 2 * reach
+    lowest = [f"floor(({axis} - {reach!r}d) / {edge!r}d)" for axis in _AXES]
+    corners = ", ".join(
+        "array({})".format(", ".join(f"{low} + {corner >> bit & 1}" for bit, low in enumerate(lowest)))
+        for corner in range(8)
+    )
+    open_pairs = points.selectExpr(
+        key, *_AXES, f"explode(array({corners})) AS parent", "CAST(NULL AS bigint) AS anchor"
+    )
+    settled = []
+    while True:
+        cells = points.groupBy(_cell(edge).alias("parent"), _cell(edge / _SPLIT).alias("cell")).agg(
+            *_box(), F.min(key).alias("smallest"), *(F.sum(name).alias(name) for name in values)
+        )
+        pairs = (
+            open_pairs.join(cells, "parent")
+            .where(_closest(_POINT, _BOX) <= reach)
+            .withColumn("anchor", F.coalesce("anchor", "smallest"))
+            .withColumn("inside", (_farthest(_POINT, _BOX) <= reach) | _is_point())
+            .drop("parent", "smallest", *_BOX_COLUMNS)
+        )
+        pairs, observation = observed(pairs, open=F.count_if(~F.col("inside")))
+        pairs = pin(pairs)
+        settled.append(pairs.where("inside"))
+        if not observation.get["open"]:
+            return union_all(*settled)
+        open_pairs = pairs.where("NOT inside").selectExpr(key, *_AXES, "cell AS parent", "anchor")
+        edge /= _SPLIT
+
+
+def _cell(edge: float) -> Column:
+    return F.array(*(F.floor(F.col(axis) / edge) for axis in _AXES))
+
+
+def _box() -> list[Column]:
+    lows = [F.min(axis).alias(f"low_{axis}") for axis in _AXES]
+    return lows + [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
+
+
+def _is_point() -> Column:
+    return _farthest(_BOX, _BOX) < _TOLERANCE
+
+
+def _closest(one: tuple[str, str], other: tuple[str, str]) -> Column:
+    """The least distance between two boxes, each given as name patterns for its two corners."""
+    return _length(f"greatest({one[0]} - {other[1]}, {other[0]} - {one[1]}, 0d)")
+
+
+def _farthest(one: tuple[str, str], other: tuple[str, str]) -> Column:
+    return _length(f"greatest({one[1]} - {other[0]}, {other[1]} - {one[0]})")
+
+
+def _length(along_axis: str) -> Column:
+    squares = (f"pow({along_axis.replace('{}', axis)}, 2)" for axis in _AXES)
+    return F.expr(f"sqrt({' + '.join(squares)})")

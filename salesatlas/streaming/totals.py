@@ -1,0 +1,38 @@
+"""Adding a batch's totals to stored ones."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesatlas.schema import Table
+from salesatlas.storage.scratch import observed, pin
+from salesatlas.storage.store import Draft, Partition
+
+
+def add_totals(
+    draft: Draft, table: Table, delta: DataFrame, on: Sequence[str], totals: Sequence[str]
+) -> list[Partition]:
+    """Add `totals` to the rows of a partitioned table that match `on`, and insert the others.
+
+    Nulls match each other and are skipped in sums. A matched row keeps its other columns, its key
+    among them. Only the partitions that the batch touches are read and written; they are returned.
+    """
+    delta, observation = observed(
+        table.conform(delta), partitions=F.collect_set(F.struct(*table.partition_by))
+    )
+    delta = pin(delta)
+    partitions = observation.get["partitions"]
+
+    group = list(dict.fromkeys([*on, *table.partition_by]))
+    others = [name for name in table.columns if name not in (*group, *totals)]
+    both = draft.read(table, partitions).withColumn("is_new", F.lit(False))
+    both = both.unionByName(delta.withColumn("is_new", F.lit(True)))
+    summed = both.groupBy(*group).agg(
+        *(F.sum(name).alias(name) for name in totals),
+        *(F.min_by(name, "is_new").alias(name) for name in others),
+    )
+    draft.replace(table, summed, partitions)
+    return partitions
