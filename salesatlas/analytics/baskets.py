@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.operators.joins import look_up
 from salesatlas.operators.ranking import largest_first, top_per_group
 from salesatlas.operators.rows import union_all
 from salesatlas.storage.scratch import observed, pin, stage
@@ -143,11 +144,16 @@ def _add_wide_baskets(shared: DataFrame, wide_items: DataFrame, count: int) -> D
         count + 1,
     )
     pair = ["productoid", "companion_id"]
-    wide_only = kinds.join(pin(best), "kind").select(*pair, F.col("overlap").alias("total"))
+    wide_only = (
+        look_up(kinds, best, "kind")
+        .where("productoid <> companion_id")
+        .select(*pair, F.col("overlap").alias("total"))
+    )
     with_overlap = (
         shared.join(kinds, "productoid", "left")
         .join(other_kinds, "companion_id", "left")
         .join(overlaps, ["kind", "other_kind"], "left")
         .select(*pair, (F.col("shared_orders") + F.coalesce("overlap", F.lit(0))).alias("total"))
     )
-    return union_all(with_overlap, wide_only).groupBy(*pair).agg(F.max("total").alias("shared_orders"))
+    both = union_all(with_overlap, wide_only)
+    return both.groupBy(*pair).agg(F.max("total").alias("shared_orders"))

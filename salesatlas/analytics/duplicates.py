@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesatlas.functions.text import clean_text
 from salesatlas.operators.components import with_component
-from salesatlas.storage.scratch import pin, stage
+from salesatlas.operators.joins import look_up
 
 
 def shared_contact_links(customers: DataFrame) -> DataFrame:
@@ -27,14 +27,16 @@ def shared_contact_links(customers: DataFrame) -> DataFrame:
         .agg(F.min("clienteid").alias("smallest"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return holders.join(stage(shared), "contact").select("clienteid", "smallest")
+    return look_up(holders, shared, "contact").select("clienteid", "smallest")
 
 
 def duplicate_groups(customers: DataFrame) -> DataFrame:
     """Each customer with their group, which is everyone reachable through shared contacts."""
-    homes = customers.select("clienteid", "ciudadid")
-    members = pin(with_component(homes, "clienteid", shared_contact_links(customers), "group_id"))
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.count_distinct("ciudadid").alias("city_count")
+    return with_component(
+        customers.select("clienteid", "ciudadid"),
+        "clienteid",
+        shared_contact_links(customers),
+        "group_id",
+        group_size=F.count("*"),
+        city_count=F.count_distinct("ciudadid"),
     )
-    return members.join(pin(groups), "group_id").select("clienteid", *groups.columns)

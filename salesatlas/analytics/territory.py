@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from salesatlas.functions.money import money_or_zero
 from salesatlas.geography.gazetteer import populated_places
 from salesatlas.operators.components import with_component
-from salesatlas.operators.spatial import links_within, nearest, on_sphere, sum_within
+from salesatlas.operators.grid import on_sphere
+from salesatlas.operators.nearest import nearest
+from salesatlas.operators.radius import links_within, sum_within
 from salesatlas.sources.tables import Sources
-from salesatlas.storage.scratch import pin, stage
+from salesatlas.storage.scratch import stage
 from salesatlas.warehouse.sales import AMOUNT, located_order_totals
 
 
@@ -18,7 +20,8 @@ def city_sales(sources: Sources) -> DataFrame:
     """Every city's key and coordinates, with its net sales as `amount`."""
     totals = located_order_totals(sources).groupBy("ciudadid").agg(F.sum(AMOUNT).alias(AMOUNT))
     cities = sources.cities.join(totals, "ciudadid", "left")
-    return stage(cities.select("ciudadid", "latitud", "longitud", money_or_zero(AMOUNT).alias("amount")))
+    amount = money_or_zero(AMOUNT).alias("amount")
+    return stage(cities.select("ciudadid", "latitud", "longitud", amount))
 
 
 def sales_within_radius(cities: DataFrame, radius_km: float) -> DataFrame:
@@ -34,11 +37,8 @@ def sales_within_radius(cities: DataFrame, radius_km: float) -> DataFrame:
 def market_areas(cities: DataFrame, link_km: float) -> DataFrame:
     """Each row of `city_sales` with its area: all cities that it reaches by hops of `link_km`."""
     links = links_within(on_sphere(cities), "ciudadid", link_km)
-    members = pin(with_component(cities, "ciudadid", links, "area_id"))
-    areas = members.groupBy("area_id").agg(
-        F.count("*").alias("area_cities"), F.sum("amount").alias("area_amount")
-    )
-    return members.join(pin(areas), "area_id").select("ciudadid", *areas.columns)
+    totals = {"area_cities": F.count("*"), "area_amount": F.sum("amount")}
+    return with_component(cities, "ciudadid", links, "area_id", **totals)
 
 
 def nearest_cities(gazetteer_lines: DataFrame, cities: DataFrame) -> DataFrame:

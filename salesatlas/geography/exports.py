@@ -12,15 +12,15 @@ from salesatlas.session import run_together
 from salesatlas.storage.exports import export_inserts, write_csv
 
 
-def write_city_script(catalog: DataFrame, folder: str) -> None:
-    """Write the script that empties and reloads the city table."""
-    export_inserts({CITIES.name: catalog}, folder)
+def city_script(catalog: DataFrame) -> DataFrame:
+    """The statements that empty and reload the city table."""
+    return export_inserts({CITIES.name: catalog})
 
 
-def write_hierarchy_script(hierarchy: Hierarchy, folder: str) -> None:
-    """Write the script that empties and reloads the three levels."""
+def hierarchy_script(hierarchy: Hierarchy) -> DataFrame:
+    """The statements that empty and reload the three levels."""
     tables = {level.name: rows for level, rows in hierarchy.tables().items()}
-    export_inserts(tables, folder, commit_deletes=True)
+    return export_inserts(tables, commit_deletes=True)
 
 
 def write_coded_csv(areas: DataFrame, folder: str) -> None:
@@ -28,8 +28,8 @@ def write_coded_csv(areas: DataFrame, folder: str) -> None:
 
     def write(level: Table) -> None:
         name = f"{level.name}.csv"
-        values = ["codigo", "nombre"] if level == PROVINCES else ["codigo", "padre_codigo", "nombre"]
-        ordered = areas.where(is_level(level)).orderBy(*SOURCE_ORDER).select(*values)
-        write_csv(ordered.toDF(*CSV_COLUMNS[name]), f"{folder}/{name}")
+        ordered = areas.where(is_level(level)).orderBy(*SOURCE_ORDER)
+        values = ordered.select("codigo", *([] if level == PROVINCES else ["padre_codigo"]), "nombre")
+        write_csv(values.toDF(*CSV_COLUMNS[name]), f"{folder}/{name}")
 
     run_together(areas.sparkSession, *(partial(write, level) for level in LEVELS))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from salesatlas.functions.numbers import parse_coordinates
 from salesatlas.functions.text import empty_to_null, null_to_empty, strip
+from salesatlas.operators.joins import look_up
 from salesatlas.operators.rows import dedup_last, with_column_once
 from salesatlas.sources.archives import scan_zipped_text
 from salesatlas.sources.text_files import scan_lines, tab_fields
-from salesatlas.storage.scratch import stage
+from salesatlas.storage.scratch import pin
 
 # The gazetteer's layout: how many fields a whole line has, and where those in use stand.
 FIELD_COUNT = 19
@@ -71,7 +72,7 @@ def lookup_province_name(places: DataFrame, admin_lines: DataFrame, country: Col
         "provincia": F.coalesce("admin_name", empty_to_null("province_code")),
         "province_known": F.col("admin_name").isNotNull(),
     }
-    joined = coded.join(stage(admin_names(admin_lines)), "admin_code", "left")
+    joined = look_up(coded, admin_names(admin_lines), "admin_code", "left")
     return joined.withColumns(named).drop("admin_code", "admin_name", "province_code")
 
 
@@ -88,15 +89,15 @@ def audit_lines(lines: DataFrame, admin_lines: DataFrame, country: str) -> DataF
     """
     rejection = F.when(~is_whole(), "short").when(~_is_populated(), "not_populated")
     judged = _split(lines).withColumns({"field_count": F.size("fields"), "outcome": rejection})
-    judged = with_identity(lookup_province_name(project_cities(judged), admin_lines, F.lit(country)))
-    judged = stage(judged.select("line_no", "field_count", "outcome", "province_known", *IDENTITY))
+    judged = lookup_province_name(project_cities(judged), admin_lines, F.lit(country))
+    basics = ("line_no", "field_count", "outcome")
+    judged = pin(with_identity(judged).select(*basics, "province_known", *IDENTITY))
 
-    rejected = judged.where(F.col("outcome").isNotNull()).select("line_no", "field_count", "outcome")
+    rejected = judged.where(F.col("outcome").isNotNull()).select(*basics)
     places = judged.where(F.col("outcome").isNull())
     firsts = places.groupBy(*IDENTITY).agg(F.min("line_no").alias("first"), F.count("*").alias("n"))
-    repeated = stage(firsts.where(F.col("n") > 1))
     first_line_no = F.coalesce("first", "line_no")
-    audited = places.join(repeated, list(IDENTITY), "left").select(
+    audited = look_up(places, firsts.where(F.col("n") > 1), IDENTITY, "left").select(
         "line_no",
         "field_count",
         F.when(first_line_no == F.col("line_no"), "kept").otherwise("duplicate").alias("outcome"),

@@ -6,12 +6,14 @@ Between the steps all levels travel in one frame of *areas*, with the columns `n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.functions.numbers import hierarchy_code, two_digit_code
+from salesatlas.operators.joins import look_up
 from salesatlas.operators.numbering import number_rows, ordinal_in_parent
 from salesatlas.operators.rows import dedup_first, dedup_last, drop_incomplete, union_all
 from salesatlas.schema import CANTONS, PARISHES, PROVINCES, Table
@@ -138,44 +140,50 @@ def build_hierarchy_codes(tuples: DataFrame) -> DataFrame:
     parents = dedup_last(cantons, ["own_id"], SOURCE_ORDER).selectExpr(
         "own_id AS parent_id", "codigo AS padre_codigo"
     )
-    parishes = _coded(attach_parent(numbered.where(is_level(PARISHES)), pin(parents), "parent_id"))
+    parishes = _coded(attach_parent(numbered.where(is_level(PARISHES)), parents, "parent_id"))
     levels = (provinces, cantons, parishes)
     return union_all(*(level.select(*AREA_VALUES, *SOURCE_ORDER) for level in levels))
 
 
 def attach_parent(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     """Add the parent's columns to each child. Orphans are dropped, and so in turn are theirs."""
-    return children.join(parents, on)
+    return look_up(children, parents, on)
 
 
 def build_hierarchy_tables(areas: DataFrame) -> Hierarchy | None:
-    """Key the areas, or return None if some level has none at all.
+    """All `keyed_levels` of some areas, or None if a level has no areas at all."""
+    levels = list(keyed_levels(areas))
+    return Hierarchy(*levels) if levels else None
 
-    Level by level, incomplete rows and orphans are dropped, the first row of each code is kept,
+
+def keyed_levels(areas: DataFrame) -> Iterator[DataFrame]:
+    """The keyed provinces, then cantons, then parishes; nothing if a level has no areas at all.
+
+    In each level, incomplete rows and orphans are dropped, the first row of each code is kept,
     and the codes are numbered from 1 in their order as text.
     """
     areas, observation = observed(areas, levels=F.collect_set("nivel"))
     areas = pin(areas)
     if len(observation.get["levels"]) < len(LEVELS):
-        return None
+        return
 
-    keyed: list[DataFrame] = []
-    for level, parent in zip(LEVELS, (None, *LEVELS)):
+    parents = None
+    for level in LEVELS:
         rows = drop_incomplete(areas.where(is_level(level)), ["codigo", "nombre"])
-        if parent:
-            parents = keyed[-1].select(parent.key, F.col("codigo").alias("padre_codigo"))
+        if parents is not None:
             rows = attach_parent(rows, parents, "padre_codigo")
         columns = [name for name in level.columns if name in rows.columns]
         first = dedup_first(rows.select(*columns, *SOURCE_ORDER), ["codigo"], SOURCE_ORDER)
-        numbered = number_rows(first.select(*columns), ["codigo"], level.key)
-        keyed.append(numbered.select(level.key, *columns))
-    return Hierarchy(*keyed)
+        keyed = number_rows(first.select(*columns), ["codigo"], level.key)
+        yield keyed.select(level.key, *columns)
+        parents = keyed.select(level.key, F.col("codigo").alias("padre_codigo"))
 
 
 def code_collisions(areas: DataFrame) -> DataFrame:
     """The codes that several areas of a level hold, and in how many names and parents they differ."""
     return (
-        areas.groupBy("nivel", "codigo")
+        drop_incomplete(areas, ["codigo"])
+        .groupBy("nivel", "codigo")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("nombre").alias("name_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesatlas.functions import text
 from salesatlas.geography.gazetteer import admin_names, populated_places
 from salesatlas.geography.hierarchy import Hierarchy
+from salesatlas.operators.joins import look_up
 
 
 def match_by_name(
@@ -25,7 +26,8 @@ def match_by_name(
     keys = provinces.groupBy(comparable("nombre").alias("_name")).agg(
         F.min("provinciaid").alias(key_as)
     )
-    return rows.withColumn("_name", comparable("provincia")).join(keys, "_name", "left").drop("_name")
+    named = rows.withColumn("_name", comparable("provincia"))
+    return look_up(named, keys, "_name", "left").drop("_name")
 
 
 def with_customer_count(cities: DataFrame, customers: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def link_parishes(cities: DataFrame, hierarchy: Hierarchy) -> DataFrame:
             *(F.when(only_one, F.max(column)).alias(column) for column in link),
         )
     )
-    linked = by_name(cities, "nombre").join(parishes, names, "left")
+    linked = look_up(by_name(cities, "nombre"), parishes, names, "left")
     return linked.select("ciudadid", "candidates", *link).fillna({"candidates": 0})
 
 

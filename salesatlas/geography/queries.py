@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from salesatlas.functions.text import repair_mojibake
 from salesatlas.geography import cities, hierarchy, matching
-from salesatlas.geography.exports import write_city_script, write_hierarchy_script
+from salesatlas.geography.exports import city_script, hierarchy_script
 from salesatlas.geography.gazetteer import audit_lines
 from salesatlas.operators.keys import assign_keys
-from salesatlas.operators.rows import union_all
+from salesatlas.operators.numbering import number_in_order
+from salesatlas.operators.rows import union_labelled
 from salesatlas.schema import (
     ADMIN_CODE_LINES,
     CHANGES,
@@ -21,13 +22,11 @@ from salesatlas.schema import (
     HIERARCHY_FILES,
     PROVINCES,
 )
-from salesatlas.session import literal_rows
 from salesatlas.sources.archives import unzip_blocks
 from salesatlas.sources.changes import apply_changes, keyless_changes
 from salesatlas.sources.headed_csv import check_csv
 from salesatlas.sources.tables import open_table, open_tables
-from salesatlas.sources.text_files import count_lines, scan_lines
-from salesatlas.storage.exports import write_csv
+from salesatlas.storage.exports import write_csv, write_script
 from salesatlas.storage.scratch import pin, scratch_folder
 from salesatlas.storage.store import Store
 
@@ -95,16 +94,12 @@ def hierarchy_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes held by several areas, in the dumps' edition and in the CSV files' apart."""
     files = open_table(spark, data_dir, HIERARCHY_FILES)
-    editions = {
-        "dump": hierarchy.build_hierarchy_codes(pin(hierarchy.dump_tuples(files))),
-        "csv": hierarchy.csv_areas(files),
+    from_dumps = hierarchy.build_hierarchy_codes(pin(hierarchy.dump_tuples(files)))
+    collisions = {
+        "dump": hierarchy.code_collisions(from_dumps),
+        "csv": hierarchy.code_collisions(hierarchy.csv_areas(files)),
     }
-    return union_all(
-        *(
-            hierarchy.code_collisions(areas).select(F.lit(edition).alias("edition"), "*")
-            for edition, areas in editions.items()
-        )
-    )
+    return union_labelled("edition", collisions)
 
 
 def province_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,37 +112,38 @@ def hierarchy_admin_crosscheck(
 ) -> DataFrame:
     """The hierarchy's provinces against the gazetteer's, with the places under each."""
     files, *lines = open_tables(spark, data_dir, HIERARCHY_FILES, GAZETTEER_LINES, ADMIN_CODE_LINES)
-    return matching.crosscheck_provinces(_csv_hierarchy(files).provinces, *lines, country)
+    provinces = next(hierarchy.keyed_levels(hierarchy.csv_areas(files)), PROVINCES.empty(spark))
+    return matching.crosscheck_provinces(provinces, *lines, country)
 
 
 def city_csv_export(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
     """Export the city catalog as CSV and return the written lines, the header once as line 0."""
     folder = scratch_folder(spark, "cities-csv")
     write_csv(_catalog(spark, data_dir, country), folder)
-    lines = scan_lines(spark, folder)
-    is_header = F.col("line_text").startswith(CITIES.key)
-    header = lines.where(is_header).select(F.lit(0).cast("bigint").alias("line_no"), "line_text")
-    return header.distinct().unionByName(count_lines(lines.where(~is_header)))
+    lines = spark.read.text(folder, lineSep="\n").toDF("line_text")
+    key = F.substring_index("line_text", ",", 1).try_cast("bigint")
+    lines = lines.select(F.coalesce(key, F.lit(0)).alias("line_no"), "line_text")
+    return lines.where("line_no = 0").distinct().union(lines.where("line_no > 0"))
 
 
 def city_insert_script(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
-    """Export the city catalog as a reload script and return the written statements."""
-    folder = scratch_folder(spark, "cities-sql")
-    write_city_script(_catalog(spark, data_dir, country), folder)
-    return count_lines(scan_lines(spark, folder))
+    """Export the city catalog as a reload script and return its numbered statements."""
+    return _exported(city_script(_catalog(spark, data_dir, country)))
 
 
 def hierarchy_insert_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the keyed hierarchy as a reload script and return the written statements.
+    """Export the keyed hierarchy as a reload script and return its numbered statements.
 
-    An empty hierarchy gives no script, rather than one that only deletes.
+    An empty hierarchy gives no statements, rather than a script that only deletes.
     """
     keyed = _csv_hierarchy(open_table(spark, data_dir, HIERARCHY_FILES))
-    if keyed.provinces.isEmpty():
-        return literal_rows(spark, [], "line_no bigint, line_text string")
-    folder = scratch_folder(spark, "hierarchy-sql")
-    write_hierarchy_script(keyed, folder)
-    return count_lines(scan_lines(spark, folder))
+    return _exported(hierarchy_script(keyed).where(F.lit(not keyed.provinces.isEmpty())))
+
+
+def _exported(statements: DataFrame) -> DataFrame:
+    script = number_in_order(statements, "line_no").select("line_no", "line_text")
+    write_script(script, scratch_folder(script.sparkSession, "script"))
+    return script
 
 
 def _catalog(spark: SparkSession, data_dir: str, country: str) -> DataFrame:

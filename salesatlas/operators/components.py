@@ -11,13 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesatlas.storage.scratch import observed, pin, stage
+from salesatlas.operators.joins import look_up
+from salesatlas.storage.scratch import observed, pin
 
-# Once this few edges are left (16 MB), one task finishes faster than any further pass could start.
-FINISHING_EDGES = 1_000_000
+# Once this few edges are left (4 MB), a task finishes them faster than another pass could start.
+FINISHING_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
@@ -25,40 +26,54 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
 
     `edges` has two bigint columns; their direction doesn't matter.
     """
-    labels = _label(edges.toDF("a", "b"), finishing_edges, depth=0)
-    smallest = stage(labels.groupBy("label").agg(F.min("node").alias("component")))
-    return labels.join(smallest, "label").select("node", "component")
-
-
-def with_component(rows: DataFrame, key: str, edges: DataFrame, name: str) -> DataFrame:
-    """Add each row's component under the given name. An unlinked row is its own."""
-    components = connected_components(edges).withColumnRenamed("node", key)
-    joined = rows.join(components, key, "left")
-    return joined.withColumn(name, F.coalesce("component", key)).drop("component")
-
+    edges, passes = edges.toDF("a", "b"), []
+    while True:
+        proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, observation = observed(proper.distinct(), count=F.count("*"))
+        edges = pin(edges)
+        if observation.get["count"] <= finishing_edges:
+            break
+        passes.append(pin(_leaders(edges, seed=len(passes))))
+        for end in ("a", "b"):
+            merged = edges.join(passes[-1].withColumnRenamed("node", end), end)
+            edges = merged.drop(end).withColumnRenamed("leader", end)
+
+    components = _finish(edges)
+    if not passes:
+        return components
+    for leaders in reversed(passes):
+        followers = leaders.join(components.toDF("leader", "label"), "leader", "left")
+        components = pin(followers.select("node", F.coalesce("label", "leader").alias("label")))
+    smallest = components.groupBy("label").agg(F.min("node").alias("component"))
+    return look_up(components, smallest, "label").select("node", "component")
+
+
+def with_component(
+    rows: DataFrame, key: str, edges: DataFrame, name: str, **totals: Column
+) -> DataFrame:
+    """Each row's key, its component under the given name, and aggregates over that component.
+
+    A row without edges is a component of its own.
+    """
+    components = connected_components(edges).toDF(key, name)
+    members = pin(rows.join(components, key, "left").withColumn(name, F.coalesce(name, key)))
+    groups = members.groupBy(name).agg(*(total.alias(alias) for alias, total in totals.items()))
+    return look_up(members, groups, name).select(key, name, *totals)
 
-def _label(edges: DataFrame, finishing_edges: int, depth: int) -> DataFrame:
-    """Each linked `node` with a `label`: one node of its component, the same for all of them."""
-    edges = edges.where(F.col("a") != F.col("b"))
-    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    edges, observation = observed(edges, count=F.count("*"))
-    edges = pin(edges)
-    if observation.get["count"] <= finishing_edges:
-        return pin(_label_in_one_task(edges))
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each linked `node` with the `leader` that it merges into."""
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    own, others = (F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("id")) for end in both_ways.columns)
-    leaders = pin(both_ways.groupBy("node").agg(F.min(F.least(own, others))["id"].alias("leader")))
-    for end in ("a", "b"):
-        merged = edges.join(leaders.withColumnRenamed("node", end), end)
-        edges = merged.drop(end).withColumnRenamed("leader", end)
+    choices = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id"))
+        for end in ("node", "other")
+    )
+    return both_ways.groupBy("node").agg(F.min(F.least(*choices))["id"].alias("leader"))
 
-    of_leaders = _label(edges, finishing_edges, depth + 1).withColumnRenamed("node", "leader")
-    labelled = leaders.join(of_leaders, "leader", "left")
-    return pin(labelled.select("node", F.coalesce("label", "leader").alias("label")))
 
+def _finish(edges: DataFrame) -> DataFrame:
+    """The components of a bounded number of edges, by hooking each root under its smallest peer."""
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack(batch.columns) for batch in batches]
         if not pairs:
@@ -71,6 +86,6 @@ def _label_in_one_task(edges: DataFrame) -> DataFrame:
                 root = root[root]
             ends = root[ends]
             ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
+        yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")
+    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

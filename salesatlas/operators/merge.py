@@ -25,13 +25,13 @@ def new_rows(source: DataFrame, target: DataFrame, on: Sequence[str]) -> DataFra
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, except that computing them fails if two have the same key."""
-    others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-    complaint = F.concat(F.lit("merge source repeats the key "), F.to_json(F.struct(*keys)))
+    others = [F.expr(f"first({name}) AS {name}") for name in rows.columns if name not in keys]
+    complaint = f"'merge source repeats the key ' || to_json(struct({', '.join(keys)}))"
     return (
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_copies"), *others)
-        .where(F.when(F.col("_copies") > 1, F.raise_error(complaint)).otherwise(True))
-        .select(*rows.columns)
+        .where(f"if(_copies > 1, raise_error({complaint}), true)")
+        .selectExpr(*rows.columns)
     )
 
 
@@ -41,32 +41,32 @@ def merge_upsert(
     on: Sequence[str],
     *,
     nulls_match: bool = False,
+    known_unique: bool = False,
 ) -> DataFrame:
-    """The rows of `target` after an upsert of `source`, which must not repeat a key.
+    """The rows of `target` after an upsert of `source`.
 
     A match takes every other column that the source has, nulls included, and keeps the rest. An
-    inserted row is null in the columns that the source lacks.
+    inserted row is null in the columns that the source lacks. A key that the source repeats is an
+    error; `known_unique` saves that check for a source that was grouped by the key.
 
     Two columns are added. `outcome` is 'inserted', 'updated', 'unchanged' for a match without a
     difference, or 'kept' for a row without a match. `previous` is the target's row before.
     """
-    assigned = [name for name in source.columns if name not in on]
-    old = target.withColumn("_found", F.lit(True)).alias("old")
-    new = require_unique(source, on).withColumn("_found", F.lit(True)).alias("new")
-    equal = "<=>" if nulls_match else "="
-    matches = F.expr(" AND ".join(f"old.{name} {equal} new.{name}" for name in on))
-    same = F.expr(" AND ".join(["TRUE", *(f"old.{name} <=> new.{name}" for name in assigned)]))
-    stored, arrived = F.col("old._found").isNotNull(), F.col("new._found").isNotNull()
-
-    def merged(name: str) -> Column:
-        if name not in source.columns:
-            return F.col(f"old.{name}")
-        return F.when(arrived, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+    old = target.selectExpr("*", "true AS _found").alias("old")
+    new = source if known_unique else require_unique(source, on)
+    new = new.selectExpr("*", "true AS _found").alias("new")
 
-    outcome = F.when(~stored, INSERTED).when(~arrived, KEPT).when(same, UNCHANGED)
-    previous = F.when(stored, F.struct(*(f"old.{name}" for name in target.columns)))
-    return old.join(new, matches, "full").select(
-        *(merged(name).alias(name) for name in target.columns),
-        outcome.otherwise(UPDATED).alias(OUTCOME),
-        previous.alias(PREVIOUS),
-    )
+    equal = "<=>" if nulls_match else "="
+    matches = " AND ".join(f"old.{name} {equal} new.{name}" for name in on)
+    same = " AND ".join(f"old.{name} <=> new.{name}" for name in source.columns)
+    values = {name: f"old.{name}" for name in target.columns}
+    previous = f"if(old._found, struct({', '.join(values.values())}), NULL)"
+    values |= {name: f"if(new._found, new.{name}, old.{name})" for name in source.columns}
+    outcome = f"""
+        CASE WHEN old._found IS NULL THEN '{INSERTED}'
+             WHEN new._found IS NULL THEN '{KEPT}'
+             WHEN {same} THEN '{UNCHANGED}'
+             ELSE '{UPDATED}' END"""
+    values |= {OUTCOME: outcome, PREVIOUS: previous}
+    joined = old.join(new, F.expr(matches), "full")
+    return joined.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))

@@ -25,7 +25,12 @@ def number_rows(
     rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
     """Number rows without gaps in a given order. The result stands in that order."""
-    ordered = rows.orderBy(*order_by).withColumns(
+    return number_in_order(rows.orderBy(*order_by), name, start)
+
+
+def number_in_order(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number rows without gaps in the order in which they stand, which takes no shuffle."""
+    ordered = rows.withColumns(
         {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     )
     ordered, observation = observed(ordered, last_slice=F.max(_SLICE))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,12 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack frames under a new first column that holds the label of each."""
+    labelled = (rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
+    return union_all(*labelled)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for a costly value that is filtered on next.
 
@@ -42,18 +48,18 @@ def dedup_first(
 
     This is an aggregate, so a key with very many rows is reduced before the shuffle.
     """
-    return _pick(F.min_by, rows, keys, order_by, totals)
+    return _pick("min_by", rows, keys, order_by, totals)
 
 
 def dedup_last(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column
 ) -> DataFrame:
     """Like `dedup_first`, for the last row."""
-    return _pick(F.max_by, rows, keys, order_by, totals)
+    return _pick("max_by", rows, keys, order_by, totals)
 
 
 def _pick(
-    pick_by: Callable[[Column, Column], Column],
+    pick_by: str,
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
@@ -61,8 +67,8 @@ def _pick(
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(
-        pick_by(F.struct(*others), F.struct(*order_by)).alias("_row"),
+        F.expr(f"{pick_by}(struct({', '.join(others)}), struct({', '.join(order_by)})) AS _row"),
         *(total.alias(name) for name, total in totals.items()),
     )
     columns = (name if name in keys else f"_row.{name}" for name in rows.columns)
-    return picked.select(*columns, *totals)
+    return picked.selectExpr(*columns, *totals)

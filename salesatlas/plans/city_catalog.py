@@ -10,14 +10,14 @@ from salesatlas.geography.cities import (
     build_city_catalog,
     with_stored_coordinates,
 )
-from salesatlas.geography.exports import write_city_script
+from salesatlas.geography.exports import city_script
 from salesatlas.geography.gazetteer import scan_gazetteer
 from salesatlas.plans.problems import ARCHIVE_PROBLEMS, report_problems
 from salesatlas.schema import CITIES
 from salesatlas.session import run_together
 from salesatlas.sources.archives import NO_TEXT, UNREADABLE, scan_archives, unzip_blocks
 from salesatlas.sources.text_files import scan_lines
-from salesatlas.storage.exports import write_csv
+from salesatlas.storage.exports import write_csv, write_script
 from salesatlas.storage.files import require_paths
 from salesatlas.storage.scratch import pin
 from salesatlas.storage.store import Store
@@ -42,7 +42,7 @@ def publish_city_catalog(store: Store, gazetteer: str, admin_codes: str, country
             spark,
             lambda: draft.replace(CITIES, with_stored_coordinates(catalog)),
             lambda: write_csv(catalog, draft.new_export(CITIES_CSV)),
-            lambda: write_city_script(catalog, draft.new_export(CITIES_SCRIPT)),
+            lambda: write_script(city_script(catalog), draft.new_export(CITIES_SCRIPT)),
         )
     return catalog
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesatlas.geography.exports import write_coded_csv, write_hierarchy_script
+from salesatlas.geography.exports import hierarchy_script, write_coded_csv
 from salesatlas.geography.hierarchy import (
     AREA_VALUES,
     CSV_COLUMNS,
@@ -27,6 +27,7 @@ from salesatlas.session import run_together
 from salesatlas.sources.headed_csv import files_lacking_columns
 from salesatlas.sources.sql_dumps import dumps_without_values
 from salesatlas.sources.text_files import scan_text_files
+from salesatlas.storage.exports import write_script
 from salesatlas.storage.files import MissingInputError
 from salesatlas.storage.scratch import observed, pin
 from salesatlas.storage.store import Draft, Store
@@ -114,7 +115,7 @@ def publish_hierarchy_tables(store: Store, csv_folder: str) -> HierarchyLoad:
             status = LOADED
             _, *written = run_together(
                 store.spark,
-                lambda: write_hierarchy_script(keyed, draft.new_export(HIERARCHY_SCRIPT)),
+                lambda: write_script(hierarchy_script(keyed), draft.new_export(HIERARCHY_SCRIPT)),
                 *(partial(draft.replace, level, rows) for level, rows in keyed.tables().items()),
             )
     row_counts = {level.name: rows.count for level, rows in zip(LEVELS, written)}

@@ -18,9 +18,10 @@ from salesatlas.operators.merge import (
     merge_upsert,
 )
 from salesatlas.schema import CHANGES, LINES, ORDERS, Table
-from salesatlas.sources.changes import apply_changes, changes_for, latest_changes
+from salesatlas.session import run_together
+from salesatlas.sources.changes import apply_changes, latest_changes
 from salesatlas.sources.tables import Sources
-from salesatlas.warehouse.impact import affected_orders, restrict_to_orders
+from salesatlas.warehouse.impact import affected_orders
 from salesatlas.warehouse.sales import located_sales, sales_measures
 from salesatlas.warehouse.star import FACT_VALUES
 
@@ -33,14 +34,19 @@ def stale_facts(sources: Sources, changes: DataFrame) -> DataFrame:
     `reason` is 'vanished' if the sale is gone, and else 'redated', 'moved' or 'both'. Only the
     orders that the changes can affect are derived and compared.
     """
-    affected = affected_orders(sources, changes)
+    affected, later = run_together(
+        changes.sparkSession,
+        lambda: affected_orders(sources, changes),
+        lambda: sources.after(changes),
+    )
     sale, place = ["pedidoid", "productoid"], ["fecha", "ciudadid"]
-    before = located_sales(restrict_to_orders(sources, affected))
-    after = located_sales(restrict_to_orders(sources.after(changes), affected))
+    before = located_sales(sources.for_orders(affected))
+    after = located_sales(later.for_orders(affected))
     merged = merge_upsert(
         before.groupBy(*sale, *place).agg(*sales_measures()),
         after.select(*sale, *place).distinct(),
         on=sale,
+        known_unique=True,
     )
     same_day, same_city = (F.expr(f"{name} <=> {PREVIOUS}.{name}") for name in place)
     reason = F.when(F.col(OUTCOME) == KEPT, "vanished").when(same_city, "redated")
@@ -81,6 +87,7 @@ def missed_orders(
 
 def _real_changes(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """The rows that the changes add or make different, as `merge_upsert` describes them."""
-    touched = rows.join(changes_for(changes, table), table.key, "left_semi")
-    merged = merge_upsert(touched, latest_changes(changes, table).drop(CHANGES.key), [table.key])
+    latest = latest_changes(changes, table).drop(CHANGES.key)
+    touched = rows.join(latest, table.key, "left_semi")
+    merged = merge_upsert(touched, latest, [table.key], known_unique=True)
     return merged.where(F.col(OUTCOME) != UNCHANGED)

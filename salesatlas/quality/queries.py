@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesatlas.operators.rows import union_all
+from salesatlas.operators.rows import union_all, union_labelled
 from salesatlas.quality import constraints, drift, warehouse
 from salesatlas.quality.quarantine import quarantine_changes
 from salesatlas.schema import CHANGEABLE, CHANGES, CONTROL, LINES, ORDERS
-from salesatlas.sources.changes import changes_for
+from salesatlas.sources.changes import apply_changes, changes_for
 from salesatlas.sources.tables import Sources, open_table, open_tables
 from salesatlas.storage.store import Store
 from salesatlas.warehouse.control import SALES_PROCESS, last_run
@@ -47,16 +47,13 @@ def changes_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse and run the checklist against the 'stored' and the 'later' orders."""
     sources = Sources.open(spark, data_dir)
-    states = {"stored": sources, "later": sources.after(open_table(spark, data_dir, CHANGES))}
+    later = apply_changes(sources.orders, open_table(spark, data_dir, CHANGES), ORDERS)
     star = load_warehouse(Store.scratch(spark), sources).star
-    return union_all(
-        *(
-            warehouse.post_load_checks(star, state.orders).select(
-                F.lit(name).alias("source_state"), "*"
-            )
-            for name, state in states.items()
-        )
-    )
+    checklists = {
+        "stored": warehouse.post_load_checks(star, sources.orders),
+        "later": warehouse.post_load_checks(star, later),
+    }
+    return union_labelled("source_state", checklists)
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.functions.money import money_or_zero, net_amount
-from salesatlas.operators.rows import union_all
+from salesatlas.operators.rows import union_labelled
 from salesatlas.schema import UNKNOWN_LOCATION_KEY, Table
 from salesatlas.warehouse.sales import AMOUNT, UNITS, dated_orders, priced_lines
 from salesatlas.warehouse.star import Star
@@ -18,11 +18,8 @@ from salesatlas.warehouse.star import Star
 
 def table_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The `row_count` of each table."""
-    counts = (
-        rows.select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table, rows in tables.items()
-    )
-    return union_all(*counts)
+    counts = {table.name: rows.selectExpr("count(*) AS row_count") for table, rows in tables.items()}
+    return union_labelled("table_name", counts)
 
 
 def post_load_checks(star: Star, orders: DataFrame) -> DataFrame:
@@ -31,24 +28,19 @@ def post_load_checks(star: Star, orders: DataFrame) -> DataFrame:
     There is exactly one unknown location; the time dimension lacks no order day; and there are
     facts, unless there are no orders.
     """
-    observed = F.count("*")
+
+    def check(rows: DataFrame, passes: Column) -> DataFrame:
+        return rows.selectExpr("count(*) AS observed").withColumn("passed", passes)
+
+    observed = F.col("observed")
+    unknown = star.location.where(F.col("ubicacionid") == UNKNOWN_LOCATION_KEY)
     days = dated_orders(orders).select("fecha").distinct()
     checks = {
-        "unknown_location": (
-            star.location.where(F.col("ubicacionid") == UNKNOWN_LOCATION_KEY),
-            observed == 1,
-        ),
-        "missing_days": (days.join(star.time, "fecha", "left_anti"), observed == 0),
-        "facts_present": (star.facts, (observed > 0) | F.lit(orders.isEmpty())),
+        "unknown_location": check(unknown, observed == 1),
+        "missing_days": check(days.join(star.time, "fecha", "left_anti"), observed == 0),
+        "facts_present": check(star.facts, (observed > 0) | F.lit(orders.isEmpty())),
     }
-    return union_all(
-        *(
-            rows.select(
-                F.lit(name).alias("check_name"), observed.alias("observed"), passed.alias("passed")
-            )
-            for name, (rows, passed) in checks.items()
-        )
-    )
+    return union_labelled("check_name", checks)
 
 
 def reconcile(lines: DataFrame, orders: DataFrame, facts: DataFrame) -> DataFrame:

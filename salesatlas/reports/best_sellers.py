@@ -81,9 +81,12 @@ def changed_winners(before: DataFrame, after: DataFrame) -> DataFrame:
     """The contests that were 'added', 'removed' or 'changed' between two states of the view."""
 
     def comparable(view: DataFrame) -> DataFrame:
-        return view.withColumn("categoria", F.upper("categoria")).select(*CONTEST, "producto", TOTAL)
+        labelled = view.withColumn("categoria", F.upper("categoria"))
+        return labelled.select(*CONTEST, "producto", TOTAL)
 
-    merged = merge_upsert(comparable(before), comparable(after), CONTEST, nulls_match=True)
+    merged = merge_upsert(
+        comparable(before), comparable(after), CONTEST, nulls_match=True, known_unique=True
+    )
     outcome = F.col(OUTCOME)
     change = F.when(outcome == INSERTED, "added").when(outcome == KEPT, "removed")
     return merged.where(outcome != UNCHANGED).select(

@@ -19,7 +19,8 @@ def is_for(table: Table) -> Column:
 
 def changed_key() -> Column:
     """The key of the row that a change carries, whichever table it is for."""
-    return F.coalesce(*(F.when(is_for(table), F.col(table.key)) for table in CHANGEABLE))
+    branches = (f"WHEN '{table.name}' THEN {table.key}" for table in CHANGEABLE)
+    return F.expr(f"CASE tabla {' '.join(branches)} END")
 
 
 def changes_for(changes: DataFrame, table: Table) -> DataFrame:
@@ -38,10 +39,18 @@ def keyless_changes(changes: DataFrame, table: Table) -> DataFrame:
     return changes_for(changes, table).where(F.col(table.key).isNull()).distinct()
 
 
+def latest_per_row(changes: DataFrame) -> DataFrame:
+    """`latest_changes` for all tables at once, still in the form of the feed."""
+    keyed = changes.withColumn("_key", changed_key()).dropna(subset="_key")
+    return dedup_last(keyed, ["_key", "tabla"], [CHANGES.key]).drop("_key")
+
+
+def overlay(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
+    """A table in which some newer rows, one per key, have replaced or joined the others."""
+    untouched = rows.join(newer, table.key, "left_anti")
+    return untouched.unionByName(newer.selectExpr(*table.columns))
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """A table in which the latest change to each key has replaced or added the row."""
-    if table not in CHANGEABLE:
-        return rows
-    changed_keys = changes.where(is_for(table)).select(table.key)
-    untouched = rows.join(changed_keys, table.key, "left_anti")
-    return untouched.unionByName(latest_changes(changes, table).drop(CHANGES.key))
+    return overlay(rows, latest_changes(changes, table), table)

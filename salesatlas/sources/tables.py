@@ -8,10 +8,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesatlas.schema import CITIES, CUSTOMERS, LINES, ORDERS, PRODUCTS, PROVINCES, Table
+from salesatlas.operators.joins import named_by
+from salesatlas.schema import (
+    CHANGEABLE,
+    CITIES,
+    CUSTOMERS,
+    LINES,
+    ORDERS,
+    PRODUCTS,
+    PROVINCES,
+    Table,
+)
 from salesatlas.session import allow_skew_splits, run_together
-from salesatlas.sources.changes import apply_changes
+from salesatlas.sources.changes import changes_for, latest_per_row, overlay
 from salesatlas.storage.files import require_paths
+from salesatlas.storage.scratch import stage
 
 SALES_TABLES = (LINES, ORDERS, PRODUCTS)
 LOCATED_SALES_TABLES = (*SALES_TABLES, CUSTOMERS, CITIES)
@@ -87,6 +98,30 @@ class Sources:
         return replace(self, **frames)
 
     def after(self, changes: DataFrame) -> Sources:
-        """The same tables once a change feed has been applied."""
-        tables = self.tables().items()
-        return self.of({table: apply_changes(rows, changes, table) for table, rows in tables})
+        """The same tables once a change feed has been applied.
+
+        The feed is reduced to its latest changes here, once for all later uses of the tables.
+        """
+        return self.overlaid(stage(latest_per_row(changes)))
+
+    def overlaid(self, latest: DataFrame) -> Sources:
+        """The same tables with the changes of `latest_per_row` laid over them."""
+        tables = self.tables()
+        for table in tables.keys() & set(CHANGEABLE):
+            tables[table] = overlay(tables[table], changes_for(latest, table), table)
+        return self.of(tables)
+
+    def for_orders(self, orders: DataFrame) -> Sources:
+        """The same tables with only some orders, each given once by `ordenid`, and their lines."""
+        return self.replacing(
+            orders=self.orders.join(orders, ORDERS.key, "left_semi"),
+            lines=self.lines.join(orders, ORDERS.key, "left_semi"),
+        )
+
+    def for_lines(self, lines: DataFrame) -> Sources:
+        """The same tables with other lines, and only the orders and products that those name."""
+        return self.replacing(
+            lines=lines,
+            orders=named_by(self.orders, lines, ORDERS.key),
+            products=named_by(self.products, lines, PRODUCTS.key),
+        )

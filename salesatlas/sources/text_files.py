@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesatlas.functions.text import strip
-from salesatlas.operators.numbering import number_rows
 from salesatlas.storage.files import require_paths
 
 # The end of a path: an optional delivery number, the file's name and, if Spark wrote it as a
@@ -29,13 +28,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path).select(position.alias("line_no"), F.col("value").alias("line_text"))
-
-
-def count_lines(lines: DataFrame, start: int = 1) -> DataFrame:
-    """The lines of `scan_lines` with a `line_no` that counts them without gaps."""
-    counted = number_rows(lines.withColumnRenamed("line_no", "_place"), ["_place"], "line_no", start)
-    return counted.select("line_no", "line_text")
+    return spark.read.text(path).select(position, "value").toDF("line_no", "line_text")
 
 
 def tab_fields(line: Column | str) -> Column:

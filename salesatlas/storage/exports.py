@@ -27,6 +27,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         header=True,
         escape='"',
         emptyValue="",
+        comment="\0",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
@@ -40,10 +41,8 @@ def insert_statements(table_name: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.concat(F.lit(opening), values, F.lit(");")).alias("line_text"))
 
 
-def export_inserts(
-    tables: Mapping[str, DataFrame], folder: str, commit_deletes: bool = False
-) -> None:
-    """Write a script that empties and reloads tables, which are given by name, parents first.
+def export_inserts(tables: Mapping[str, DataFrame], commit_deletes: bool = False) -> DataFrame:
+    """The statements, in order, that empty and reload some tables, given by name, parents first.
 
     Children are deleted first and inserted last, so that foreign keys hold throughout. Each
     table's rows are inserted in the order in which they stand.
@@ -52,12 +51,16 @@ def export_inserts(
     opening = [f"DELETE FROM {name.upper()};" for name in reversed(list(tables))]
     if commit_deletes:
         opening.append("COMMIT;")
-    script = union_all(
+    return union_all(
         _fixed_lines(spark, opening),
         *(insert_statements(name, rows) for name, rows in tables.items()),
         _fixed_lines(spark, ["COMMIT;"]),
     )
-    script.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(folder)
+
+
+def write_script(statements: DataFrame, folder: str) -> None:
+    """Write statements as UTF-8 text, in the order in which they stand."""
+    statements.select("line_text").write.option("maxRecordsPerFile", ROWS_PER_FILE).text(folder)
 
 
 def _fixed_lines(spark: SparkSession, lines: Sequence[str]) -> DataFrame:

@@ -36,7 +36,8 @@ def merge_insert(draft: Draft, table: Table, source: DataFrame, on: Sequence[str
 
     Stored rows, their keys and their files stay as they are.
     """
-    draft.append(table, new_rows(source, draft.read(table), on).sortWithinPartitions(*map(F.expr, on)))
+    unmatched = new_rows(source, draft.read(table), on)
+    draft.append(table, unmatched.sortWithinPartitions(*map(F.expr, on)))
 
 
 def merge_into(
@@ -47,8 +48,9 @@ def merge_into(
     *,
     among: DataFrame | None = None,
     drop_unmatched: bool = False,
+    known_unique: bool = False,
 ) -> DataFrame:
-    """Upsert `source` into a stored table; a match takes all of the source's other columns.
+    """Upsert `source` into a stored table, by the rules of `merge_upsert`.
 
     The differences are worked out first. Without any, nothing is written; mere insertions are
     appended; otherwise only the partitions that hold a difference are rewritten.
@@ -58,9 +60,9 @@ def merge_into(
 
     Returns the rows that were inserted, updated or left without a match, with their outcome.
     """
+    source = source if known_unique else require_unique(source, on)
     if not draft.has_rows(table):
-        written = draft.replace(table, require_unique(source, on))
-        return written.rows.withColumn(OUTCOME, F.lit(INSERTED))
+        return draft.replace(table, source).rows.withColumn(OUTCOME, F.lit(INSERTED))
 
     comes = F.col(OUTCOME).isin(INSERTED, UPDATED)
     goes = F.col(OUTCOME).isin([UPDATED, KEPT] if drop_unmatched else [UPDATED])
@@ -70,7 +72,8 @@ def merge_into(
         metrics["entered"] = F.collect_set(F.when(comes, F.struct(*table.partition_by)))
         metrics["left"] = F.collect_set(F.when(goes, F.struct(*before)))
 
-    merged = merge_upsert(draft.read(table) if among is None else among, source, on)
+    target = draft.read(table) if among is None else among
+    merged = merge_upsert(target, source, on, known_unique=True)
     differences, observation = observed(merged.where(F.col(OUTCOME) != UNCHANGED), **metrics)
     differences = stage(differences.drop(PREVIOUS))
     seen = observation.get

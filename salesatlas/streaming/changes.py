@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesatlas.operators.rows import dedup_last
 from salesatlas.schema import (
+    CHANGEABLE,
     CHANGES,
     DIM_CATEGORY,
     DIM_PRODUCT,
@@ -17,14 +17,14 @@ from salesatlas.schema import (
     key,
 )
 from salesatlas.session import run_together
-from salesatlas.sources.changes import changed_key, changes_for, latest_changes
+from salesatlas.sources.changes import changes_for, latest_changes, latest_per_row, overlay
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.scratch import stage
 from salesatlas.storage.store import Draft, Snapshot, Store
 from salesatlas.streaming.runner import merge_stream
 from salesatlas.warehouse.dimensions import load_dim_product, load_dimensions
 from salesatlas.warehouse.facts import Rule, load_fact_sales
-from salesatlas.warehouse.impact import affected_orders, restrict_to_orders
+from salesatlas.warehouse.impact import affected_orders
 from salesatlas.warehouse.load import load_warehouse
 
 PRODUCT_VERSIONS = Table("product_versions", (key("productoid"), key("cambioid")))
@@ -41,16 +41,14 @@ def stream_product_changes(
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
         versions = draft.read(PRODUCT_VERSIONS)
-        newer = stage(
-            latest_changes(batch, PRODUCTS)
-            .join(versions.withColumnRenamed("cambioid", "applied"), "productoid", "left")
-            .where(F.col("applied").isNull() | (F.col("cambioid") > F.col("applied")))
-        )
-        unchanged = versions.join(newer, "productoid", "left_anti")
+        arrived = latest_changes(batch, PRODUCTS)
+        applied = versions.join(arrived, "productoid", "left_semi").toDF("productoid", "applied")
+        compared = arrived.join(applied, "productoid", "left")
+        newer = stage(compared.where("applied IS NULL OR cambioid > applied"))
         run_together(
             store.spark,
             lambda: load_dim_product(draft, newer, partial=True),
-            lambda: draft.replace(PRODUCT_VERSIONS, unchanged.union(newer.select(*versions.columns))),
+            lambda: draft.replace(PRODUCT_VERSIONS, overlay(versions, newer, PRODUCT_VERSIONS)),
         )
 
     return merge_stream(changes, store, "product_changes", merge_batch, every)
@@ -81,20 +79,17 @@ def stream_source_changes(
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
         earlier = draft.read(LATEST_CHANGES)
-        affected, latest = run_together(
-            store.spark,
-            lambda: affected_orders(sources.after(earlier), batch),
-            lambda: draft.replace(LATEST_CHANGES, _latest_per_row(earlier.unionByName(batch))).rows,
+
+        def take_changes_in() -> Sources:
+            latest = draft.replace(LATEST_CHANGES, latest_per_row(earlier.unionByName(batch))).rows
+            changed = Sources.of({table: changes_for(latest, table) for table in CHANGEABLE})
+            load_dimensions(draft, changed.replacing(provinces=sources.provinces), partial=True)
+            return sources.overlaid(latest)
+
+        current, affected = run_together(
+            store.spark, take_changes_in, lambda: affected_orders(sources.overlaid(earlier), batch)
         )
-        current = restrict_to_orders(sources.after(latest), affected)
-        changed = current.products.join(changes_for(batch, PRODUCTS), PRODUCTS.key, "left_semi")
-        load_dimensions(draft, current.replacing(products=changed), partial=True)
         stored = draft.read(FACT_SALES).join(affected.toDF("pedidoid"), "pedidoid", "left_semi")
-        load_fact_sales(draft, current, Rule.MIRROR, among=stored)
+        load_fact_sales(draft, current.for_orders(affected), Rule.MIRROR, among=stored)
 
     return merge_stream(changes, store, "source_changes", merge_batch, every)
-
-
-def _latest_per_row(changes: DataFrame) -> DataFrame:
-    keyed = changes.withColumn("row_key", changed_key()).dropna(subset="row_key")
-    return dedup_last(keyed, ["tabla", "row_key"], [CHANGES.key])

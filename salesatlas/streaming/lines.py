@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesatlas.reports.best_sellers import BEST_SELLERS, CONTEST, TOTAL, daily_units, pick_winners
 from salesatlas.schema import FACT_SALES, LINES, MONTH, Table
-from salesatlas.session import run_together
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.store import Draft, Store
 from salesatlas.streaming.runner import merge_stream
 from salesatlas.streaming.totals import add_totals
 from salesatlas.warehouse.dimensions import load_dimensions
-from salesatlas.warehouse.facts import SALE, derive_facts
+from salesatlas.warehouse.facts import SALE, keyed_sales
 from salesatlas.warehouse.sales import AMOUNT, UNITS, located_sales
 
 LINES_IN_FACTS = Table("lines_in_facts", LINES.fields)
@@ -25,19 +24,16 @@ DAILY_UNITS = Table("daily_units", BEST_SELLERS.fields, partition_by=MONTH)
 def stream_facts(
     lines: DataFrame, sources: Sources, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving lines to the stored star, whatever the date of their order.
+    """Add arriving lines, and the dimension members that they need, to the stored star.
 
-    An order that is split across batches is summed whole, and a fact keeps the key it first got.
+    The date of an order doesn't matter, one that is split across batches is summed whole, and a
+    fact keeps the key that it first got.
     """
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
-        unseen, _ = run_together(
-            store.spark,
-            lambda: _admit(draft, LINES_IN_FACTS, batch),
-            lambda: load_dimensions(draft, sources),
-        )
-        facts = derive_facts(sources.replacing(lines=unseen), draft)
-        add_totals(draft, FACT_SALES, facts, on=SALE, totals=[UNITS, AMOUNT])
+        arrived = sources.for_lines(_admit(draft, LINES_IN_FACTS, batch))
+        load_dimensions(draft, arrived, partial=True)
+        add_totals(draft, FACT_SALES, keyed_sales(arrived, draft), on=SALE, totals=[UNITS, AMOUNT])
 
     return merge_stream(lines, store, "facts", merge_batch, every)
 
@@ -51,8 +47,8 @@ def stream_best_sellers(
     """
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
-        unseen = _admit(draft, LINES_IN_BEST_SELLERS, batch)
-        units = daily_units(located_sales(sources.replacing(lines=unseen)))
+        arrived = sources.for_lines(_admit(draft, LINES_IN_BEST_SELLERS, batch))
+        units = daily_units(located_sales(arrived))
         months = add_totals(draft, DAILY_UNITS, units, on=[*CONTEST, "producto"], totals=[TOTAL])
         draft.replace(BEST_SELLERS, pick_winners(draft.read(DAILY_UNITS, months)), months)
 

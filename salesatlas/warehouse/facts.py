@@ -44,22 +44,24 @@ def resolve_location(orders: DataFrame, sources: Sources, dim_location: DataFram
     return orders.join(homes, "clienteid", "left").fillna({"ubicacionid": UNKNOWN_LOCATION_KEY})
 
 
-def derive_facts(sources: Sources, dimensions: Snapshot) -> DataFrame:
-    """The facts that the sources call for, without `factid`. The dimensions must be up to date.
+def keyed_sales(sources: Sources, dimensions: Snapshot) -> DataFrame:
+    """One row per sale with the fact's columns, but for `factid`. Dimensions must be up to date.
 
-    Day and location are looked up per order, before the lines multiply it. The join with the
-    orders comes last, so that the sum reuses its partitioning.
+    Day and location are looked up per order, before the lines multiply it.
     """
     days = dimensions.read(DIM_TIME).select("fecha", "tiempoid", *MONTH)
     orders = dated_orders(sources.orders).join(days, "fecha")
     orders = resolve_location(orders, sources, dimensions.read(DIM_LOCATION))
 
     products = lookup_category_key(sources.products, dimensions.read(DIM_CATEGORY))
-    lines = priced_lines(sources.lines).join(
-        products.select("productoid", "categoriaid"), "productoid"
-    )
+    lines = priced_lines(sources.lines).join(products.drop("preciounit"), "productoid")
+    return with_orders(lines, orders).select(*FACT_SALES.columns[1:])
+
+
+def derive_facts(sources: Sources, dimensions: Snapshot) -> DataFrame:
+    """`keyed_sales` summed per order and product, which reuses the partitioning of its last join."""
     implied = (F.max(name).alias(name) for name in ("categoriaid", *MONTH))
-    return with_orders(lines, orders).groupBy(*PLACED_SALE).agg(*sales_measures(), *implied)
+    return keyed_sales(sources, dimensions).groupBy(*PLACED_SALE).agg(*sales_measures(), *implied)
 
 
 def load_fact_sales(
@@ -76,4 +78,5 @@ def load_fact_sales(
         on=PLACED_SALE if rule is Rule.ACCUMULATE else SALE,
         among=among,
         drop_unmatched=rule is Rule.MIRROR,
+        known_unique=rule is Rule.ACCUMULATE,
     )

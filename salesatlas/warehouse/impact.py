@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.functions.text import category_label
+from salesatlas.operators.joins import named_by
 from salesatlas.operators.rows import union_all
 from salesatlas.schema import CITIES, CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
 from salesatlas.sources.changes import changes_for
@@ -20,35 +21,24 @@ def affected_orders(before: Sources, changes: DataFrame) -> DataFrame:
     in another category, and those of a customer who is new, moves or whose city is new. The large
     tables are only filtered by the changed keys, which needs no shuffle while those are few.
     """
-
-    def altered(table: Table, rows: DataFrame, trait: Column) -> DataFrame:
-        """The keys that some change gives a value of `trait` other than the one they have."""
-        proposed = changes_for(changes, table).select(table.key, trait)
-        current = rows.join(proposed, table.key, "left_semi").select(table.key, trait)
-        return proposed.subtract(current).select(table.key)
-
-    def having(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
-        return rows.join(keys, table.key, "left_semi")
-
-    products = altered(PRODUCTS, before.products, category_label("categoria"))
-    cities = altered(CITIES, before.cities, F.lit(True))
+    products = _altered(before.products, changes, PRODUCTS, category_label("categoria"))
+    cities = _altered(before.cities, changes, CITIES, F.lit(True))
     customers = union_all(
-        altered(CUSTOMERS, before.customers, F.col(CITIES.key)),
-        having(before.customers, CITIES, cities).select(CUSTOMERS.key),
+        _altered(before.customers, changes, CUSTOMERS, F.col(CITIES.key)),
+        named_by(before.customers, cities, CITIES.key).select(CUSTOMERS.key),
     )
     orders = (
         changes_for(changes, ORDERS),
         changes_for(changes, LINES),
-        having(before.lines, LINES, changes_for(changes, LINES)),
-        having(before.lines, PRODUCTS, products),
-        having(before.orders, CUSTOMERS, stage(customers)),
+        named_by(before.lines, changes_for(changes, LINES), LINES.key),
+        named_by(before.lines, products, PRODUCTS.key),
+        named_by(before.orders, stage(customers), CUSTOMERS.key),
     )
     return stage(union_all(*(rows.select(ORDERS.key) for rows in orders)).distinct())
 
 
-def restrict_to_orders(sources: Sources, orders: DataFrame) -> Sources:
-    """The sources with only some orders, given by `ordenid`, and all the lines of those."""
-    return sources.replacing(
-        orders=sources.orders.join(orders, ORDERS.key, "left_semi"),
-        lines=sources.lines.join(orders, ORDERS.key, "left_semi"),
-    )
+def _altered(rows: DataFrame, changes: DataFrame, table: Table, trait: Column) -> DataFrame:
+    """The keys that are new, or that some change gives another value of `trait` than they have."""
+    proposed = changes_for(changes, table).select(table.key, trait)
+    current = named_by(rows, proposed, table.key).select(table.key, trait)
+    return proposed.distinct().subtract(current).select(table.key)

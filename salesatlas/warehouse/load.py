@@ -15,7 +15,7 @@ from salesatlas.sources.tables import Sources
 from salesatlas.storage.store import Store
 from salesatlas.warehouse.control import SALES_PROCESS, last_run, mark_run
 from salesatlas.warehouse.dimensions import load_dimensions
-from salesatlas.warehouse.facts import Rule, derive_facts, load_fact_sales
+from salesatlas.warehouse.facts import Rule, derive_facts, keyed_sales, load_fact_sales
 from salesatlas.warehouse.sales import dated_orders
 from salesatlas.warehouse.star import Star
 
@@ -95,10 +95,13 @@ def rewrite_month(store: Store, sources: Sources, year: int, month: int) -> Star
 
 
 def unstored_star(sources: Sources) -> Star:
-    """A star for one-off questions: scratch dimensions, and facts that are derived when read."""
+    """A star for a one-off question, which saves summing and writing the largest table.
+
+    Its dimensions lie in scratch space, and its facts are derived when read, one per sale.
+    """
     with Store.scratch(sources.lines.sparkSession).edit() as draft:
         load_dimensions(draft, sources)
-    return replace(Star.read(draft), facts=derive_facts(sources, draft))
+    return replace(Star.read(draft), facts=keyed_sales(sources, draft))
 
 
 def _audited(facts: DataFrame, differences: DataFrame, highest_before: int) -> DataFrame:

@@ -12,7 +12,7 @@ from salesatlas.operators.merge import INSERTED, OUTCOME, UPDATED
 from salesatlas.operators.rows import union_all
 from salesatlas.schema import CHANGEABLE, CHANGES, CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
 from salesatlas.session import run_together
-from salesatlas.sources.changes import changes_for, keyless_changes, latest_changes
+from salesatlas.sources.changes import keyless_changes, latest_changes
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.store import Draft, Store
 from salesatlas.storage.upsert import load_if_empty, merge_into
@@ -71,8 +71,8 @@ def apply_source_changes(store: Store, changes: DataFrame) -> DataFrame:
 
 def _apply_to(draft: Draft, table: Table, changes: DataFrame) -> DataFrame:
     latest = latest_changes(changes, table).drop(CHANGES.key)
-    among = draft.read(table).join(changes_for(changes, table), table.key, "left_semi")
-    differences = merge_into(draft, table, latest, on=[table.key], among=among)
+    among = draft.read(table).join(latest, table.key, "left_semi")
+    differences = merge_into(draft, table, latest, [table.key], among=among, known_unique=True)
 
     events = union_all(
         differences.select(OUTCOME),

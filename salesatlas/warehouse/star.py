@@ -45,8 +45,8 @@ def star_join(star: Star, *columns: str) -> DataFrame:
     for key, dimension in dimensions.items():
         offered = set(dimension.columns) - set(star.facts.columns)
         if wanted := [name for name in columns if name in offered]:
-            joined = joined.join(dimension.select(key, *wanted), key)
-    return joined.select(*columns)
+            joined = joined.join(dimension.selectExpr(key, *wanted), key)
+    return joined.selectExpr(*columns)
 
 
 def labelled_facts(star: Star, *columns: str) -> DataFrame:
