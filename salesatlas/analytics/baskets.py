@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from salesatlas.operators.joins import look_up
 from salesatlas.operators.ranking import largest_first, top_per_group
 from salesatlas.operators.rows import union_all
+from salesatlas.session import run_together
 from salesatlas.storage.scratch import observed, pin, stage
 
 # Baskets with more products than this are never expanded into pairs of products.
 WIDE_BASKET = 512
+_SALTS = 64
 
 
 def top_companions(
@@ -60,8 +62,11 @@ def frequent_sets(lines: DataFrame, min_support: str = "0.001", min_orders: int
     basket carries the sets that it holds, with the products that may still follow them. Counting
     is an ordinary aggregate, so no task ever holds all baskets of a popular product.
     """
-    items = pin(lines.select("ordenid", "productoid").distinct())
-    basket_count = items.select("ordenid").distinct().count()
+    items, basket_count = run_together(
+        lines.sparkSession,
+        lambda: pin(lines.select("ordenid", "productoid").distinct()),
+        lines.select("ordenid").distinct().count,
+    )
     needed = max(min_orders, math.ceil(Fraction(min_support) * basket_count))
 
     # Without its rare products a basket is bounded: there are at most `mean size / support` others.
@@ -129,12 +134,8 @@ def _add_wide_baskets(shared: DataFrame, wide_items: DataFrame, count: int) -> D
     other_kinds = kinds.toDF("companion_id", "other_kind")
 
     holdings = stage(wide_items.join(kinds, "productoid").select("ordenid", "kind").distinct())
-    overlaps = stage(
-        holdings.repartition("kind")
-        .join(holdings.toDF("ordenid", "other_kind"), "ordenid")
-        .groupBy("kind", "other_kind")
-        .agg(F.count("*").alias("overlap"))
-    )
+    overlaps = stage(_overlaps(holdings))
+
     # One more than `count`, because a product is among the best of its own kind.
     smallest = top_per_group(other_kinds, ["other_kind"], [F.col("companion_id")], count + 1)
     best = top_per_group(
@@ -157,3 +158,15 @@ def _add_wide_baskets(shared: DataFrame, wide_items: DataFrame, count: int) -> D
     )
     both = union_all(with_overlap, wide_only)
     return both.groupBy(*pair).agg(F.max("total").alias("shared_orders"))
+
+
+def _overlaps(holdings: DataFrame) -> DataFrame:
+    """How many wide baskets hold both of two kinds. One basket's work is salted over many tasks."""
+    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = holdings.withColumn("salt", F.pmod(F.xxhash64("kind"), F.lit(_SALTS)))
+    others = holdings.selectExpr(
+        "ordenid", "kind AS other_kind", f"explode(sequence(0L, {_SALTS - 1})) AS salt"
+    )
+    block = ["ordenid", "salt"]
+    meetings = salted.repartition(tasks, *block).hint("merge").join(others, block)
+    return meetings.groupBy("kind", "other_kind").agg(F.count("*").alias("overlap"))

@@ -28,12 +28,12 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer with the group of rows that shared e-mails and phones show to be one person."""
+    """Every customer with the rows that shared e-mails and phones show to be the same person."""
     return duplicate_groups(open_table(spark, data_dir, CUSTOMERS))
 
 
 def sales_within_radius(spark: SparkSession, data_dir: str, radius_km: float = 25) -> DataFrame:
-    """Net sales within reach of each city, to judge where a depot would serve most."""
+    """Net sales within reach of each city, to show where a depot would serve most."""
     sources = Sources.open(spark, data_dir, LOCATED_SALES_TABLES)
     return territory.sales_within_radius(territory.city_sales(sources), radius_km)
 
@@ -57,7 +57,8 @@ def approx_buyers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of net order value in each month."""
-    return sketches.approx_value_quantiles(order_totals(Sources.open(spark, data_dir, SALES_TABLES)))
+    sources = Sources.open(spark, data_dir, SALES_TABLES)
+    return sketches.approx_value_quantiles(order_totals(sources))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:

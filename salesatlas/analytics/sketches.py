@@ -29,10 +29,9 @@ def approx_buyers(located_orders: DataFrame) -> DataFrame:
     Buyers can't be added up across months, but their sketches can, so orders are read once.
     """
     columns = ["provincia", *MONTH]
-    monthly = (
-        located_orders.withColumns(year_and_month("fecha"))
-        .groupBy(*columns)
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("clienteid", _REGISTER_BITS).alias("seen"))
+    months = located_orders.withColumns(year_and_month("fecha")).groupBy(*columns)
+    monthly = months.agg(
+        F.count("*").alias("orders"), F.hll_sketch_agg("clienteid", _REGISTER_BITS).alias("seen")
     )
     return monthly.groupingSets([columns, columns[:2], columns[:1]], *columns).agg(
         F.sum("orders").alias("order_count"),
@@ -57,7 +56,7 @@ def approx_value_quantiles(
         return monthly
 
     # The sketch holds doubles, which blur the last digits of such values; look the true ones up.
-    closest = (F.min_by(AMOUNT, F.abs(F.col(AMOUNT) - F.col(name))).alias(name) for name in quantiles)
+    closest = (F.expr(f"min_by({AMOUNT}, abs({AMOUNT} - {name})) AS {name}") for name in quantiles)
     return values.join(monthly, list(MONTH)).groupBy(*MONTH, "order_count").agg(*closest)
 
 

@@ -125,6 +125,7 @@ def assign_cities(customers: DataFrame, cities: DataFrame, seed: int = 42) -> Da
     return (
         customers.withColumn("_ticket", draw % city_count + 1)
         .join(tickets, "_ticket")
-        .withColumns({"old_ciudadid": F.col("ciudadid"), "ciudadid": F.coalesce("ciudadid", "_drawn")})
+        .withColumn("old_ciudadid", F.col("ciudadid"))
+        .withColumn("ciudadid", F.coalesce("ciudadid", "_drawn"))
         .select(*customers.columns, "old_ciudadid")
     )

@@ -28,8 +28,9 @@ def write_coded_csv(areas: DataFrame, folder: str) -> None:
 
     def write(level: Table) -> None:
         name = f"{level.name}.csv"
+        parent = [] if level == PROVINCES else ["padre_codigo"]
         ordered = areas.where(is_level(level)).orderBy(*SOURCE_ORDER)
-        values = ordered.select("codigo", *([] if level == PROVINCES else ["padre_codigo"]), "nombre")
-        write_csv(values.toDF(*CSV_COLUMNS[name]), f"{folder}/{name}")
+        rows = ordered.select("codigo", *parent, "nombre").toDF(*CSV_COLUMNS[name])
+        write_csv(rows, f"{folder}/{name}")
 
     run_together(areas.sparkSession, *(partial(write, level) for level in LEVELS))

@@ -88,13 +88,13 @@ def audit_lines(lines: DataFrame, admin_lines: DataFrame, country: str) -> DataF
     `outcome` is 'short', 'not_populated', 'kept', or 'duplicate' of the line `first_line_no`.
     """
     rejection = F.when(~is_whole(), "short").when(~_is_populated(), "not_populated")
-    judged = _split(lines).withColumns({"field_count": F.size("fields"), "outcome": rejection})
-    judged = lookup_province_name(project_cities(judged), admin_lines, F.lit(country))
+    classed = _split(lines).withColumns({"field_count": F.size("fields"), "outcome": rejection})
+    classed = lookup_province_name(project_cities(classed), admin_lines, F.lit(country))
     basics = ("line_no", "field_count", "outcome")
-    judged = pin(with_identity(judged).select(*basics, "province_known", *IDENTITY))
+    classed = pin(with_identity(classed).select(*basics, "province_known", *IDENTITY))
 
-    rejected = judged.where(F.col("outcome").isNotNull()).select(*basics)
-    places = judged.where(F.col("outcome").isNull())
+    rejected = classed.where(F.col("outcome").isNotNull()).select(*basics)
+    places = classed.where(F.col("outcome").isNull())
     firsts = places.groupBy(*IDENTITY).agg(F.min("line_no").alias("first"), F.count("*").alias("n"))
     first_line_no = F.coalesce("first", "line_no")
     audited = look_up(places, firsts.where(F.col("n") > 1), IDENTITY, "left").select(

@@ -81,7 +81,8 @@ class Hierarchy:
         """The rows of `joined` with only the deepest level's code."""
         deepest = F.coalesce("parroquia_codigo", "canton_codigo", "provincia_codigo")
         keys = (level.key for level in LEVELS)
-        return self.joined().select(*keys, deepest.alias("codigo"), "provincia", "canton", "parroquia")
+        names = ("provincia", "canton", "parroquia")
+        return self.joined().select(*keys, deepest.alias("codigo"), *names)
 
 
 def is_level(level: Table) -> Column:
@@ -107,7 +108,7 @@ def csv_areas(files: DataFrame) -> DataFrame:
 
 
 def has_numeric_ids() -> Column:
-    """Whether the ids that a tuple's level makes use of are all digits. A parish's own isn't used."""
+    """Whether a tuple's ids are all digits, apart from a parish's own, which isn't used."""
     level = _level_of_file()
     return (two_digit_code(F.col("id_text")).isNotNull() | (level == PARISHES.name)) & (
         two_digit_code(F.col("parent_text")).isNotNull() | (level == PROVINCES.name)
@@ -136,7 +137,8 @@ def build_hierarchy_codes(tuples: DataFrame) -> DataFrame:
         .agg(F.max_by("nombre", place).alias("nombre"), F.min(place).alias("first"))
         .select(*AREA_VALUES, "first.*")
     )
-    cantons = _coded(numbered.where(is_level(CANTONS)).withColumnRenamed("parent_id", "padre_codigo"))
+    cantons = numbered.where(is_level(CANTONS))
+    cantons = _coded(cantons.withColumnRenamed("parent_id", "padre_codigo"))
     parents = dedup_last(cantons, ["own_id"], SOURCE_ORDER).selectExpr(
         "own_id AS parent_id", "codigo AS padre_codigo"
     )
@@ -156,6 +158,12 @@ def build_hierarchy_tables(areas: DataFrame) -> Hierarchy | None:
     return Hierarchy(*levels) if levels else None
 
 
+def hierarchy_from_csv(files: DataFrame) -> Hierarchy:
+    """The hierarchy in some coded CSV files; without any rows if a level has none."""
+    empty = (level.empty(files.sparkSession) for level in LEVELS)
+    return build_hierarchy_tables(csv_areas(files)) or Hierarchy(*empty)
+
+
 def keyed_levels(areas: DataFrame) -> Iterator[DataFrame]:
     """The keyed provinces, then cantons, then parishes; nothing if a level has no areas at all.
 
@@ -180,7 +188,7 @@ def keyed_levels(areas: DataFrame) -> Iterator[DataFrame]:
 
 
 def code_collisions(areas: DataFrame) -> DataFrame:
-    """The codes that several areas of a level hold, and in how many names and parents they differ."""
+    """The codes that several areas of a level hold, with their distinct names and parents."""
     return (
         drop_incomplete(areas, ["codigo"])
         .groupBy("nivel", "codigo")

@@ -37,7 +37,7 @@ def with_customer_count(cities: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def province_matches(cities: DataFrame, provinces: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each free-text province with the official one it finds, with and without regard to accents."""
+    """Each free-text province with the official one that it finds, with and without accents."""
     spellings = (
         with_customer_count(cities, customers)
         .groupBy(text.clean_text("provincia").alias("provincia"))
@@ -50,8 +50,8 @@ def province_matches(cities: DataFrame, provinces: DataFrame, customers: DataFra
 def link_parishes(cities: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """Count each city's `candidates`: the parishes of the same name in the same province.
 
-    Where there is exactly one, its code and its canton are given. Parishes are counted per name
-    before the join, so common names cause no pairs.
+    Where there is exactly one, the key, code and name of it and its canton are given. Parishes are
+    counted per name before the join, so common names cause no pairs.
     """
     names = ["_name", "_province"]
 
@@ -59,7 +59,7 @@ def link_parishes(cities: DataFrame, hierarchy: Hierarchy) -> DataFrame:
         values = (F.lower(F.trim(column)) for column in (name, "provincia"))
         return rows.withColumns(dict(zip(names, values)))
 
-    link = ("canton_codigo", "canton", "parroquia_codigo")
+    link = ("cantonid", "canton_codigo", "canton", "parroquiaid", "parroquia_codigo", "parroquia")
     only_one = F.count("*") == 1
     parishes = (
         by_name(hierarchy.joined(), "parroquia")

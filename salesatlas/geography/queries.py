@@ -65,7 +65,8 @@ def city_keys_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_parish_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's canton and parish, where its name settles them, and how many customers it has."""
     catalog, customers, files = open_tables(spark, data_dir, CITIES, CUSTOMERS, HIERARCHY_FILES)
-    linked = matching.link_parishes(catalog, _csv_hierarchy(files))
+    linked = matching.link_parishes(catalog, hierarchy.hierarchy_from_csv(files))
+    linked = linked.select("ciudadid", "candidates", "canton_codigo", "canton", "parroquia_codigo")
     return matching.with_customer_count(linked, customers)
 
 
@@ -136,7 +137,7 @@ def hierarchy_insert_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An empty hierarchy gives no statements, rather than a script that only deletes.
     """
-    keyed = _csv_hierarchy(open_table(spark, data_dir, HIERARCHY_FILES))
+    keyed = hierarchy.hierarchy_from_csv(open_table(spark, data_dir, HIERARCHY_FILES))
     return _exported(hierarchy_script(keyed).where(F.lit(not keyed.provinces.isEmpty())))
 
 
@@ -149,9 +150,3 @@ def _exported(statements: DataFrame) -> DataFrame:
 def _catalog(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
     lines = open_tables(spark, data_dir, GAZETTEER_LINES, ADMIN_CODE_LINES)
     return cities.build_city_catalog(*lines, country)
-
-
-def _csv_hierarchy(files: DataFrame) -> hierarchy.Hierarchy:
-    keyed = hierarchy.build_hierarchy_tables(hierarchy.csv_areas(files))
-    empty = (level.empty(files.sparkSession) for level in hierarchy.LEVELS)
-    return keyed or hierarchy.Hierarchy(*empty)

@@ -6,7 +6,7 @@ them therefore gives exactly the model that never saw its label, for all product
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesatlas.functions.text import category_label, null_to_empty
@@ -18,6 +18,7 @@ SMOOTHING_WORDS = 200.0
 # A word that every description has. Its counts are the categories' sizes, and through it every
 # category is weighed for every product, even one without a description.
 _ANY = ""
+_WORD = r"[\p{L}\p{M}\d]+"
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
@@ -25,45 +26,48 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
     Where the two differ with high confidence, the stored category is doubtful.
     """
-    words = F.regexp_extract_all(F.lower(null_to_empty("descripcion")), F.lit(r"[\p{L}\p{M}\d]+"), 0)
-    described, observation = observed(
-        products.select(
-            "productoid",
-            F.nullif(category_label("categoria"), F.lit(NO_CATEGORY)).alias("known_category"),
-            F.array_distinct(words).alias("words"),
-        ).withColumn("length", F.size("words")),
-        words=F.sum("length"),
+    words = F.regexp_extract_all(F.lower(null_to_empty("descripcion")), F.lit(_WORD), 0)
+    described = products.repartition("productoid").select(
+        "productoid",
+        F.nullif(category_label("categoria"), F.lit(NO_CATEGORY)).alias("known_category"),
+        F.array_distinct(words).alias("words"),
     )
+    described, observation = observed(described, words=F.sum(F.size("words")))
     described = pin(described)
-    uses = described.withColumn("word", F.explode(F.array_append("words", _ANY))).drop("words")
+    uses = described.withColumn("length", F.size("words"))
+    uses = uses.withColumn("word", F.explode(F.array_append("words", _ANY)))
+
+    scores = _scores(uses, stage(_word_counts(uses, observation.get["words"] or 1)))
+    rivals = Window.partitionBy("productoid")
+    odds = F.exp(F.col("score") - F.max("score").over(rivals))
+    best = (
+        scores.withColumn("odds", odds)
+        .groupBy("productoid")
+        .agg(
+            F.max_by("category", F.struct("score", "category")).alias("predicted_category"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
+    )
+    return described.drop("words").join(best, "productoid", "left")
+
 
+def _word_counts(uses: DataFrame, all_words: int) -> DataFrame:
+    """Per word and category: its `count`, the length of those descriptions, and its smoothing."""
     counts = uses.groupBy("word", F.col("known_category").alias("category")).agg(
         F.count("*").alias("count"), F.sum("length").alias("total_length")
     )
-    background = counts.groupBy("word").agg(
-        (F.sum("count") * SMOOTHING_WORDS / (observation.get["words"] or 1)).alias("expected")
-    )
-    model = stage(counts.dropna(subset="category").join(background, "word"))
+    frequency = F.sum("count").over(Window.partitionBy("word")) / all_words
+    return counts.withColumn("smoothing", frequency * SMOOTHING_WORDS).dropna(subset="category")
 
+
+def _scores(uses: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """The log-likelihood of each category for each product, with its own words taken out."""
     is_own = F.col("category").eqNullSafe(F.col("known_category")).cast("int")
     others = F.col("count") - is_own
     others_words = F.col("total_length") - is_own * F.col("length")
-    evidence = F.when(
-        F.col("word") == _ANY,
-        F.log(others) - F.col("length") * F.log1p(others_words / SMOOTHING_WORDS),
-    ).otherwise(F.log1p(others / F.col("expected")))
-    scores = (
-        uses.join(model, "word")
-        .where(others > 0)
-        .groupBy("productoid", "category")
-        .agg(F.round(F.sum(evidence), 9).alias("score"))
-        .groupBy("productoid")
-        .agg(F.max(F.struct("score", "category")).alias("best"), F.collect_list("score").alias("all"))
-    )
-    odds = F.aggregate("all", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("best.score")))
-    return described.join(scores, "productoid", "left").select(
-        "productoid",
-        "known_category",
-        F.col("best.category").alias("predicted_category"),
-        (1 / odds).alias("confidence"),
-    )
+    prior = F.log(others) - F.col("length") * F.log1p(others_words / SMOOTHING_WORDS)
+    evidence = F.when(F.col("word") == _ANY, prior).otherwise(F.log1p(others / F.col("smoothing")))
+    weighed = uses.join(word_counts, "word").where(others > 0)
+    # Single precision keeps the order of summing from deciding between equal scores.
+    score = F.sum(evidence).cast("float").alias("score")
+    return weighed.groupBy("productoid", "category").agg(score)

@@ -47,12 +47,13 @@ def forecast_demand(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
         (units_between(-BASELINE_DAYS, 0) / BASELINE_DAYS).alias("baseline_units"),
         (units_between(-LEVEL_DAYS, 0) / LEVEL_DAYS).alias("level"),
     )
+    factors = _weekday_factors(history.where(offset >= -YEAR_DAYS))
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     forecast = F.col("level") * F.coalesce("factor", F.lit(0.0)) * _season(**observation.get)
     return (
         levels.withColumn("fecha", F.explode(horizon))
         .withColumn("weekday", F.weekday("fecha"))
-        .join(_weekday_factors(history.where(offset >= -YEAR_DAYS)), ["categoria", "weekday"], "left")
+        .join(factors, ["categoria", "weekday"], "left")
         .join(daily, ["categoria", "fecha"], "left")
         .select(
             "categoria",
@@ -65,7 +66,7 @@ def forecast_demand(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
 
 
 def _season(before: float, after: float, earliest: int | None) -> float:
-    """How all daily units changed at this time last year; 1 if the history doesn't go back so far."""
+    """How all daily units changed at this time last year; 1 without so long a history."""
     if earliest is None or earliest > -YEAR_DAYS - LEVEL_DAYS:
         return 1.0
     damping = HALF_TRUST_UNITS / LEVEL_DAYS
@@ -83,11 +84,10 @@ def _weekday_factors(daily: DataFrame) -> DataFrame:
         .groupBy("categoria", F.weekday("fecha").alias("weekday"))
         .agg((F.median("units") * F.count("*")).alias("units"))
     )
-    typical, observation = observed(
-        typical, **{str(day): F.sum(F.when(F.col("weekday") == day, F.col("units"))) for day in range(7)}
-    )
+    week = F.array(*(F.expr(f"sum(if(weekday = {day}, units, 0))") for day in range(7)))
+    typical, observation = observed(typical, week=week)
     typical = pin(typical)
-    overall = [units or 0.0 for units in observation.get.values()]
+    overall = [units or 0.0 for units in observation.get["week"]]
     prior = F.lit([HALF_TRUST_UNITS * units / (sum(overall) or 1.0) for units in overall])
 
     weeks = typical.groupBy("categoria").agg(F.sum("units").alias("total"))

@@ -36,4 +36,5 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)
 ) -> DataFrame:
     """Ten new products for every customer, and whether they went on to buy them."""
-    return backtest_recommendations(sales_lines(Sources.open(spark, data_dir, SALES_TABLES)), cutoff)
+    sources = Sources.open(spark, data_dir, SALES_TABLES)
+    return backtest_recommendations(sales_lines(sources), cutoff)

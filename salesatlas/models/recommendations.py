@@ -13,52 +13,41 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesatlas.operators.joins import look_up
 from salesatlas.operators.numbering import ordinal_in_parent
 from salesatlas.operators.ranking import largest_first, top_per_group
-from salesatlas.storage.scratch import pin
+from salesatlas.session import run_together
+from salesatlas.storage.scratch import pin, stage
 
 # How many purchases everyone's taste counts for beside a customer's own.
 COMMON_TASTE = 8.0
 # The shelf that holds the whole catalog, beside one per category. No category's name is empty.
 _CATALOG = ""
-_PLACES_PER_ROW = 1_000
+# So many places of each shelf serve all but the heaviest buyers, and are few enough to broadcast.
+_FRONT = 500
 
 
-def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10, front: int = _FRONT) -> DataFrame:
     """For each customer, the `count` likeliest products that only others have bought, ranked.
 
     `purchases` has one row per `clienteid` and `productoid`, with the product's `categoria`.
     """
-    shelved = purchases.withColumn("shelf", F.explode(F.array("categoria", F.lit(_CATALOG))))
-    buyers = pin(shelved.groupBy("shelf", "productoid").agg(F.count("*").alias("buyers")))
-    shelf_sizes = pin(buyers.groupBy("shelf").agg(F.sum("buyers").alias("purchases")))
-    places = ordinal_in_parent(buyers, "shelf", largest_first("buyers", "productoid"), "place")
-    places = places.join(shelf_sizes, "shelf").select(
-        "shelf", "place", "productoid", (F.col("buyers") / F.col("purchases")).alias("popularity")
+    own = F.col("count")
+    tastes = _shelved(purchases).groupBy("clienteid", "shelf").count().select(
+        "clienteid",
+        "shelf",
+        F.when(F.col("shelf") == _CATALOG, COMMON_TASTE).otherwise(own).alias("taste"),
+        (own + count).alias("depth"),
     )
-
-    # A customer who has nearly everything needs a long list, so it is unrolled in two steps.
-    depth = F.col("count") + count
-    wanted = (
-        shelved.groupBy("clienteid", "shelf")
-        .count()
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
-        .withColumn(
-            "place",
-            F.explode(F.sequence("first", F.least(F.col("first") + (_PLACES_PER_ROW - 1), depth))),
-        )
+    tastes, places = run_together(
+        purchases.sparkSession, lambda: pin(tastes), lambda: stage(_places(purchases))
     )
-    taste = F.when(F.col("shelf") == _CATALOG, COMMON_TASTE).otherwise(F.col("count"))
-    scores = (
-        wanted.join(places, ["shelf", "place"])
-        .groupBy("clienteid", "productoid")
-        .agg(F.max(taste * F.col("popularity")).alias("score"))
-        .join(purchases, ["clienteid", "productoid"], "left_anti")
-    )
-    top = top_per_group(scores, ["clienteid"], largest_first("score", "productoid"), count)
+    pair, order = ["clienteid", "productoid"], largest_first("score", "productoid")
+    scores = _candidates(tastes, places, front).groupBy(*pair).agg(F.max("score").alias("score"))
+    top = top_per_group(scores.join(purchases, pair, "left_anti"), ["clienteid"], order, count)
     return top.select("clienteid", "rank_no", "productoid")
 
 
@@ -73,3 +62,45 @@ def backtest_recommendations(sales: DataFrame, cutoff: date, count: int = 10) ->
     recommended = recommend(bought.where(~F.col("hit")).drop("hit"), count)
     checked = recommended.join(bought.where("hit").select(*pair, "hit"), pair, "left")
     return checked.select(*recommended.columns, F.coalesce("hit", F.lit(False)).alias("hit"))
+
+
+def _shelved(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shelf", F.explode(F.array("categoria", F.lit(_CATALOG))))
+
+
+def _places(purchases: DataFrame) -> DataFrame:
+    """Each product's `place` on its two shelves, and its share of their purchases."""
+    buyers = pin(_shelved(purchases.groupBy("productoid", "categoria").count()))
+    totals = buyers.groupBy("shelf").agg(F.sum("count").alias("total"))
+    placed = ordinal_in_parent(buyers, "shelf", largest_first("count", "productoid"), "place")
+    return look_up(placed, totals, "shelf").selectExpr(
+        "shelf", "place", "productoid", "count / total AS popularity"
+    )
+
+
+def _candidates(tastes: DataFrame, places: DataFrame, front: int) -> DataFrame:
+    """The scored products in the first `depth` places of each of a customer's shelves.
+
+    Every such list holds enough new products by itself. So its last score is a bar that the best
+    overall reach too, and whatever falls short of a customer's highest bar is dropped at once.
+    """
+    spot, score = ["shelf", "place"], F.col("taste") * F.col("popularity")
+    front_places = stage(places.where(F.col("place") <= front))
+    bar = F.max(F.coalesce(score, F.lit(0.0))).over(Window.partitionBy("clienteid"))
+    near = (
+        tastes.withColumn("place", F.col("depth"))
+        .join(front_places, spot, "left")
+        .select(*tastes.columns, bar.alias("bar"))
+        .withColumn("place", F.expr(f"explode(sequence(1, least(depth, {front})))"))
+        .join(front_places, spot)
+        .where(score >= F.col("bar"))
+    )
+    # One who has bought nearly everything needs a long list, so it is unrolled in two steps.
+    far = (
+        tastes.where(F.col("depth") > front)
+        .withColumn("start", F.expr(f"explode(sequence({front + 1}, depth, {front}))"))
+        .withColumn("place", F.expr(f"explode(sequence(start, least(start + {front - 1}, depth)))"))
+        .join(places, spot)
+    )
+    columns = ("clienteid", "productoid", score.alias("score"))
+    return near.select(*columns).union(far.select(*columns))

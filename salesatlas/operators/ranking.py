@@ -29,7 +29,9 @@ def top_per_group(
     For counts up to 1,000 Spark applies the limit in each task before the shuffle, so a group
     that holds much of the data sends only `count` rows from each.
     """
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+    # A sort is quick on its first column and slow on ties in it, so a hash of the group leads.
+    groups = Window.partitionBy(F.xxhash64(*group), *group)
+    rank = F.row_number().over(groups.orderBy(*order_by))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.functions.text import repair_mojibake
 from salesatlas.geography.exports import hierarchy_script, write_coded_csv
 from salesatlas.geography.hierarchy import (
     AREA_VALUES,
@@ -92,20 +93,25 @@ def publish_hierarchy_codes(store: Store, dump_folder: str, encoding: str = "UTF
     return areas.select(*AREA_VALUES)
 
 
-def publish_hierarchy_tables(store: Store, csv_folder: str) -> HierarchyLoad:
+def publish_hierarchy_tables(
+    store: Store, csv_folder: str, repair_names: bool = False
+) -> HierarchyLoad:
     """Replace the three stored tables from coded CSV files, and export their reload script.
 
     Files that lack a column are skipped and go to the table `csv_problems`. If that leaves a level
-    without rows, the stored tables stay as they are.
+    without rows, the stored tables stay as they are. `repair_names` restores garbled accents.
     """
     files = scan_text_files(store.spark, csv_folder, ".csv", list(CSV_COLUMNS))
     skipped = files_lacking_columns(files, CSV_COLUMNS).selectExpr(
         "file_no", "file_name", "'missing_columns' AS problem", "missing AS detail"
     )
+    areas = csv_areas(files)
+    if repair_names:
+        areas = areas.withColumn("nombre", repair_mojibake("nombre"))
     with store.edit() as draft:
         keyed, _ = run_together(
             store.spark,
-            lambda: build_hierarchy_tables(csv_areas(files)),
+            lambda: build_hierarchy_tables(areas),
             lambda: report_problems(draft, CSV_PROBLEMS, skipped),
         )
         if keyed is None:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.functions.text import empty_to_null
-from salesatlas.operators.rows import union_all
+from salesatlas.operators.rows import union_all, union_labelled
 from salesatlas.schema import DIM_PRODUCT, LEGACY_PRODUCT, PRODUCTS, Table
 
 NOT_NULL = "not_null"
@@ -117,8 +117,32 @@ def broken_links(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 def rule_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """`check_columns` for the `load_rules` of some tables."""
-    checks = (_named(table, check_columns(rows, load_rules(table))) for table, rows in tables.items())
-    return union_all(*checks)
+    checks = {table.name: check_columns(rows, load_rules(table)) for table, rows in tables.items()}
+    return union_labelled("table_name", checks)
+
+
+def constraint_summary(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """How often each declared constraint of some tables is broken.
+
+    For 'unique' the `violations` are repeated values; for 'foreign_key' they are rows.
+    """
+
+    def counted(column: str, rule: str, violations: DataFrame) -> DataFrame:
+        labels = (F.lit(column).alias("column_name"), F.lit(rule).alias("rule_name"))
+        return violations.select(*labels, F.count("*").alias("violations"))
+
+    def summary(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+        yield check_columns(rows, declared_rules(table)).drop("checked")
+        for field in table.fields:
+            name, is_key = field.name, field.name == table.key
+            if field.unique or is_key:
+                yield counted(name, "unique", check_unique(rows, name, primary=is_key))
+            if field.parent in tables:
+                orphans = check_foreign_key(rows, tables[field.parent], name)
+                yield counted(name, "foreign_key", orphans)
+
+    summaries = {table.name: union_all(*summary(table, rows)) for table, rows in tables.items()}
+    return union_labelled("table_name", summaries)
 
 
 def _named(table: Table, results: DataFrame) -> DataFrame:

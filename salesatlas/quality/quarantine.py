@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesatlas.operators.rows import union_all
+from salesatlas.operators.rows import union_labelled
 from salesatlas.quality.constraints import DIGITS, NOT_NULL, WIDTH, declared_rules
 from salesatlas.schema import CHANGEABLE, CHANGES, Table, text
 from salesatlas.session import run_together
@@ -21,7 +21,7 @@ ACCEPTED_CHANGES = Table("accepted_changes", CHANGES.fields)
 REJECTED_CHANGES = Table("rejected_changes", (*CHANGES.fields, text("reason")))
 
 
-def judge_changes(changes: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
+def screen_changes(changes: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
     """Each change once, with the first `reason` to reject it, or null if there is none.
 
     The reasons are 'unknown_table', 'null_key' (unless the table gives out keys itself),
@@ -44,12 +44,12 @@ def quarantine_changes(
     store: Store, changes: DataFrame, stored: Mapping[Table, DataFrame]
 ) -> DataFrame:
     """Publish a batch as `accepted_changes` and `rejected_changes`, and return the latter."""
-    judged, sound = pin(judge_changes(changes, stored)), F.col("reason").isNull()
+    screened, sound = pin(screen_changes(changes, stored)), F.col("reason").isNull()
     with store.edit() as draft:
         run_together(
             store.spark,
-            lambda: draft.replace(ACCEPTED_CHANGES, judged.where(sound)),
-            lambda: draft.replace(REJECTED_CHANGES, judged.where(~sound)),
+            lambda: draft.replace(ACCEPTED_CHANGES, screened.where(sound)),
+            lambda: draft.replace(REJECTED_CHANGES, screened.where(~sound)),
         )
     return draft.read(REJECTED_CHANGES)
 
@@ -75,11 +75,7 @@ def _orphans(changes: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame
         for table, field in links
     )
     wanted = changes.select(CHANGES.key, F.inline(F.array(*pointers))).dropna(subset="key")
-    known = union_all(
-        changes.select(F.col("tabla").alias("parent"), changed_key().alias("key")),
-        *(
-            stored[parent].select(F.lit(parent.name).alias("parent"), F.col(parent.key).alias("key"))
-            for parent in dict.fromkeys(field.parent for _, field in links)
-        ),
-    )
+    parents = [field.parent for _, field in links]
+    keys = {parent.name: stored[parent].select(parent.key).toDF("key") for parent in parents}
+    known = union_labelled("parent", keys).union(changes.select("tabla", changed_key()).distinct())
     return wanted.join(known, ["parent", "key"], "left_anti").select(CHANGES.key).distinct()

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesatlas.operators.rows import union_all, union_labelled
 from salesatlas.quality import constraints, drift, warehouse
 from salesatlas.quality.quarantine import quarantine_changes
-from salesatlas.schema import CHANGEABLE, CHANGES, CONTROL, LINES, ORDERS
+from salesatlas.schema import CHANGEABLE, CHANGES, CONTROL, LINES, ORDERS, STAR
 from salesatlas.sources.changes import apply_changes, changes_for
 from salesatlas.sources.tables import Sources, open_table, open_tables
 from salesatlas.storage.store import Store
@@ -37,6 +36,14 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.rule_violations(sources.after(changes).tables())
 
 
+def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse and count the breaches of each key, link and width of its five tables."""
+    store = Store.scratch(spark)
+    load_warehouse(store, Sources.open(spark, data_dir))
+    loaded = store.snapshot()
+    return constraints.constraint_summary({table: loaded.read(table) for table in STAR})
+
+
 def changes_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound and unsound changes apart, and list the unsound ones with their reason."""
     sources, changes = _with_changes(spark, data_dir)

@@ -18,8 +18,8 @@ from salesatlas.warehouse.star import Star
 
 def table_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The `row_count` of each table."""
-    counts = {table.name: rows.selectExpr("count(*) AS row_count") for table, rows in tables.items()}
-    return union_labelled("table_name", counts)
+    counts = {table.name: rows.groupBy().count() for table, rows in tables.items()}
+    return union_labelled("table_name", counts).withColumnRenamed("count", "row_count")
 
 
 def post_load_checks(star: Star, orders: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesatlas.functions.dates import year_and_month
@@ -40,33 +41,39 @@ NO_BEST_SELLER = {"producto": "N/A", TOTAL: 0}
 
 
 def daily_units(sales: DataFrame) -> DataFrame:
-    """Units per day, category, place and product description. Namesakes pool."""
-    if not set(MONTH) <= set(sales.columns):
-        sales = sales.withColumns(year_and_month("fecha"))
-    return sales.groupBy("fecha", *MONTH, *MARKET, "producto").agg(F.sum(UNITS).alias(TOTAL))
+    """The units of `located_sales` per day, category, place and description. Namesakes pool."""
+    units = sales.groupBy(*CONTEST, "producto").agg(F.sum(UNITS).alias(TOTAL))
+    return BEST_SELLERS.conform(units.withColumns(year_and_month("fecha")))
 
 
-def pick_winners(units: DataFrame) -> DataFrame:
-    """The leading row of `daily_units` in each contest; a tie goes to the smallest description."""
-    return best_per_group(units, [*CONTEST, *MONTH], largest_first(TOTAL, "producto"))
+def pick_winners(units: DataFrame, contest: Sequence[str] = CONTEST) -> DataFrame:
+    """The row with the most units in each contest; a tie goes to the smallest description."""
+    return best_per_group(units, contest, largest_first(TOTAL, "producto"))
 
 
-def best_sellers(sales: DataFrame) -> DataFrame:
-    """The view, over any rows that have a day, category, place, description and units.
-
-    Filters on its day, month, category or place reach the scans.
-    """
+def best_sellers_of_sales(sales: DataFrame) -> DataFrame:
+    """The view straight from `located_sales`, with categories upper-cased."""
     return pick_winners(daily_units(sales))
 
 
-def best_sellers_of(star: Star) -> DataFrame:
-    """The view over a star, with categories spelt as in their dimension."""
-    return best_sellers(star_join(star, *CONTEST, *MONTH, "producto", UNITS))
+def best_sellers(star: Star) -> DataFrame:
+    """The view over a star. A filter on its year or month reads only those facts.
+
+    Contests are decided on the dimensions' keys, and only the winners get the names. Namesake
+    cities pool, so the smallest location key among them stands for their place.
+    """
+    namesakes = Window.partitionBy("provincia", "ciudad")
+    locations = star.location.withColumn("place", F.min("ubicacionid").over(namesakes))
+    contest = ["fecha", *MONTH, "categoriaid", "place"]
+    sales = star_join(replace(star, location=locations), *contest, "producto", UNITS)
+    units = sales.groupBy(*contest, "producto").agg(F.sum(UNITS).alias(TOTAL))
+    winners = pick_winners(units, contest).withColumnRenamed("place", "ubicacionid")
+    return star_join(replace(star, facts=winners), *BEST_SELLERS.columns)
 
 
 def create_best_sellers_view(star: Star) -> DataFrame:
     """The view over a star, also registered for SQL as `vw_mas_vendido`."""
-    view = best_sellers_of(star)
+    view = best_sellers(star)
     view.createOrReplaceTempView(BEST_SELLERS.name)
     return view
 
@@ -109,13 +116,20 @@ def best_seller_on(view: DataFrame, questions: Sequence[tuple[date, str, str]])
         (number, date(day.year, day.month, day.day), category, city)
         for number, (day, category, city) in enumerate(questions, start=1)
     ]
-    asked = literal_rows(view.sparkSession, calls, "call_no int, day date, what string, place string")
-    answers = view.where(F.col("fecha").isin([call[1] for call in calls])).join(
+    columns = "call_no int, day date, category string, city string"
+    asked = literal_rows(view.sparkSession, calls, columns)
+    days = [day for _, day, _, _ in calls]
+    on_those_days = (
+        F.col("fecha").isin(days)
+        & F.col("anio").isin([day.year for day in days])
+        & F.col("mes").isin([day.month for day in days])
+    )
+    answers = view.where(on_those_days).join(
         asked,
         [
             F.col("fecha") == F.col("day"),
-            equals_ignore_case("categoria", "what"),
-            equals_ignore_case("ciudad", "place"),
+            equals_ignore_case("categoria", "category"),
+            equals_ignore_case("ciudad", "city"),
         ],
     )
     order = largest_first(TOTAL, "producto")

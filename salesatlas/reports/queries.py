@@ -7,9 +7,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesatlas.geography.hierarchy import hierarchy_from_csv
 from salesatlas.reports import best_sellers as view
 from salesatlas.reports import customers, products, revenue
-from salesatlas.schema import CHANGES, CITIES, CUSTOMERS, LINES, ORDERS, PRODUCTS
+from salesatlas.schema import CHANGES, CITIES, CUSTOMERS, HIERARCHY_FILES, LINES, ORDERS, PRODUCTS
 from salesatlas.sources.tables import (
     LOCATED_SALES_TABLES,
     SALES_TABLES,
@@ -20,11 +21,14 @@ from salesatlas.sources.tables import (
 from salesatlas.storage.store import Store
 from salesatlas.warehouse.load import unstored_star
 from salesatlas.warehouse.sales import (
+    AMOUNT,
+    UNITS,
     located_order_totals,
     located_sales,
     order_totals,
     sales_lines,
 )
+from salesatlas.warehouse.star import star_join
 
 CITIES_ASKED = ("puerto almirén", "Ciudad Ausente")
 DAYS_ASKED = (
@@ -43,7 +47,7 @@ def best_sellers_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the best sellers, refresh them after the change feed, and list what changed."""
     store, sources = Store.scratch(spark), _located(spark, data_dir)
     before, after = (
-        view.materialize_view(store, view.best_sellers_of(unstored_star(state)))
+        view.materialize_view(store, view.best_sellers(unstored_star(state)))
         for state in (sources, sources.after(open_table(spark, data_dir, CHANGES)))
     )
     return view.changed_winners(before, after)
@@ -54,12 +58,13 @@ def best_seller_on_day(
 ) -> DataFrame:
     """The best seller for each day, category and city asked about."""
     sales = located_sales(_located(spark, data_dir))
-    return view.best_seller_on(view.best_sellers(sales), questions)
+    return view.best_seller_on(view.best_sellers_of_sales(sales), questions)
 
 
 def best_seller_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of two or more days on which the same product led a category in a city."""
-    return view.winning_streaks(view.best_sellers(located_sales(_located(spark, data_dir))))
+    sales = located_sales(_located(spark, data_dir))
+    return view.winning_streaks(view.best_sellers_of_sales(sales))
 
 
 def units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +141,14 @@ def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.sales_by_province(located_order_totals(_located(spark, data_dir)))
 
 
+def sales_by_canton(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and net sales per canton, for the cities whose name places them in one."""
+    hierarchy = hierarchy_from_csv(open_table(spark, data_dir, HIERARCHY_FILES))
+    star = unstored_star(_located(spark, data_dir), hierarchy)
+    sales = star_join(star, "provincia", "cantonid", "canton", UNITS, AMOUNT)
+    return revenue.sales_by_canton(sales)
+
+
 def top_revenue_by_province_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products with the highest net sales in each province and quarter."""
     sources = _located(spark, data_dir)

@@ -27,6 +27,12 @@ def sales_by_province(sales: DataFrame) -> DataFrame:
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
+def sales_by_canton(sales: DataFrame) -> DataFrame:
+    """Units and net sales per province and canton. A null canton holds the cities without one."""
+    totals = sales.groupBy("provincia", "cantonid", "canton").agg(*sales_measures())
+    return totals.withColumnsRenamed({UNITS: "units", AMOUNT: "amount"})
+
+
 def top_revenue_by_quarter(sales: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:
     """The products with the highest net sales in each province and quarter."""
     group = ["provincia", "anio", "trimestre"]
@@ -88,7 +94,7 @@ def monthly_category_growth(sales: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("month", AMOUNT))).alias("amounts"))
         .select("categoria", "amounts", months)
         .withColumns(year_and_month("month"))
-        .select("categoria", *MONTH, money_or_zero(F.col("amounts")[F.col("month")]).alias("amount"))
+        .select("categoria", *MONTH, money_or_zero(F.expr("amounts[month]")).alias("amount"))
     )
     history = Window.partitionBy("categoria").orderBy(*MONTH)
     year = Window.partitionBy("categoria", "anio").orderBy("mes")

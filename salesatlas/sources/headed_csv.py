@@ -71,8 +71,8 @@ def _lacks_columns() -> Column:
 
 
 def _with_cells(records: DataFrame) -> DataFrame:
-    """Add `cells`, the required values of the record in `col`."""
-    split = with_column_once(records, "fields", _fields(F.col("col")))
+    """Add `cells`, the required values of the record in `col`, once large files are spread out."""
+    split = with_column_once(records.hint("rebalance"), "fields", _fields(F.col("col")))
     cells = F.transform("places", lambda place: strip(null_to_empty(F.get("fields", place))))
     return split.withColumn("cells", cells)
 

@@ -1,8 +1,9 @@
 """The rows inside `INSERT ... VALUES` dumps.
 
 Input is one row per file, with `file_no`, `file_name` and `file_text`. Whether a character is
-inside quotes depends on all that came before it, so dumps are read in parallel by file. The
-patterns use possessive quantifiers, which keeps matching linear and its stack flat on any length.
+inside quotes depends on all that came before it, so one task finds the tuples of a file; they are
+then spread evenly for all further work. The patterns use possessive quantifiers, which keeps
+matching linear and its stack flat on any length.
 """
 
 from __future__ import annotations
@@ -57,6 +58,7 @@ def scan_sql_dump(files: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     return (
         files.where(F.col("file_name").isin(*widths))
         .select("file_no", "file_name", F.posexplode(tuples))
+        .hint("rebalance")
         .select(
             "file_no",
             "file_name",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesatlas.schema import (
@@ -22,7 +21,7 @@ from salesatlas.sources.tables import Sources
 from salesatlas.storage.scratch import stage
 from salesatlas.storage.store import Draft, Snapshot, Store
 from salesatlas.streaming.runner import merge_stream
-from salesatlas.warehouse.dimensions import load_dim_product, load_dimensions
+from salesatlas.warehouse.dimensions import category_labels, load_dim_product, load_dimensions
 from salesatlas.warehouse.facts import Rule, load_fact_sales
 from salesatlas.warehouse.impact import affected_orders
 from salesatlas.warehouse.load import load_warehouse
@@ -56,10 +55,9 @@ def stream_product_changes(
 
 def versioned_products(snapshot: Snapshot) -> DataFrame:
     """The product dimension with its upper-cased categories and the last change to each product."""
-    labels = snapshot.read(DIM_CATEGORY).select("categoriaid", F.upper("nombre").alias("categoria"))
     return (
         snapshot.read(DIM_PRODUCT)
-        .join(labels, "categoriaid")
+        .join(category_labels(snapshot.read(DIM_CATEGORY)), "categoriaid")
         .join(snapshot.read(PRODUCT_VERSIONS), "productoid", "left")
         .select("productoid", "descripcion", "preciounitario", "categoria", "cambioid")
     )

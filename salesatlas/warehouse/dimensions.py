@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salesatlas.functions.dates import calendar_parts
 from salesatlas.functions.text import category_label, category_name, clean_text
-from salesatlas.geography.matching import match_by_name
+from salesatlas.geography.hierarchy import Hierarchy
+from salesatlas.geography.matching import link_parishes, match_by_name
 from salesatlas.schema import (
     DIM_CATEGORY,
     DIM_LOCATION,
@@ -41,11 +42,21 @@ def load_dim_category(draft: Draft, products: DataFrame) -> None:
     merge_insert(draft, DIM_CATEGORY, names.select("nombre"), on=["upper(nombre)"])
 
 
-def lookup_category_key(products: DataFrame, dim_category: DataFrame) -> DataFrame:
-    """Add each product's `categoriaid`, matching the name without regard to case."""
-    keys = dim_category.select("categoriaid", F.upper("nombre").alias("_label"))
-    labelled = products.withColumn("_label", category_label("categoria"))
-    return labelled.join(keys, "_label", "left").drop("_label")
+def lookup_category_key(rows: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Replace each row's upper-cased `categoria` by its `categoriaid`."""
+    return rows.join(category_labels(dim_category), "categoria", "left").drop("categoria")
+
+
+def category_labels(dim_category: DataFrame) -> DataFrame:
+    """Each `categoriaid` with its upper-cased name as `categoria`."""
+    return dim_category.select("categoriaid", F.upper("nombre").alias("categoria"))
+
+
+def product_members(products: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Products as their dimension holds them."""
+    labelled = products.withColumn("categoria", category_label("categoria"))
+    keyed = lookup_category_key(labelled, dim_category)
+    return DIM_PRODUCT.conform(keyed.withColumnRenamed("preciounit", "preciounitario"))
 
 
 def load_dim_product(draft: Draft, products: DataFrame, partial: bool = False) -> DataFrame:
@@ -55,9 +66,7 @@ def load_dim_product(draft: Draft, products: DataFrame, partial: bool = False) -
     shuffled. Returns the differences, as `merge_into` does.
     """
     load_dim_category(draft, products)
-    members = lookup_category_key(products, draft.read(DIM_CATEGORY)).select(
-        "productoid", "categoriaid", "descripcion", F.col("preciounit").alias("preciounitario")
-    )
+    members = product_members(products, draft.read(DIM_CATEGORY))
     among = draft.read(DIM_PRODUCT).join(products, "productoid", "left_semi") if partial else None
     return merge_into(draft, DIM_PRODUCT, members, on=["productoid"], among=among)
 
@@ -84,6 +93,13 @@ def load_dim_location(draft: Draft, cities: DataFrame, provinces: DataFrame | No
     merge_into(draft, DIM_LOCATION, ensure_unknown_member(draft, members), on=["ciudadid"])
 
 
+def fill_location_areas(draft: Draft, cities: DataFrame, hierarchy: Hierarchy) -> None:
+    """Set the canton and parish of the cities' locations, where a city's name settles them."""
+    areas = ("cantonid", "canton", "parroquiaid", "parroquia")
+    links = link_parishes(cities, hierarchy).select("ciudadid", *areas)
+    merge_into(draft, DIM_LOCATION, links, on=["ciudadid"])
+
+
 def load_dimensions(draft: Draft, sources: Sources, partial: bool = False) -> None:
     """Bring all four dimensions up to date; `partial` is as in `load_dim_product`."""
     run_together(

@@ -7,6 +7,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.operators.joins import named_by
 from salesatlas.schema import (
     DIM_CATEGORY,
     DIM_LOCATION,
@@ -19,7 +20,13 @@ from salesatlas.sources.tables import Sources
 from salesatlas.storage.store import Draft, Snapshot
 from salesatlas.storage.upsert import merge_into
 from salesatlas.warehouse.dimensions import lookup_category_key
-from salesatlas.warehouse.sales import dated_orders, priced_lines, sales_measures, with_orders
+from salesatlas.warehouse.sales import (
+    dated_orders,
+    sales_measures,
+    sold_lines,
+    with_home,
+    with_orders,
+)
 
 SALE = ("pedidoid", "productoid")
 PLACED_SALE = (*SALE, "tiempoid", "ubicacionid")
@@ -31,35 +38,34 @@ class Rule(Enum):
     # Facts match on order, product, day and location, and none is deleted. A sale that has moved
     # or been re-dated is therefore stored a second time.
     ACCUMULATE = "accumulate"
-    # Facts match on order and product, so such a sale is updated in place and keeps its key.
+    # Facts match on order and product alone, so such a sale is updated in place and keeps its key.
     RESTATE = "restate"
-    # As RESTATE, and a fact that has lost its lines is deleted: the result equals a fresh load.
+    # Facts match as in ACCUMULATE, and those without a match are deleted. Whatever earlier loads
+    # have left behind, the result equals a fresh load.
     MIRROR = "mirror"
 
 
 def resolve_location(orders: DataFrame, sources: Sources, dim_location: DataFrame) -> DataFrame:
     """Add the `ubicacionid` of each order's customer; the unknown one if any link is missing."""
-    placed = sources.customers.join(sources.cities, "ciudadid", "left_semi")
-    homes = placed.join(dim_location, "ciudadid").select("clienteid", "ubicacionid")
-    return orders.join(homes, "clienteid", "left").fillna({"ubicacionid": UNKNOWN_LOCATION_KEY})
+    current = named_by(dim_location, sources.cities, "ciudadid").select("ciudadid", "ubicacionid")
+    located = with_home(orders, sources.customers, current)
+    return located.fillna({"ubicacionid": UNKNOWN_LOCATION_KEY})
 
 
 def keyed_sales(sources: Sources, dimensions: Snapshot) -> DataFrame:
-    """One row per sale with the fact's columns, but for `factid`. Dimensions must be up to date.
+    """`sales_lines` with the keys of their day, location and category, which must be stored.
 
     Day and location are looked up per order, before the lines multiply it.
     """
     days = dimensions.read(DIM_TIME).select("fecha", "tiempoid", *MONTH)
     orders = dated_orders(sources.orders).join(days, "fecha")
     orders = resolve_location(orders, sources, dimensions.read(DIM_LOCATION))
-
-    products = lookup_category_key(sources.products, dimensions.read(DIM_CATEGORY))
-    lines = priced_lines(sources.lines).join(products.drop("preciounit"), "productoid")
-    return with_orders(lines, orders).select(*FACT_SALES.columns[1:])
+    lines = sold_lines(sources.lines, sources.products)
+    return with_orders(lookup_category_key(lines, dimensions.read(DIM_CATEGORY)), orders)
 
 
 def derive_facts(sources: Sources, dimensions: Snapshot) -> DataFrame:
-    """`keyed_sales` summed per order and product, which reuses the partitioning of its last join."""
+    """The facts, without `factid`. Summing reuses the partitioning of the join with orders."""
     implied = (F.max(name).alias(name) for name in ("categoriaid", *MONTH))
     return keyed_sales(sources, dimensions).groupBy(*PLACED_SALE).agg(*sales_measures(), *implied)
 
@@ -75,8 +81,8 @@ def load_fact_sales(
         draft,
         FACT_SALES,
         derive_facts(sources, draft),
-        on=PLACED_SALE if rule is Rule.ACCUMULATE else SALE,
+        on=SALE if rule is Rule.RESTATE else PLACED_SALE,
         among=among,
         drop_unmatched=rule is Rule.MIRROR,
-        known_unique=rule is Rule.ACCUMULATE,
+        known_unique=rule is not Rule.RESTATE,
     )

@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.functions.dates import wall_clock
+from salesatlas.geography.hierarchy import Hierarchy
 from salesatlas.operators.merge import INSERTED, OUTCOME, UNCHANGED
 from salesatlas.schema import CONTROL, FACT_SALES
+from salesatlas.session import run_together
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.store import Store
 from salesatlas.warehouse.control import SALES_PROCESS, last_run, mark_run
-from salesatlas.warehouse.dimensions import load_dimensions
+from salesatlas.warehouse.dimensions import (
+    fill_location_areas,
+    load_dim_category,
+    load_dim_location,
+    load_dim_time,
+    load_dimensions,
+    product_members,
+)
 from salesatlas.warehouse.facts import Rule, derive_facts, keyed_sales, load_fact_sales
 from salesatlas.warehouse.sales import dated_orders
 from salesatlas.warehouse.star import Star
@@ -94,14 +103,25 @@ def rewrite_month(store: Store, sources: Sources, year: int, month: int) -> Star
     return Star.read(draft)
 
 
-def unstored_star(sources: Sources) -> Star:
-    """A star for a one-off question, which saves summing and writing the largest table.
+def unstored_star(sources: Sources, hierarchy: Hierarchy | None = None) -> Star:
+    """A star for a one-off question, which saves writing the tables that grow with the business.
 
-    Its dimensions lie in scratch space, and its facts are derived when read, one per sale.
+    Days, categories and locations get their keys in scratch space. Products and facts are derived
+    when read; there is one fact per sale, and it already has its product's description. With a
+    `hierarchy`, locations also get their canton and parish.
     """
     with Store.scratch(sources.lines.sparkSession).edit() as draft:
-        load_dimensions(draft, sources)
-    return replace(Star.read(draft), facts=keyed_sales(sources, draft))
+        run_together(
+            draft.spark,
+            lambda: load_dim_time(draft, sources.orders),
+            lambda: load_dim_category(draft, sources.products),
+            lambda: load_dim_location(draft, sources.cities, sources.provinces),
+        )
+        if hierarchy:
+            fill_location_areas(draft, sources.cities, hierarchy)
+    star = Star.read(draft)
+    products = product_members(sources.products, star.category)
+    return replace(star, facts=keyed_sales(sources, draft), product=products)
 
 
 def _audited(facts: DataFrame, differences: DataFrame, highest_before: int) -> DataFrame:

@@ -36,6 +36,7 @@ from salesatlas.sources.tables import (
 from salesatlas.storage.store import Draft, Store
 from salesatlas.warehouse import control
 from salesatlas.warehouse.dimensions import (
+    category_labels,
     load_dim_category,
     load_dim_location,
     load_dim_product,
@@ -82,6 +83,11 @@ def warehouse_reload_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_reload(spark, data_dir, Rule.RESTATE)
 
 
+def warehouse_reload_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`warehouse_reload` with the facts that it leaves behind deleted, so that totals are right."""
+    return warehouse_reload(spark, data_dir, Rule.MIRROR)
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sources, then merge only the changed sources' orders dated after the last run.
 
@@ -178,10 +184,9 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         load_dim_product(draft, products)
     with store.edit() as draft:
         differences = load_dim_product(draft, apply_changes(products, changes, PRODUCTS))
-    labels = draft.read(DIM_CATEGORY).select("categoriaid", F.upper("nombre").alias("categoria"))
     return (
         draft.read(DIM_PRODUCT)
-        .join(labels, "categoriaid")
+        .join(category_labels(draft.read(DIM_CATEGORY)), "categoriaid")
         .join(differences.select("productoid", OUTCOME), "productoid", "left")
         .fillna({OUTCOME: UNCHANGED})
         .select("productoid", "categoriaid", "categoria", "descripcion", "preciounitario", OUTCOME)

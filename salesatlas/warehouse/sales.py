@@ -73,6 +73,17 @@ def order_totals(sources: Sources) -> DataFrame:
     return valued.withColumn("gross", F.col("gross").cast(MONEY))
 
 
+def with_home(rows: DataFrame, customers: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add all columns of the city of each row's customer, null if either isn't found.
+
+    The two are joined one after the other. Joined to each other first, their size would be
+    estimated as the product of both, and even small ones would cost `rows` a shuffle.
+    """
+    homes = customers.select("clienteid", F.col("ciudadid").alias("_home"))
+    with_key = rows.join(homes, "clienteid", "left")
+    return with_key.join(cities, F.col("_home") == F.col("ciudadid"), "left").drop("_home")
+
+
 def with_place(rows: DataFrame, customers: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the `ciudadid`, `provincia` and `ciudad` of each row's customer.
 
@@ -81,14 +92,11 @@ def with_place(rows: DataFrame, customers: DataFrame, cities: DataFrame) -> Data
     places = cities.select(
         "ciudadid", clean_text("provincia").alias("provincia"), F.col("nombre").alias("ciudad")
     )
-    homes = customers.select("clienteid", "ciudadid").join(places, "ciudadid")
-    unknown = F.col("ciudadid").isNull()
-    return rows.join(homes, "clienteid", "left").withColumns(
-        {
-            name: F.when(unknown, UNKNOWN_PLACE).otherwise(F.col(name))
-            for name in ("provincia", "ciudad")
-        }
-    )
+    names = {
+        name: F.when(F.col("ciudadid").isNull(), UNKNOWN_PLACE).otherwise(F.col(name))
+        for name in ("provincia", "ciudad")
+    }
+    return with_home(rows, customers, places).withColumns(names)
 
 
 def located_sales(sources: Sources) -> DataFrame:

@@ -71,7 +71,8 @@ SELECT {FACT_COLUMNS}, categoria, 'first' FROM facts f ANTI JOIN later_facts l O
 
 ACCUMULATED_FACTS = _reloaded_facts(_SAME_FACT)
 RESTATED_FACTS = _reloaded_facts(_SAME_SALE)
-MIRRORED_FACTS = f"WITH {BOTH_STATES} SELECT {FACT_COLUMNS} FROM later_facts"
+MIRRORED_FACTS = f"SELECT * FROM ({ACCUMULATED_FACTS}) WHERE loaded_by <> 'first'"
+LATER_FACTS = f"WITH {BOTH_STATES} SELECT {FACT_COLUMNS} FROM later_facts"
 
 INCREMENTALLY_MERGED_FACTS = f"""
 WITH {BOTH_STATES}

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.session.timeZone": "America/Lima",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from salesatlas import schema
 from salesatlas.schema import CHANGES, CITIES, CUSTOMERS, LINES, ORDERS, PRODUCTS
+from salesatlas.sources.tables import table_path
 from tests.support.frames import padded
 
 
@@ -87,20 +88,21 @@ ARCHIVES = [
     ("XB.zip", zipped({"XB.txt": place("Uno").encode() + b"\n\xff"})),
     ("XC.zip", zipped({"XC.txt": place("Uno")})[:40]),
 ]
-MANY_CANTONS = ",".join(f"({100 + n},'C{n}',1)" for n in range(101))
+MANY_CANTONS = ",".join(f"({100 + n},'C{n}',10)" for n in range(101))
+CANTON_HEADER = "CODIGO,PROVINCIA_CODIGO,NOMBRE\n"
 HIERARCHY = [
     ("provincias.sql", "-- it's (a, b)\nINSERT INTO p (id, n) VALUES (1,'Vieja'),\n('02','Río');"),
     ("provincias.sql", "insert into p Values(001, ' Tiñarca '), (NULL,'x'), (3,''), (9,'Sola');"),
     ("provincias.sql", "INSERT INTO p VALUES (10, 'Diez'), (101, 'Ciento uno'), (4, 'a', 'b');"),
     ("cantones.sql", "INSERT INTO c VALUES (1,'A (b), c',1),(2,'O''Neil; values (2)',2),(3,'x');"),
     ("cantones.sql", "INSERT INTO c VALUES (1,'Último',2), (4,'Huérfano',8), (5,'Bajo nada',3);"),
-    ("cantones.sql", f"INSERT INTO c VALUES {MANY_CANTONS.replace(',1)', ',10)')},(6,'Z',101);"),
+    ("cantones.sql", f"INSERT INTO c VALUES {MANY_CANTONS},(6,'Z',101);"),
     ("parroquias.sql", "INSERT INTO r VALUES (NULL,'Uno',1),\r\n(2,'',1),(3,'Dos',01),(4,'x',7);"),
     ("parroquias.sql", "INSERT INTO r VALUES (5,'Tres',4),(6,'Cuatro',200),(7,'Cinco',6)"),
     ("parroquias.sql", "-- no values here\n"),
     ("provincias.csv", " nombre ,Codigo\r\nTiñarca,01\r\nOtra,01\r\n\r\nRÃ\xado,02\r\n,03\r\nS,7"),
-    ("cantones.csv", 'CODIGO,PROVINCIA_CODIGO,NOMBRE\n0101,9,x\n0101,01,"A, ""b""\nc",más\n0301,03,y'),
-    ("cantones.csv", "CODIGO,PROVINCIA_CODIGO,NOMBRE\n0102,01,TiÃ±arca €\n0701,07,z\n0103\n \n,01,x"),
+    ("cantones.csv", CANTON_HEADER + '0101,9,x\n0101,01,"A, ""b""\nc",más\n0301,03,y'),
+    ("cantones.csv", CANTON_HEADER + "0102,01,TiÃ±arca €\n0701,07,z\n0103\n \n,01,x"),
     ("cantones.csv", "CODIGO,PROVINCIA\n1,2\n"),
     ("cantones.csv", ""),
     ("parroquias.csv", "CODIGO,CANTON_CODIGO,NOMBRE\n1,0101,puerto almirén\n2,0301,Cae\n"),
@@ -222,5 +224,5 @@ def write_tables(folder, tables=TABLES):
     for declared, rows in tables.items():
         records = [dict(zip(declared.columns, row)) for row in reversed(padded(declared, rows))]
         arrow_schema = to_arrow_schema(StructType.fromDDL(declared.ddl))
-        pq.write_table(pa.Table.from_pylist(records, arrow_schema), f"{folder}/{declared.name}.parquet")
+        pq.write_table(pa.Table.from_pylist(records, arrow_schema), table_path(folder, declared))
     return str(folder)

@@ -9,6 +9,8 @@ from collections import Counter, namedtuple
 
 from salesatlas.functions.text import WHITE_SPACE
 from salesatlas.geography.hierarchy import CSV_COLUMNS, DUMP_WIDTHS
+from salesatlas.geography.sql import CATALOG
+from salesatlas.warehouse.sql import SALES
 from tests.support.frames import sql_rows
 
 LEVELS = ("provincias", "cantones", "parroquias")
@@ -76,7 +78,8 @@ def coded_areas(data_dir):
     usable = [row for row in of_level("cantones") if row[0] and row[2]]
     cantons = positioned("cantones", [(parent, name) for _, name, parent in usable])
     codes = {row[0]: canton.code for row, canton in zip(usable, cantons)}
-    adopted = [(codes[parent], name) for _, name, parent in of_level("parroquias") if parent in codes]
+    parishes = of_level("parroquias")
+    adopted = [(codes[parent], name) for _, name, parent in parishes if parent in codes]
     provinces = [Area("provincias", own, None, name) for own, name in names.items()]
     return provinces + cantons + positioned("parroquias", adopted)
 
@@ -138,6 +141,19 @@ def paths(keyed):
     return rows
 
 
+def parish_candidates(data_dir):
+    """For each city's key, the cantons and parishes of its name in its province."""
+
+    def same(one, other):
+        return other is not None and one.strip(" ").lower() == other.strip(" ").lower()
+
+    chains = [chain for chain in branches(keyed_areas(csv_areas(data_dir))) if chain[2:]]
+    return {
+        city: [c[1:] for c in chains if same(c[2].name, name) and same(c[0].name, province)]
+        for city, name, province, *_ in in_order(data_dir, "ciudad")
+    }
+
+
 def collisions(edition, areas):
     rows = []
     for (level, code), count in Counter(area[:2] for area in areas if area.code).items():
@@ -171,3 +187,19 @@ def split_lines(lines):
 def admin_names(data_dir):
     lines = split_lines(text for _, text in in_order(data_dir, "admin_code_lines"))
     return dict(fields[:2] for fields in lines if len(fields) > 1)
+
+
+def built_table_counts(data_dir):
+    """The size of each table after a full build."""
+    counted = {name: name for name in ("clientes", "productos", "ordenes", "detalle_ordenes")} | {
+        "ciudad": "catalog",
+        "dw_dim_tiempo": "(SELECT DISTINCT fecha FROM placed_orders)",
+        "dw_dim_categoria": "(SELECT DISTINCT categoria FROM named_products)",
+        "dw_dim_producto": "productos",
+        "dw_dim_ubicacion": "(SELECT ciudadid FROM catalog UNION SELECT 0)",
+        "dw_fact_ventas": "facts",
+    }
+    counts = (f"SELECT '{name}', count(*) FROM {rows}" for name, rows in counted.items())
+    levels = Counter(area.level for area in keyed_areas(coded_areas(data_dir)))
+    stated = sql_rows(data_dir, f"WITH {SALES}, {CATALOG} {' UNION ALL '.join(counts)}")
+    return stated + [(level, levels[level]) for level in LEVELS]

@@ -76,7 +76,9 @@ def test_buyer_estimates_are_close(spark, data_dir):
 
 def test_buyer_estimates_hold_beyond_the_size_of_a_sketch(spark):
     orders = spark.range(600_000).selectExpr(
-        "'p' AS provincia", "make_date(2024, id DIV 300000 + 1, 1) AS fecha", "id % 400000 clienteid"
+        "'p' AS provincia",
+        "make_date(2024, id DIV 300000 + 1, 1) AS fecha",
+        "id % 400000 AS clienteid",
     )
     buyers = dict(rows_of(sketches.approx_buyers(orders).where("anio = 2024"), "mes", "buyers"))
     assert buyers == pytest.approx({1: 300_000, 2: 300_000, None: 400_000}, rel=0.03)

@@ -43,7 +43,8 @@ def test_text_functions(spark, function, cases):
 
 
 def test_concatenation_takes_null_as_empty(spark):
-    assert apply(spark, lambda value: text.concat_text(value, F.lit("!")), ["a", None]) == ["a!", "!"]
+    joined = apply(spark, lambda value: text.concat_text(value, F.lit("!")), ["a", None])
+    assert joined == ["a!", "!"]
 
 
 def test_ignoring_case_does_not_ignore_accents_or_spaces(spark):
@@ -109,5 +110,5 @@ def test_calendar_values_ignore_the_session_time_zone(spark, zone):
 
 
 def test_weekday_can_be_padded(spark):
-    names = apply(spark, lambda day: dates.weekday_name(day, padded=True), [date(2024, 1, 5)], "date")
-    assert names == ["Friday   "]
+    padded = dates.weekday_name(F.lit(date(2024, 1, 5)), padded=True)
+    assert rows_of(spark.range(1).select(padded)) == [("Friday   ",)]

@@ -29,7 +29,8 @@ def test_archive_audit(spark, data_dir):
     expected = []
     for number, _, status, member, lines in plain.archive_members(data_dir):
         whole = sum(len(fields) >= 19 for fields in plain.split_lines(lines or []))
-        expected.append((number, status, member, *((len(lines), whole) if member else (None, None))))
+        counts = (len(lines), whole) if member else (None, None)
+        expected.append((number, status, member, *counts))
     assert_rows(queries.archive_member_audit(spark, data_dir), expected)
 
 
@@ -37,8 +38,8 @@ def test_csv_check(spark, data_dir):
     expected = []
     for file_no, name, missing, records in plain.csv_files(data_dir):
         status = "missing_columns" if missing else "ok" if records else "empty"
-        incomplete = sum("" in cells for cells in records)
-        expected.append((file_no, name, status, ", ".join(missing) or None, len(records), incomplete))
+        counts = (len(records), sum("" in cells for cells in records))
+        expected.append((file_no, name, status, ", ".join(missing) or None, *counts))
     assert_rows(queries.hierarchy_csv_check(spark, data_dir), expected)
 
 
@@ -75,19 +76,15 @@ def test_hierarchy_script(spark, data_dir):
         values += ["'{}'".format(text.replace("'", "''")) for text in texts]
         target = f"{level.upper()} ({columns[level]}, CODIGO, NOMBRE)"
         script.append(f"INSERT INTO {target} VALUES ({', '.join(values)});")
-    assert_rows(queries.hierarchy_insert_script(spark, data_dir), enumerate([*script, "COMMIT;"], 1))
+    script.append("COMMIT;")
+    assert_rows(queries.hierarchy_insert_script(spark, data_dir), enumerate(script, 1))
 
 
 def test_parish_links(spark, data_dir):
-    def same(one, other):
-        return other is not None and one.strip(" ").lower() == other.strip(" ").lower()
-
-    chains = plain.branches(plain.keyed_areas(plain.csv_areas(data_dir)))
     residents = Counter(city for (city,) in sql_rows(data_dir, "SELECT ciudadid FROM clientes"))
     expected = []
-    for city, name, province, *_ in plain.in_order(data_dir, "ciudad"):
-        found = [c for c in chains if c[2:] and same(c[2].name, name) and same(c[0].name, province)]
-        links = [(canton.code, canton.name, parish.code) for _, canton, parish in found]
+    for city, found in plain.parish_candidates(data_dir).items():
+        links = [(canton.code, canton.name, parish.code) for canton, parish in found]
         link = links[0] if len(links) == 1 else (None, None, None)
         expected.append((city, len(found), *link, residents[city]))
     assert_rows(queries.city_parish_link(spark, data_dir), expected)
@@ -102,7 +99,8 @@ def test_province_crosscheck(spark, data_dir):
     listed = {code[3:]: plain.fold(name) for code, name in names if code.startswith("XE.")}
     expected = []
     for name in {*official.values(), *listed.values()}:
-        ours, theirs = ([code for code in side if side[code] == name] for side in (official, listed))
+        ours = [code for code in official if official[code] == name]
+        theirs = [code for code in listed if listed[code] == name]
         status = "both" if ours and theirs else "hierarchy_only" if ours else "admin_only"
         codes = (min(ours, default=None), min(theirs, default=None))
         expected.append((name, *codes, status, sum(places[code] for code in theirs)))

@@ -1,5 +1,6 @@
-"""The models, judged on data that they haven't learnt from."""
+"""The models, measured on data that they haven't learnt from."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from salesatlas.models import queries
 from salesatlas.models.categories import predict_categories
 from salesatlas.models.demand import forecast_demand
+from salesatlas.models.recommendations import COMMON_TASTE, recommend
 from salesatlas.schema import PRODUCTS
 from salesatlas.session import literal_rows
 from salesatlas.sources.tables import open_table
@@ -139,3 +141,23 @@ def test_recommendations_beat_popularity(spark, data_root, scale):
         popular_hits += len(later[customer].intersection(popular[:10]))
     hits = queries.product_recommendations(spark, data_dir).where("hit").count()
     assert hits >= 1.1 * popular_hits
+
+
+@pytest.mark.parametrize("front", [4, 500])
+def test_recommendations_are_the_best_of_the_whole_catalog(spark, front):
+    draw = random.Random(9)
+    owned = {customer: set(draw.choices(range(80), range(80), k=6)) for customer in range(60)}
+    owned[60] = set(range(76))
+    rows = [(customer, item, f"c{item % 5}") for customer in owned for item in owned[customer]]
+    buyers, shelves = Counter(row[1] for row in rows), Counter(row[1] % 5 for row in rows)
+
+    def score(customer, item):
+        taste = sum(other % 5 == item % 5 for other in owned[customer])
+        return buyers[item] * max(taste / shelves[item % 5], COMMON_TASTE / len(rows))
+
+    frame = literal_rows(spark, rows, "clienteid bigint, productoid bigint, categoria string")
+    given = sorted(rows_of(recommend(frame, front=front)))
+    for customer in owned:
+        best = sorted((score(customer, item) for item in buyers.keys() - owned[customer]))[::-1]
+        scores = [score(customer, item) for to, _, item in given if to == customer]
+        assert scores == pytest.approx(best[:10])

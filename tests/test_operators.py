@@ -47,7 +47,7 @@ def test_missing_keys_follow_the_highest_supplied_one(spark):
 
 
 def test_filled_keys_are_unique_across_partitions(spark):
-    frame = spark.range(100, numPartitions=4).select(F.when(F.col("id") < 5, F.col("id")).alias("k"))
+    frame = spark.range(100, numPartitions=4).selectExpr("if(id < 5, id, NULL) AS k")
     filled = sorted(key for (key,) in rows_of(keys.fill_keys(frame, "k", above=50)))
     assert filled[:5] == [0, 1, 2, 3, 4]
     assert filled[5] > 50 and len(set(filled)) == 100

@@ -13,7 +13,6 @@ from salesatlas.plans.full_build import BuildInputs, build_warehouse
 from salesatlas.reports.sql import TOP_PRODUCTS
 from salesatlas.schema import CITIES, CONTROL, CUSTOMERS, FACT_SALES, PROVINCES
 from salesatlas.storage.files import MissingInputError
-from salesatlas.warehouse.sql import SALES
 from tests.support import awkward, plain
 from tests.support.frames import (
     assert_matches_sql,
@@ -55,7 +54,10 @@ def test_city_catalog_is_stored_and_exported(store, raw, awkward_dir, source):
     published = store.snapshot()
     names = ("ciudadid", "nombre", "provincia")
     assert_rows(published.read(CITIES).select(*names), rows_of(catalog, *names))
-    exports = {city_catalog.CITIES_CSV: CITY_CSV_LINES, city_catalog.CITIES_SCRIPT: CITY_SCRIPT_LINES}
+    exports = {
+        city_catalog.CITIES_CSV: CITY_CSV_LINES,
+        city_catalog.CITIES_SCRIPT: CITY_SCRIPT_LINES,
+    }
     for name, statement in exports.items():
         expected = [line for _, line in sorted(sql_rows(awkward_dir, statement))]
         assert exported_text(published.export(name)).splitlines() == expected
@@ -89,7 +91,7 @@ def test_dumps_are_read_and_coded(store, raw, awkward_dir, scattered):
     assert rows_of(published.read(problems.TUPLE_PROBLEMS), "file_no", "problem") == [(4, "bad_id")]
 
 
-def test_the_chain_from_dumps_can_start_again_from_its_csv_files(store, raw, awkward_dir, scattered):
+def test_the_chain_from_dumps_can_resume_from_its_csv_files(store, raw, awkward_dir, scattered):
     with pytest.raises(MissingInputError, match="earlier run"):
         hierarchy.publish_hierarchy(store)
     expected = plain.paths(plain.keyed_areas(plain.coded_areas(awkward_dir)))
@@ -118,6 +120,11 @@ def test_tables_are_replaced_only_if_every_level_has_rows(spark, store, raw, awk
     assert added.rows.first().provinciaid > 3
 
 
+def test_garbled_names_can_be_repaired_while_loading(store, raw):
+    load = hierarchy.publish_hierarchy_tables(store, f"{raw}/hierarchy", repair_names=True)
+    assert rows_of(load.hierarchy.provinces.where("codigo = '02'"), "nombre") == [("Río",)]
+
+
 def test_a_build_names_all_that_is_missing_before_it_writes(spark, store, tmp_path):
     inputs = BuildInputs(str(tmp_path), gazetteer=f"{tmp_path}/XE.txt")
     with pytest.raises(MissingInputError) as failure:
@@ -133,20 +140,7 @@ def test_a_build_that_stopped_is_completed_by_the_next(spark, store, inputs, awk
     assert not store.snapshot().has(FACT_SALES)
 
     report = build_warehouse(spark, inputs, "XE", store.root, skip_hierarchy=True)
-    counted = {name: name for name in ("clientes", "productos", "ordenes", "detalle_ordenes")} | {
-        "ciudad": "catalog",
-        "dw_dim_tiempo": "(SELECT DISTINCT fecha FROM placed_orders)",
-        "dw_dim_categoria": "(SELECT DISTINCT categoria FROM named_products)",
-        "dw_dim_producto": "productos",
-        "dw_dim_ubicacion": "(SELECT ciudadid FROM catalog UNION SELECT 0)",
-        "dw_fact_ventas": "facts",
-    }
-    expected = [
-        sql_rows(awkward_dir, f"WITH {SALES}, {CATALOG} SELECT '{name}', count(*) FROM {rows}")[0]
-        for name, rows in counted.items()
-    ]
-    levels = [area.level for area in plain.keyed_areas(plain.coded_areas(awkward_dir))]
-    expected += [(level, levels.count(level)) for level in plain.LEVELS]
+    expected = plain.built_table_counts(awkward_dir)
     assert_rows(report.table_counts, expected)
     assert len(report.sample_cities) == len(report.sample_best_sellers) == 5
     built = store.snapshot()

@@ -1,11 +1,11 @@
 import pytest
 
-from salesatlas.quality import quarantine, queries, sql, warehouse
-from salesatlas.schema import CHANGES
+from salesatlas.quality import constraints, quarantine, queries, sql, warehouse
+from salesatlas.schema import CHANGES, LINES, PRODUCTS
 from salesatlas.sources.tables import Sources, open_table
 from salesatlas.warehouse.load import load_warehouse
 from salesatlas.warehouse.star import Star
-from tests.support.frames import assert_matches_sql, assert_rows, rows_of
+from tests.support.frames import assert_matches_sql, assert_rows, rows_of, table
 
 STATED_IN_SQL = {
     queries.check_unique_keys: sql.DUPLICATE_KEYS,
@@ -33,6 +33,27 @@ def test_every_change_is_stored_whole_and_once_on_one_side(spark, store, awkward
     assert rejected.select("reason").distinct().count() == 5
 
 
+def test_a_loaded_warehouse_breaks_only_the_width_that_its_source_does(spark, awkward_dir):
+    summary = rows_of(queries.check_warehouse_constraints(spark, awkward_dir))
+    assert [row for row in summary if row[-1]] == [("dw_dim_producto", "descripcion", "width", 1)]
+    assert ("dw_fact_ventas", "ubicacionid", "foreign_key", 0) in summary
+
+
+def test_the_summary_counts_repeated_keys_and_orphans(spark):
+    tables = {
+        PRODUCTS: table(spark, PRODUCTS, [(1,), (1,), (None,)]),
+        LINES: table(spark, LINES, [(1, 1, 1), (2, 1, 9), (3, None, 9)]),
+    }
+    assert_rows(
+        constraints.constraint_summary(tables).where("violations > 0"),
+        [
+            ("productos", "productoid", "unique", 2),
+            ("detalle_ordenes", "productoid", "foreign_key", 2),
+            ("detalle_ordenes", "ordenid", "not_null", 1),
+        ],
+    )
+
+
 def test_checks_notice_doubled_and_orphaned_facts(spark, store, awkward_dir):
     sources = Sources.open(spark, awkward_dir)
     sources = sources.replacing(lines=sources.lines.where("ordenid = 1"))

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from salesatlas.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, TRANSACTIONAL
+from salesatlas.schema import CUSTOMERS, GAZETTEER_ARCHIVES, LINES, ORDERS, PRODUCTS, TRANSACTIONAL
 from salesatlas.session import literal_rows
 from salesatlas.sources import archives, headed_csv, sql_dumps, text_files
 from salesatlas.sources.database import extract_database, scan_database_table
@@ -15,7 +15,7 @@ from salesatlas.sources.tables import Sources, as_declared, open_tables
 from salesatlas.storage.files import MissingInputError
 from tests.support import plain
 from tests.support.awkward import zipped
-from tests.support.frames import assert_rows, rows_of, settings
+from tests.support.frames import assert_rows, rows_of, settings, table
 
 FILES = "file_no bigint, file_name string, file_text string"
 
@@ -56,7 +56,8 @@ def test_whole_files_are_numbered_by_delivery_or_part(spark, tmp_path):
     (tmp_path / "b.csv").mkdir()
     for name in ("a.csv", "007_a.csv", "b.csv/part-00002-1f-c003.csv", "c.csv", "a.txt"):
         (tmp_path / name).write_bytes("ñ".encode("latin-1"))
-    found = text_files.scan_text_files(spark, str(tmp_path), ".csv", ["a.csv", "b.csv"], "ISO-8859-1")
+    wanted = ["a.csv", "b.csv"]
+    found = text_files.scan_text_files(spark, str(tmp_path), ".csv", wanted, "ISO-8859-1")
     assert_rows(found, [(0, "a.csv", "ñ"), (7, "a.csv", "ñ"), (2_000_003, "b.csv", "ñ")])
 
 
@@ -131,9 +132,9 @@ def test_a_long_member_is_cut_between_lines_and_late_damage_voids_it(spark, scat
     lines = [f"línea {number}" if number % 7 else "" for number in range(1, 2001)]
     content = "\r\n".join(lines).encode()
     # The second archive is damaged on purpose: its last byte isn't UTF-8.
-    rows = [(n, "XE.zip", zipped({"XE.txt": content + end})) for n, end in enumerate((b"", b"\xff"))]
-    given_archives = literal_rows(spark, rows, "archive_no long, file_name string, zip_bytes binary")
-    blocks = archives.unzip_blocks(given_archives, block_characters=100)
+    members = [content, content + b"\xff"]
+    rows = [(number, "XE.zip", zipped({"XE.txt": text})) for number, text in enumerate(members)]
+    blocks = archives.unzip_blocks(table(spark, GAZETTEER_ARCHIVES, rows), block_characters=100)
     assert blocks.count() > 100
     assert_rows(
         archives.block_lines(blocks).select("status", "line_no", "line_text"),
@@ -173,12 +174,12 @@ def test_tables_come_out_of_a_database_as_they_went_in(spark, store, awkward_dir
     embedded = {"url": "jdbc:derby:memory:sources;create=true"}
     tables = Sources.open(spark, awkward_dir, TRANSACTIONAL).tables()
     tables[CUSTOMERS] = tables[CUSTOMERS].limit(0)
-    for table, rows in tables.items():
+    for declared, rows in tables.items():
         upper_case = rows.toDF(*map(str.upper, rows.columns))
-        upper_case.write.format("jdbc").options(dbtable=table.name, **embedded).save()
+        upper_case.write.format("jdbc").options(dbtable=declared.name, **embedded).save()
 
     counts = extract_database(store, embedded, connections_per_table=3)
-    assert counts == {table.name: rows.count() for table, rows in tables.items()}
+    assert counts == {declared.name: rows.count() for declared, rows in tables.items()}
     assert scan_database_table(spark, embedded, LINES, connections=3).rdd.getNumPartitions() == 3
-    for table, rows in tables.items():
-        assert_rows(store.snapshot().read(table), rows_of(rows))
+    for declared, rows in tables.items():
+        assert_rows(store.snapshot().read(declared), rows_of(rows))

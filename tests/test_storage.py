@@ -90,7 +90,8 @@ def test_only_a_table_without_rows_is_loaded(spark, store):
 
 def test_inserting_never_touches_a_match(spark, store, filled):
     with store.edit() as draft:
-        merge_insert(draft, NOTES, notes(spark, ("A", "2", 2022), ("d", "2", 2022)), ["upper(name)"])
+        source = notes(spark, ("A", "2", 2022), ("d", "2", 2022))
+        merge_insert(draft, NOTES, source, ["upper(name)"])
     assert_rows(draft.read(NOTES, [(2022,)]).select("name", "note"), [("a", "1"), ("d", "2")])
     assert set(filled.folders(NOTES)) < set(draft.folders(NOTES))
 

@@ -1,4 +1,4 @@
-"""Each stream gets the hand-made tables in batches that cut through orders and come out of order."""
+"""The streams, fed the hand-made tables in batches that split orders and come out of order."""
 
 from collections import Counter
 from datetime import timedelta
@@ -15,7 +15,7 @@ from salesatlas.sources.tables import Sources, open_table
 from salesatlas.storage import files
 from salesatlas.streaming import changes, gazetteer, lines, orders
 from salesatlas.streaming.runner import arriving_files, merge_stream
-from salesatlas.warehouse.sql import BOTH_STATES, FACT_COLUMNS, MIRRORED_FACTS, SALES
+from salesatlas.warehouse.sql import BOTH_STATES, FACT_COLUMNS, LATER_FACTS, SALES
 from salesatlas.warehouse.star import FACT_VALUES, Star, labelled_facts, star_join
 from tests.support.awkward import TABLES
 from tests.support.frames import assert_matches_sql, assert_rows, rows_of, sql_rows, table
@@ -68,7 +68,7 @@ def test_best_sellers_equal_the_view_and_a_return_unseats_a_leader(deliver, sour
 def test_facts_follow_changes_to_every_table(deliver, sources, awkward_dir):
     *_, last = deliver(CHANGES, interleaved(CHANGES), changes.stream_source_changes, sources)
     star = Star.read(last)
-    assert_matches_sql(star_join(star, *FACT_VALUES), awkward_dir, MIRRORED_FACTS)
+    assert_matches_sql(star_join(star, *FACT_VALUES), awkward_dir, LATER_FACTS)
     labels = f"WITH {BOTH_STATES} SELECT categoria, ciudad FROM later_facts"
     labelled = labelled_facts(star, "ciudad").select("categoria", "ciudad")
     assert_matches_sql(labelled, awkward_dir, labels)

@@ -30,6 +30,7 @@ from tests.support.frames import assert_matches_sql, assert_rows, rows_of, table
 STATED_IN_SQL = {
     queries.warehouse_reload: sql.ACCUMULATED_FACTS,
     queries.warehouse_reload_restated: sql.RESTATED_FACTS,
+    queries.warehouse_reload_mirrored: sql.MIRRORED_FACTS,
     queries.incremental_load: sql.INCREMENTALLY_MERGED_FACTS,
     queries.mark_run: sql.MARKED_CONTROL_TABLE,
     queries.legacy_star_load: sql.LEGACY_FACTS,
@@ -106,11 +107,12 @@ def test_a_reload_that_dies_is_invisible_and_can_be_run_again(store, sources, ch
     load_warehouse(store, sources)
     first, later = store.snapshot(), sources.after(changes)
     with pytest.raises(PySparkException, match="broke off"):
-        load_warehouse(store, breaking_off(later), Rule.MIRROR)
+        load_warehouse(store, breaking_off(later), Rule.RESTATE)
     assert store.snapshot().manifest == first.manifest
 
-    star = load_warehouse(store, later, Rule.MIRROR).star
-    assert_matches_sql(star_join(star, *FACT_VALUES), awkward_dir, sql.MIRRORED_FACTS)
+    star = load_warehouse(store, later, Rule.RESTATE).star
+    restated = f"SELECT {sql.FACT_COLUMNS} FROM ({sql.RESTATED_FACTS})"
+    assert_matches_sql(star_join(star, *FACT_VALUES), awkward_dir, restated)
     natural_keys = [["fecha"], ["nombre"], ["productoid"], ["ciudadid"], ["pedidoid", "productoid"]]
     for stored, natural in zip(STAR, natural_keys):
         before, after = (
@@ -123,8 +125,9 @@ def test_a_reload_that_dies_is_invisible_and_can_be_run_again(store, sources, ch
 
 def test_a_restating_load_refuses_an_order_that_comes_twice(store, sources):
     next_day = sources.orders.withColumn("fechaorden", F.expr("fechaorden + INTERVAL 1 DAY"))
+    doubled = sources.replacing(orders=sources.orders.union(next_day))
     with pytest.raises(PySparkException, match="repeats the key"):
-        load_warehouse(store, sources.replacing(orders=sources.orders.union(next_day)), Rule.RESTATE)
+        load_warehouse(store, doubled, Rule.RESTATE)
 
 
 def test_products_absent_from_a_source_stay_and_repeated_ones_fail(spark, store):
@@ -146,9 +149,9 @@ def test_rewriting_a_month_touches_no_other(store, sources):
 
 def test_the_mark_moves_only_after_success_and_lookback_catches_late_orders(spark, store, sources):
     def with_orders(*days):
-        orders = [(day, 1, None, datetime(2024, 1, day)) for day in days]
-        lines = [(day, day, 1, 1, Decimal(1)) for day in days]
-        return sources.replacing(orders=table(spark, ORDERS, orders), lines=table(spark, LINES, lines))
+        orders = table(spark, ORDERS, [(day, 1, None, datetime(2024, 1, day)) for day in days])
+        lines = table(spark, LINES, [(day, day, 1, 1, Decimal(1)) for day in days])
+        return sources.replacing(orders=orders, lines=lines)
 
     def merged(*days, **options):
         audit = load_incremental(store, with_orders(*days), **options).audit
