@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesatlas.operators.joins import look_up
 from salesatlas.operators.ranking import largest_first, top_per_group
-from salesatlas.operators.rows import union_all
+from salesatlas.operators.rows import spread, union_all
 from salesatlas.session import run_together
 from salesatlas.storage.scratch import observed, pin, stage
 
@@ -162,11 +162,10 @@ def _add_wide_baskets(shared: DataFrame, wide_items: DataFrame, count: int) -> D
 
 def _overlaps(holdings: DataFrame) -> DataFrame:
     """How many wide baskets hold both of two kinds. One basket's work is salted over many tasks."""
-    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = holdings.withColumn("salt", F.pmod(F.xxhash64("kind"), F.lit(_SALTS)))
     others = holdings.selectExpr(
         "ordenid", "kind AS other_kind", f"explode(sequence(0L, {_SALTS - 1})) AS salt"
     )
     block = ["ordenid", "salt"]
-    meetings = salted.repartition(tasks, *block).hint("merge").join(others, block)
+    meetings = spread(salted, *block).hint("merge").join(others, block)
     return meetings.groupBy("kind", "other_kind").agg(F.count("*").alias("overlap"))

@@ -66,23 +66,30 @@ class Hierarchy:
         )
         return union_all(*levels)
 
-    def joined(self) -> DataFrame:
-        """One row per parish or childless area, with the key, code and name of each level."""
+    def placed_cantons(self) -> DataFrame:
+        """Each canton with the key, code and name of it and of its province."""
+        provinces = _called(self.provinces, "provincia")
+        return _called(self.cantons, "canton").join(provinces, PROVINCES.key)
 
-        def named(rows: DataFrame, name: str) -> DataFrame:
-            return rows.withColumnsRenamed({"nombre": name, "codigo": f"{name}_codigo"})
-
-        upper = named(self.provinces, "provincia").join(
-            named(self.cantons, "canton"), PROVINCES.key, "left"
-        )
-        return upper.join(named(self.parishes, "parroquia"), CANTONS.key, "left")
+    def placed_parishes(self) -> DataFrame:
+        """Each parish with the key, code and name of all three levels."""
+        return _called(self.parishes, "parroquia").join(self.placed_cantons(), CANTONS.key)
 
     def paths(self) -> DataFrame:
-        """The rows of `joined` with only the deepest level's code."""
-        deepest = F.coalesce("parroquia_codigo", "canton_codigo", "provincia_codigo")
+        """One row per area without children: its code, and the keys and names from the top down."""
+
+        def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+            return parents.join(children.select(key).distinct(), key, "left_anti")
+
+        ends = self.placed_parishes()
+        for shorter in (
+            childless(self.placed_cantons(), self.parishes, CANTONS.key),
+            childless(_called(self.provinces, "provincia"), self.cantons, PROVINCES.key),
+        ):
+            ends = ends.unionByName(shorter, allowMissingColumns=True)
+        code = F.coalesce("parroquia_codigo", "canton_codigo", "provincia_codigo").alias("codigo")
         keys = (level.key for level in LEVELS)
-        names = ("provincia", "canton", "parroquia")
-        return self.joined().select(*keys, deepest.alias("codigo"), *names)
+        return ends.select(*keys, code, "provincia", "canton", "parroquia")
 
 
 def is_level(level: Table) -> Column:
@@ -201,6 +208,10 @@ def code_collisions(areas: DataFrame) -> DataFrame:
     )
 
 
+def _called(level: DataFrame, name: str) -> DataFrame:
+    return level.withColumnsRenamed({"nombre": name, "codigo": f"{name}_codigo"})
+
+
 def _level_of_file() -> Column:
     return F.substring_index("file_name", ".", 1)
 

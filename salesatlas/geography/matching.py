@@ -62,7 +62,7 @@ def link_parishes(cities: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     link = ("cantonid", "canton_codigo", "canton", "parroquiaid", "parroquia_codigo", "parroquia")
     only_one = F.count("*") == 1
     parishes = (
-        by_name(hierarchy.joined(), "parroquia")
+        by_name(hierarchy.placed_parishes(), "parroquia")
         .groupBy(*names)
         .agg(
             F.count("*").alias("candidates"),

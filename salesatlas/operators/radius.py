@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesatlas.operators import grid
 from salesatlas.operators.grid import AXES, CELL_BOX, POINT
-from salesatlas.operators.rows import union_all
+from salesatlas.operators.rows import spread, union_all
 from salesatlas.storage.scratch import observed, pin
 
 _BLOCK_OF_EIGHT = ", ".join(f"array{corner}" for corner in product((0, 1), repeat=len(AXES)))
@@ -18,7 +18,7 @@ _BLOCK_OF_EIGHT = ", ".join(f"array{corner}" for corner in product((0, 1), repea
 
 def sum_within(points: DataFrame, key: str, radius_km: float, values: Sequence[str]) -> DataFrame:
     """For each point's key, the sums of some columns over all points within the radius of it."""
-    near = _cells_within(points, key, radius_km, values)
+    near = _sums_per_anchor(points, key, radius_km, values)
     return near.groupBy(key).agg(*(F.sum(name).alias(name) for name in values))
 
 
@@ -28,45 +28,47 @@ def links_within(points: DataFrame, key: str, radius_km: float) -> DataFrame:
     The points of a first-pass cell are all near each other, so one link to its smallest key stands
     for a link to any of them. A point thus has few distinct edges however dense its area is.
     """
-    return _cells_within(points, key, radius_km, ()).select(key, "anchor")
+    return _sums_per_anchor(points, key, radius_km, ()).select(key, "anchor")
 
 
-def _cells_within(
+def _sums_per_anchor(
     points: DataFrame, key: str, radius_km: float, values: Sequence[str]
 ) -> DataFrame:
-    """For each point's key, cells that together hold exactly the points within the radius.
+    """For each point's key, partial sums that together cover the points within the radius of it.
 
-    A cell comes with the sums of `values`, and the smallest key of its first-pass cell as `anchor`.
-    `points` are read once per pass.
+    Each sum lies within one first-pass cell, whose smallest key is its `anchor`. `points` are read
+    once per pass.
     """
     reach = grid.chord_of(radius_km) + grid.TOLERANCE
-    totals = [F.min(key).alias("smallest"), F.count("*").alias("size")]
-    totals += [F.sum(name).alias(name) for name in values]
+    sums = [F.sum(name).alias(name) for name in values]
+    summary = [F.min(key).alias("smallest"), F.count("*").alias("size"), *sums]
+    is_open = (grid.farthest(POINT, CELL_BOX) > reach) & ~grid.is_one_point()
 
     # A ball lies within two cells along each axis if they are as wide as it is.
     edge = 2 * reach
     finer_edge = edge / grid.SPLIT
     corner = grid.cell_of(edge, moved_by=-reach)
-    open_pairs = (
-        points.selectExpr(key, *AXES, f"explode(array({_BLOCK_OF_EIGHT})) AS step")
+    pending = (
+        spread(points, key)
+        .selectExpr(key, *AXES, "NULL AS anchor", f"explode(array({_BLOCK_OF_EIGHT})) AS step")
         .withColumn("parent", F.zip_with(corner, "step", lambda index, step: index + step))
-        .selectExpr(key, *AXES, "parent", "NULL AS anchor")
     )
     settled = []
     while True:
-        inside = (grid.farthest(POINT, CELL_BOX) <= reach) | grid.is_one_point()
-        pairs = (
-            open_pairs.join(grid.subcells(points, edge, finer_edge, *totals), "parent")
+        # A cell that the ball only cuts becomes a `parent` of the next pass; the rest are summed.
+        found = (
+            pending.join(grid.subcells(points, edge, finer_edge, *summary), "parent")
             .where(grid.closest(POINT, CELL_BOX) <= reach)
-            .withColumns({"anchor": F.coalesce("anchor", "smallest"), "inside": inside})
-            .select(key, *AXES, "cell", "anchor", "inside", "size", *values)
+            .withColumn("anchor", F.coalesce("anchor", "smallest"))
+            .groupBy(key, *AXES, "anchor", F.when(is_open, F.col("cell")).alias("parent"))
+            .agg(F.max(F.when(is_open, F.col("size"))).alias("open_size"), *sums)
         )
-        pairs, observation = observed(pairs, largest_open=F.expr("max(if(inside, NULL, size))"))
-        pairs = pin(pairs)
-        settled.append(pairs.where("inside"))
+        found, observation = observed(found, largest_open=F.max("open_size"))
+        found = pin(found)
+        settled.append(found.where("parent IS NULL"))
         largest_open = observation.get["largest_open"]
         if largest_open is None:
             return union_all(*settled)
-        open_pairs = pairs.where("NOT inside").selectExpr(key, *AXES, "cell AS parent", "anchor")
+        pending = found.where("parent IS NOT NULL").select(key, *AXES, "anchor", "parent")
         edge = finer_edge
         finer_edge = edge / grid.SPLIT if largest_open > grid.FEW_POINTS else grid.TOLERANCE / 2

@@ -20,6 +20,14 @@ def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(*labelled)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by some keys over all tasks, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input and would pack such rows into very few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for a costly value that is filtered on next.
 

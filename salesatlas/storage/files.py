@@ -21,14 +21,24 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything is found at a path, which may hold wildcards."""
+def _glob(spark: SparkSession, pattern: str):
     file_system, path = _locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return file_system.globStatus(path) or []
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """What is found at a path, which may hold wildcards, in order of name."""
+    return [match.getPath().toString() for match in _glob(spark, pattern)]
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of `matching_paths`, if there is any."""
+    matches = _glob(spark, pattern)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def missing_paths(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
-    return [pattern for pattern in patterns if not exists(spark, pattern)]
+    return [pattern for pattern in patterns if not _glob(spark, pattern)]
 
 
 def require_paths(spark: SparkSession, *patterns: str) -> None:
@@ -36,13 +46,6 @@ def require_paths(spark: SparkSession, *patterns: str) -> None:
         raise MissingInputError(missing)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The matching path that sorts last."""
-    file_system, path = _locate(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
-
-
 def read_small_file(spark: SparkSession, location: str) -> str:
     file_system, path = _locate(spark, location)
     stream = file_system.open(path)

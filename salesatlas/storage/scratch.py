@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For folders that are only ever read after their writer has returned.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -43,7 +46,7 @@ def stage(rows: DataFrame) -> DataFrame:
     they are few and leave its large side where it is.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

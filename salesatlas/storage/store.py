@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from salesatlas.operators.keys import fill_keys
 from salesatlas.schema import Table
 from salesatlas.storage import files
-from salesatlas.storage.scratch import observed, scratch_folder
+from salesatlas.storage.scratch import NO_SUCCESS_FILE, observed, scratch_folder
 
 # The values of a table's partition columns, which are whole numbers and never null.
 Partition = tuple[int, ...]
@@ -124,15 +124,23 @@ class Draft(Snapshot):
         return self._scan(table, self.folders(table, partitions))
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None = None,
+        unmoved: DataFrame | None = None,
     ) -> Written:
-        """Put rows in place of a whole table, or of some partitions only."""
+        """Put rows in place of a whole table, or of some partitions only.
+
+        `unmoved` are further rows, read from this table and not shuffled since. They are already
+        laid out, so they are written back from where they are.
+        """
         kept = {}
         if partitions is not None:
             dropped = {_partition_path(table, partition) for partition in partitions}
             layout = self.manifest.tables.get(table.name, {})
             kept = {path: writes for path, writes in layout.items() if path not in dropped}
-        added, count = self._write(table, rows)
+        added, count = self._write(table, rows, unmoved)
         self.manifest.tables[table.name] = {
             path: kept.get(path, []) + added.get(path, []) for path in sorted(kept | added)
         }
@@ -150,27 +158,31 @@ class Draft(Snapshot):
     def _new_write(self) -> str:
         return f"{self.manifest.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, list[str]], int]:
+    def _write(
+        self, table: Table, rows: DataFrame, unmoved: DataFrame | None
+    ) -> tuple[dict[str, list[str]], int]:
         rows = table.conform(rows)
         metrics = {"count": F.count("*")}
         if table.partition_by:
             # Rebalancing gives files of even size: it splits a large month and packs small ones.
             rows = rows.hint("rebalance", *table.partition_by)
-            metrics["partitions"] = F.collect_set(F.struct(*table.partition_by))
         if table.generates_keys:
             rows = fill_keys(rows, table.key, above=self.highest_key(table))
             metrics["highest_key"] = F.greatest(F.max(table.key), F.lit(self.highest_key(table)))
+        if unmoved is not None:
+            rows = rows.unionByName(unmoved)
         rows, observation = observed(rows, **metrics)
 
         write = self._new_write()
         folder = f"{self.root}/{table.name}/write={write}"
-        rows.write.parquet(folder, partitionBy=list(table.partition_by))
+        rows.write.options(**NO_SUCCESS_FILE).parquet(folder, partitionBy=list(table.partition_by))
 
         seen = observation.get
         if table.generates_keys:
             self.manifest.highest_keys[table.name] = seen["highest_key"]
-        partitions = seen.get("partitions", [()]) if seen["count"] else []
-        return {_partition_path(table, values): [write] for values in partitions}, seen["count"]
+        leaves = folder + "/*=*" * len(table.partition_by)
+        written = files.matching_paths(self.spark, leaves) if seen["count"] else []
+        return {path.partition(write)[2]: [write] for path in written}, seen["count"]
 
 
 class Store:

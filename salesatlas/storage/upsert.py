@@ -19,8 +19,11 @@ from salesatlas.operators.merge import (
     require_unique,
 )
 from salesatlas.schema import Table
-from salesatlas.storage.scratch import observed, stage
-from salesatlas.storage.store import Draft
+from salesatlas.storage.scratch import observed, pin, stage
+from salesatlas.storage.store import Draft, Partition
+
+# Up to this many changed keys (8 MB) are broadcast, so that the rows beside them need no shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def load_if_empty(draft: Draft, table: Table, rows: DataFrame) -> bool:
@@ -53,7 +56,7 @@ def merge_into(
     """Upsert `source` into a stored table, by the rules of `merge_upsert`.
 
     The differences are worked out first. Without any, nothing is written; mere insertions are
-    appended; otherwise only the partitions that hold a difference are rewritten.
+    appended; and only the partitions that hold an updated or dropped row are rewritten.
 
     `among` narrows the comparison to the stored rows that the source speaks for, and must hold
     all its matches. Those of them without a match stay, unless `drop_unmatched` is set.
@@ -68,9 +71,8 @@ def merge_into(
     goes = F.col(OUTCOME).isin([UPDATED, KEPT] if drop_unmatched else [UPDATED])
     metrics = {"coming": F.count_if(comes), "going": F.count_if(goes)}
     if table.partition_by:
-        before = [f"{PREVIOUS}.{column}" for column in table.partition_by]
-        metrics["entered"] = F.collect_set(F.when(comes, F.struct(*table.partition_by)))
-        metrics["left"] = F.collect_set(F.when(goes, F.struct(*before)))
+        before = F.struct(*(f"{PREVIOUS}.{column}" for column in table.partition_by))
+        metrics["partitions"] = F.collect_set(F.when(goes, before))
 
     target = draft.read(table) if among is None else among
     merged = merge_upsert(target, source, on, known_unique=True)
@@ -79,11 +81,45 @@ def merge_into(
     seen = observation.get
 
     coming = differences.where(comes).drop(OUTCOME)
-    partitions = {*seen["entered"], *seen["left"]} if table.partition_by else None
-    if seen["going"]:
-        going = differences.where(goes).select(table.key)
+    going = differences.where(goes).select(table.key)
+    partitions = seen.get("partitions")
+    if seen["going"] > BROADCAST_KEYS:
         staying = draft.read(table, partitions).join(going, table.key, "left_anti")
         draft.replace(table, coming.unionByName(staying), partitions)
+    elif seen["going"]:
+        staying = draft.read(table, partitions).join(F.broadcast(going), table.key, "left_anti")
+        draft.replace(table, coming, partitions, unmoved=staying)
     elif seen["coming"]:
         draft.append(table, coming)
     return differences
+
+
+def add_totals(
+    draft: Draft, table: Table, delta: DataFrame, on: Sequence[str], totals: Sequence[str]
+) -> list[Partition]:
+    """Add `totals` to the rows of a partitioned table that match `on`, and insert the others.
+
+    Nulls match each other and are skipped in sums. A matched row keeps its other columns, its key
+    among them. Only the partitions that `delta` touches are read and written; they are returned.
+    """
+    touched = F.collect_set(F.struct(*table.partition_by))
+    delta, observation = observed(table.conform(delta), count=F.count("*"), partitions=touched)
+    delta = pin(delta)
+    partitions = observation.get["partitions"]
+
+    stored, unmoved = draft.read(table, partitions), None
+    if observation.get["count"] <= BROADCAST_KEYS:
+        # A row that merely shares a hash with the delta is summed with nothing, and stays as it is.
+        hashes = F.broadcast(delta.select(F.xxhash64(*on).alias("_hash")))
+        may_match = F.xxhash64(*on) == F.col("_hash")
+        stored, unmoved = (stored.join(hashes, may_match, how) for how in ("semi", "anti"))
+
+    group = list(dict.fromkeys([*on, *table.partition_by]))
+    others = [name for name in table.columns if name not in (*group, *totals)]
+    both = stored.selectExpr("*", "false AS _new").union(delta.selectExpr("*", "true"))
+    summed = both.groupBy(*group).agg(
+        *(F.sum(name).alias(name) for name in totals),
+        *(F.min_by(name, "_new").alias(name) for name in others),
+    )
+    draft.replace(table, summed, partitions, unmoved)
+    return partitions

@@ -10,8 +10,8 @@ from salesatlas.reports.best_sellers import BEST_SELLERS, CONTEST, TOTAL, daily_
 from salesatlas.schema import FACT_SALES, LINES, MONTH, Table
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.store import Draft, Store
+from salesatlas.storage.upsert import add_totals
 from salesatlas.streaming.runner import merge_stream
-from salesatlas.streaming.totals import add_totals
 from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.facts import SALE, keyed_sales
 from salesatlas.warehouse.sales import AMOUNT, UNITS, located_sales

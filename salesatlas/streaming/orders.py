@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from salesatlas.functions.dates import year_and_month
 from salesatlas.schema import Field, Table, text
 from salesatlas.storage.store import Draft, Store
+from salesatlas.storage.upsert import add_totals
 from salesatlas.streaming.runner import merge_stream
-from salesatlas.streaming.totals import add_totals
 from salesatlas.warehouse.sales import dated_orders, with_place
 
 WINDOW_DAYS = 7

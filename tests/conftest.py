@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from salesatlas.session import build_session
+from salesatlas.storage.scratch import pin
 from salesatlas.storage.store import Store
 from tests.support import awkward
 from tests.support.frames import AS_ON_A_CLUSTER, settings
@@ -49,6 +51,28 @@ def data_dir(request, spark, data_root, awkward_dir):
             yield awkward_dir
 
 
+@pytest.fixture(scope="session")
+def finished_queries():
+    return {}
+
+
+@pytest.fixture
+def result(request, spark, data_dir, query, finished_queries):
+    """What a test's `query` returns for its `data_dir`.
+
+    On small tables one query leaves most cores idle, so the first test of a module runs the queries
+    of all its selected tests side by side.
+    """
+    if (query, data_dir) not in finished_queries:
+        tests = (item for item in request.session.items if item.module is request.module)
+        wanted = {test.callspec.params["query"] for test in tests if "result" in test.fixturenames}
+        with ThreadPoolExecutor(5) as pool:
+            for other in wanted:
+                outcome = pool.submit(lambda run: pin(run(spark, data_dir)), other)
+                finished_queries[other, data_dir] = outcome
+    return finished_queries[query, data_dir].result()
+
+
 @pytest.fixture
 def scattered(spark):
     with settings(spark, AS_ON_A_CLUSTER):

@@ -26,8 +26,8 @@ def lines_of(spark, orders):
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+def test_matches_its_sql(data_dir, query, result):
+    assert_matches_sql(result, data_dir, STATED_IN_SQL[query])
 
 
 @pytest.mark.parametrize("wide_basket", [1, 10, 1000])

@@ -21,8 +21,8 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+def test_matches_its_sql(data_dir, query, result):
+    assert_matches_sql(result, data_dir, STATED_IN_SQL[query])
 
 
 def test_archive_audit(spark, data_dir):

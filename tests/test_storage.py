@@ -1,5 +1,6 @@
 import csv
 import io
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from salesatlas.operators.numbering import number_rows
 from salesatlas.schema import Field, Table, key, text
 from salesatlas.session import literal_rows
+from salesatlas.storage import upsert
 from salesatlas.storage.exports import export_inserts, write_csv, write_script
 from salesatlas.storage.files import MissingInputError
 from salesatlas.storage.scratch import CHECKPOINT_SETTING, scratch_folder, stage
-from salesatlas.storage.upsert import load_if_empty, merge_insert, merge_into
+from salesatlas.storage.upsert import add_totals, load_if_empty, merge_insert, merge_into
 from tests.support.frames import assert_rows, exported_text, rows_of, table
 
 NOTES = Table(
@@ -34,6 +36,12 @@ def filled(spark, store):
     return store.snapshot()
 
 
+@pytest.fixture(params=["few changes", "many changes"])
+def either_plan(request, monkeypatch, scattered):
+    if request.param == "many changes":
+        monkeypatch.setattr(upsert, "BROADCAST_KEYS", 0)
+
+
 def test_readers_see_a_draft_only_once_it_is_published(spark, store, filled):
     with store.edit() as draft:
         draft.append(NOTES, notes(spark, ("d", "1", 2024)))
@@ -102,7 +110,7 @@ def test_a_merge_without_differences_publishes_nothing(spark, store, filled):
     assert store.snapshot().manifest == filled.manifest
 
 
-def test_a_row_that_changes_partition_keeps_its_key(spark, store, filled, scattered):
+def test_a_row_that_changes_partition_keeps_its_key(spark, store, filled, either_plan):
     with store.edit() as draft:
         differences = merge_into(draft, NOTES, notes(spark, ("b", None, 2025)), ["name"])
     assert_rows(differences.where("name = 'b'").select("outcome"), [("updated",)])
@@ -120,6 +128,22 @@ def test_unmatched_rows_are_dropped_only_among_those_compared(spark, store, fill
     assert_rows(draft.read(NOTES).select("name"), [("a",), ("b",)])
 
 
+def test_totals_are_added_to_matches_and_inserted_otherwise(spark, store, either_plan):
+    counts = replace(NOTES, fields=(key("id"), text("name"), Field("n", "int"), NOTES.fields[-1]))
+    stored = [(1, "a", 1, 2023), (2, None, None, 2023), (3, "c", 1, 2023), (4, "d", 1, 2024)]
+    delta = [(None, "a", 2, 2023), (None, "a", 3, 2023), (None, None, 7, 2023)]
+    delta.append((None, "e", None, 2025))
+    with store.edit() as draft:
+        draft.replace(counts, table(spark, counts, stored))
+        untouched = draft.folders(counts, [(2024,)])
+        add_totals(draft, counts, table(spark, counts, delta), on=["name"], totals=["n"])
+    assert_rows(
+        draft.read(counts).selectExpr("least(id, 5)", "name", "n"),
+        [(1, "a", 6), (2, None, 7), (3, "c", 1), (4, "d", 1), (5, "e", None)],
+    )
+    assert draft.folders(counts, [(2024,)]) == untouched
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     folder = spark.conf.get(CHECKPOINT_SETTING)
     assert folder in scratch_folder(spark, "x")

@@ -64,16 +64,15 @@ def assert_one_to_one(pairs):
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+def test_matches_its_sql(data_dir, query, result):
+    assert_matches_sql(result, data_dir, STATED_IN_SQL[query])
 
 
 @pytest.mark.parametrize("query", DIMENSIONS_IN_SQL)
-def test_new_members_get_keys_above_the_old(spark, data_dir, query):
-    members = query(spark, data_dir)
-    key = members.columns[0]
-    assert_matches_sql(members.drop(key), data_dir, DIMENSIONS_IN_SQL[query])
-    keys, novelty = zip(*sorted(rows_of(members, key, "is_new")))
+def test_new_members_get_keys_above_the_old(data_dir, query, result):
+    key = result.columns[0]
+    assert_matches_sql(result.drop(key), data_dir, DIMENSIONS_IN_SQL[query])
+    keys, novelty = zip(*sorted(rows_of(result, key, "is_new")))
     assert len(set(keys)) == len(keys) and list(novelty) == sorted(novelty)
     assert keys[0] == 0 if key == DIM_LOCATION.key else keys[0] > 0
 
