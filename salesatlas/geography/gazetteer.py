@@ -28,7 +28,7 @@ IDENTITY = ("name_key", "province_key")
 
 def scan_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a gazetteer given as text files or as one ZIP archive."""
-    return (scan_zipped_text if path.lower().endswith(".zip") else scan_lines)(spark, path)
+    return (scan_zipped_text if path.endswith((".zip", ".ZIP")) else scan_lines)(spark, path)
 
 
 def admin_names(admin_lines: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def nearest(
     no rows.
     """
     probes = probes.select(F.col(probe_key).alias("probe"), *AXES)
-    sites = sites.select(site_key, *AXES).toDF("site", *_SITE_AXES)
+    sites = sites.groupBy(*AXES).agg(F.min(site_key)).toDF(*_SITE_AXES, "site")
     few = sites.limit(broadcast_sites + 1).toArrow()
     if 0 < few.num_rows <= broadcast_sites:
         found = _nearest_of_few(probes, few.sort_by("site"))
@@ -49,7 +49,7 @@ def nearest(
 
 
 def _nearest_of_few(probes: DataFrame, sites: pa.Table) -> DataFrame:
-    keys, positions = sites["site"].to_numpy(), np.column_stack(sites.select(_SITE_AXES).columns)
+    keys, positions = sites["site"].to_numpy(), np.stack(sites.select(_SITE_AXES).columns)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,9 +57,9 @@ def _nearest_of_few(probes: DataFrame, sites: pa.Table) -> DataFrame:
                 part = batch.slice(start, _PROBES_AT_ONCE)
                 points = np.column_stack(part.select(AXES).columns)
                 # Cosines are quick but blunt at short range; chords decide among the best of them.
-                cosines = np.einsum("pa,as->ps", points, positions.T.copy())
+                cosines = np.einsum("pa,as->ps", points, positions)
                 probe, site = np.nonzero(cosines >= cosines.max(axis=1, keepdims=True) - TOLERANCE)
-                chords = np.linalg.norm(points[probe] - positions[site], axis=1)
+                chords = np.linalg.norm(points[probe] - positions.T[site], axis=1)
                 order = np.lexsort((site, np.rint(chords / TOLERANCE), probe))
                 best = order[np.unique(probe[order], return_index=True)[1]]
                 yield pa.record_batch(
@@ -78,8 +78,7 @@ def _nearest_of_many(probes: DataFrame, sites: DataFrame) -> DataFrame:
     probes, observation = observed(probes, cells=F.collect_set(grid.cell_of(edge)))
     probes = pin(probes)
     first_cells = F.lit(observation.get["cells"]).cast("array<array<bigint>>")
-    candidates = sites.groupBy(*_SITE_AXES).agg(F.min("site").alias("site"))
-    candidates = candidates.withColumn("parent", F.explode(first_cells))
+    candidates = sites.withColumn("parent", F.explode(first_cells))
 
     pairs = []
     while True:

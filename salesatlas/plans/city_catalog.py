@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesatlas.geography.cities import (
     build_archive_catalogs,
     build_city_catalog,
+    refresh_city_catalog,
     with_stored_coordinates,
 )
 from salesatlas.geography.exports import city_script
@@ -31,7 +32,7 @@ def publish_city_catalog(store: Store, gazetteer: str, admin_codes: str, country
     """Build a country's catalog, replace the stored cities with it, export it and return it.
 
     Keys are positions in the catalog, so a newer gazetteer renumbers them. Once customers point at
-    them, use `refresh_city_catalog` instead.
+    them, use `publish_refreshed_cities` instead.
     """
     spark = store.spark
     require_paths(spark, gazetteer, admin_codes)
@@ -47,6 +48,19 @@ def publish_city_catalog(store: Store, gazetteer: str, admin_codes: str, country
     return catalog
 
 
+def publish_refreshed_cities(
+    store: Store, gazetteer: str, admin_codes: str, country: str
+) -> DataFrame:
+    """Refresh the stored cities from a newer gazetteer, keys kept, and return their outcomes."""
+    spark = store.spark
+    require_paths(spark, gazetteer, admin_codes)
+    lines, admin_lines = scan_gazetteer(spark, gazetteer), scan_lines(spark, admin_codes)
+    with store.edit() as draft:
+        refreshed = refresh_city_catalog(draft.read(CITIES), lines, admin_lines, country)
+        draft.replace(CITIES, refreshed)
+    return refreshed
+
+
 def publish_archive_catalogs(store: Store, archive_folder: str, admin_codes: str) -> DataFrame:
     """Build one catalog from each `<country>.zip` of a folder, export them all and return them.
 

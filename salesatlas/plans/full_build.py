@@ -13,7 +13,7 @@ from salesatlas.operators.ranking import preview
 from salesatlas.plans.city_catalog import publish_city_catalog
 from salesatlas.plans.hierarchy import publish_hierarchy
 from salesatlas.quality.warehouse import table_counts
-from salesatlas.reports.best_sellers import create_best_sellers_view
+from salesatlas.reports.best_sellers import create_best_sellers_view, materialize_view
 from salesatlas.schema import CITIES, PROVINCES, STAR, TRANSACTIONAL
 from salesatlas.session import run_together
 from salesatlas.sources.tables import Sources, table_path
@@ -61,7 +61,7 @@ def build_warehouse(
     keep_customer_cities: bool = False,
     seed: int = 42,
 ) -> BuildReport:
-    """Build all thirteen tables in the store at `output`, and register the best-seller view.
+    """Build all thirteen tables in the store at `output`, and publish the best-seller view there.
 
     Nothing is written unless every input is there. The geography comes first, and a skipped part
     of it is taken from the store's last run. Any failure stops the build; running it again
@@ -91,7 +91,7 @@ def build_warehouse(
         load_dimensions(draft, stored)
         load_fact_sales(draft, stored, Rule.MIRROR)
 
-    view = create_best_sellers_view(Star.read(draft))
+    view = materialize_view(store, create_best_sellers_view(Star.read(draft)))
     samples = run_together(spark, preview(cities).collect, preview(view).collect)
     report = BuildReport(table_counts({t: draft.read(t) for t in BUILT_TABLES}), *samples)
     log.info("some cities: %s", report.sample_cities)

@@ -19,9 +19,10 @@ from salesatlas.operators.merge import (
 )
 from salesatlas.schema import CHANGES, LINES, ORDERS, Table
 from salesatlas.session import run_together
-from salesatlas.sources.changes import apply_changes, latest_changes
+from salesatlas.sources.changes import apply_changes, latest_changes, latest_per_row
 from salesatlas.sources.tables import Sources
-from salesatlas.warehouse.impact import affected_orders
+from salesatlas.storage.scratch import stage
+from salesatlas.warehouse.impact import affected_orders, current_for_orders
 from salesatlas.warehouse.sales import located_sales, sales_measures
 from salesatlas.warehouse.star import FACT_VALUES
 
@@ -34,14 +35,14 @@ def stale_facts(sources: Sources, changes: DataFrame) -> DataFrame:
     `reason` is 'vanished' if the sale is gone, and else 'redated', 'moved' or 'both'. Only the
     orders that the changes can affect are derived and compared.
     """
-    affected, later = run_together(
+    affected, latest = run_together(
         changes.sparkSession,
         lambda: affected_orders(sources, changes),
-        lambda: sources.after(changes),
+        lambda: stage(latest_per_row(changes)),
     )
     sale, place = ["pedidoid", "productoid"], ["fecha", "ciudadid"]
     before = located_sales(sources.for_orders(affected))
-    after = located_sales(later.for_orders(affected))
+    after = located_sales(current_for_orders(sources, latest, affected))
     merged = merge_upsert(
         before.groupBy(*sale, *place).agg(*sales_measures()),
         after.select(*sale, *place).distinct(),

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesatlas.operators.rows import union_all, union_labelled
+from salesatlas.operators.rows import union_labelled
 from salesatlas.quality import constraints, drift, warehouse
 from salesatlas.quality.quarantine import quarantine_changes
 from salesatlas.schema import CHANGEABLE, CHANGES, CONTROL, LINES, ORDERS, STAR
-from salesatlas.sources.changes import apply_changes, changes_for
+from salesatlas.sources.changes import apply_changes, with_all_versions
 from salesatlas.sources.tables import Sources, open_table, open_tables
 from salesatlas.storage.store import Store
 from salesatlas.warehouse.control import SALES_PROCESS, last_run
@@ -17,11 +17,8 @@ from salesatlas.warehouse.load import load_warehouse
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary and unique keys that would break if the changes were appended as inserts."""
-    tables = Sources.open(spark, data_dir).tables()
-    changes = open_table(spark, data_dir, CHANGES)
-    for table in CHANGEABLE:
-        tables[table] = union_all(tables[table], changes_for(changes, table).drop(CHANGES.key))
-    return constraints.duplicate_keys(tables)
+    tables, changes = Sources.open(spark, data_dir).tables(), open_table(spark, data_dir, CHANGES)
+    return constraints.duplicate_keys(with_all_versions(tables, changes))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import lzma
+import struct
 import sys
 import zipfile
 import zlib
@@ -43,6 +44,7 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
+    struct.error,
     EOFError,
     OSError,
     OverflowError,
@@ -56,7 +58,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files of a folder, as `archive_no`, `file_name` and `zip_bytes`."""
-    return scan_files(spark, folder, ".zip").toDF("archive_no", "file_name", "zip_bytes")
+    return scan_files(spark, folder, ".{zip,ZIP}").toDF("archive_no", "file_name", "zip_bytes")
 
 
 def unzip_blocks(archives: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
@@ -80,7 +82,7 @@ def unzip_blocks(archives: DataFrame, block_characters: int = BLOCK_CHARACTERS)
                         pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
 
-    stem = F.regexp_replace("file_name", r"\.zip\z", "").alias("stem")
+    stem = F.regexp_replace("file_name", r"\.(zip|ZIP)\z", "").alias("stem")
     named = archives.select("archive_no", stem, "zip_bytes")
     return named.mapInArrow(inflate, from_arrow_schema(_BLOCKS)).hint("rebalance")
 

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,17 @@ def latest_per_row(changes: DataFrame) -> DataFrame:
     return dedup_last(keyed, ["_key", "tabla"], [CHANGES.key]).drop("_key")
 
 
+def with_all_versions(
+    tables: Mapping[Table, DataFrame], changes: DataFrame
+) -> dict[Table, DataFrame]:
+    """Some tables with every change to them appended as a further row."""
+    return dict(tables) | {
+        table: rows.unionByName(changes_for(changes, table).drop(CHANGES.key))
+        for table, rows in tables.items()
+        if table in CHANGEABLE
+    }
+
+
 def overlay(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
     """A table in which some newer rows, one per key, have replaced or joined the others."""
     untouched = rows.join(newer, table.key, "left_anti")

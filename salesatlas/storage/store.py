@@ -47,6 +47,11 @@ class Manifest:
     exports: dict[str, str] = field(default_factory=dict)
     progress: dict[str, dict] = field(default_factory=dict)
 
+    def writes(self) -> set[str]:
+        """All writes that this version's tables and exports consist of."""
+        partitions = (writes for layout in self.tables.values() for writes in layout.values())
+        return {folder.rpartition("/")[2] for folder in self.exports.values()}.union(*partitions)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -200,8 +205,23 @@ class Store:
     def snapshot(self) -> Snapshot:
         """The newest published version."""
         newest = files.last_match(self.spark, f"{self.root}/_versions/*.json")
-        content = json.loads(files.read_small_file(self.spark, newest)) if newest else {}
-        return Snapshot(self.spark, self.root, Manifest(**content))
+        return Snapshot(self.spark, self.root, self._manifest(newest) if newest else Manifest())
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the newest versions needs, for a retention job to delete.
+
+        Those of a draft that may still be published are not among them.
+        """
+        versions = files.matching_paths(self.spark, f"{self.root}/_versions/*.json")
+        kept = [self._manifest(path) for path in versions[-keep_versions:]] or [Manifest()]
+        in_use = set().union(*(manifest.writes() for manifest in kept))
+        unused = []
+        for pattern in ("*/write=*", "exports/*/*"):
+            for folder in files.matching_paths(self.spark, f"{self.root}/{pattern}"):
+                write = re.search(r"(\d{8})-\w+$", folder)
+                if write and write[0] not in in_use and int(write[1]) <= kept[-1].version:
+                    unused.append(folder)
+        return unused
 
     @contextmanager
     def edit(self) -> Iterator[Draft]:
@@ -217,6 +237,9 @@ class Store:
             location = f"{self.root}/_versions/{draft.manifest.version:08d}.json"
             files.create_small_file(self.spark, location, json.dumps(asdict(draft.manifest)))
 
+    def _manifest(self, location: str) -> Manifest:
+        return Manifest(**json.loads(files.read_small_file(self.spark, location)))
+
 
 def _partition_path(table: Table, partition: Partition) -> str:
     pairs = zip(table.partition_by, partition, strict=True)

@@ -23,7 +23,7 @@ from salesatlas.storage.store import Draft, Snapshot, Store
 from salesatlas.streaming.runner import merge_stream
 from salesatlas.warehouse.dimensions import category_labels, load_dim_product, load_dimensions
 from salesatlas.warehouse.facts import Rule, load_fact_sales
-from salesatlas.warehouse.impact import affected_orders
+from salesatlas.warehouse.impact import affected_orders, current_for_orders
 from salesatlas.warehouse.load import load_warehouse
 
 PRODUCT_VERSIONS = Table("product_versions", (key("productoid"), key("cambioid")))
@@ -78,16 +78,17 @@ def stream_source_changes(
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
         earlier = draft.read(LATEST_CHANGES)
 
-        def take_changes_in() -> Sources:
+        def take_changes_in() -> DataFrame:
             latest = draft.replace(LATEST_CHANGES, latest_per_row(earlier.unionByName(batch))).rows
             changed = Sources.of({table: changes_for(latest, table) for table in CHANGEABLE})
             load_dimensions(draft, changed.replacing(provinces=sources.provinces), partial=True)
-            return sources.overlaid(latest)
+            return latest
 
-        current, affected = run_together(
-            store.spark, take_changes_in, lambda: affected_orders(sources.overlaid(earlier), batch)
+        latest, affected = run_together(
+            store.spark, take_changes_in, lambda: affected_orders(sources, batch, earlier)
         )
         stored = draft.read(FACT_SALES).join(affected.toDF("pedidoid"), "pedidoid", "left_semi")
-        load_fact_sales(draft, current.for_orders(affected), Rule.MIRROR, among=stored)
+        current = current_for_orders(sources, latest, affected)
+        load_fact_sales(draft, current, Rule.MIRROR, among=stored)
 
     return merge_stream(changes, store, "source_changes", merge_batch, every)

@@ -1,4 +1,8 @@
-"""Which orders a batch of changes can affect, so that only their facts are derived again."""
+"""Which orders a batch of changes can affect, so that only their facts are derived again.
+
+The large tables are only ever filtered by changed keys here, which takes no shuffle of them while
+those keys are few, however many earlier changes there have been.
+"""
 
 from __future__ import annotations
 
@@ -9,36 +13,50 @@ from salesatlas.functions.text import category_label
 from salesatlas.operators.joins import named_by
 from salesatlas.operators.rows import union_all
 from salesatlas.schema import CITIES, CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
-from salesatlas.sources.changes import changes_for
+from salesatlas.sources.changes import changes_for, with_all_versions
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.scratch import stage
 
 
-def affected_orders(before: Sources, changes: DataFrame) -> DataFrame:
+def affected_orders(
+    sources: Sources, changes: DataFrame, earlier_changes: DataFrame | None = None
+) -> DataFrame:
     """The `ordenid` of every order whose facts may differ once the changes are applied.
 
     These are the orders that change or gain or lose a line, those with a product that is new or
-    in another category, and those of a customer who is new, moves or whose city is new. The large
-    tables are only filtered by the changed keys, which needs no shuffle while those are few.
+    in another category, and those of a customer who is new, moves or whose city is new. Any
+    earlier version of a row counts, which at worst adds an order that turns out to be unchanged.
     """
-    products = _altered(before.products, changes, PRODUCTS, category_label("categoria"))
-    cities = _altered(before.cities, changes, CITIES, F.lit(True))
+    known = sources.tables()
+    if earlier_changes is not None:
+        known = with_all_versions(known, earlier_changes)
+
+    products = _altered(known[PRODUCTS], changes, PRODUCTS, category_label("categoria"))
+    cities = _altered(known[CITIES], changes, CITIES, F.lit(True))
     customers = union_all(
-        _altered(before.customers, changes, CUSTOMERS, F.col(CITIES.key)),
-        named_by(before.customers, cities, CITIES.key).select(CUSTOMERS.key),
+        _altered(known[CUSTOMERS], changes, CUSTOMERS, F.col(CITIES.key)),
+        named_by(known[CUSTOMERS], cities, CITIES.key).select(CUSTOMERS.key),
     )
     orders = (
         changes_for(changes, ORDERS),
         changes_for(changes, LINES),
-        named_by(before.lines, changes_for(changes, LINES), LINES.key),
-        named_by(before.lines, products, PRODUCTS.key),
-        named_by(before.orders, stage(customers), CUSTOMERS.key),
+        named_by(known[LINES], changes_for(changes, LINES), LINES.key),
+        named_by(known[LINES], products, PRODUCTS.key),
+        named_by(known[ORDERS], stage(customers), CUSTOMERS.key),
     )
     return stage(union_all(*(rows.select(ORDERS.key) for rows in orders)).distinct())
 
 
-def _altered(rows: DataFrame, changes: DataFrame, table: Table, trait: Column) -> DataFrame:
-    """The keys that are new, or that some change gives another value of `trait` than they have."""
-    proposed = changes_for(changes, table).select(table.key, trait)
-    current = named_by(rows, proposed, table.key).select(table.key, trait)
-    return proposed.distinct().subtract(current).select(table.key)
+def current_for_orders(sources: Sources, latest: DataFrame, orders: DataFrame) -> Sources:
+    """The sources under their latest changes, for some orders only, which are picked out first."""
+    return sources.for_orders(orders).overlaid(latest).for_orders(orders)
+
+
+def _altered(versions: DataFrame, changes: DataFrame, table: Table, trait: Column) -> DataFrame:
+    """The changed keys, apart from known ones whose versions and changes all agree in `trait`."""
+    columns = (table.key, F.struct(trait.alias("value")).alias("trait"))
+    proposed = changes_for(changes, table).select(*columns, F.lit(False).alias("known"))
+    known = named_by(versions, proposed, table.key).select(*columns, F.lit(True))
+    is_steady = F.bool_or("known") & (F.min("trait") == F.max("trait"))
+    steady = proposed.union(known).groupBy(table.key).agg(is_steady.alias("steady")).where("steady")
+    return proposed.select(table.key).distinct().join(steady, table.key, "left_anti")

@@ -207,6 +207,8 @@ TABLES = {
         change(22, LINES, 21, 505, 505, 1, D("1.00")),
         change(23, LINES, 18, 10, 3, 5, D("2.00")),
         change(24, schema.Table("otra", LINES.fields), 1, 1, 1, 1),
+        change(25, CUSTOMERS, 8, "Ocho", "Ocho", None, None, 0),
+        change(27, CUSTOMERS, 8, "Ocho", "Ocho", None, None, 14),
     ],
     schema.CONTROL: [
         ("carga_ventas", datetime(2024, 12, 31), "nocturna"),

@@ -63,6 +63,15 @@ def test_city_catalog_is_stored_and_exported(store, raw, awkward_dir, source):
         assert exported_text(published.export(name)).splitlines() == expected
 
 
+def test_a_new_city_that_sorts_first_renumbers_no_stored_one(spark, store, raw, tmp_path):
+    with store.edit() as draft:
+        draft.replace(CITIES, table(spark, CITIES, [(5, "ZETA", "Tiñarca")]))
+    (tmp_path / "XE.txt").write_text(f"{awkward.place('Zeta')}\n{awkward.place('Alfa')}\n")
+    city_catalog.publish_refreshed_cities(store, f"{tmp_path}/XE.txt", f"{raw}/admin.txt", "XE")
+    stored = store.snapshot().read(CITIES).select("ciudadid", "nombre", "longitud")
+    assert_rows(stored, [(5, "ZETA", -78), (6, "Alfa", -78)])
+
+
 def test_each_archive_gets_its_own_catalog(store, raw, awkward_dir, scattered):
     catalogs = city_catalog.publish_archive_catalogs(store, f"{raw}/archives", f"{raw}/admin.txt")
     first = f"WITH {CATALOG} SELECT 1, ciudadid, 'XE', * EXCLUDE (ciudadid) FROM catalog"

@@ -2,6 +2,7 @@ import csv
 import io
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -66,6 +67,18 @@ def test_the_second_of_two_writers_is_refused(spark, store, filled):
     assert rows_of(store.snapshot().read(NOTES), "name") == [("fast",)]
 
 
+def test_unused_folders_are_those_that_no_kept_version_or_open_draft_needs(spark, store, filled):
+    with store.edit() as draft:
+        draft.replace(NOTES, notes(spark, ("x", "2", 2023)), partitions=[(2023,)])
+    assert store.unused_folders() == []
+    with store.edit() as draft:
+        draft.replace(NOTES, notes(spark, ("y", "2", 2022)), partitions=[(2022,), (2024,)])
+        assert store.unused_folders() == []
+    (unused,) = store.unused_folders()
+    assert unused == f"file:{Path(filled.folders(NOTES)[0]).parent}"
+    assert store.unused_folders(keep_versions=2) == []
+
+
 def test_reading_an_absent_table_names_it(store):
     with pytest.raises(MissingInputError, match="notes"):
         store.snapshot().read(NOTES)
@@ -150,6 +163,12 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert all(folder in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
 def test_csv_is_quoted_as_little_as_possible(spark, tmp_path):
     values = [" a ", "", None, 'x"y', "a,b", "a\nb", "#x", "\\n", "O'Neil", "\ta"]
     rows = [(value, value) for value in values]
