@@ -2,7 +2,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from hypothesis import given
+from hypothesis import Phase, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
@@ -19,6 +19,11 @@ from tests.support.frames import assert_rows, rows_of, settings, table
 
 FILES = "file_no bigint, file_name string, file_text string"
 
+# Each example is a Spark job, so there are few of them, with many cases each, and no shrinking.
+few_large_examples = examples(
+    max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate]
+)
+
 
 def files(spark, *texts):
     return literal_rows(spark, [(number, "f", text) for number, text in enumerate(texts)], FILES)
@@ -70,7 +75,7 @@ def test_dump_tuples_are_found_in_every_statement_and_nowhere_else(spark):
         insert into t (id, name) values(6,'two
 lines')"""
     read = sql_dumps.scan_sql_dump(files(spark, dump), {"f": 2})
-    assert rows_of(read, "tuple_no", "cells") == [
+    assert sorted(rows_of(read, "tuple_no", "cells")) == [
         (1, ["1", "A (b), c"]),
         (2, ["02", "O'Neil; -- x"]),
         (3, ["NULL", ""]),
@@ -92,16 +97,17 @@ def test_dumps_without_values_are_reported(spark):
     assert rows_of(sql_dumps.dumps_without_values(dumps)) == [(0, "f")]
 
 
-@examples(max_examples=5, deadline=None, database=None, derandomize=True)
+@few_large_examples
 @given(st.lists(st.lists(st.sampled_from([*"a'(),; \n\\", "--", "values"])), min_size=40))
 def test_any_name_comes_back_from_a_dump(spark, pieces):
     names = ["".join(parts) for parts in pieces]
     listed = ", ".join("(1, '{}')".format(name.replace("'", "''")) for name in names)
     read = sql_dumps.scan_sql_dump(files(spark, f"INSERT INTO t VALUES {listed};"), {"f": 2})
-    assert rows_of(read, "cells") == [(["1", name.strip()],) for name in names]
+    expected = [(number, ["1", name.strip()]) for number, name in enumerate(names, 1)]
+    assert_rows(read.select("tuple_no", "cells"), expected)
 
 
-@examples(max_examples=5, deadline=None, database=None, derandomize=True)
+@few_large_examples
 @given(st.lists(st.text('ab ,"\r\n', max_size=30), min_size=40))
 def test_csv_records_are_those_of_the_standard_library(spark, bodies):
     texts = [f'b ,x,"A"\n{body}' for body in bodies]
