@@ -55,7 +55,7 @@ def top_companions(
     )
 
 
-def frequent_sets(lines: DataFrame, min_support: str = "0.001", min_orders: int = 10) -> DataFrame:
+def frequent_sets(lines: DataFrame, min_support: float = 0.001, min_orders: int = 10) -> DataFrame:
     """All sets of two or more products in at least a share, and a number, of the baskets.
 
     Sets grow a product at a time, in order of key, and only frequent ones are grown further. Each
@@ -67,7 +67,7 @@ def frequent_sets(lines: DataFrame, min_support: str = "0.001", min_orders: int
         lambda: pin(lines.select("ordenid", "productoid").distinct()),
         lines.select("ordenid").distinct().count,
     )
-    needed = max(min_orders, math.ceil(Fraction(min_support) * basket_count))
+    needed = max(min_orders, math.ceil(Fraction(str(min_support)) * basket_count))
 
     # Without its rare products a basket is bounded: there are at most `mean size / support` others.
     common = stage(items.groupBy("productoid").count().where(F.col("count") >= needed))

@@ -53,9 +53,10 @@ def build_city_catalog(lines: DataFrame, admin_lines: DataFrame, country: str) -
 def build_archive_catalogs(blocks: DataFrame, admin_lines: DataFrame) -> DataFrame:
     """One catalog per archive of `unzip_blocks`, for the country that its file is named after."""
     lines = block_lines(blocks).withColumnRenamed("stem", "country")
-    cities = distinct_cities(lines, admin_lines, F.col("country"), per=("archive_no", "country"))
-    cities = cities.select("archive_no", "country", *CITY_VALUES)
-    numbered = ordinal_in_parent(cities, "archive_no", catalog_order(), "ciudadid")
+    archive = ("archive_no", "country")
+    cities = distinct_cities(lines, admin_lines, F.col("country"), per=archive)
+    cities = cities.select(*archive, *CITY_VALUES)
+    numbered = ordinal_in_parent(cities, archive, catalog_order(), "ciudadid")
     return numbered.select("archive_no", "ciudadid", "country", *CITY_VALUES)
 
 

@@ -217,5 +217,5 @@ def _level_of_file() -> Column:
 
 
 def _coded(children: DataFrame) -> DataFrame:
-    placed = ordinal_in_parent(children, "padre_codigo", SOURCE_ORDER, "ordinal")
+    placed = ordinal_in_parent(children, ["padre_codigo"], SOURCE_ORDER, "ordinal")
     return placed.withColumn("codigo", hierarchy_code("padre_codigo", "ordinal"))

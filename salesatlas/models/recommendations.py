@@ -1,8 +1,8 @@
 """What each customer is likely to buy for the first time.
 
 A purchase is modelled as two choices: a category, by the customer's own taste, and a product in
-it, by its popularity. Taste is the customer's share of past purchases per category, drawn towards
-everyone's when they have bought little.
+it, by its popularity. Taste is how many products the customer has from each category; for one who
+has bought little, popularity in the whole catalog outweighs it.
 
 No customer is scored against the whole catalog. Within a category the score follows popularity, so
 the best new products lie among the first few of the categories that they know and of the catalog,
@@ -36,7 +36,8 @@ def recommend(purchases: DataFrame, count: int = 10, front: int = _FRONT) -> Dat
     `purchases` has one row per `clienteid` and `productoid`, with the product's `categoria`.
     """
     own = F.col("count")
-    tastes = _shelved(purchases).groupBy("clienteid", "shelf").count().select(
+    per_shelf = _shelved(purchases).groupBy("clienteid", "shelf").count()
+    tastes = per_shelf.select(
         "clienteid",
         "shelf",
         F.when(F.col("shelf") == _CATALOG, COMMON_TASTE).otherwise(own).alias("taste"),
@@ -72,7 +73,7 @@ def _places(purchases: DataFrame) -> DataFrame:
     """Each product's `place` on its two shelves, and its share of their purchases."""
     buyers = pin(_shelved(purchases.groupBy("productoid", "categoria").count()))
     totals = buyers.groupBy("shelf").agg(F.sum("count").alias("total"))
-    placed = ordinal_in_parent(buyers, "shelf", largest_first("count", "productoid"), "place")
+    placed = ordinal_in_parent(buyers, ["shelf"], largest_first("count", "productoid"), "place")
     return look_up(placed, totals, "shelf").selectExpr(
         "shelf", "place", "productoid", "count / total AS popularity"
     )

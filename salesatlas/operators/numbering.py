@@ -73,10 +73,10 @@ def running_totals(
 
 
 def ordinal_in_parent(
-    rows: DataFrame, parent: str, order_by: Sequence[Column | str], name: str
+    rows: DataFrame, parent: Sequence[str], order_by: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Add each row's position, from 1, among the rows of its parent, however many those are."""
-    return running_totals(rows, order_by, {name: F.lit(1)}, within=[parent])
+    return running_totals(rows, order_by, {name: F.lit(1)}, within=parent)
 
 
 def _carried_over(

@@ -73,7 +73,7 @@ def publish_archive_catalogs(store: Store, archive_folder: str, admin_codes: str
         "archive_no AS file_no", "stem || '.zip' AS file_name", "status AS problem"
     )
     catalogs = build_archive_catalogs(blocks, scan_lines(spark, admin_codes))
-    in_order = catalogs.orderBy("archive_no", "ciudadid")
+    in_order = catalogs.orderBy("archive_no", "country", "ciudadid")
     with store.edit() as draft:
         run_together(
             spark,

@@ -60,7 +60,7 @@ def test_frequent_sets_of_every_size(spark, scattered):
     held = Counter(s for order in orders for n in range(2, 8) for s in combinations(order, n))
     expected = [(s, len(s), n, n / len(orders)) for s, n in held.items() if n * 20 >= len(orders)]
     assert max(size for _, size, *_ in expected) == 7
-    assert_rows(baskets.frequent_sets(lines_of(spark, orders), "0.05", min_orders=2), expected)
+    assert_rows(baskets.frequent_sets(lines_of(spark, orders), 0.05, min_orders=2), expected)
 
 
 def test_buyer_estimates_are_close(spark, data_dir):

@@ -33,7 +33,7 @@ def test_running_totals_cross_partitions(spark):
 def test_a_parent_with_most_children_is_spread_and_still_counted_through(spark):
     parents = ["a"] * 3 + ["hot"] * 900 + ["y"] * 96 + ["z"]
     frame = literal_rows(spark, enumerate(parents), "place int, parent string").repartition(3)
-    placed = numbering.ordinal_in_parent(frame, "parent", ["place"], "ordinal")
+    placed = numbering.ordinal_in_parent(frame, ["parent"], ["place"], "ordinal")
     expected = [(n, parent, n - parents.index(parent) + 1) for n, parent in enumerate(parents)]
     assert_rows(placed, expected)
     tasks = placed.where("parent = 'hot'").select(F.spark_partition_id(), "ordinal")

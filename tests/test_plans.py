@@ -90,6 +90,14 @@ def test_each_archive_gets_its_own_catalog(store, raw, awkward_dir, scattered):
     )
 
 
+def test_archives_without_delivery_numbers_are_still_numbered_apart(store, raw, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("XE.zip", "XA.ZIP"):
+        (tmp_path / "in" / name).write_bytes(awkward.zipped({"a.txt": awkward.place("Uno")}))
+    catalogs = city_catalog.publish_archive_catalogs(store, f"{tmp_path}/in", f"{raw}/admin.txt")
+    assert_rows(catalogs.select("country", "ciudadid"), [("XE", 1), ("XA", 1)])
+
+
 def test_dumps_are_read_and_coded(store, raw, awkward_dir, scattered):
     with store.edit() as draft:
         assert_rows(hierarchy.read_dumps(draft, f"{raw}/hierarchy"), plain.dump_tuples(awkward_dir))
