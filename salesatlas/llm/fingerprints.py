@@ -4,7 +4,7 @@ Every window of bytes is ranked by its entropy: the lower it is, the fewer strin
 window's make-up and the less likely it is to come about by chance. Windows that outrank their
 surroundings are the features. They fill a chain of small Bloom filters in the order of the text,
 so an edit disturbs only the filters near it. The ranking is a fixed rule, not a corpus statistic,
-which keeps fingerprints from different runs comparable. One takes about a tenth of its text.
+which keeps fingerprints from different runs comparable. One takes about a sixth of its text.
 """
 
 from __future__ import annotations

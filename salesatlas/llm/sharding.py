@@ -145,6 +145,14 @@ def plan_resharding(
     return Resharding(unwrapped(placed, "shard", "slot"), dict(transfers))
 
 
+def shard_evenly(documents: DataFrame, shards: int) -> Resharding:
+    """Even out documents that were gathered source by source, each `source` in a home shard.
+
+    As much of a source as fits stays in its home. Null is a source of its own.
+    """
+    return plan_resharding(documents, F.pmod(F.xxhash64("source"), F.lit(shards)), [1] * shards)
+
+
 def reshard(
     spark: SparkSession,
     stored: ShardSet,
