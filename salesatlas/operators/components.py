@@ -1,51 +1,44 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of its neighbours, or itself, has the lowest hash.
-That removes a constant share of the nodes whatever the graph's shape, so a long chain takes
-logarithmically many passes, and a node with very many neighbours costs only an aggregate.
+In each pass every node merges into whichever of its neighbours, or itself, comes first in some
+order, until no edge is left. A fresh random order removes a constant share of the nodes whatever
+the graph's shape, so a long chain takes logarithmically many passes, and a node with very many
+neighbours costs only an aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.operators.joins import look_up
-from salesatlas.storage.scratch import observed, pin
+from salesatlas.storage.scratch import pin, stage, stage_counted
 
-# Once this few edges are left (4 MB), a task finishes them faster than another pass could start.
-FINISHING_EDGES = 250_000
+# Stars and other tight clusters vanish within this many passes if the order stays the same.
+_PASSES_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, the smallest node that it can reach.
 
-    `edges` has two bigint columns; their direction doesn't matter.
+    `edges` has two columns of one sortable type; their direction doesn't matter.
     """
     edges, passes = edges.toDF("a", "b"), []
     while True:
         proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, observation = observed(proper.distinct(), count=F.count("*"))
-        edges = pin(edges)
-        if observation.get["count"] <= finishing_edges:
+        edges, remaining = stage_counted(proper.distinct())
+        if not remaining:
             break
-        passes.append(pin(_leaders(edges, seed=len(passes))))
+        passes.append(stage(_leaders(edges, order=len(passes) // _PASSES_PER_ORDER)))
         for end in ("a", "b"):
             merged = edges.join(passes[-1].withColumnRenamed("node", end), end)
             edges = merged.drop(end).withColumnRenamed("leader", end)
 
-    components = _finish(edges)
-    if not passes:
-        return components
-    for leaders in reversed(passes):
-        followers = leaders.join(components.toDF("leader", "label"), "leader", "left")
-        components = pin(followers.select("node", F.coalesce("label", "leader").alias("label")))
-    smallest = components.groupBy("label").agg(F.min("node").alias("component"))
-    return look_up(components, smallest, "label").select("node", "component")
+    components = (passes[-1] if passes else edges).toDF("node", "component")
+    for leaders in reversed(passes[:-1]):
+        followers = look_up(leaders, components.toDF("leader", "component"), "leader", "left")
+        components = followers.selectExpr("node", "coalesce(component, leader) AS component")
+    return components if len(passes) <= _PASSES_PER_ORDER else _named_by_smallest(components)
 
 
 def with_component(
@@ -61,31 +54,20 @@ def with_component(
     return look_up(members, groups, name).select(key, name, *totals)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each linked `node` with the `leader` that it merges into."""
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+def _leaders(edges: DataFrame, order: int) -> DataFrame:
+    """Each linked `node` with the `leader` that it merges into. Order 0 is that of the nodes."""
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)").groupBy("node")
+    if order == 0:
+        return neighbours.agg(F.min(F.least("node", "other")).alias("leader"))
     choices = (
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id"))
+        F.struct(F.xxhash64(end, F.lit(order)).alias("hash"), F.col(end).alias("id"))
         for end in ("node", "other")
     )
-    return both_ways.groupBy("node").agg(F.min(F.least(*choices))["id"].alias("leader"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """The components of a bounded number of edges, by hooking each root under its smallest peer."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack(batch.columns) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    return neighbours.agg(F.min(F.least(*choices))["id"].alias("leader"))
+
+
+def _named_by_smallest(components: DataFrame) -> DataFrame:
+    """Under a random order a component ends up at any of its nodes; this gives it the smallest."""
+    labelled = stage(components.toDF("node", "label"))
+    smallest = labelled.groupBy("label").agg(F.min("node").alias("component"))
+    return look_up(labelled, smallest, "label").select("node", "component")

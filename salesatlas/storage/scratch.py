@@ -8,6 +8,7 @@ import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +55,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`stage`, and the number of rows, which are counted on their way."""
+    rows, observation = observed(rows, count=F.count("*"))
+    return stage(rows), observation.get["count"]
+
+
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next write, `pin` or `stage` of these rows compute some aggregates on its way."""
     observation = Observation()

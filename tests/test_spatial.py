@@ -54,14 +54,13 @@ def smallest_reachable(edges):
     return found
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 50, 10_000])
-def test_components_of_chains_stars_and_loose_pairs(spark, finishing_edges):
+def test_components_of_chains_stars_and_loose_pairs(spark):
     draw = random.Random(3)
     chain = draw.sample(range(-100, 100), 200)
     edges = list(zip(chain, chain[1:])) + [(999, leaf) for leaf in range(500, 700)]
     edges += [(draw.randrange(1000, 1200), draw.randrange(1000, 1200)) for _ in range(90)]
     edges += [(5000, 5000), *edges[:5]]
-    components = connected_components(literal_rows(spark, edges, "a long, b long"), finishing_edges)
+    components = connected_components(literal_rows(spark, edges, "a long, b long"))
     assert_rows(components, smallest_reachable(edges).items())
 
 
