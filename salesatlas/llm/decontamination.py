@@ -29,7 +29,7 @@ from salesatlas.llm.frames import (
 )
 from salesatlas.llm.words import Words, owners, window_hashes
 from salesatlas.operators.rows import with_column_once
-from salesatlas.storage.scratch import observed, stage
+from salesatlas.storage.scratch import stage_counted
 
 WINDOW = 13
 SUBSTITUTIONS = 2
@@ -60,11 +60,10 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     tests = tests.groupBy("seed", F.col("context").alias("expected"), "needed").agg(
         F.min(F.struct("item_id", "word")).alias("place")
     )
-    tests, observation = observed(tests, count=F.count("*"))
-    tests = stage(tests)
+    tests, count = stage_counted(tests)
 
     texts = documents.select(text_digest("text").alias("digest"), whole_text("text"))
-    training = _seeds(texts, beyond_text=0, select=_seed_filter(tests, observation.get["count"]))
+    training = _seeds(texts, beyond_text=0, select=_seed_filter(tests, count))
     hits = with_column_once(training.join(tests, "seed"), "agreeing", _agreeing_words())
     hits = with_column_once(hits, "verified", _verified_words()).where("verified <> 0")
     lowest_bit = F.expr("verified & -verified")

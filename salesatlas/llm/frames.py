@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesatlas.session import allow_skew_splits
-from salesatlas.storage.scratch import observed, stage
+from salesatlas.storage.scratch import stage_counted
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -68,9 +68,8 @@ def stage_lookup(rows: DataFrame) -> DataFrame:
 
     The texts that they are joined to then stay where they are. Beyond that, the join shuffles.
     """
-    rows, observation = observed(rows, count=F.count("*"))
-    rows = stage(rows)
-    return F.broadcast(rows) if observation.get["count"] <= BROADCAST_ROWS else rows
+    rows, count = stage_counted(rows)
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:

@@ -8,7 +8,7 @@ epoch, visits the blocks in a new order until the source has given its part of t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,13 +50,16 @@ def rough_tokens(text: Column | str) -> Column:
 
 
 def mix_sources(
-    documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None
+    documents: DataFrame,
+    recipe: Recipe = Recipe(),
+    tokens: Column | None = None,
+    results: Sequence[str] = RESULTS,
 ) -> DataFrame:
     """The mixture: a row for each time that a document is drawn.
 
-    Added, in place of columns of the same names, are the document's `n_tokens`, its `source`'s
-    `weight`, the `epoch` from 0, and a `position` from 0 to 1; sorting by that interleaves the
-    blocks of all sources evenly. Each source meets its quota to within half a document.
+    Each source meets its quota to within half a document. The `results` are added in place of
+    columns of the same names: the document's `n_tokens`, its `source`'s `weight`, the `epoch` from
+    0, and a `position` from 0 to 1, sorting by which interleaves the sources' blocks evenly.
 
     `tokens` is `rough_tokens` by default, and a null or smaller count is taken as 1. Null is a
     source of its own. Null ids, repeated rows and texts of any length are drawn like any other.
@@ -82,7 +85,7 @@ def mix_sources(
     so_far = Window.partitionBy("source", "block").orderBy("draw")
     spent = F.sum("n_tokens").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     last = last.withColumn("spent", spent).where("spent - n_tokens / 2 <= room")
-    return unwrapped(whole, *RESULTS).union(unwrapped(last, *RESULTS))
+    return unwrapped(whole, *results).union(unwrapped(last, *results))
 
 
 def solve_exponent(sizes: Mapping[int, int], recipe: Recipe) -> float:

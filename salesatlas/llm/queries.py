@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesatlas.llm.decontamination import flag_contaminated
+from salesatlas.llm.language import fit_language_model, identify_languages
 from salesatlas.llm.main_text import extract_main_text
 from salesatlas.llm.mixing import RESULTS, Recipe, mix_sources
+from salesatlas.llm.near_duplicates import duplicate_classes
 from salesatlas.llm.sharding import shard_evenly, stored_size
-from salesatlas.llm.tokens import Vocabulary, count_tokens
+from salesatlas.llm.tokens import count_tokens, load_vocabulary
+from salesatlas.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model, score_toxicity
 from salesatlas.llm.warc_reader import read_index, read_records, resolve_revisits
 from salesatlas.llm.warc_writer import write_packages
 from salesatlas.storage.scratch import scratch_folder, stage
@@ -20,14 +23,23 @@ SHARDS = 40
 # Four fifths of the tokens, so that evening the sources out mostly drops rather than repeats.
 TRAINING_MIX = Recipe(budget=0.8, entropy=0.95, max_epochs=2)
 
+# The fifth of the documents whose labels no model sees, so that accuracy can be measured on them.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 <=> 0"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labelled documents give, without those that are `HELD_OUT`."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity_model(documents, labels.where(f"NOT ({HELD_OUT})"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one context."""
-    return count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.load()).selectExpr(
+    return count_tokens(read_table(spark, data_dir, "documents"), load_vocabulary()).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "n_tokens",
@@ -35,6 +47,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest member."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies, and its checksum, once written to shards of nearly equal bytes."""
     plan = shard_evenly(read_table(spark, data_dir, "documents"), SHARDS)
@@ -63,6 +80,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "item_id", "first_word", "last_word")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's language, under a text model that is fitted on all documents."""
+    model = fit_language_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of fitting."""
+    model = toxicity_model(spark, data_dir)
+    return score_toxicity(read_table(spark, data_dir, "documents"), model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted"
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article and its length."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))

@@ -63,28 +63,6 @@ class Vocabulary:
             sorted({_pair_key(ord(a), ord(b)) for piece in scores for a, b in pairwise(piece)})
         )
 
-    @classmethod
-    def load(cls, model_file: str | None = None) -> Vocabulary:
-        """Read a `.model` file, by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`.
-
-        Only the application's own machine needs the file. It must be a BPE model with byte fallback
-        that leaves text as it is and whose pieces don't span words; others are refused.
-        """
-        model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        scores = {
-            model.id_to_piece(number).replace(_SPACE_MARK, " "): model.get_score(number)
-            for number in range(len(model))
-            if not any(test(number) for test in special)
-        }
-        vocabulary = cls(scores)
-        probe = "  Unnormalized ﬁgures,\tunbelievably   spaced <s> \U00010348\n"
-        agrees = vocabulary.count(pa.array([probe]))[0].as_py() == len(model.encode(probe))
-        if not agrees or any(" " in piece.lstrip(" ") for piece in scores):
-            raise ValueError(f"{model_file} isn't a plain BPE model with byte fallback")
-        return vocabulary
-
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
         pre_tokens, bounds = _pre_tokens(texts)
@@ -161,6 +139,28 @@ class Vocabulary:
         return survivors
 
 
+def load_vocabulary(model_file: str | None = None) -> Vocabulary:
+    """Read a `.model` file, by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`.
+
+    Only the application's own machine needs the file. It must be a BPE model with byte fallback
+    that leaves text as it is and whose pieces don't span words; others are refused.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+    scores = {
+        model.id_to_piece(number).replace(_SPACE_MARK, " "): model.get_score(number)
+        for number in range(len(model))
+        if not any(test(number) for test in special)
+    }
+    vocabulary = Vocabulary(scores)
+    probe = "  Unnormalized ﬁgures,\tunbelievably   spaced <s> \U00010348\n"
+    agrees = vocabulary.count(pa.array([probe]))[0].as_py() == len(model.encode(probe))
+    if not agrees or any(" " in piece.lstrip(" ") for piece in scores):
+        raise ValueError(f"{model_file} isn't a plain BPE model with byte fallback")
+    return vocabulary
+
+
 def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The number of tokens in a whole text, without begin or end tokens.
 
