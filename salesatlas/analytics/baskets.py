@@ -9,48 +9,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.operators.joins import look_up
+from salesatlas.operators.numbering import running_totals
 from salesatlas.operators.ranking import largest_first, top_per_group
 from salesatlas.operators.rows import spread, union_all
 from salesatlas.session import run_together
-from salesatlas.storage.scratch import observed, pin, stage
+from salesatlas.storage.scratch import pin, stage, stage_counted
 
-# Baskets with more products than this are never expanded into pairs of products.
-WIDE_BASKET = 512
-_SALTS = 64
+# A basket's products are paired up in blocks of about this many, each of which any task can take.
+_BLOCK_PRODUCTS = 128
 
+_PAIR = ("productoid", "companion_id")
 
-def top_companions(
-    lines: DataFrame, count: int = 5, min_shared: int = 2, wide_basket: int = WIDE_BASKET
-) -> DataFrame:
+
+def top_companions(lines: DataFrame, count: int = 5, min_shared: int = 2) -> DataFrame:
     """For each product, those most often in the same basket, with `shared_orders` and `lift`.
 
-    Ordinary baskets are expanded where they lie, and their pairs counted before the shuffle. Wide
-    ones count just as exactly, by way of `_add_wide_baskets`.
+    In each basket every product is paired with the `_contenders`, and the pairs are counted before
+    the shuffle. Shared baskets in which the companion didn't contend are then added, so all counts
+    are exact for baskets of any size.
     """
-    items = pin(lines.select("ordenid", "productoid").distinct())
-    sizes, observation = observed(
-        items.groupBy("ordenid").count(),
-        baskets=F.count("*"),
-        wide=F.count_if(F.col("count") > wide_basket),
+    items = stage(lines.select("ordenid", "productoid").distinct())
+    own, (sizes, baskets) = run_together(
+        lines.sparkSession,
+        lambda: stage(items.groupBy("productoid").agg(F.count("*").alias("own_baskets"))),
+        lambda: stage_counted(items.groupBy("ordenid").agg(F.count("*").alias("size"))),
     )
-    wide = stage(sizes.where(F.col("count") > wide_basket).select("ordenid"))
-
-    shared = _shared_baskets(items.join(wide, "ordenid", "left_anti"))
-    if observation.get["wide"]:
-        shared = _add_wide_baskets(shared, items.join(wide, "ordenid", "left_semi"), count)
-    top = top_per_group(
-        shared.where(F.col("shared_orders") >= min_shared),
-        ["productoid"],
-        largest_first("shared_orders", "companion_id"),
-        count,
+    items = items.join(own.where(F.col("own_baskets") >= min_shared), "productoid", "left_semi")
+    items = items.join(sizes.where("size > 1"), "ordenid")
+    contenders = stage(_contenders(items, count))
+
+    counted = stage(_pairs(items, contenders))
+    passed_over = items.join(contenders, ["ordenid", "productoid"], "left_anti")
+    passed_over = stage(passed_over.selectExpr("ordenid", "productoid AS companion_id"))
+    missed = counted.join(passed_over, "companion_id").join(items, ["ordenid", "productoid"], "semi")
+    shared = (
+        counted.unionByName(missed.selectExpr(*_PAIR, "1 AS shared_orders"))
+        .groupBy(*_PAIR)
+        .agg(F.sum("shared_orders").alias("shared_orders"))
+        .where(F.col("shared_orders") >= min_shared)
     )
-
-    own = items.groupBy("productoid").agg(F.count("*").cast("double").alias("own_baskets"))
-    chance = F.col("own_baskets") * F.col("companion_baskets")
-    lift = F.col("shared_orders").cast("double") * observation.get["baskets"] / chance
+    order = largest_first("shared_orders", "companion_id")
+    lift = F.expr(f"double(shared_orders) * {baskets} / (double(own_baskets) * companion_baskets)")
     return (
-        top.join(own, "productoid")
-        .join(pin(own).toDF("companion_id", "companion_baskets"), "companion_id")
+        top_per_group(shared, ["productoid"], order, count)
+        .join(own, "productoid")
+        .join(own.toDF("companion_id", "companion_baskets"), "companion_id")
         .select("productoid", "rank_no", "companion_id", "shared_orders", lift.alias("lift"))
     )
 
@@ -71,27 +74,27 @@ def frequent_sets(lines: DataFrame, min_support: float = 0.001, min_orders: int
 
     # Without its rare products a basket is bounded: there are at most `mean size / support` others.
     common = stage(items.groupBy("productoid").count().where(F.col("count") >= needed))
-    growing = (
+    baskets = (
         items.join(common, "productoid", "left_semi")
         .groupBy("ordenid")
         .agg(F.sort_array(F.collect_list("productoid")).alias("rest"))
-        .select(F.array().cast("array<bigint>").alias("products"), "rest")
+        .select("ordenid", F.array().cast("array<bigint>").alias("products"), "rest")
     )
-    growing = _grown(pin(growing.where(F.size("rest") > 1)))
-
-    found = []
+    growing, found = _grown(baskets), []
     while True:
-        growing = _grown(growing)
-        counted = growing.groupBy("products").agg(F.count("*").alias("order_count"))
-        frequent, observation = observed(
-            counted.where(F.col("order_count") >= needed), sets=F.count("*")
+        counted = (
+            growing.select("products", F.explode("rest").alias("last"))
+            .groupBy("products", "last")
+            .agg(F.count("*").alias("order_count"))
         )
-        found.append(stage(frequent))
-        set_size = len(found) + 1
+        frequent, sets = stage_counted(counted.where(F.col("order_count") >= needed))
+        found.append(frequent.selectExpr("array_append(products, last) AS products", "order_count"))
         # A larger set would have more frequent subsets of this size than there are.
-        if observation.get["sets"] <= set_size:
+        if sets <= len(found) + 1:
             break
-        growing = pin(growing.join(found[-1], "products", "left_semi").where(F.size("rest") > 0))
+        followers = frequent.groupBy("products").agg(F.collect_list("last").alias("followers"))
+        surviving = look_up(growing.where(F.size("rest") > 1), followers, "products")
+        growing = _grown(surviving.withColumn("rest", F.array_intersect("rest", "followers")))
 
     support = F.col("order_count") / max(basket_count, 1)
     return union_all(*found).select(
@@ -100,72 +103,46 @@ def frequent_sets(lines: DataFrame, min_support: float = 0.001, min_orders: int
 
 
 def _grown(sets: DataFrame) -> DataFrame:
-    """Each set extended by each product that may follow it."""
-    return sets.select("*", F.posexplode("rest")).select(
+    """Each set extended by each product that may follow it, if another can follow that.
+
+    The sets of one basket are spread over the tasks, so that none unfolds a wide basket alone.
+    """
+    grown = sets.select("*", F.posexplode("rest")).where(F.col("pos") + 1 < F.size("rest"))
+    grown = grown.select(
+        "ordenid",
         F.array_append("products", F.col("col")).alias("products"),
         F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
     )
+    return pin(spread(grown, "ordenid", "products"))
 
 
-def _shared_baskets(items: DataFrame) -> DataFrame:
-    """How many of some baskets, all of bounded size, hold both a product and a companion."""
-    baskets = items.groupBy("ordenid").agg(F.sort_array(F.collect_list("productoid")).alias("ids"))
-    later = F.slice("ids", F.col("pos") + 2, F.size("ids"))
-    return (
-        baskets.select("ids", F.posexplode("ids").alias("pos", "a"))
-        .select("a", F.explode(later).alias("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared_orders"))
-        .selectExpr("stack(2, a, b, b, a) AS (productoid, companion_id)", "shared_orders")
-    )
+def _contenders(items: DataFrame, count: int) -> DataFrame:
+    """The items through which a product can reach another's first `count` companions.
 
-
-def _add_wide_baskets(shared: DataFrame, wide_items: DataFrame, count: int) -> DataFrame:
-    """Add the wide baskets to the counts of all pairs that can reach a product's first `count`.
-
-    Products that lie in exactly the same wide baskets are alike to them, so overlaps are counted
-    between such kinds: a single huge order is one kind, not the square of its size. Pairs from
-    ordinary baskets look their overlap up. Any other companion has nothing but the overlap, so it
-    can place only if it is among the best few of the product's kind.
+    Take the smallest basket that two products share. Others that lie in it, and in just the same
+    larger ones as the companion, are of its kind and share at least as many. So only the lowest
+    keys of each kind contend, and huge orders that look alike aren't squared.
     """
-    # Two independent 64-bit hashes tell sets of baskets apart without gathering them.
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "ordenid")) for seed in (1, 2))
-    kinds = stage(wide_items.groupBy("productoid").agg(F.array(*digests).alias("kind")))
-    other_kinds = kinds.toDF("companion_id", "other_kind")
-
-    holdings = stage(wide_items.join(kinds, "productoid").select("ordenid", "kind").distinct())
-    overlaps = stage(_overlaps(holdings))
-
-    # One more than `count`, because a product is among the best of its own kind.
-    smallest = top_per_group(other_kinds, ["other_kind"], [F.col("companion_id")], count + 1)
-    best = top_per_group(
-        overlaps.join(smallest, "other_kind"),
-        ["kind"],
-        largest_first("overlap", "companion_id"),
-        count + 1,
+    digest = F.xxhash64("ordenid").cast("decimal(28,0)")
+    largest_so_far = [F.desc("size"), "ordenid"]
+    kinds = running_totals(items, largest_so_far, {"kind": digest}, within=["productoid"])
+    # One more than `count`, because a product may be of its companions' kind.
+    lowest = top_per_group(kinds, ["ordenid", "kind"], [F.col("productoid")], count + 1)
+    return lowest.select(*items.columns)
+
+
+def _pairs(items: DataFrame, contenders: DataFrame) -> DataFrame:
+    """In how many baskets each product meets each contender."""
+    blocks = f"int(ceil(size / {_BLOCK_PRODUCTS}))"
+    products = items.selectExpr("ordenid", "productoid", f"pmod(hash(productoid), {blocks}) block")
+    companions = contenders.selectExpr(
+        "ordenid", "productoid AS companion_id", f"explode(sequence(0, {blocks} - 1)) AS block"
     )
-    pair = ["productoid", "companion_id"]
-    wide_only = (
-        look_up(kinds, best, "kind")
+    return (
+        spread(products, "ordenid", "block")
+        .hint("merge")
+        .join(companions, ["ordenid", "block"])
         .where("productoid <> companion_id")
-        .select(*pair, F.col("overlap").alias("total"))
-    )
-    with_overlap = (
-        shared.join(kinds, "productoid", "left")
-        .join(other_kinds, "companion_id", "left")
-        .join(overlaps, ["kind", "other_kind"], "left")
-        .select(*pair, (F.col("shared_orders") + F.coalesce("overlap", F.lit(0))).alias("total"))
-    )
-    both = union_all(with_overlap, wide_only)
-    return both.groupBy(*pair).agg(F.max("total").alias("shared_orders"))
-
-
-def _overlaps(holdings: DataFrame) -> DataFrame:
-    """How many wide baskets hold both of two kinds. One basket's work is salted over many tasks."""
-    salted = holdings.withColumn("salt", F.pmod(F.xxhash64("kind"), F.lit(_SALTS)))
-    others = holdings.selectExpr(
-        "ordenid", "kind AS other_kind", f"explode(sequence(0L, {_SALTS - 1})) AS salt"
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared_orders"))
     )
-    block = ["ordenid", "salt"]
-    meetings = spread(salted, *block).hint("merge").join(others, block)
-    return meetings.groupBy("kind", "other_kind").agg(F.count("*").alias("overlap"))

@@ -2,22 +2,21 @@
 
 The model is nothing but counts of words per category. Taking a product's own words back out of
 them therefore gives exactly the model that never saw its label, for all products in one pass.
+A product is weighed only against the categories that share a word with it, and the largest one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesatlas.functions.text import category_label, null_to_empty
 from salesatlas.schema import NO_CATEGORY
+from salesatlas.session import run_together
 from salesatlas.storage.scratch import observed, pin, stage
 
 # Each category is smoothed with this many words, spread as they are over the whole catalog.
 SMOOTHING_WORDS = 200.0
-# A word that every description has. Its counts are the categories' sizes, and through it every
-# category is weighed for every product, even one without a description.
-_ANY = ""
 _WORD = r"[\p{L}\p{M}\d]+"
 
 
@@ -32,12 +31,11 @@ def predict_categories(products: DataFrame) -> DataFrame:
         F.nullif(category_label("categoria"), F.lit(NO_CATEGORY)).alias("known_category"),
         F.array_distinct(words).alias("words"),
     )
-    described, observation = observed(described, words=F.sum(F.size("words")))
+    described = described.withColumn("length", F.size("words"))
+    described, observation = observed(described, words=F.sum("length"))
     described = pin(described)
-    uses = described.withColumn("length", F.size("words"))
-    uses = uses.withColumn("word", F.explode(F.array_append("words", _ANY)))
 
-    scores = _scores(uses, stage(_word_counts(uses, observation.get["words"] or 1)))
+    scores = _scores(described, observation.get["words"] or 1)
     rivals = Window.partitionBy("productoid")
     odds = F.exp(F.col("score") - F.max("score").over(rivals))
     best = (
@@ -48,26 +46,61 @@ def predict_categories(products: DataFrame) -> DataFrame:
             (1 / F.sum("odds")).alias("confidence"),
         )
     )
-    return described.drop("words").join(best, "productoid", "left")
+    return described.drop("words", "length").join(best, "productoid", "left")
 
 
 def _word_counts(uses: DataFrame, all_words: int) -> DataFrame:
-    """Per word and category: its `count`, the length of those descriptions, and its smoothing."""
-    counts = uses.groupBy("word", F.col("known_category").alias("category")).agg(
-        F.count("*").alias("count"), F.sum("length").alias("total_length")
-    )
+    """Per word and category: its `count`, and the word's `smoothing`."""
+    counts = uses.groupBy("word", F.col("known_category").alias("category")).count()
     frequency = F.sum("count").over(Window.partitionBy("word")) / all_words
     return counts.withColumn("smoothing", frequency * SMOOTHING_WORDS).dropna(subset="category")
 
 
-def _scores(uses: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """The log-likelihood of each category for each product, with its own words taken out."""
+def _category_sizes(described: DataFrame) -> DataFrame:
+    """Per category: its `size` in products, and the `total_length` of their descriptions."""
+    categories = described.groupBy(F.col("known_category").alias("category"))
+    sizes = categories.agg(F.count("*").alias("size"), F.sum("length").alias("total_length"))
+    return sizes.dropna(subset="category")
+
+
+def _largest_without_own(sizes: DataFrame) -> Column:
+    """The largest category once a product's own label is taken out, which is one of the top two."""
+
+    def contender(category: str, size: int) -> Column:
+        is_own = F.col("known_category").eqNullSafe(category).cast("int")
+        return F.struct((size - is_own).alias("size"), F.lit(category).alias("category"))
+
+    top = sizes.orderBy(F.desc("size"), F.desc("category")).select("category", "size").take(2)
+    if not top:
+        return F.lit(None).cast("string")
+    return F.array_max(F.array(*(contender(*row) for row in top)))["category"]
+
+
+def _scores(described: DataFrame, all_words: int) -> DataFrame:
+    """The log-likelihood of each product's possible categories, with its own words taken out."""
+    uses = described.withColumn("word", F.explode("words"))
+    word_counts, sizes = run_together(
+        described.sparkSession,
+        lambda: stage(_word_counts(uses, all_words)),
+        lambda: stage(_category_sizes(described)),
+    )
+    candidate = ("productoid", "known_category", "length", "category")
     is_own = F.col("category").eqNullSafe(F.col("known_category")).cast("int")
-    others = F.col("count") - is_own
+    by_words = (
+        uses.join(word_counts, "word")
+        .where(F.col("count") > is_own)
+        .select(*candidate, F.log1p((F.col("count") - is_own) / F.col("smoothing")).alias("weight"))
+    )
+    by_size = described.withColumn("category", _largest_without_own(sizes))
+    weighed = (
+        by_words.union(by_size.select(*candidate, F.lit(0.0)))
+        .groupBy(*candidate)
+        .agg(F.sum("weight").alias("evidence"))
+        .join(sizes, "category")
+        .where(F.col("size") > is_own)
+    )
     others_words = F.col("total_length") - is_own * F.col("length")
-    prior = F.log(others) - F.col("length") * F.log1p(others_words / SMOOTHING_WORDS)
-    evidence = F.when(F.col("word") == _ANY, prior).otherwise(F.log1p(others / F.col("smoothing")))
-    weighed = uses.join(word_counts, "word").where(others > 0)
+    dilution = F.col("length") * F.log1p(others_words / SMOOTHING_WORDS)
     # Single precision keeps the order of summing from deciding between equal scores.
-    score = F.sum(evidence).cast("float").alias("score")
-    return weighed.groupBy("productoid", "category").agg(score)
+    score = (F.log(F.col("size") - is_own) - dilution + F.col("evidence")).cast("float")
+    return weighed.select("productoid", "category", score.alias("score"))

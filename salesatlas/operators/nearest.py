@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +11,13 @@ from salesatlas.operators.joins import look_up
 from salesatlas.operators.rows import union_all
 from salesatlas.storage.scratch import observed, pin
 
-# Up to this many sites (128 kB) are sent to every task, and the probes are not shuffled at all.
-BROADCAST_SITES = 4096
-
-_PROBES_AT_ONCE = 256
 _SITE_AXES = ("site_x", "site_y", "site_z")
 _SITE = Box(_SITE_AXES, _SITE_AXES)
 # The search starts from cells so large that the whole globe touches no more than 125.
 _FIRST_EDGE = 0.5
 
 
-def nearest(
-    probes: DataFrame,
-    probe_key: str,
-    sites: DataFrame,
-    site_key: str,
-    broadcast_sites: int = BROADCAST_SITES,
-) -> DataFrame:
+def nearest(probes: DataFrame, probe_key: str, sites: DataFrame, site_key: str) -> DataFrame:
     """For each probe's key, the nearest site's key and the `distance_km` to it.
 
     Both keys are bigints. Among equally near sites the smallest key wins. Without sites there are
@@ -39,37 +25,12 @@ def nearest(
     """
     probes = probes.select(F.col(probe_key).alias("probe"), *AXES)
     sites = sites.groupBy(*AXES).agg(F.min(site_key)).toDF(*_SITE_AXES, "site")
-    few = sites.limit(broadcast_sites + 1).toArrow()
-    if 0 < few.num_rows <= broadcast_sites:
-        found = _nearest_of_few(probes, few.sort_by("site"))
-    else:
-        found = _nearest_of_many(probes, sites)
+    found = _search_grid(probes, sites)
     distance = grid.kilometres_of(F.col("chord"))
     return found.select("probe", "site", distance).toDF(probe_key, site_key, "distance_km")
 
 
-def _nearest_of_few(probes: DataFrame, sites: pa.Table) -> DataFrame:
-    keys, positions = sites["site"].to_numpy(), np.stack(sites.select(_SITE_AXES).columns)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _PROBES_AT_ONCE):
-                part = batch.slice(start, _PROBES_AT_ONCE)
-                points = np.column_stack(part.select(AXES).columns)
-                # Cosines are quick but blunt at short range; chords decide among the best of them.
-                cosines = np.einsum("pa,as->ps", points, positions)
-                probe, site = np.nonzero(cosines >= cosines.max(axis=1, keepdims=True) - TOLERANCE)
-                chords = np.linalg.norm(points[probe] - positions.T[site], axis=1)
-                order = np.lexsort((site, np.rint(chords / TOLERANCE), probe))
-                best = order[np.unique(probe[order], return_index=True)[1]]
-                yield pa.record_batch(
-                    {"probe": part["probe"], "site": keys[site[best]], "chord": chords[best]}
-                )
-
-    return probes.mapInArrow(search, "probe bigint, site bigint, chord double")
-
-
-def _nearest_of_many(probes: DataFrame, sites: DataFrame) -> DataFrame:
+def _search_grid(probes: DataFrame, sites: DataFrame) -> DataFrame:
     """Give each cell of probes the sites that may be nearest to some point of its box.
 
     A cell with few of them is settled; the others are cut finer and pass theirs on.

@@ -30,20 +30,20 @@ def test_matches_its_sql(data_dir, query, result):
     assert_matches_sql(result, data_dir, STATED_IN_SQL[query])
 
 
-@pytest.mark.parametrize("wide_basket", [1, 10, 1000])
-def test_companions_do_not_depend_on_which_baskets_count_as_wide(spark, wide_basket):
+@pytest.mark.parametrize(("count", "min_shared"), [(5, 2), (1, 1), (3, 3)])
+def test_companions_are_exact_in_small_and_wide_baskets(spark, count, min_shared):
     draw = random.Random(7)
     orders = [draw.sample(range(60), draw.randint(1, 5)) for _ in range(80)]
-    orders += [range(120), range(30, 150), draw.sample(range(150), 70)]
+    orders += [range(120), range(30, 150), draw.sample(range(150), 70), range(10, 300)]
     held = Counter(product for order in orders for product in order)
     shared = Counter(pair for order in orders for pair in permutations(order, 2))
     expected = []
     for product in held:
-        ranked = sorted((-n, b) for (a, b), n in shared.items() if a == product and n >= 2)
-        for rank, (minus_count, other) in enumerate(ranked[:5], 1):
+        ranked = sorted((-n, b) for b in held if (n := shared[product, b]) >= min_shared)
+        for rank, (minus_count, other) in enumerate(ranked[:count], 1):
             lift = -minus_count * len(orders) / (held[product] * held[other])
             expected.append((product, rank, other, -minus_count, lift))
-    assert_rows(baskets.top_companions(lines_of(spark, orders), wide_basket=wide_basket), expected)
+    assert_rows(baskets.top_companions(lines_of(spark, orders), count, min_shared), expected)
 
 
 def test_orders_of_the_whole_catalog_are_not_expanded_into_pairs(spark):
@@ -63,6 +63,12 @@ def test_frequent_sets_of_every_size(spark, scattered):
     assert_rows(baskets.frequent_sets(lines_of(spark, orders), 0.05, min_orders=2), expected)
 
 
+def test_frequent_sets_beside_a_basket_of_two_thousand_common_products(spark, scattered):
+    orders = [range(2000), *([product] for product in range(2000)), [5, 700, 1999]]
+    expected = [(s, len(s), 2, 2 / len(orders)) for n in (2, 3) for s in combinations(orders[-1], n)]
+    assert_rows(baskets.frequent_sets(lines_of(spark, orders), 0.0, min_orders=2), expected)
+
+
 def test_buyer_estimates_are_close(spark, data_dir):
     exact = f"""
         WITH {SALES}

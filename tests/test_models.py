@@ -79,6 +79,16 @@ def test_a_products_own_label_has_no_say_in_its_prediction(spark, data_root):
     assert prediction("Calzado") == pytest.approx(prediction(None))
 
 
+def test_thousands_of_categories_are_weighed_only_where_they_share_a_word(spark):
+    products = spark.range(100_000).selectExpr(
+        "id AS productoid",
+        "if(id = 0, NULL, 'item' || id || ' of' || id % 5000) AS descripcion",
+        "'C' || if(id = 1, 7, id % 5000) AS categoria",
+    )
+    wrong = predict_categories(products).where("NOT known_category <=> predicted_category")
+    assert_rows(wrong.select("productoid", "predicted_category"), [(0, "C7"), (1, "C1")])
+
+
 def test_nothing_is_predicted_without_another_label_to_learn_from(spark):
     products = table(spark, PRODUCTS, [(1, "a", None, " x"), (2, None, None, "sin categoria")])
     assert_rows(predict_categories(products), [(1, "X", None, None), (2, None, "X", 1.0)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesatlas.operators.components import connected_components
 from salesatlas.operators.grid import EARTH_RADIUS_KM, on_sphere
-from salesatlas.operators.nearest import BROADCAST_SITES, nearest
+from salesatlas.operators.nearest import nearest
 from salesatlas.operators.radius import links_within, sum_within
 from salesatlas.session import literal_rows
 from tests.support.frames import assert_rows, rows_of
@@ -83,12 +83,9 @@ def test_few_links_connect_what_all_near_pairs_would(spark):
     assert len(links) < len(near_pairs) / 4
 
 
-@pytest.mark.parametrize("broadcast_sites", [BROADCAST_SITES, 0])
-def test_nearest_site_with_ties_to_the_smallest_key(spark, broadcast_sites):
+def test_nearest_site_with_ties_to_the_smallest_key(spark):
     probes, sites = [*scatter(4, 900), (40, 10)], [(40, 10.5), *scatter(5, 900), (40, 9.5)]
-    found = nearest(
-        located(spark, probes, "p"), "p", located(spark, sites, "s"), "s", broadcast_sites
-    )
+    found = nearest(located(spark, probes, "p"), "p", located(spark, sites, "s"), "s")
     _, keys, kilometres = zip(*sorted(rows_of(found)))
     all_pairs = distances(probes, sites)
     least = all_pairs.min(axis=1)
