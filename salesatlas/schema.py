@@ -39,12 +39,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first column is its key. With `generates_keys`, storing fills null keys."""
+    """A table whose first column is its key.
+
+    With `generates_keys`, storing fills null keys. Files are in the order of `sort_by`, so that a
+    filter on those columns skips most of each.
+    """
 
     name: str
     fields: tuple[Field, ...]
     generates_keys: bool = False
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -131,6 +136,8 @@ PARISHES = Table(
     ),
     generates_keys=True,
 )
+# The parish in which each city lies, kept by hand. Some rows give only a canton's code.
+CITY_PARISHES = Table("ciudad_parroquia", (key("ciudadid"), text("parroquia_codigo", 15)))
 
 # Transactional sources
 
@@ -269,6 +276,7 @@ FACT_SALES = Table(
     ),
     generates_keys=True,
     partition_by=MONTH,
+    sort_by=("pedidoid",),
 )
 
 DIMENSIONS = (DIM_TIME, DIM_CATEGORY, DIM_PRODUCT, DIM_LOCATION)

@@ -1,4 +1,4 @@
-"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+"""The few file operations that DataFrames lack, through the file systems that Spark can reach."""
 
 from __future__ import annotations
 
@@ -31,6 +31,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in _glob(spark, pattern)]
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The name and the length in bytes of each of the `matching_paths`."""
+    return {match.getPath().getName(): match.getLen() for match in _glob(spark, pattern)}
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last of `matching_paths`, if there is any."""
     matches = _glob(spark, pattern)
@@ -56,7 +61,11 @@ def read_small_file(spark: SparkSession, location: str) -> str:
 
 
 def create_small_file(spark: SparkSession, location: str, content: str) -> None:
-    """Create a file that appears whole or not at all. An existing one is never replaced."""
+    """Create a file that appears whole or not at all, unless it exists.
+
+    Only a file system whose rename refuses an existing target, such as HDFS, also settles two
+    callers at the very same moment. On object stores and local disks they must take turns.
+    """
     file_system, path = _locate(spark, location)
     unfinished = path.suffix(f".{uuid.uuid4().hex}.unfinished")
     stream = file_system.create(unfinished, False)

@@ -7,6 +7,9 @@ up each table:
     <root>/_versions/00000007.json
     <root>/dw_fact_ventas/write=<id>/anio=2024/mes=12/part-...parquet
 
+A merge writes again only the files that hold a changed row; the manifest then names the folder's
+other files one by one.
+
 A job that dies leaves only folders that no manifest names, so running it again needs no cleanup.
 Nothing is ever overwritten or deleted. A store has one writer at a time.
 """
@@ -17,14 +20,14 @@ import copy
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesatlas.operators.keys import fill_keys
+from salesatlas.operators.keys import fill_keys, max_key
 from salesatlas.schema import Table
 from salesatlas.storage import files
 from salesatlas.storage.scratch import NO_SUCCESS_FILE, observed, scratch_folder
@@ -32,24 +35,32 @@ from salesatlas.storage.scratch import NO_SUCCESS_FILE, observed, scratch_folder
 # The values of a table's partition columns, which are whole numbers and never null.
 Partition = tuple[int, ...]
 
+# For each partition's path, its parts: `<write>` for all files of a write, or `<write>/<file>`.
+Layout = dict[str, list[str]]
+
+# Once a partition is made of more writes than this, its small files are folded into one write.
+MAX_WRITES = 12
+SMALL_FILE_BYTES = 16 << 20
+
+_STORED_FILE = re.compile(r"/write=([^/]+)((?:/\w+=-?\d+)*)/([^/]+)$")
+
 
 @dataclass
 class Manifest:
     """What one version of a store holds.
 
-    `tables` maps each table to its partitions, and each partition to the writes that make it up.
-    `progress` has the last batch that each stream has merged.
+    `tables` has the layout of each table, and `progress` the last batch that each stream has merged.
     """
 
     version: int = 0
-    tables: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    tables: dict[str, Layout] = field(default_factory=dict)
     highest_keys: dict[str, int] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
     progress: dict[str, dict] = field(default_factory=dict)
 
     def writes(self) -> set[str]:
         """All writes that this version's tables and exports consist of."""
-        partitions = (writes for layout in self.tables.values() for writes in layout.values())
+        partitions = (_writes(parts) for layout in self.tables.values() for parts in layout.values())
         return {folder.rpartition("/")[2] for folder in self.exports.values()}.union(*partitions)
 
 
@@ -90,7 +101,7 @@ class Snapshot:
         return sorted(tuple(map(int, re.findall(r"=(-?\d+)", path))) for path in paths)
 
     def folders(self, table: Table, partitions: Collection[Partition] | None = None) -> list[str]:
-        """The Parquet folders that hold a table, or some of its partitions."""
+        """The Parquet folders and single files that hold a table, or some of its partitions."""
         layout = self.manifest.tables.get(table.name, {})
         if partitions is not None:
             wanted = {_partition_path(table, partition) for partition in partitions}
@@ -99,23 +110,55 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
-        if not self.has(table):
-            raise files.MissingInputError([f"table {table.name} in {self.root}"])
+        self.require(table)
         return self._scan(table, self.folders(table, partitions))
 
-    def _locations(self, table: Table, layout: dict[str, list[str]]) -> list[str]:
+    def require(self, *tables: Table) -> None:
+        """Fail, naming each of some tables that is absent."""
+        if absent := [table.name for table in tables if not self.has(table)]:
+            raise files.MissingInputError(f"table {name} in {self.root}" for name in absent)
+
+    def files_with(
+        self,
+        table: Table,
+        pick: Callable[[DataFrame], DataFrame],
+        partitions: Collection[Partition] | None = None,
+    ) -> Layout:
+        """The files of a table, or of some partitions, that hold a row which `pick` keeps."""
+        found = {}
+        if folders := self.folders(table, partitions):
+            picked = pick(self._scan(table, folders, "_metadata.file_path AS _file"))
+            for (location,) in sorted(picked.select("_file").distinct().collect()):
+                write, path, name = _STORED_FILE.search(location).groups()
+                found.setdefault(path, []).append(f"{write}/{name}")
+        return found
+
+    def read_files(self, table: Table, layout: Layout) -> DataFrame:
+        return self._scan(table, self._locations(table, layout))
+
+    def _locations(self, table: Table, layout: Layout) -> list[str]:
+        parts = ((path, *part.partition("/")) for path in layout for part in layout[path])
         return [
-            f"{self.root}/{table.name}/write={write}{path}"
-            for path, writes in layout.items()
-            for write in writes
+            f"{self.root}/{table.name}/write={write}{path}{slash}{name}"
+            for path, write, slash, name in parts
         ]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _file_sizes(self, table: Table, path: str, parts: Collection[str]) -> dict[str, int]:
+        """Some parts of a partition as single files, with their lengths."""
+        parts, sizes = set(parts), {}
+        for write in sorted(_writes(parts)):
+            (folder,) = self._locations(table, {path: [write]})
+            for name, size in files.file_sizes(self.spark, f"{folder}/part-*").items():
+                if {write, f"{write}/{name}"} & parts:
+                    sizes[f"{write}/{name}"] = size
+        return sizes
+
+    def _scan(self, table: Table, folders: list[str], *further: str) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
         reader = self.spark.read.schema(f"{table.ddl}, write string")
         reader = reader.option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*folders).selectExpr(*table.columns)
+        return reader.parquet(*folders).selectExpr(*table.columns, *further)
 
 
 class Draft(Snapshot):
@@ -124,37 +167,37 @@ class Draft(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """A table with this draft's writes in it; without rows if it doesn't exist yet."""
-        return self._scan(table, self.folders(table, partitions))
+    def require(self, *tables: Table) -> None:
+        """A draft reads a table that doesn't exist yet as one without rows."""
 
     def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Collection[Partition] | None = None,
-        unmoved: DataFrame | None = None,
+        self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
     ) -> Written:
-        """Put rows in place of a whole table, or of some partitions only.
-
-        `unmoved` are further rows, read from this table and not shuffled since. They are already
-        laid out, so they are written back from where they are.
-        """
+        """Put rows in place of a whole table, or of some partitions only."""
         kept = {}
         if partitions is not None:
             dropped = {_partition_path(table, partition) for partition in partitions}
             layout = self.manifest.tables.get(table.name, {})
-            kept = {path: writes for path, writes in layout.items() if path not in dropped}
-        added, count = self._write(table, rows, unmoved)
-        self.manifest.tables[table.name] = {
-            path: kept.get(path, []) + added.get(path, []) for path in sorted(kept | added)
-        }
-        return Written(self._scan(table, self._locations(table, added)), count)
+            kept = {path: parts for path, parts in layout.items() if path not in dropped}
+        written = self._add(table, kept, rows)
+        self._fold_small_files(table)
+        return written
 
     def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows to a table without touching its files."""
+        """Add rows to a table, leaving the stored ones as they are."""
         return self.replace(table, rows, partitions=[])
 
+    def replace_files(
+        self, table: Table, stale: Layout, rows: DataFrame, unmoved: DataFrame | None = None
+    ) -> None:
+        """Put rows in place of some files.
+
+        `unmoved` are further rows, read from those files and not shuffled since. They are already
+        laid out, so they are written back from where they are.
+        """
+        self._add(table, self._without(table, stale), rows, unmoved)
+        self._fold_small_files(table)
+
     def new_export(self, name: str) -> str:
         """An unused folder that takes over the named export when this draft is published."""
         self.manifest.exports[name] = f"exports/{name}/{self._new_write()}"
@@ -163,17 +206,49 @@ class Draft(Snapshot):
     def _new_write(self) -> str:
         return f"{self.manifest.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(
-        self, table: Table, rows: DataFrame, unmoved: DataFrame | None
-    ) -> tuple[dict[str, list[str]], int]:
-        rows = table.conform(rows)
+    def _without(self, table: Table, stale: Layout) -> Layout:
+        layout = dict(self.manifest.tables.get(table.name, {}))
+        for path, gone in stale.items():
+            broken_up = _writes(gone).intersection(layout[path])
+            parts = set(layout[path]).union(self._file_sizes(table, path, broken_up))
+            layout[path] = sorted(parts - broken_up - set(gone))
+        return {path: parts for path, parts in layout.items() if parts}
+
+    def _fold_small_files(self, table: Table) -> None:
+        """Keep many small merges from leaving ever more folders to be listed and read."""
+        small = {}
+        for path, parts in self.manifest.tables[table.name].items():
+            if len(_writes(parts)) > MAX_WRITES:
+                sizes = self._file_sizes(table, path, parts)
+                small[path] = [part for part, size in sizes.items() if size < SMALL_FILE_BYTES]
+        if small := {path: parts for path, parts in small.items() if len(parts) > MAX_WRITES}:
+            rows = self.read_files(table, small)
+            if not table.partition_by:
+                rows = rows.orderBy(table.key)
+            self._add(table, self._without(table, small), rows)
+
+    def _add(
+        self, table: Table, kept: Layout, rows: DataFrame, unmoved: DataFrame | None = None
+    ) -> Written:
+        added, count = self._write(table, rows, unmoved)
+        self.manifest.tables[table.name] = {
+            path: kept.get(path, []) + added.get(path, []) for path in sorted(kept | added)
+        }
+        return Written(self.read_files(table, added), count)
+
+    def _write(self, table: Table, rows: DataFrame, unmoved: DataFrame | None) -> tuple[Layout, int]:
+        brings_keys = table.key in map(str.lower, rows.columns)
+        supplied = rows = table.conform(rows)
         metrics = {"count": F.count("*")}
         if table.partition_by:
             # Rebalancing gives files of even size: it splits a large month and packs small ones.
             rows = rows.hint("rebalance", *table.partition_by)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         if table.generates_keys:
-            rows = fill_keys(rows, table.key, above=self.highest_key(table))
-            metrics["highest_key"] = F.greatest(F.max(table.key), F.lit(self.highest_key(table)))
+            in_use = max(self.highest_key(table), max_key(supplied, table.key) if brings_keys else 0)
+            rows = fill_keys(rows, table.key, above=in_use)
+            metrics["highest_key"] = F.greatest(F.max(table.key), F.lit(in_use))
         if unmoved is not None:
             rows = rows.unionByName(unmoved)
         rows, observation = observed(rows, **metrics)
@@ -212,8 +287,7 @@ class Store:
 
         Those of a draft that may still be published are not among them.
         """
-        versions = files.matching_paths(self.spark, f"{self.root}/_versions/*.json")
-        kept = [self._manifest(path) for path in versions[-keep_versions:]] or [Manifest()]
+        kept = self._newest(keep_versions)
         in_use = set().union(*(manifest.writes() for manifest in kept))
         unused = []
         for pattern in ("*/write=*", "exports/*/*"):
@@ -223,6 +297,19 @@ class Store:
                     unused.append(folder)
         return unused
 
+    def superseded_files(self, table: Table, keep_versions: int = 1) -> list[str]:
+        """Like `unused_folders`, for a table's replaced files in folders that are still in use."""
+        layouts = [manifest.tables.get(table.name, {}) for manifest in self._newest(keep_versions)]
+        in_use = {(path, part) for layout in layouts for path in layout for part in layout[path]}
+        superseded = []
+        for write in sorted(_writes([part for _, part in in_use])):
+            leaves = f"{self.root}/{table.name}/write={write}" + "/*=*" * len(table.partition_by)
+            for location in files.matching_paths(self.spark, f"{leaves}/part-*"):
+                _, path, name = _STORED_FILE.search(location).groups()
+                if in_use.isdisjoint([(path, write), (path, f"{write}/{name}")]):
+                    superseded.append(location)
+        return superseded
+
     @contextmanager
     def edit(self) -> Iterator[Draft]:
         """A draft that is published when the block ends, unless it fails or changes nothing.
@@ -237,10 +324,18 @@ class Store:
             location = f"{self.root}/_versions/{draft.manifest.version:08d}.json"
             files.create_small_file(self.spark, location, json.dumps(asdict(draft.manifest)))
 
+    def _newest(self, count: int) -> list[Manifest]:
+        versions = files.matching_paths(self.spark, f"{self.root}/_versions/*.json")
+        return [self._manifest(path) for path in versions[-count:]] or [Manifest()]
+
     def _manifest(self, location: str) -> Manifest:
         return Manifest(**json.loads(files.read_small_file(self.spark, location)))
 
 
+def _writes(parts: Collection[str]) -> set[str]:
+    return {part.partition("/")[0] for part in parts}
+
+
 def _partition_path(table: Table, partition: Partition) -> str:
     pairs = zip(table.partition_by, partition, strict=True)
     return "".join(f"/{column}={value:d}" for column, value in pairs)

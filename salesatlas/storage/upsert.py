@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.operators.merge import (
@@ -56,7 +56,7 @@ def merge_into(
     """Upsert `source` into a stored table, by the rules of `merge_upsert`.
 
     The differences are worked out first. Without any, nothing is written; mere insertions are
-    appended; and only the partitions that hold an updated or dropped row are rewritten.
+    appended; and only the files that hold an updated or dropped row are rewritten.
 
     `among` narrows the comparison to the stored rows that the source speaks for, and must hold
     all its matches. Those of them without a match stay, unless `drop_unmatched` is set.
@@ -69,7 +69,12 @@ def merge_into(
 
     comes = F.col(OUTCOME).isin(INSERTED, UPDATED)
     goes = F.col(OUTCOME).isin([UPDATED, KEPT] if drop_unmatched else [UPDATED])
-    metrics = {"coming": F.count_if(comes), "going": F.count_if(goes)}
+    metrics = {
+        "coming": F.count_if(comes),
+        "going": F.count_if(goes),
+        "lowest": F.min(F.when(goes, F.col(table.key))),
+        "highest": F.max(F.when(goes, F.col(table.key))),
+    }
     if table.partition_by:
         before = F.struct(*(f"{PREVIOUS}.{column}" for column in table.partition_by))
         metrics["partitions"] = F.collect_set(F.when(goes, before))
@@ -81,37 +86,54 @@ def merge_into(
     seen = observation.get
 
     coming = differences.where(comes).drop(OUTCOME)
-    going = differences.where(goes).select(table.key)
-    partitions = seen.get("partitions")
-    if seen["going"] > BROADCAST_KEYS:
-        staying = draft.read(table, partitions).join(going, table.key, "left_anti")
-        draft.replace(table, coming.unionByName(staying), partitions)
-    elif seen["going"]:
-        staying = draft.read(table, partitions).join(F.broadcast(going), table.key, "left_anti")
-        draft.replace(table, coming, partitions, unmoved=staying)
+    if seen["going"]:
+        few = seen["going"] <= BROADCAST_KEYS
+        going = differences.where(goes).select(table.key)
+        going = F.broadcast(going) if few else going
+        in_reach = F.col(table.key).between(seen["lowest"], seen["highest"])
+        stale = draft.files_with(
+            table,
+            lambda rows: rows.where(in_reach).join(going, table.key, "left_semi"),
+            seen.get("partitions"),
+        )
+        staying = draft.read_files(table, stale).join(going, table.key, "left_anti")
+        if few:
+            draft.replace_files(table, stale, coming, unmoved=staying)
+        else:
+            draft.replace_files(table, stale, coming.unionByName(staying))
     elif seen["coming"]:
         draft.append(table, coming)
     return differences
 
 
 def add_totals(
-    draft: Draft, table: Table, delta: DataFrame, on: Sequence[str], totals: Sequence[str]
+    draft: Draft,
+    table: Table,
+    delta: DataFrame,
+    on: Sequence[str],
+    totals: Sequence[str],
+    in_reach: Column | str = "true",
 ) -> list[Partition]:
     """Add `totals` to the rows of a partitioned table that match `on`, and insert the others.
 
     Nulls match each other and are skipped in sums. A matched row keeps its other columns, its key
-    among them. Only the partitions that `delta` touches are read and written; they are returned.
+    among them. Matches are looked for in the partitions that `delta` touches, which are returned,
+    and must be `in_reach`. Only the files that hold one are rewritten.
     """
     touched = F.collect_set(F.struct(*table.partition_by))
     delta, observation = observed(table.conform(delta), count=F.count("*"), partitions=touched)
     delta = pin(delta)
     partitions = observation.get["partitions"]
 
-    stored, unmoved = draft.read(table, partitions), None
-    if observation.get["count"] <= BROADCAST_KEYS:
-        # A row that merely shares a hash with the delta is summed with nothing, and stays as it is.
-        hashes = F.broadcast(delta.select(F.xxhash64(*on).alias("_hash")))
-        may_match = F.xxhash64(*on) == F.col("_hash")
+    # A row that merely shares a hash with the delta is summed with nothing, and stays as it is.
+    few = observation.get["count"] <= BROADCAST_KEYS
+    hashes = delta.select(F.xxhash64(*on).alias("_hash"))
+    hashes, may_match = F.broadcast(hashes) if few else hashes, F.xxhash64(*on) == F.col("_hash")
+    stale = draft.files_with(
+        table, lambda rows: rows.where(in_reach).join(hashes, may_match, "semi"), partitions
+    )
+    stored, unmoved = draft.read_files(table, stale), None
+    if few:
         stored, unmoved = (stored.join(hashes, may_match, how) for how in ("semi", "anti"))
 
     group = list(dict.fromkeys([*on, *table.partition_by]))
@@ -121,5 +143,6 @@ def add_totals(
         *(F.sum(name).alias(name) for name in totals),
         *(F.min_by(name, "_new").alias(name) for name in others),
     )
-    draft.replace(table, summed, partitions, unmoved)
+    # Summed once, as a table with generated keys is first searched for the highest one supplied.
+    draft.replace_files(table, stale, stage(summed) if table.generates_keys else summed, unmoved)
     return partitions

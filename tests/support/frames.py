@@ -89,3 +89,10 @@ def exported_text(folder):
     """The part files of an export, taken by name."""
     parts = sorted(Path(folder).glob("part-*"))
     return "".join(part.read_bytes().decode() for part in parts)
+
+
+def untouched_share(before, after, declared):
+    """The share of a table's files in one snapshot that a later one still reads."""
+    old, new = (set(snapshot.read(declared).inputFiles()) for snapshot in (before, after))
+    assert len(old) > 3 and old != new
+    return len(old & new) / len(old)

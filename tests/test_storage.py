@@ -9,14 +9,15 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from salesatlas.operators.numbering import number_rows
-from salesatlas.schema import Field, Table, key, text
+from salesatlas.schema import CITIES, Field, Table, key, text
 from salesatlas.session import literal_rows
 from salesatlas.storage import upsert
 from salesatlas.storage.exports import export_inserts, write_csv, write_script
 from salesatlas.storage.files import MissingInputError
 from salesatlas.storage.scratch import CHECKPOINT_SETTING, scratch_folder, stage
+from salesatlas.storage.store import MAX_WRITES
 from salesatlas.storage.upsert import add_totals, load_if_empty, merge_insert, merge_into
-from tests.support.frames import assert_rows, exported_text, rows_of, table
+from tests.support.frames import assert_rows, exported_text, rows_of, table, untouched_share
 
 NOTES = Table(
     "notes",
@@ -101,6 +102,42 @@ def test_generated_keys_start_above_all_earlier_ones(spark, store):
     assert rows_of(draft.read(NOTES), "id") == [(41,)]
 
 
+def test_generated_keys_avoid_those_supplied_in_the_same_write(spark, store):
+    with store.edit() as draft:
+        draft.replace(CITIES, table(spark, CITIES, [(None, "new"), (1, "a"), (2, "b")]))
+        merge_into(draft, CITIES, table(spark, CITIES, [(None, "newer"), (4, "c")]), ["nombre"])
+    assert rows_of(draft.read(CITIES).orderBy("ciudadid"), "ciudadid", "nombre") == list(
+        enumerate(["a", "b", "new", "c", "newer"], start=1)
+    )
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_a_changed_row(spark, store, either_plan):
+    plain = Table("plain", (key("id"), text("note")))
+    with store.edit() as before:
+        before.replace(plain, spark.range(800, numPartitions=8))
+    for changed in (5, 705, 6):
+        with store.edit() as draft:
+            merge_into(draft, plain, table(spark, plain, [(changed, "x")]), ["id"])
+    assert untouched_share(before, store.snapshot(), plain) == 6 / 8
+    expected = [(n, "x" if n in (5, 6, 705) else None) for n in range(800)]
+    assert_rows(store.snapshot().read(plain), expected)
+    assert_rows(spark.read.parquet(*draft.folders(plain)), expected)
+    superseded = {Path(path).name for path in store.superseded_files(plain)}
+    current = {Path(path).name for path in draft.read(plain).inputFiles()}
+    assert len(superseded) == 3
+    assert superseded == {path.name for path in Path(store.root).glob("*/*/part-*")} - current
+
+
+@pytest.mark.parametrize("partition_by", [(), ("year",)])
+def test_many_small_writes_are_folded_together(spark, store, partition_by):
+    declared, names = replace(NOTES, partition_by=partition_by), range(MAX_WRITES + 3)
+    with store.edit() as draft:
+        for name in names:
+            draft.append(declared, notes(spark, (str(name), None, 2024)))
+            assert len(draft.folders(declared)) <= MAX_WRITES
+    assert_rows(draft.read(declared).select("id", "name"), [(n + 1, str(n)) for n in names])
+
+
 def test_only_a_table_without_rows_is_loaded(spark, store):
     with store.edit() as draft:
         assert load_if_empty(draft, NOTES, notes(spark))
