@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesatlas.operators.joins import named_by
+from salesatlas.operators.key_sets import KeySet
 from salesatlas.schema import (
     CHANGEABLE,
     CITIES,
@@ -111,17 +111,8 @@ class Sources:
             tables[table] = overlay(tables[table], changes_for(latest, table), table)
         return self.of(tables)
 
-    def for_orders(self, orders: DataFrame) -> Sources:
-        """The same tables with only some orders, each given once by `ordenid`, and their lines."""
+    def for_orders(self, orders: KeySet) -> Sources:
+        """The same tables with only some orders and their lines."""
         return self.replacing(
-            orders=self.orders.join(orders, ORDERS.key, "left_semi"),
-            lines=self.lines.join(orders, ORDERS.key, "left_semi"),
-        )
-
-    def for_lines(self, lines: DataFrame) -> Sources:
-        """The same tables with other lines, and only the orders and products that those name."""
-        return self.replacing(
-            lines=lines,
-            orders=named_by(self.orders, lines, ORDERS.key),
-            products=named_by(self.products, lines, PRODUCTS.key),
+            orders=orders.pick(self.orders, ORDERS.key), lines=orders.pick(self.lines, ORDERS.key)
         )

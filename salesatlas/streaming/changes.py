@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesatlas.operators.merge import INSERTED, OUTCOME
 from salesatlas.schema import (
     CHANGEABLE,
     CHANGES,
@@ -16,10 +18,11 @@ from salesatlas.schema import (
     key,
 )
 from salesatlas.session import run_together
-from salesatlas.sources.changes import changes_for, latest_changes, latest_per_row, overlay
+from salesatlas.sources.changes import changed_key, changes_for, latest_changes, latest_per_row
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.scratch import stage
 from salesatlas.storage.store import Draft, Snapshot, Store
+from salesatlas.storage.upsert import merge_into
 from salesatlas.streaming.runner import merge_stream
 from salesatlas.warehouse.dimensions import category_labels, load_dim_product, load_dimensions
 from salesatlas.warehouse.facts import Rule, load_fact_sales
@@ -39,15 +42,15 @@ def stream_product_changes(
             load_dim_product(draft, products)
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
-        versions = draft.read(PRODUCT_VERSIONS)
-        arrived = latest_changes(batch, PRODUCTS)
-        applied = versions.join(arrived, "productoid", "left_semi").toDF("productoid", "applied")
-        compared = arrived.join(applied, "productoid", "left")
+        arrived = stage(latest_changes(batch, PRODUCTS))
+        applied = draft.read(PRODUCT_VERSIONS).join(arrived, "productoid", "left_semi")
+        compared = arrived.join(applied.toDF("productoid", "applied"), "productoid", "left")
         newer = stage(compared.where("applied IS NULL OR cambioid > applied"))
+        versions = PRODUCT_VERSIONS.conform(newer)
         run_together(
             store.spark,
             lambda: load_dim_product(draft, newer, partial=True),
-            lambda: draft.replace(PRODUCT_VERSIONS, overlay(versions, newer, PRODUCT_VERSIONS)),
+            lambda: merge_into(draft, PRODUCT_VERSIONS, versions, ["productoid"], among=applied),
         )
 
     return merge_stream(changes, store, "product_changes", merge_batch, every)
@@ -77,18 +80,37 @@ def stream_source_changes(
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
         earlier = draft.read(LATEST_CHANGES)
-
-        def take_changes_in() -> DataFrame:
-            latest = draft.replace(LATEST_CHANGES, latest_per_row(earlier.unionByName(batch))).rows
-            changed = Sources.of({table: changes_for(latest, table) for table in CHANGEABLE})
-            load_dimensions(draft, changed.replacing(provinces=sources.provinces), partial=True)
-            return latest
-
-        latest, affected = run_together(
-            store.spark, take_changes_in, lambda: affected_orders(sources, batch, earlier)
+        newer = _keep_latest(draft, batch)
+        changed = Sources.of({table: changes_for(newer, table) for table in CHANGEABLE})
+        changed = changed.replacing(provinces=sources.provinces)
+        affected, _ = run_together(
+            store.spark,
+            lambda: affected_orders(sources, newer, earlier),
+            lambda: load_dimensions(draft, changed, partial=True),
         )
-        stored = draft.read(FACT_SALES).join(affected.toDF("pedidoid"), "pedidoid", "left_semi")
-        current = current_for_orders(sources, latest, affected)
+        stored = affected.pick(draft.read(FACT_SALES), "pedidoid")
+        current = current_for_orders(sources, draft.read(LATEST_CHANGES), affected)
         load_fact_sales(draft, current, Rule.MIRROR, among=stored)
 
     return merge_stream(changes, store, "source_changes", merge_batch, every)
+
+
+def _keep_latest(draft: Draft, batch: DataFrame) -> DataFrame:
+    """Store, and return, those changes of a batch that are their rows' latest so far."""
+
+    def keyed(changes: DataFrame) -> DataFrame:
+        return changes.withColumn("_key", changed_key())
+
+    arrived = stage(latest_per_row(batch))
+    rivals = keyed(draft.read(LATEST_CHANGES)).join(keyed(arrived), ["tabla", "_key"], "left_semi")
+    rivals = stage(LATEST_CHANGES.conform(rivals))
+    differences = merge_into(
+        draft,
+        LATEST_CHANGES,
+        latest_per_row(rivals.unionByName(arrived)),
+        [CHANGES.key],
+        among=rivals,
+        drop_unmatched=True,
+        known_unique=True,
+    )
+    return differences.where(F.col(OUTCOME) == INSERTED).drop(OUTCOME)

@@ -12,6 +12,7 @@ from salesatlas.operators.rows import dedup_first
 from salesatlas.schema import CITIES, Field, Table
 from salesatlas.storage.scratch import stage
 from salesatlas.storage.store import Draft, Store
+from salesatlas.storage.upsert import merge_into
 from salesatlas.streaming.runner import merge_stream
 
 GROWING_CATALOG = Table(
@@ -33,7 +34,7 @@ def stream_city_catalog(
         cities = with_stored_coordinates(distinct_cities(batch, admin_lines, F.lit(country)))
         arrived = stage(cities.withColumnRenamed("line_no", "first_line_no"))
         stored = with_identity(draft.read(GROWING_CATALOG))
-        touched = stored.join(arrived, list(IDENTITY), "left_semi")
+        touched = stage(stored.join(arrived, list(IDENTITY), "left_semi"))
         merged = dedup_first(
             touched.unionByName(arrived, allowMissingColumns=True),
             IDENTITY,
@@ -41,7 +42,7 @@ def stream_city_catalog(
             given_key=F.max("ciudadid"),
             all_lines=F.sum("line_count"),
         ).withColumns({"ciudadid": F.col("given_key"), "line_count": F.col("all_lines")})
-        untouched = stored.join(arrived, list(IDENTITY), "left_anti")
-        draft.replace(GROWING_CATALOG, merged.select(*untouched.columns).union(untouched))
+        merged, touched = map(GROWING_CATALOG.conform, (merged, touched))
+        merge_into(draft, GROWING_CATALOG, merged, ["ciudadid"], among=touched, known_unique=True)
 
     return merge_stream(lines, store, "city_catalog", merge_batch, every)

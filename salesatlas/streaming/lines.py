@@ -1,14 +1,26 @@
-"""Streams of new order lines. Their orders and products must already be in the other tables."""
+"""Streams of new order lines, which count each line exactly once.
+
+A line whose order or product hasn't landed yet waits, and is tried again with every later batch.
+These streams add to what is stored, so they refuse a store that a batch load has filled; to keep
+such a one current, use `stream_source_changes`.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesatlas.operators.joins import named_by
+from salesatlas.operators.key_sets import KeySet
 from salesatlas.reports.best_sellers import BEST_SELLERS, CONTEST, TOTAL, daily_units, pick_winners
-from salesatlas.schema import FACT_SALES, LINES, MONTH, Table
+from salesatlas.schema import FACT_SALES, LINES, MONTH, ORDERS, PRODUCTS, Table
+from salesatlas.session import run_together
 from salesatlas.sources.tables import Sources
+from salesatlas.storage.scratch import stage
 from salesatlas.storage.store import Draft, Store
 from salesatlas.storage.upsert import add_totals
 from salesatlas.streaming.runner import merge_stream
@@ -16,13 +28,31 @@ from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.facts import SALE, keyed_sales
 from salesatlas.warehouse.sales import AMOUNT, UNITS, located_sales
 
-LINES_IN_FACTS = Table("lines_in_facts", LINES.fields)
-LINES_IN_BEST_SELLERS = Table("lines_in_best_sellers", LINES.fields)
+log = logging.getLogger(__name__)
+
+# The other tables, or a function that opens them anew so that a running stream sees them grow.
+Standing = Sources | Callable[[], Sources]
+
+
+class Ledger(NamedTuple):
+    """The keys of all lines that a stream has `seen`, and the lines that are still `waiting`."""
+
+    seen: Table
+    waiting: Table
+
+    @classmethod
+    def of(cls, stream: str) -> Ledger:
+        seen = Table(f"lines_in_{stream}", LINES.fields[:1], sort_by=(LINES.key,))
+        return cls(seen, Table(f"lines_waiting_for_{stream}", LINES.fields))
+
+
+FACTS_LEDGER = Ledger.of("facts")
+BEST_SELLERS_LEDGER = Ledger.of("best_sellers")
 DAILY_UNITS = Table("daily_units", BEST_SELLERS.fields, partition_by=MONTH)
 
 
 def stream_facts(
-    lines: DataFrame, sources: Sources, store: Store, every: str | None = None
+    lines: DataFrame, sources: Standing, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Add arriving lines, and the dimension members that they need, to the stored star.
 
@@ -31,15 +61,16 @@ def stream_facts(
     """
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = sources.for_lines(_admit(draft, LINES_IN_FACTS, batch))
+        arrived, orders = _admit(draft, FACTS_LEDGER, batch, sources)
         load_dimensions(draft, arrived, partial=True)
-        add_totals(draft, FACT_SALES, keyed_sales(arrived, draft), on=SALE, totals=[UNITS, AMOUNT])
+        sales = keyed_sales(arrived, draft)
+        add_totals(draft, FACT_SALES, sales, SALE, [UNITS, AMOUNT], orders.may_hold("pedidoid"))
 
-    return merge_stream(lines, store, "facts", merge_batch, every)
+    return merge_stream(lines, store, "facts", merge_batch, every, owns=[FACT_SALES])
 
 
 def stream_best_sellers(
-    lines: DataFrame, sources: Sources, store: Store, every: str | None = None
+    lines: DataFrame, sources: Standing, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep the stored best sellers current, with categories upper-cased.
 
@@ -47,22 +78,41 @@ def stream_best_sellers(
     """
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = sources.for_lines(_admit(draft, LINES_IN_BEST_SELLERS, batch))
+        arrived, _ = _admit(draft, BEST_SELLERS_LEDGER, batch, sources)
         units = daily_units(located_sales(arrived))
         months = add_totals(draft, DAILY_UNITS, units, on=[*CONTEST, "producto"], totals=[TOTAL])
         draft.replace(BEST_SELLERS, pick_winners(draft.read(DAILY_UNITS, months)), months)
 
-    return merge_stream(lines, store, "best_sellers", merge_batch, every)
+    owned = [DAILY_UNITS, BEST_SELLERS]
+    return merge_stream(lines, store, "best_sellers", merge_batch, every, owns=owned)
 
 
-def _admit(draft: Draft, ledger: Table, batch: DataFrame) -> DataFrame:
-    """Record and return the lines that haven't come before, so that none is counted twice.
+def _admit(
+    draft: Draft, ledger: Ledger, batch: DataFrame, standing: Standing
+) -> tuple[Sources, KeySet]:
+    """The sources with just the lines that are due and what they name, and their orders' keys.
 
-    Keys mostly grow, so limiting the ledger to the batch's range skips nearly all of its files.
+    Due are the lines that haven't come before and those that were waiting. Any of them whose order
+    or product is still missing will join nothing, and waits on.
     """
-    unseen = batch.dropDuplicates([LINES.key])
-    if draft.has_rows(ledger):
-        lowest, highest = batch.agg(F.min(LINES.key), F.max(LINES.key)).first()
-        earlier = draft.read(ledger).where(F.col(LINES.key).between(lowest, highest))
-        unseen = unseen.join(earlier, LINES.key, "left_anti")
-    return draft.append(ledger, unseen).rows
+    sources = standing() if callable(standing) else standing
+    delivered = stage(batch.dropDuplicates([LINES.key]))
+    seen = KeySet(delivered, LINES.key).pick(draft.read(ledger.seen), LINES.key)
+    unseen = stage(delivered.join(seen, LINES.key, "left_anti"))
+    due = unseen.unionByName(draft.read(ledger.waiting))
+
+    keys = KeySet(due, ORDERS.key)
+    orders, products, _ = run_together(
+        draft.spark,
+        lambda: stage(keys.pick(sources.orders, ORDERS.key)),
+        lambda: stage(named_by(sources.products, due, PRODUCTS.key)),
+        lambda: draft.append(ledger.seen, unseen),
+    )
+    early = (
+        due.join(orders.selectExpr(ORDERS.key, "true AS has_order"), ORDERS.key, "left")
+        .join(products.selectExpr(PRODUCTS.key, "true AS has_product"), PRODUCTS.key, "left")
+        .where("has_order IS NULL OR has_product IS NULL")
+    )
+    if waiting := draft.replace(ledger.waiting, early).count:
+        log.warning("%d lines in %s lack their order or product", waiting, ledger.waiting.name)
+    return sources.replacing(lines=due, orders=orders, products=products), keys

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesatlas.schema import Table
-from salesatlas.storage.store import Draft, Store
+from salesatlas.storage.store import Draft, Snapshot, Store
+
+
+class ForeignRowsError(RuntimeError):
+    """Raised for a stream that adds to tables in which another job may have counted its rows."""
 
 
 def arriving_files(
@@ -27,6 +32,7 @@ def merge_stream(
     name: str,
     merge_batch: Callable[[Draft, DataFrame], None],
     every: str | None = None,
+    owns: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start merging a stream into a store, going on from where the stream of that name stopped.
 
@@ -34,7 +40,10 @@ def merge_stream(
 
     A batch's number is published together with its writes. So a batch that Spark runs again after
     a failure is either redone from untouched tables or recognized and skipped.
+
+    The tables that the stream `owns` must be empty at first, and then as it last left them.
     """
+    _require_own(store.snapshot(), name, owns)
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -43,8 +52,10 @@ def merge_stream(
             if done["query"] != query_id:
                 raise RuntimeError(f"{name} has lost its checkpoint and would merge old rows again")
             if batch_id > done["batch"]:
+                _require_own(draft, name, owns)
                 merge_batch(draft, batch)
-                draft.manifest.progress[name] = {"query": query_id, "batch": batch_id}
+                left = {table.name: _stamp(draft, table) for table in owns}
+                draft.manifest.progress[name] = {"query": query_id, "batch": batch_id, "left": left}
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -53,3 +64,19 @@ def merge_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _require_own(snapshot: Snapshot, name: str, tables: Sequence[Table]) -> None:
+    left = snapshot.manifest.progress.get(name, {}).get("left", {})
+    for table in tables:
+        if _stamp(snapshot, table) != left.get(table.name):
+            raise ForeignRowsError(
+                f"{table.name} in {snapshot.root} was written by another job, so the stream {name}"
+                " can't tell which rows it already counts; give the stream a store of its own"
+            )
+
+
+def _stamp(snapshot: Snapshot, table: Table) -> str | None:
+    """What changes with every write to a table; None while it has no rows."""
+    layout = snapshot.manifest.tables.get(table.name)
+    return hashlib.sha256(repr(layout).encode()).hexdigest() if layout else None

@@ -1,7 +1,8 @@
 """Which orders a batch of changes can affect, so that only their facts are derived again.
 
 The large tables are only ever filtered by changed keys here, which takes no shuffle of them while
-those keys are few, however many earlier changes there have been.
+those keys are few, however many earlier changes there have been. Lines are read in the ranges of
+those keys; only a product that is new or changes category has them searched in full.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesatlas.functions.text import category_label
 from salesatlas.operators.joins import named_by
+from salesatlas.operators.key_sets import KeySet
 from salesatlas.operators.rows import union_all
 from salesatlas.schema import CITIES, CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
 from salesatlas.sources.changes import changes_for, with_all_versions
@@ -20,7 +22,7 @@ from salesatlas.storage.scratch import stage
 
 def affected_orders(
     sources: Sources, changes: DataFrame, earlier_changes: DataFrame | None = None
-) -> DataFrame:
+) -> KeySet:
     """The `ordenid` of every order whose facts may differ once the changes are applied.
 
     These are the orders that change or gain or lose a line, those with a product that is new or
@@ -40,14 +42,15 @@ def affected_orders(
     orders = (
         changes_for(changes, ORDERS),
         changes_for(changes, LINES),
-        named_by(known[LINES], changes_for(changes, LINES), LINES.key),
-        named_by(known[LINES], products, PRODUCTS.key),
+        KeySet(changes_for(changes, LINES), LINES.key).pick(known[LINES], LINES.key),
+        named_by(known[LINES], stage(products), PRODUCTS.key),
         named_by(known[ORDERS], stage(customers), CUSTOMERS.key),
     )
-    return stage(union_all(*(rows.select(ORDERS.key) for rows in orders)).distinct())
+    keys = union_all(*(rows.select(ORDERS.key) for rows in orders))
+    return KeySet(stage(keys.distinct()), ORDERS.key)
 
 
-def current_for_orders(sources: Sources, latest: DataFrame, orders: DataFrame) -> Sources:
+def current_for_orders(sources: Sources, latest: DataFrame, orders: KeySet) -> Sources:
     """The sources under their latest changes, for some orders only, which are picked out first."""
     return sources.for_orders(orders).overlaid(latest).for_orders(orders)
 

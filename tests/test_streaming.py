@@ -8,17 +8,35 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from salesatlas.geography.sql import CATALOG
-from salesatlas.reports.best_sellers import BEST_SELLERS
+from salesatlas.reports.best_sellers import BEST_SELLERS, best_sellers, materialize_view
 from salesatlas.reports.sql import winners
-from salesatlas.schema import ADMIN_CODE_LINES, CHANGES, FACT_SALES, GAZETTEER_LINES, LINES, ORDERS
+from salesatlas.schema import (
+    ADMIN_CODE_LINES,
+    CHANGES,
+    DIM_PRODUCT,
+    FACT_SALES,
+    GAZETTEER_LINES,
+    LINES,
+    ORDERS,
+    PRODUCTS,
+)
 from salesatlas.sources.tables import Sources, open_table
 from salesatlas.storage import files
 from salesatlas.streaming import changes, gazetteer, lines, orders
-from salesatlas.streaming.runner import arriving_files, merge_stream
+from salesatlas.streaming.runner import ForeignRowsError, arriving_files, merge_stream
+from salesatlas.warehouse.load import load_warehouse
 from salesatlas.warehouse.sql import BOTH_STATES, FACT_COLUMNS, LATER_FACTS, SALES
 from salesatlas.warehouse.star import FACT_VALUES, Star, labelled_facts, star_join
-from tests.support.awkward import TABLES
-from tests.support.frames import assert_matches_sql, assert_rows, rows_of, sql_rows, table
+from tests.support.awkward import TABLES, change, place
+from tests.support.frames import (
+    assert_matches_sql,
+    assert_rows,
+    rows_of,
+    settings,
+    sql_rows,
+    table,
+    untouched_share,
+)
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +59,12 @@ def deliver(spark, store, tmp_path):
     return run
 
 
+@pytest.fixture
+def small_files(spark):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        yield
+
+
 def interleaved(declared):
     return [TABLES[declared][offset::3] for offset in (1, 2, 0)]
 
@@ -65,6 +89,62 @@ def test_best_sellers_equal_the_view_and_a_return_unseats_a_leader(deliver, sour
     assert rows_of(after.subtract(before), "producto", "total_vendido") == [("Lápiz", 4)]
 
 
+@pytest.mark.parametrize(
+    ("stream", "ledger", "stored", "units"),
+    [
+        (lines.stream_facts, lines.FACTS_LEDGER, FACT_SALES, "cantidadvendida"),
+        (lines.stream_best_sellers, lines.BEST_SELLERS_LEDGER, BEST_SELLERS, "total_vendido"),
+    ],
+)
+def test_a_line_before_its_order_or_product_counts_once(
+    deliver, sources, stream, ledger, stored, units
+):
+    without_order, without_product = (1, 4, 1, 20), (2, 1, 8, 300)
+    so_far = sources.replacing(
+        orders=sources.orders.where("ordenid <> 4"),
+        products=sources.products.where("productoid <> 8"),
+    )
+    (first,) = deliver(LINES, [[without_order, without_product, (3, 1, 1, 1)]], stream, so_far)
+    assert_rows(first.read(stored).select(units), [(1,)])
+    assert first.read(ledger.waiting).count() == 2
+
+    (last,) = deliver(LINES, [[without_order]], stream, lambda: sources)
+    assert_rows(last.read(stored).select(units), [(1,), (20,), (300,)])
+    assert not last.has_rows(ledger.waiting)
+
+
+def test_line_streams_refuse_tables_that_a_batch_load_wrote(deliver, store, sources):
+    deliver(LINES, [TABLES[LINES][:1]], lines.stream_facts, sources)
+    materialize_view(store, best_sellers(load_warehouse(store, sources).star))
+    built = store.snapshot().manifest
+    for stream in (lines.stream_facts, lines.stream_best_sellers):
+        with pytest.raises(ForeignRowsError, match="another job"):
+            deliver(LINES, [TABLES[LINES]], stream, sources)
+    assert store.snapshot().manifest == built
+
+
+def test_one_changed_product_leaves_most_files_alone(deliver, sources, small_files):
+    every_product = [change(n, PRODUCTS, n, "Changed") for n in range(1, 9)]
+    batches = [every_product, [change(20, PRODUCTS, 3, "Again")]]
+    before, after = deliver(CHANGES, batches, changes.stream_product_changes, sources.products)
+    for stored in (DIM_PRODUCT, changes.PRODUCT_VERSIONS):
+        assert untouched_share(before, after, stored) == 7 / 8
+
+
+def test_one_changed_line_leaves_most_files_alone(deliver, sources, small_files):
+    batches = [TABLES[CHANGES][-8:], [change(40, LINES, 9, 8, 8, 3)]]
+    before, after = deliver(CHANGES, batches, changes.stream_source_changes, sources)
+    for stored in (FACT_SALES, changes.LATEST_CHANGES):
+        assert untouched_share(before, after, stored) > 0.8
+
+
+def test_one_repeated_city_leaves_most_files_alone(spark, deliver, small_files):
+    batches = [[(n, place(f"City {n}")) for n in range(8)], [(9, place("CITY 3"))]]
+    standing = (ADMIN_CODE_LINES.empty(spark), "XE")
+    before, after = deliver(GAZETTEER_LINES, batches, gazetteer.stream_city_catalog, *standing)
+    assert untouched_share(before, after, gazetteer.GROWING_CATALOG) == 7 / 8
+
+
 def test_facts_follow_changes_to_every_table(deliver, sources, awkward_dir):
     *_, last = deliver(CHANGES, interleaved(CHANGES), changes.stream_source_changes, sources)
     star = Star.read(last)
