@@ -9,6 +9,7 @@ from salesatlas.functions import text
 from salesatlas.geography.gazetteer import admin_names, populated_places
 from salesatlas.geography.hierarchy import Hierarchy
 from salesatlas.operators.joins import look_up
+from salesatlas.schema import CITY_PARISHES
 
 
 def match_by_name(
@@ -73,6 +74,34 @@ def link_parishes(cities: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     return linked.select("ciudadid", "candidates", *link).fillna({"candidates": 0})
 
 
+def place_cities(
+    cities: DataFrame, hierarchy: Hierarchy, city_parishes: DataFrame | None = None
+) -> DataFrame:
+    """Each city's canton and parish, with their keys, and the `placement` that tells how sure.
+
+    It is 'listed' if `city_parishes` gives the code of a parish, or else of a canton. Otherwise the
+    city's name decides: 'named' if one parish of its province has it, 'ambiguous' if several do and
+    'unmatched' if none does. The last two leave canton and parish null.
+    """
+    listed = city_parishes or CITY_PARISHES.empty(cities.sparkSession)
+    listed = listed.select("ciudadid", text.strip("parroquia_codigo").alias("code"))
+    area = F.struct("cantonid", "canton", "parroquiaid", "parroquia")
+    no_parish = {"parroquiaid": F.lit(None).cast("bigint"), "parroquia": F.lit(None).cast("string")}
+    parishes = hierarchy.placed_parishes().select("parroquia_codigo", area).toDF("code", "parish")
+    cantons = hierarchy.placed_cantons().withColumns(no_parish).select("canton_codigo", area)
+    listed = (
+        listed.join(parishes, "code", "left")
+        .join(cantons.toDF("code", "canton"), "code", "left")
+        .selectExpr("ciudadid", "coalesce(parish, canton) AS listed")
+    )
+    placement = """
+        CASE WHEN listed IS NOT NULL THEN 'listed' WHEN candidates = 1 THEN 'named'
+             WHEN candidates > 1 THEN 'ambiguous' ELSE 'unmatched' END AS placement"""
+    placed = link_parishes(cities, hierarchy).join(listed, "ciudadid", "left")
+    placed = placed.withColumn("area", F.coalesce("listed", area))
+    return placed.selectExpr("ciudadid", "area.*", placement)
+
+
 def crosscheck_provinces(
     provinces: DataFrame, gazetteer_lines: DataFrame, admin_lines: DataFrame, country: str
 ) -> DataFrame:

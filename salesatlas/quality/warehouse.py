@@ -9,9 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.functions.dates import wall_clock
 from salesatlas.functions.money import money_or_zero, net_amount
+from salesatlas.operators.merge import INSERTED, OUTCOME, UNCHANGED, UPDATED
 from salesatlas.operators.rows import union_labelled
-from salesatlas.schema import UNKNOWN_LOCATION_KEY, Table
+from salesatlas.schema import CONTROL, FACT_SALES, UNKNOWN_LOCATION_KEY, Table
+from salesatlas.storage.store import Snapshot
+from salesatlas.warehouse.control import SALES_PROCESS, last_run
+from salesatlas.warehouse.load import Load
 from salesatlas.warehouse.sales import AMOUNT, UNITS, dated_orders, priced_lines
 from salesatlas.warehouse.star import Star
 
@@ -77,9 +82,30 @@ def fact_health(star: Star) -> DataFrame:
     for key, dimension in dimensions.items():
         facts = facts.join(dimension.select(key, F.lit(True).alias(f"has_{key}")), key, "left")
     is_orphan = reduce(operator.or_, (F.col(f"has_{key}").isNull() for key in dimensions))
-    return facts.agg(
-        F.count("*").alias("fact_rows"),
+    return facts.agg(*_fact_totals(), F.count_if(is_orphan).alias("orphan_facts"))
+
+
+def run_summary(stored: Snapshot, load: Load | None, process: str = SALES_PROCESS) -> DataFrame:
+    """One row with the facts that a run `inserted` and `updated`, then the mark and fact totals.
+
+    A fact that matched counts as updated, even if nothing in it changed. `load` is None for a run
+    that failed.
+    """
+    facts = load.audit.facts.select(OUTCOME) if load else stored.spark.range(0).toDF(OUTCOME)
+    outcome = F.col(OUTCOME).cast("string")
+    rows = stored.read(FACT_SALES).unionByName(facts, allowMissingColumns=True)
+    mark = last_run(stored.read(CONTROL), process)
+    return rows.agg(
+        F.count_if(outcome == INSERTED).alias(INSERTED),
+        F.count_if(outcome.isin(UPDATED, UNCHANGED)).alias(UPDATED),
+        (wall_clock(mark) if mark else F.lit(None).cast("timestamp_ntz")).alias("last_run"),
+        *_fact_totals(),
+    )
+
+
+def _fact_totals() -> list[Column]:
+    return [
+        F.count(FACT_SALES.key).alias("fact_rows"),
         F.coalesce(F.sum(UNITS), F.lit(0)).alias("units"),
         money_or_zero(F.sum(AMOUNT)).alias("amount"),
-        F.count_if(is_orphan).alias("orphan_facts"),
-    )
+    ]

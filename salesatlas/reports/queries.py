@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesatlas.geography.hierarchy import hierarchy_from_csv
 from salesatlas.reports import best_sellers as view
-from salesatlas.reports import customers, products, revenue
-from salesatlas.schema import CHANGES, CITIES, CUSTOMERS, HIERARCHY_FILES, LINES, ORDERS, PRODUCTS
+from salesatlas.reports import customers, products, revenue, stored
+from salesatlas.schema import (
+    CHANGES,
+    CITIES,
+    CITY_PARISHES,
+    CUSTOMERS,
+    HIERARCHY_FILES,
+    LINES,
+    ORDERS,
+    PRODUCTS,
+)
+from salesatlas.session import run_together
 from salesatlas.sources.tables import (
     LOCATED_SALES_TABLES,
     SALES_TABLES,
@@ -19,7 +30,10 @@ from salesatlas.sources.tables import (
     open_tables,
 )
 from salesatlas.storage.store import Store
-from salesatlas.warehouse.load import unstored_star
+from salesatlas.warehouse.dimensions import CITY_PLACEMENTS, fill_location_areas
+from salesatlas.warehouse.facts import Rule
+from salesatlas.warehouse.legacy import build_legacy_star
+from salesatlas.warehouse.load import load_warehouse
 from salesatlas.warehouse.sales import (
     AMOUNT,
     UNITS,
@@ -28,7 +42,7 @@ from salesatlas.warehouse.sales import (
     order_totals,
     sales_lines,
 )
-from salesatlas.warehouse.star import star_join
+from salesatlas.warehouse.star import Star, star_join
 
 CITIES_ASKED = ("puerto almirén", "Ciudad Ausente")
 DAYS_ASKED = (
@@ -40,25 +54,38 @@ DAYS_ASKED = (
 
 def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product that sold most units on each day in each category, province and city."""
-    return view.create_best_sellers_view(unstored_star(_located(spark, data_dir)))
+    star = load_warehouse(Store.scratch(spark), _located(spark, data_dir), process=None).star
+    return view.create_best_sellers_view(star)
 
 
 def best_sellers_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the best sellers, refresh them after the change feed, and list what changed."""
     store, sources = Store.scratch(spark), _located(spark, data_dir)
-    before, after = (
-        view.materialize_view(store, view.best_sellers(unstored_star(state)))
-        for state in (sources, sources.after(open_table(spark, data_dir, CHANGES)))
-    )
+
+    def refreshed(state: Sources) -> DataFrame:
+        star = load_warehouse(store, state, Rule.MIRROR, process=None).star
+        return view.materialize_view(store, view.best_sellers(star))
+
+    before = refreshed(sources)
+    after = refreshed(sources.after(open_table(spark, data_dir, CHANGES)))
     return view.changed_winners(before, after)
 
 
 def best_seller_on_day(
     spark: SparkSession, data_dir: str, questions: Sequence[tuple[date, str, str]] = DAYS_ASKED
 ) -> DataFrame:
-    """The best seller for each day, category and city asked about."""
-    sales = located_sales(_located(spark, data_dir))
-    return view.best_seller_on(view.best_sellers_of_sales(sales), questions)
+    """The view's best seller for each day, category and city asked about."""
+    return view.best_seller_on(best_sellers(spark, data_dir), questions)
+
+
+def stored_warehouse_reports(
+    spark: SparkSession, data_dir: str, questions: Sequence[tuple[date, str, str]] = DAYS_ASKED
+) -> DataFrame:
+    """Load a warehouse before and after the change feed, then report from its location alone."""
+    store, sources = Store.scratch(spark), Sources.open(spark, data_dir)
+    load_warehouse(store, sources)
+    load_warehouse(store, sources.after(open_table(spark, data_dir, CHANGES)))
+    return stored.standard_reports(stored.open_warehouse(spark, store.root), questions)
 
 
 def best_seller_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +122,9 @@ def best_seller_every_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_ranking(spark: SparkSession, data_dir: str, month: int = 1) -> DataFrame:
-    """All product descriptions ranked by units sold in one calendar month, across all years."""
-    return products.month_ranking(sales_lines(_unlocated(spark, data_dir)), month)
+    """All product descriptions ranked by units sold in one month of any year, from the earlier star."""
+    star = build_legacy_star(Store.scratch(spark), _unlocated(spark, data_dir))
+    return products.month_ranking(star.sales(), month)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +170,21 @@ def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_canton(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units and net sales per canton, for the cities whose name places them in one."""
-    hierarchy = hierarchy_from_csv(open_table(spark, data_dir, HIERARCHY_FILES))
-    star = unstored_star(_located(spark, data_dir), hierarchy)
-    sales = star_join(star, "provincia", "cantonid", "canton", UNITS, AMOUNT)
+    """Units and net sales per canton, from a stored star whose locations have been given theirs.
+
+    `placement` says how the cities were placed or why not, and is 'no_city' for sales without one.
+    """
+    store, sources = Store.scratch(spark), _located(spark, data_dir)
+    files, city_parishes = open_tables(spark, data_dir, HIERARCHY_FILES, CITY_PARISHES)
+    hierarchy, _ = run_together(
+        spark, lambda: hierarchy_from_csv(files), lambda: load_warehouse(store, sources)
+    )
+    with store.edit() as draft:
+        fill_location_areas(draft, sources.cities, hierarchy, city_parishes)
+    star = Star.read(store.snapshot())
+    locations = star.location.join(draft.read(CITY_PLACEMENTS), "ciudadid", "left")
+    star = replace(star, location=locations.fillna({"placement": "no_city"}))
+    sales = star_join(star, "provincia", "cantonid", "canton", "placement", UNITS, AMOUNT)
     return revenue.sales_by_canton(sales)
 
 

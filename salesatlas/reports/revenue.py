@@ -20,16 +20,21 @@ from salesatlas.storage.scratch import observed, pin
 from salesatlas.warehouse.sales import AMOUNT, UNITS, sales_measures
 
 
+def province_totals(sales: DataFrame) -> DataFrame:
+    """Net sales under each province name."""
+    return sales.groupBy("provincia").agg(F.sum(AMOUNT).alias("total_ventas"))
+
+
 def sales_by_province(sales: DataFrame) -> DataFrame:
-    """Net sales under each province name, ranked from the largest."""
-    totals = sales.groupBy("provincia").agg(F.sum(AMOUNT).alias("total_ventas"))
-    ranked = number_rows(totals, largest_first("total_ventas", "provincia"), "rank_no")
+    """`province_totals`, ranked from the largest."""
+    order = largest_first("total_ventas", "provincia")
+    ranked = number_rows(province_totals(sales), order, "rank_no")
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
 def sales_by_canton(sales: DataFrame) -> DataFrame:
-    """Units and net sales per province and canton. A null canton holds the cities without one."""
-    totals = sales.groupBy("provincia", "cantonid", "canton").agg(*sales_measures())
+    """Units and net sales per province, canton and the `placement` that led there, or didn't."""
+    totals = sales.groupBy("provincia", "cantonid", "canton", "placement").agg(*sales_measures())
     return totals.withColumnsRenamed({UNITS: "units", AMOUNT: "amount"})
 
 

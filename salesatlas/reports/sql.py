@@ -1,6 +1,6 @@
 """What the reports return, stated in DuckDB SQL."""
 
-from salesatlas.warehouse.sql import BOTH_STATES, SALES
+from salesatlas.warehouse.sql import ACCUMULATED_FACTS, BOTH_STATES, SALES
 
 
 def winners(sales: str, category: str = "categoria") -> str:
@@ -19,6 +19,24 @@ def winners(sales: str, category: str = "categoria") -> str:
 )"""
 
 
+def _answers(sales: str) -> str:
+    """A subquery for the best seller among some sales on each day and in each place asked about."""
+    return f"""(
+    SELECT call_no, if(fecha IS NULL, 'N/A', w.producto) AS producto,
+           if(fecha IS NULL, 0, w.total_vendido) AS total_vendido
+    FROM (
+        VALUES (1, DATE '2024-09-06', 'papelería', 'puerto almirén'),
+               (2, DATE '2023-09-08', 'despensa', 'desconocida'),
+               (3, DATE '2024-05-01', 'papelería', 'puerto almirén')
+    ) calls(call_no, asked_day, asked_category, asked_city)
+    LEFT JOIN {winners(sales)} w
+      ON fecha = asked_day AND lower(categoria) = asked_category AND lower(ciudad) = asked_city
+    QUALIFY row_number() OVER (
+        PARTITION BY call_no ORDER BY w.total_vendido DESC NULLS LAST, w.producto NULLS LAST
+    ) = 1
+)"""
+
+
 BEST_SELLERS = f"""
 WITH {SALES}
 SELECT fecha, CAST(year(fecha) AS INT) AS anio, CAST(month(fecha) AS INT) AS mes,
@@ -46,20 +64,23 @@ HAVING count(*) = 1
     OR old_producto IS DISTINCT FROM new_producto OR old_total IS DISTINCT FROM new_total
 """
 
-BEST_SELLER_ON_DAY = f"""
-WITH {SALES},
-calls(call_no, asked_day, asked_category, asked_city) AS (
-    VALUES (1, DATE '2024-09-06', 'papelería', 'puerto almirén'),
-           (2, DATE '2023-09-08', 'despensa', 'desconocida'),
-           (3, DATE '2024-05-01', 'papelería', 'puerto almirén')
+BEST_SELLER_ON_DAY = f"WITH {SALES} FROM {_answers('sales')}"
+
+REPORTS_AFTER_RELOAD = f"""
+WITH {BOTH_STATES},
+stored AS (
+    SELECT fecha, f.categoria, p.descripcion, cantidadvendida AS cantidad, montototal,
+           if(ciudadid IS NULL, 'DESCONOCIDA', nullif(trim(c.provincia, ' '), '')) AS provincia,
+           if(ciudadid IS NULL, 'DESCONOCIDA', c.nombre) AS ciudad
+    FROM ({ACCUMULATED_FACTS}) f
+    JOIN later_productos p USING (productoid)
+    LEFT JOIN later_ciudad c USING (ciudadid)
 )
-SELECT call_no, if(fecha IS NULL, 'N/A', w.producto) AS producto,
-       if(fecha IS NULL, 0, w.total_vendido) AS total_vendido
-FROM calls LEFT JOIN {winners("sales")} w
-  ON fecha = asked_day AND lower(categoria) = asked_category AND lower(ciudad) = asked_city
-QUALIFY row_number() OVER (
-    PARTITION BY call_no ORDER BY w.total_vendido DESC NULLS LAST, w.producto NULLS LAST
-) = 1
+SELECT 'view' AS report, CAST(NULL AS INT) AS call_no, * FROM {winners("stored")}
+UNION ALL BY NAME
+SELECT 'province' AS report, provincia, sum(montototal) AS total_ventas FROM stored GROUP BY provincia
+UNION ALL BY NAME
+SELECT 'lookup' AS report, * FROM {_answers("stored")}
 """
 
 WINNING_STREAKS = f"""

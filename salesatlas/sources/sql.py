@@ -3,14 +3,19 @@
 from salesatlas.schema import CHANGEABLE, Table
 
 
-def _later_table(table: Table) -> str:
+def changed_tables(prefix: str, condition: str = "true") -> str:
+    """Defines each changeable table, under a prefix, after the changes that meet a condition."""
+    return ",".join(_changed_table(table, prefix, condition) for table in CHANGEABLE)
+
+
+def _changed_table(table: Table, prefix: str, condition: str) -> str:
     columns = ", ".join(table.columns)
     return f"""
-later_{table.name} AS (
+{prefix}{table.name} AS (
     SELECT {columns}
     FROM (
         SELECT {columns}, cambioid FROM cambios
-        WHERE tabla = '{table.name}' AND {table.key} IS NOT NULL
+        WHERE tabla = '{table.name}' AND {table.key} IS NOT NULL AND {condition}
         UNION ALL
         SELECT {columns}, NULL FROM {table.name}
     )
@@ -19,4 +24,4 @@ later_{table.name} AS (
 
 
 # Defines later_clientes, later_productos, later_ordenes, later_detalle_ordenes and later_ciudad.
-LATER_TABLES = ",".join(map(_later_table, CHANGEABLE))
+LATER_TABLES = changed_tables("later_")

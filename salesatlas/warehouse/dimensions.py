@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesatlas.functions.dates import calendar_parts
 from salesatlas.functions.text import category_label, category_name, clean_text
 from salesatlas.geography.hierarchy import Hierarchy
-from salesatlas.geography.matching import link_parishes, match_by_name
+from salesatlas.geography.matching import match_by_name, place_cities
 from salesatlas.schema import (
     DIM_CATEGORY,
     DIM_LOCATION,
@@ -16,13 +16,19 @@ from salesatlas.schema import (
     DIM_TIME,
     UNKNOWN_LOCATION_KEY,
     UNKNOWN_PLACE,
+    Table,
+    key,
+    text,
 )
 from salesatlas.session import literal_rows, run_together
 from salesatlas.sources.tables import Sources
+from salesatlas.storage.scratch import stage
 from salesatlas.storage.store import Draft
 from salesatlas.storage.upsert import merge_insert, merge_into
 from salesatlas.warehouse.sales import dated_orders
 
+CITY_PLACEMENTS = Table("city_placements", (key("ciudadid"), text("placement", required=True)))
+
 
 def order_days(orders: DataFrame) -> DataFrame:
     """Each day on which some order was placed, with its calendar attributes."""
@@ -71,16 +77,13 @@ def load_dim_product(draft: Draft, products: DataFrame, partial: bool = False) -
     return merge_into(draft, DIM_PRODUCT, members, on=["productoid"], among=among)
 
 
-def ensure_unknown_member(draft: Draft, members: DataFrame) -> DataFrame:
-    """The members of a first load, plus the location of sales that have no city."""
-    if draft.has_rows(DIM_LOCATION):
-        return members
-    unknown = literal_rows(
-        draft.spark,
-        [(UNKNOWN_LOCATION_KEY, UNKNOWN_PLACE, UNKNOWN_PLACE)],
-        "ubicacionid bigint, provincia string, ciudad string",
-    )
-    return members.unionByName(unknown, allowMissingColumns=True)
+def ensure_unknown_member(draft: Draft) -> None:
+    """Add the location of sales that have no city, unless its key is stored."""
+    stored = draft.read(DIM_LOCATION).where(F.col(DIM_LOCATION.key) == UNKNOWN_LOCATION_KEY)
+    if stored.isEmpty():
+        unknown = [(UNKNOWN_LOCATION_KEY, UNKNOWN_PLACE, UNKNOWN_PLACE)]
+        columns = "ubicacionid bigint, provincia string, ciudad string"
+        draft.append(DIM_LOCATION, literal_rows(draft.spark, unknown, columns))
 
 
 def load_dim_location(draft: Draft, cities: DataFrame, provinces: DataFrame | None) -> None:
@@ -90,14 +93,23 @@ def load_dim_location(draft: Draft, cities: DataFrame, provinces: DataFrame | No
     )
     if provinces is not None:
         members = match_by_name(members, provinces)
-    merge_into(draft, DIM_LOCATION, ensure_unknown_member(draft, members), on=["ciudadid"])
+    merge_into(draft, DIM_LOCATION, members, on=["ciudadid"])
+    ensure_unknown_member(draft)
+
 
+def fill_location_areas(
+    draft: Draft, cities: DataFrame, hierarchy: Hierarchy, city_parishes: DataFrame | None = None
+) -> None:
+    """Set the canton and parish of the cities' locations, by the rules of `place_cities`.
 
-def fill_location_areas(draft: Draft, cities: DataFrame, hierarchy: Hierarchy) -> None:
-    """Set the canton and parish of the cities' locations, where a city's name settles them."""
-    areas = ("cantonid", "canton", "parroquiaid", "parroquia")
-    links = link_parishes(cities, hierarchy).select("ciudadid", *areas)
-    merge_into(draft, DIM_LOCATION, links, on=["ciudadid"])
+    Later loads leave them alone. The table `city_placements` says how each city was placed.
+    """
+    placed = stage(place_cities(cities, hierarchy, city_parishes))
+    run_together(
+        draft.spark,
+        lambda: merge_into(draft, DIM_LOCATION, placed.drop("placement"), on=["ciudadid"]),
+        lambda: merge_into(draft, CITY_PLACEMENTS, CITY_PLACEMENTS.conform(placed), ["ciudadid"]),
+    )
 
 
 def load_dimensions(draft: Draft, sources: Sources, partial: bool = False) -> None:

@@ -9,23 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.functions.dates import wall_clock
-from salesatlas.geography.hierarchy import Hierarchy
+from salesatlas.operators.joins import named_by
+from salesatlas.operators.key_sets import KeySet
 from salesatlas.operators.merge import INSERTED, OUTCOME, UNCHANGED
-from salesatlas.schema import CONTROL, FACT_SALES
+from salesatlas.schema import CONTROL, DIM_PRODUCT, FACT_SALES, ORDERS, PRODUCTS
 from salesatlas.session import run_together
 from salesatlas.sources.tables import Sources
-from salesatlas.storage.store import Store
+from salesatlas.storage.scratch import stage
+from salesatlas.storage.store import Draft, Store
 from salesatlas.warehouse.control import SALES_PROCESS, last_run, mark_run
-from salesatlas.warehouse.dimensions import (
-    fill_location_areas,
-    load_dim_category,
-    load_dim_location,
-    load_dim_time,
-    load_dimensions,
-    product_members,
-)
-from salesatlas.warehouse.facts import Rule, derive_facts, keyed_sales, load_fact_sales
-from salesatlas.warehouse.sales import dated_orders
+from salesatlas.warehouse.dimensions import load_dimensions
+from salesatlas.warehouse.facts import Rule, derive_facts, load_fact_sales
 from salesatlas.warehouse.star import Star
 
 
@@ -41,11 +35,24 @@ class Load:
     audit: Star
 
 
-def load_warehouse(store: Store, sources: Sources, rule: Rule = Rule.ACCUMULATE) -> Load:
-    """Merge the dimensions, then the facts, of all sources. Repeating it changes nothing."""
+def load_warehouse(
+    store: Store,
+    sources: Sources,
+    rule: Rule = Rule.ACCUMULATE,
+    process: str | None = SALES_PROCESS,
+    at: datetime | None = None,
+) -> Load:
+    """Merge the dimensions, then the facts, of all sources. Repeating it changes nothing.
+
+    Unless `process` is None, `record_run` sets its mark, from which incremental loads go on.
+    """
     with store.edit() as draft:
         highest_before = draft.highest_key(FACT_SALES)
-        load_dimensions(draft, sources)
+        run_together(
+            store.spark,
+            lambda: load_dimensions(draft, sources),
+            lambda: process and record_run(draft, process, sources.orders, at),
+        )
         differences = load_fact_sales(draft, sources, rule)
     star = Star.read(draft)
     return Load(star, replace(star, facts=_audited(star.facts, differences, highest_before)))
@@ -57,40 +64,76 @@ def load_incremental(
     process: str = SALES_PROCESS,
     lookback: timedelta = timedelta(0),
     rule: Rule = Rule.ACCUMULATE,
+    at: datetime | None = None,
 ) -> Load:
     """Merge only the orders dated after the process's mark in the store's control table.
 
-    Without a mark, all dated orders are merged. The mark then moves up to the latest order date
-    loaded, in the same publication, so a failed run leaves it alone. Orders that are entered with
-    an earlier date are missed unless `lookback` reaches them; reading one twice does no harm.
+    Without a mark, all dated orders are merged. `record_run` then moves the mark, in the same
+    publication, so a failed run leaves it alone. Orders that are entered with an earlier date are
+    missed unless `lookback` reaches them; reading one twice does no harm.
+
+    Lines and facts are read only in the key ranges of these orders, and only the products that
+    they sell or that are new are merged.
     """
     with store.edit() as draft:
         highest_before = draft.highest_key(FACT_SALES)
         mark = last_run(draft.read(CONTROL), process)
-        orders, in_reach = sources.orders, F.lit(True)
+        is_recent, in_reach = F.col("fechaorden").isNotNull(), F.lit(True)
         if mark is not None:
             since = mark - lookback
-            orders = orders.where(F.col("fechaorden") > wall_clock(since))
+            is_recent = F.col("fechaorden") > wall_clock(since)
             if rule is Rule.ACCUMULATE:
                 # A match has the same day, so earlier months need not be read.
                 in_reach = F.col("anio") * 12 + F.col("mes") >= since.year * 12 + since.month
-        latest, lowest_key = orders.agg(F.max("fechaorden"), F.min("ordenid")).first()
+        orders = stage(sources.orders.where(is_recent))
+        keys = KeySet(orders, ORDERS.key)
 
         def of_these_orders(facts: DataFrame) -> DataFrame:
-            return facts.where(in_reach).join(dated_orders(orders), "pedidoid", "left_semi")
+            return keys.pick(facts.where(in_reach), "pedidoid")
 
-        # Recent orders have high keys, so this bound lets the scan skip most files of lines.
-        lines = sources.lines.where(F.col("ordenid") >= F.lit(lowest_key))
-        recent = sources.replacing(orders=orders, lines=lines)
-        load_dimensions(draft, recent)
+        lines, _ = run_together(
+            store.spark,
+            lambda: stage(keys.pick(sources.lines, ORDERS.key)),
+            lambda: record_run(draft, process, orders, at),
+        )
+        products = stage(_sold_or_new(sources.products, lines, draft.read(DIM_PRODUCT)))
+        recent = sources.replacing(orders=orders, lines=lines, products=products)
+        load_dimensions(draft, recent, partial=True)
         differences = load_fact_sales(draft, recent, rule, of_these_orders(draft.read(FACT_SALES)))
-        if latest is not None and (mark is None or latest > mark):
-            mark_run(draft, process, latest)
     star = Star.read(draft)
     audited = _audited(of_these_orders(star.facts), differences, highest_before)
     return Load(star, replace(star, facts=audited))
 
 
+def load_scheduled(
+    store: Store,
+    sources: Sources,
+    process: str = SALES_PROCESS,
+    lookback: timedelta = timedelta(0),
+    rule: Rule = Rule.ACCUMULATE,
+    at: datetime | None = None,
+) -> Load:
+    """One run of a recurring load: in full if the process has no mark, and else incremental.
+
+    Success sets the mark to the time of the run, by default now, whatever the orders' dates are.
+    """
+    at = at or store.spark.range(1).select(F.localtimestamp()).first()[0]
+    stored = store.snapshot()
+    if stored.has(CONTROL) and last_run(stored.read(CONTROL), process):
+        return load_incremental(store, sources, process, lookback, rule, at)
+    return load_warehouse(store, sources, rule, process, at)
+
+
+def record_run(draft: Draft, process: str, orders: DataFrame, at: datetime | None = None) -> None:
+    """Set a process's mark to `at`, or else move it up to the latest date of the orders loaded."""
+    if at is None:
+        at = orders.agg(F.max("fechaorden")).first()[0]
+        mark = last_run(draft.read(CONTROL), process)
+        if at is None or (mark is not None and at <= mark):
+            return
+    mark_run(draft, process, at)
+
+
 def rewrite_month(store: Store, sources: Sources, year: int, month: int) -> Star:
     """Write one month of facts afresh, under new keys. No other month's files are touched."""
     start = wall_clock(datetime(year, month, 1))
@@ -103,25 +146,9 @@ def rewrite_month(store: Store, sources: Sources, year: int, month: int) -> Star
     return Star.read(draft)
 
 
-def unstored_star(sources: Sources, hierarchy: Hierarchy | None = None) -> Star:
-    """A star for a one-off question, which saves writing the tables that grow with the business.
-
-    Days, categories and locations get their keys in scratch space. Products and facts are derived
-    when read; there is one fact per sale, and it already has its product's description. With a
-    `hierarchy`, locations also get their canton and parish.
-    """
-    with Store.scratch(sources.lines.sparkSession).edit() as draft:
-        run_together(
-            draft.spark,
-            lambda: load_dim_time(draft, sources.orders),
-            lambda: load_dim_category(draft, sources.products),
-            lambda: load_dim_location(draft, sources.cities, sources.provinces),
-        )
-        if hierarchy:
-            fill_location_areas(draft, sources.cities, hierarchy)
-    star = Star.read(draft)
-    products = product_members(sources.products, star.category)
-    return replace(star, facts=keyed_sales(sources, draft), product=products)
+def _sold_or_new(products: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    new = products.select(PRODUCTS.key).join(stored, PRODUCTS.key, "left_anti")
+    return named_by(products, new.union(lines.select(PRODUCTS.key)), PRODUCTS.key)
 
 
 def _audited(facts: DataFrame, differences: DataFrame, highest_before: int) -> DataFrame:

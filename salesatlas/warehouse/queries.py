@@ -97,7 +97,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, marks = open_tables(spark, data_dir, CHANGES, CONTROL)
     with store.edit() as draft:
         draft.replace(CONTROL, marks)
-    load_warehouse(store, sources)
+    load_warehouse(store, sources, process=None)
     audit = load_incremental(store, sources.after(changes)).audit
     merged = star_join(audit, *FACT_VALUES, OUTCOME).where(F.col(OUTCOME) != KEPT)
     return merged.replace(UNCHANGED, UPDATED, subset=[OUTCOME])

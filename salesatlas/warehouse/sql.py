@@ -4,7 +4,8 @@ from salesatlas.schema import CHANGEABLE, Table
 from salesatlas.sources.sql import LATER_TABLES
 
 
-def _sales_and_facts(state: str) -> str:
+def sales_and_facts(state: str) -> str:
+    """Defines named_products, placed_orders, sales and facts, over and under a table prefix."""
     return f"""
 {state}named_products AS (
     SELECT productoid, descripcion, preciounit, upper(category) AS categoria,
@@ -40,10 +41,9 @@ def _sales_and_facts(state: str) -> str:
 )"""
 
 
-# Defines named_products, placed_orders, sales and facts.
-SALES = _sales_and_facts("")
+SALES = sales_and_facts("")
 # The same, and their counterparts with the prefix later_ for the state after the change feed.
-BOTH_STATES = f"{SALES},{LATER_TABLES},{_sales_and_facts('later_')}"
+BOTH_STATES = f"{SALES},{LATER_TABLES},{sales_and_facts('later_')}"
 
 FACT_COLUMNS = "pedidoid, productoid, fecha, ciudadid, cantidadvendida, montototal"
 

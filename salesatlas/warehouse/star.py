@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesatlas.schema import DIM_CATEGORY, DIM_LOCATION, DIM_PRODUCT, DIM_TIME, FACT_SALES
+from salesatlas.schema import DIM_CATEGORY, DIM_LOCATION, DIM_PRODUCT, DIM_TIME, FACT_SALES, Table
 from salesatlas.storage.store import Snapshot
 from salesatlas.warehouse.sales import AMOUNT, UNITS
 
 # A fact as the business knows it, without surrogate keys.
 FACT_VALUES = ("pedidoid", "productoid", "fecha", "ciudadid", UNITS, AMOUNT)
 
+_TABLES = (FACT_SALES, DIM_TIME, DIM_CATEGORY, DIM_PRODUCT, DIM_LOCATION)
+
 
 @dataclass(frozen=True)
 class Star:
@@ -25,8 +27,11 @@ class Star:
 
     @classmethod
     def read(cls, snapshot: Snapshot) -> Star:
-        tables = (FACT_SALES, DIM_TIME, DIM_CATEGORY, DIM_PRODUCT, DIM_LOCATION)
-        return cls(*map(snapshot.read, tables))
+        snapshot.require(*_TABLES)
+        return cls(*map(snapshot.read, _TABLES))
+
+    def tables(self) -> dict[Table, DataFrame]:
+        return dict(zip(_TABLES, vars(self).values()))
 
 
 def star_join(star: Star, *columns: str) -> DataFrame:

@@ -127,6 +127,7 @@ TABLES = {
         (16, "Este", "Sola", D("0"), D("1")),
         (17, "Oeste", "Sola", D("0"), D("-1")),
     ],
+    schema.CITY_PARISHES: [(0, "4"), (3, "99"), (5, None), (8, " 5\t"), (9, "0101"), (404, "1")],
     CUSTOMERS: [
         (1, "Ana", "Uno", "ana@example.test", "111", 0),
         (2, None, "Dos", " ANA@example.test", "222", 2),

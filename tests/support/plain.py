@@ -154,6 +154,53 @@ def parish_candidates(data_dir):
     }
 
 
+def placements(data_dir):
+    """For each city's key, how it is placed and in which canton, if any."""
+    chains = branches(keyed_areas(csv_areas(data_dir)))
+    cantons = {chain[level].code: chain[1] for level in (1, 2) for chain in chains if chain[level:]}
+    codes = {city: strip(code or "") for city, code in in_order(data_dir, "ciudad_parroquia")}
+
+    def place(city, candidates):
+        if codes.get(city) in cantons:
+            return "listed", cantons[codes[city]]
+        if len(candidates) == 1:
+            return "named", candidates[0][0]
+        return "ambiguous" if candidates else "unmatched", None
+
+    return {city: place(city, found) for city, found in parish_candidates(data_dir).items()}
+
+
+def repaired(name):
+    try:
+        return name.encode("latin-1").decode()
+    except UnicodeError:
+        return name
+
+
+def province_holdings(data_dir):
+    """What a build from CSV files leaves in each province, without the sales to drawn cities."""
+    areas = {}
+    for chain in branches(keyed_areas(csv_areas(data_dir))):
+        areas.setdefault(chain[0], set()).update(chain)
+    keys = {repaired(area.name).upper(): area.key for area in sorted(areas, reverse=True)}
+    homes = {
+        city: keys.get((province or "").strip(" ").upper())
+        for city, _, province, *_ in in_order(data_dir, "ciudad")
+    }
+    locations, amounts = Counter([None, *homes.values()]), Counter()
+    given = f"""
+        WITH {SALES} SELECT ciudadid, coalesce(sum(net), 0) FROM sales
+        WHERE clienteid NOT IN (SELECT clienteid FROM clientes WHERE ciudadid IS NULL) GROUP BY 1"""
+    for city, amount in sql_rows(data_dir, given):
+        amounts[homes.get(city)] += amount
+    rows = [(None, None, None, 0, 0, locations[None], 0, amounts[None])]
+    for (_, key, _, code, name), held in areas.items():
+        below = [sum(area.level == level for area in held) for level in LEVELS[1:]]
+        changed = sum(repaired(area.name) != area.name for area in held)
+        rows.append((key, code, repaired(name), *below, locations[key], changed, amounts[key]))
+    return rows
+
+
 def collisions(edition, areas):
     rows = []
     for (level, code), count in Counter(area[:2] for area in areas if area.code).items():

@@ -1,19 +1,22 @@
 """What the plans must keep doing for large and skewed tables."""
 
 import re
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesatlas.operators.joins import look_up, named_by
-from salesatlas.reports import best_sellers, queries
-from salesatlas.schema import LINES, ORDERS, PRODUCTS
+from salesatlas.operators.key_sets import KeySet
+from salesatlas.reports import queries
+from salesatlas.schema import LINES, ORDERS, PRODUCTS, STAR
 from salesatlas.sources.tables import Sources
+from salesatlas.warehouse.control import SALES_PROCESS, mark_run
 from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.facts import derive_facts
-from salesatlas.warehouse.load import load_warehouse
-from tests.support.frames import final_plan, settings
+from salesatlas.warehouse.load import load_incremental
+from tests.support.frames import assert_rows, final_plan, settings
 
 # Lets a few thousand rows count as a partition that is worth splitting.
 SKEW_AT_SMALL_SIZES = {
@@ -40,6 +43,10 @@ def busiest_tasks_share(frame):
     return max(sizes) / sum(sizes)
 
 
+def tables_read(frame):
+    return {Path(path.partition("/write=")[0]).name for path in frame.inputFiles()}
+
+
 def test_a_hot_key_is_split_even_against_a_grouped_side(skewed):
     totals = skewed.groupBy("key").count()
     assert busiest_tasks_share(skewed.join(totals, "key")) > 0.33
@@ -65,14 +72,63 @@ def test_facts_of_a_hot_order_product_and_customer_are_spread(spark, store, awkw
 
 
 def test_the_view_reads_no_prices_and_drops_losers_before_the_shuffle(spark, awkward_dir):
-    plan = final_plan(queries.best_sellers(spark, awkward_dir))
+    view = queries.best_sellers(spark, awkward_dir)
+    plan = final_plan(view)
     assert "preciounit" not in plan and "descuento" not in plan
+    assert {stored.name for stored in STAR} == tables_read(view)
     assert "row_number(), 1, Partial" in plan
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
-def test_a_question_about_one_day_reads_one_month_of_facts(spark, store, awkward_dir):
-    view = best_sellers.best_sellers(load_warehouse(store, Sources.open(spark, awkward_dir)).star)
-    answer = best_sellers.best_seller_on(view, [(date(2024, 9, 6), "papelería", "puerto almirén")])
+def test_a_question_about_one_day_reads_one_month_of_facts(spark, awkward_dir):
+    question = (date(2024, 9, 6), "papelería", "puerto almirén")
+    answer = queries.best_seller_on_day(spark, awkward_dir, [question])
+    assert tables_read(answer) == {stored.name for stored in STAR}
     plan = final_plan(answer)
     assert re.search(r"PartitionFilters: \[[^]]*anio#\d+ = 2024[^]]*mes#\d+ = 9", plan)
+
+
+def test_months_are_ranked_from_the_earlier_star(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(queries.products, "month_ranking", lambda sales, month: sales)
+    ranked_from = tables_read(queries.month_ranking(spark, awkward_dir))
+    assert ranked_from == {"fact_ventas", "dim_tiempo", "dim_producto"}
+
+
+def test_key_ranges_are_few_and_leave_out_the_widest_gaps(spark):
+    ends = f"CASE id WHEN 0 THEN {-(2**63)} WHEN 1 THEN {2**63 - 1} WHEN 2 THEN NULL ELSE id END"
+    assert KeySet(spark.range(100).selectExpr(f"{ends} AS id"), "id").ranges == [
+        (-(2**63), -(2**63)),
+        (3, 99),
+        (2**63 - 1, 2**63 - 1),
+    ]
+    squares = KeySet(spark.range(300).selectExpr("id * id AS id"), "id")
+    assert len(squares.ranges) < 50
+    assert_rows(squares.pick(spark.range(100_000), "id"), [(n * n,) for n in range(300)])
+    assert KeySet(spark.range(0), "id").pick(spark.range(5), "id").isEmpty()
+
+
+def test_an_incremental_load_skips_old_lines_despite_a_redated_order(
+    spark, store, awkward_dir, tmp_path
+):
+    day = "if(id = 150 OR id >= 990, '2025-01-02', '2024-01-01')"
+    orders = spark.range(1000).selectExpr("id ordenid", "1 clienteid", f"{day} fechaorden")
+    lines = spark.range(3000, numPartitions=10).selectExpr(
+        "id detalleid", "id div 3 ordenid", "1 productoid", "1 cantidad"
+    )
+    LINES.conform(lines).write.parquet(str(tmp_path / "lines"))
+    # Files that the load should skip are damaged on purpose: only their footers stay readable.
+    for number, path in enumerate(sorted((tmp_path / "lines").glob("part-*"))):
+        if number not in (1, 9):
+            content = path.read_bytes()
+            footer = int.from_bytes(content[-8:-4], "little") + 8
+            path.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
+            path.with_name(f".{path.name}.crc").unlink()
+
+    sources = Sources.open(spark, awkward_dir).replacing(
+        orders=ORDERS.conform(orders), lines=spark.read.parquet(str(tmp_path / "lines"))
+    )
+    with store.edit() as draft:
+        mark_run(draft, SALES_PROCESS, datetime(2025, 1, 1))
+    facts = load_incremental(store, sources).star.facts
+    expected = [(order, 3) for order in (150, *range(990, 1000))]
+    assert_rows(facts.select("pedidoid", "cantidadvendida"), expected)

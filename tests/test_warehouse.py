@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from salesatlas.quality.warehouse import fact_health
 from salesatlas.schema import (
     CHANGEABLE,
     CHANGES,
@@ -23,9 +24,15 @@ from salesatlas.warehouse import queries, source_tables, sql
 from salesatlas.warehouse.control import SALES_PROCESS, last_run, mark_run
 from salesatlas.warehouse.dimensions import load_dim_product
 from salesatlas.warehouse.facts import Rule
-from salesatlas.warehouse.load import load_incremental, load_warehouse, rewrite_month
+from salesatlas.warehouse.load import (
+    load_incremental,
+    load_scheduled,
+    load_warehouse,
+    rewrite_month,
+)
 from salesatlas.warehouse.star import FACT_VALUES, star_join
-from tests.support.frames import assert_matches_sql, assert_rows, rows_of, table
+from tests.support.awkward import change
+from tests.support.frames import assert_matches_sql, assert_rows, rows_of, table, untouched_share
 
 STATED_IN_SQL = {
     queries.warehouse_reload: sql.ACCUMULATED_FACTS,
@@ -170,6 +177,40 @@ def test_the_mark_moves_only_after_success_and_lookback_catches_late_orders(spar
     assert store.snapshot().read(FACT_SALES).count() == 3
 
 
+def test_an_incremental_load_goes_on_from_a_full_one(store, sources):
+    load_warehouse(store, sources.replacing(orders=sources.orders.where("ordenid <> 9")))
+    assert last_run(store.snapshot().read(CONTROL), SALES_PROCESS) == datetime(2024, 12, 31)
+    audit = load_incremental(store, sources).audit
+    assert rows_of(audit.facts, "pedidoid", "outcome") == [(9, "inserted")]
+
+
+def test_scheduled_loads_are_marked_with_the_time_of_the_run(spark, store, sources):
+    load_scheduled(store, sources, at=datetime(2024, 10, 1))
+    assert last_run(store.snapshot().read(CONTROL), SALES_PROCESS) == datetime(2024, 10, 1)
+    audit = load_scheduled(store, sources).audit
+    assert_rows(audit.facts.select("pedidoid", "outcome"), [(8, "unchanged"), (9, "unchanged")])
+    now = spark.range(1).select(F.localtimestamp()).first()[0]
+    age = now - last_run(store.snapshot().read(CONTROL), SALES_PROCESS)
+    assert timedelta(0) <= age < timedelta(minutes=5)
+
+
+def test_a_location_dimension_that_lacks_the_unknown_member_gains_it(spark, store, sources):
+    with store.edit() as draft:
+        draft.replace(DIM_LOCATION, table(spark, DIM_LOCATION, [(7, None, None, None, 2)]))
+    star = load_warehouse(store, sources).star
+    assert fact_health(star).first().orphan_facts == 0
+    assert_rows(star.location.where("ubicacionid <= 7").select("ciudadid"), [(None,), (2,)])
+
+
+def test_one_changed_line_leaves_most_files_of_lines_alone(spark, store):
+    lines = spark.range(1000, numPartitions=10).selectExpr("id detalleid", "1 ordenid")
+    with store.edit() as before:
+        before.replace(LINES, lines)
+    source_tables.apply_source_changes(store, table(spark, CHANGES, [change(1, LINES, 512, 2)]))
+    assert untouched_share(before, store.snapshot(), LINES) == 0.9
+    assert_rows(store.snapshot().read(LINES).groupBy("ordenid").count(), [(1, 999), (2, 1)])
+
+
 def test_a_run_is_marked_now_unless_a_time_is_given(spark, store):
     with store.edit() as draft:
         mark_run(draft, "new")
