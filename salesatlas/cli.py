@@ -1,4 +1,4 @@
-"""The command line: build a warehouse, load it again, or run one query by name."""
+"""The command line: build a warehouse, load it again, ask it in SQL, or run one query by name."""
 
 from __future__ import annotations
 
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesatlas.plans.full_build import BuildInputs, build_warehouse
 from salesatlas.quality.warehouse import post_load_checks
+from salesatlas.reports.best_sellers import create_best_sellers_view
+from salesatlas.reports.stored import open_warehouse
 from salesatlas.session import build_session
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.store import Store
 from salesatlas.warehouse.facts import Rule
-from salesatlas.warehouse.load import load_incremental, load_warehouse
+from salesatlas.warehouse.load import load_incremental, load_scheduled, load_warehouse
 
 QUERY_PACKAGES = ("geography", "warehouse", "reports", "quality", "analytics", "models")
 
@@ -47,6 +49,9 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         admin_codes=options.admin_codes,
         hierarchy_dumps=options.hierarchy_dumps,
         dump_encoding=options.dump_encoding,
+        cities=options.cities,
+        hierarchy_csv=options.hierarchy_csv,
+        city_parishes=options.city_parishes,
     )
     report = build_warehouse(
         spark,
@@ -56,6 +61,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         skip_cities=options.skip_cities,
         skip_hierarchy=options.skip_hierarchy,
         keep_customer_cities=options.keep_customer_cities,
+        repair_names=options.repair_names,
+        fill_areas=options.fill_areas,
     )
     report.table_counts.show(truncate=False)
 
@@ -63,8 +70,9 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     store, sources = Store(spark, options.store), Sources.open(spark, options.tables)
     rule = Rule(options.rule)
-    if options.incremental:
-        load = load_incremental(store, sources, lookback=timedelta(options.lookback), rule=rule)
+    if options.incremental or options.scheduled:
+        continued = load_scheduled if options.scheduled else load_incremental
+        load = continued(store, sources, lookback=timedelta(options.lookback), rule=rule)
     else:
         load = load_warehouse(store, sources, rule)
     checks = post_load_checks(load.star, sources.orders).collect()
@@ -73,7 +81,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.tables)
+    _deliver(named_queries()[options.name](spark, options.tables), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    star = open_warehouse(spark, options.store)
+    for table, rows in star.tables().items():
+        rows.createOrReplaceTempView(table.name)
+    create_best_sellers_view(star)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -88,7 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, summary: str) -> Callable:
         arguments = commands.add_parser(name, help=summary, description=summary)
         arguments.set_defaults(run=run)
-        arguments.add_argument("--tables", required=True, help="folder of <table>.parquet sources")
+        if run is not _sql:
+            arguments.add_argument("--tables", required=True, help="folder of <table>.parquet files")
         return arguments.add_argument
 
     add = command("build", _build, "build geography and star from raw files")
@@ -98,6 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--admin-codes", help="file of province codes and names")
     add("--hierarchy-dumps", help="folder with provincias.sql, cantones.sql and parroquias.sql")
     add("--dump-encoding", default="UTF-8")
+    add("--cities", help="existing city catalog in Parquet, instead of a gazetteer")
+    add("--hierarchy-csv", help="folder of coded CSV files, instead of dumps")
+    add("--repair-names", action="store_true", help="restore garbled accents in the hierarchy")
+    add("--fill-areas", action="store_true", help="give locations their canton and parish")
+    add("--city-parishes", help="Parquet table of each city's parish code, for --fill-areas")
     add("--skip-cities", action="store_true", help="reuse the stored city catalog")
     add("--skip-hierarchy", action="store_true", help="reuse the stored hierarchy")
     add("--keep-customer-cities", action="store_true", help="draw a city only where none is given")
@@ -106,8 +131,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--store", required=True, help="folder of the warehouse")
     add("--rule", choices=[rule.value for rule in Rule], default=Rule.ACCUMULATE.value)
     add("--incremental", action="store_true", help="only orders dated after the last run")
+    add("--scheduled", action="store_true", help="in full at first, then from each run's time on")
     add("--lookback", type=int, default=0, help="days before the last run to read again")
 
+    add = command("sql", _sql, "ask a stored warehouse's five tables and its view in Spark SQL")
+    add("statement")
+    add("--store", required=True, help="folder of the warehouse")
+    add("--output", help="new folder for the whole result; without it the first rows are shown")
+
     add = command("query", _query, "run a report, check or analysis on the source tables")
     add("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     add("--output", help="new folder for the whole result; without it the first rows are shown")

@@ -8,20 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salesatlas.geography.cities import assign_cities
-from salesatlas.geography.hierarchy import LEVELS
+from salesatlas.geography.hierarchy import LEVELS, Hierarchy
 from salesatlas.operators.ranking import preview
 from salesatlas.plans.city_catalog import publish_city_catalog
-from salesatlas.plans.hierarchy import publish_hierarchy
+from salesatlas.plans.hierarchy import REPAIRED_NAMES, publish_hierarchy, publish_hierarchy_tables
 from salesatlas.quality.warehouse import table_counts
 from salesatlas.reports.best_sellers import create_best_sellers_view, materialize_view
-from salesatlas.schema import CITIES, PROVINCES, STAR, TRANSACTIONAL
+from salesatlas.schema import CITIES, CITY_PARISHES, PROVINCES, STAR, TRANSACTIONAL
 from salesatlas.session import run_together
-from salesatlas.sources.tables import Sources, table_path
+from salesatlas.sources.tables import Sources, scan_table, table_path
 from salesatlas.storage.files import MissingInputError, missing_paths
 from salesatlas.storage.store import Store
 from salesatlas.storage.upsert import load_if_empty
-from salesatlas.warehouse.dimensions import load_dimensions
+from salesatlas.warehouse.control import SALES_PROCESS
+from salesatlas.warehouse.dimensions import fill_location_areas, load_dimensions
 from salesatlas.warehouse.facts import Rule, load_fact_sales
+from salesatlas.warehouse.load import record_run
 from salesatlas.warehouse.source_tables import store_sources
 from salesatlas.warehouse.star import Star
 
@@ -32,13 +34,21 @@ BUILT_TABLES = (*TRANSACTIONAL, CITIES, *LEVELS, *STAR)
 
 @dataclass(frozen=True)
 class BuildInputs:
-    """Where the raw data lies. The paths of a skipped stage may be left out."""
+    """Where the raw data lies. The paths of a skipped stage may be left out.
+
+    Cities come from an existing Parquet catalog, `cities`, or else from a `gazetteer` and its
+    `admin_codes`. The hierarchy comes from coded CSV files or else from dumps. `city_parishes` is
+    an optional Parquet table of the parish in which each city lies.
+    """
 
     tables: str
     gazetteer: str | None = None
     admin_codes: str | None = None
     hierarchy_dumps: str | None = None
     dump_encoding: str = "UTF-8"
+    cities: str | None = None
+    hierarchy_csv: str | None = None
+    city_parishes: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,6 +69,8 @@ def build_warehouse(
     skip_cities: bool = False,
     skip_hierarchy: bool = False,
     keep_customer_cities: bool = False,
+    repair_names: bool = False,
+    fill_areas: bool = False,
     seed: int = 42,
 ) -> BuildReport:
     """Build all thirteen tables in the store at `output`, and publish the best-seller view there.
@@ -67,29 +79,41 @@ def build_warehouse(
     of it is taken from the store's last run. Any failure stops the build; running it again
     completes it, and leaves the same facts as a build from nothing.
 
-    Customers are given cities from the new catalog, since the keys that they came with belong to
-    another. With `keep_customer_cities`, only those without a city are.
+    Customers are given cities from a new catalog, since the keys that they came with belong to
+    another. With an existing one or `keep_customer_cities`, only those without a city are.
+    `repair_names` restores garbled accents in the hierarchy, and `fill_areas` gives locations their
+    canton and parish. The run is recorded, so that incremental loads can go on from it.
     """
     store = Store(spark, output)
     _require_inputs(store, inputs, skip_cities, skip_hierarchy)
     sources = Sources.open(spark, inputs.tables, TRANSACTIONAL)
-    customers = sources.customers if keep_customer_cities else sources.customers.drop(CITIES.key)
+    keeps_cities = keep_customer_cities or inputs.cities
+    customers = sources.customers if keeps_cities else sources.customers.drop(CITIES.key)
 
     if not skip_cities:
-        publish_city_catalog(store, inputs.gazetteer, inputs.admin_codes, country)
-    if not skip_hierarchy:
-        publish_hierarchy(store, inputs.hierarchy_dumps, inputs.dump_encoding)
+        _publish_cities(store, inputs, country)
+    if not skip_hierarchy and inputs.hierarchy_csv:
+        publish_hierarchy_tables(store, inputs.hierarchy_csv, repair_names)
+    elif not skip_hierarchy:
+        publish_hierarchy(store, inputs.hierarchy_dumps, inputs.dump_encoding, repair_names)
 
     with store.edit() as draft:
-        for level in LEVELS:
-            load_if_empty(draft, level, level.empty(spark))
+        for table in (*LEVELS, REPAIRED_NAMES):
+            load_if_empty(draft, table, table.empty(spark))
         cities = draft.read(CITIES)
         store_sources(draft, sources.replacing(customers=assign_cities(customers, cities, seed)))
 
         stored = Sources.of({table: draft.read(table) for table in TRANSACTIONAL})
         stored = stored.replacing(cities=cities, provinces=draft.read(PROVINCES))
         load_dimensions(draft, stored)
-        load_fact_sales(draft, stored, Rule.MIRROR)
+        if fill_areas:
+            listed = inputs.city_parishes and scan_table(spark, inputs.city_parishes, CITY_PARISHES)
+            fill_location_areas(draft, cities, Hierarchy.read(draft), listed)
+        run_together(
+            spark,
+            lambda: load_fact_sales(draft, stored, Rule.MIRROR),
+            lambda: record_run(draft, SALES_PROCESS, stored.orders),
+        )
 
     view = materialize_view(store, create_best_sellers_view(Star.read(draft)))
     samples = run_together(spark, preview(cities).collect, preview(view).collect)
@@ -99,6 +123,14 @@ def build_warehouse(
     return report
 
 
+def _publish_cities(store: Store, inputs: BuildInputs, country: str) -> None:
+    if inputs.cities:
+        with store.edit() as draft:
+            draft.replace(CITIES, scan_table(store.spark, inputs.cities, CITIES))
+    else:
+        publish_city_catalog(store, inputs.gazetteer, inputs.admin_codes, country)
+
+
 def _require_inputs(
     store: Store, inputs: BuildInputs, skip_cities: bool, skip_hierarchy: bool
 ) -> None:
@@ -106,12 +138,16 @@ def _require_inputs(
     reused = []
     if skip_cities:
         reused.append(CITIES)
+    elif inputs.cities:
+        paths["cities"] = inputs.cities
     else:
         paths |= {"gazetteer": inputs.gazetteer, "admin_codes": inputs.admin_codes}
     if skip_hierarchy:
         reused.extend(LEVELS)
     else:
-        paths["hierarchy_dumps"] = inputs.hierarchy_dumps
+        paths["hierarchy_csv or hierarchy_dumps"] = inputs.hierarchy_csv or inputs.hierarchy_dumps
+    if inputs.city_parishes:
+        paths["city_parishes"] = inputs.city_parishes
 
     earlier = store.snapshot()
     missing = [f"a path for {name}" for name, path in paths.items() if path is None]

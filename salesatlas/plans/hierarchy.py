@@ -24,6 +24,7 @@ from salesatlas.geography.hierarchy import (
     has_numeric_ids,
 )
 from salesatlas.plans.problems import CSV_PROBLEMS, DUMP_PROBLEMS, TUPLE_PROBLEMS, report_problems
+from salesatlas.schema import Table, key, text
 from salesatlas.session import run_together
 from salesatlas.sources.headed_csv import files_lacking_columns
 from salesatlas.sources.sql_dumps import dumps_without_values
@@ -31,13 +32,16 @@ from salesatlas.sources.text_files import scan_text_files
 from salesatlas.storage.exports import write_script
 from salesatlas.storage.files import MissingInputError
 from salesatlas.storage.scratch import observed, pin
-from salesatlas.storage.store import Draft, Store
+from salesatlas.storage.store import Draft, Store, Written
 
 log = logging.getLogger(__name__)
 
 HIERARCHY_CSV = "hierarchy_csv"
 HIERARCHY_SCRIPT = "hierarchy_sql"
 
+# Each area whose name was repaired while loading, with the name as it came.
+REPAIRED_NAMES = Table("repaired_names", (key("area_id"), text("nivel"), text("nombre")))
+
 LOADED = "ok"
 KEPT_EARLIER = "fallback"
 NOT_LOADED = "missing"
@@ -99,38 +103,34 @@ def publish_hierarchy_tables(
     """Replace the three stored tables from coded CSV files, and export their reload script.
 
     Files that lack a column are skipped and go to the table `csv_problems`. If that leaves a level
-    without rows, the stored tables stay as they are. `repair_names` restores garbled accents.
+    without rows, the stored tables stay as they are. `repair_names` restores garbled accents, and
+    lists the names that it changed in the table `repaired_names`.
     """
     files = scan_text_files(store.spark, csv_folder, ".csv", list(CSV_COLUMNS))
     skipped = files_lacking_columns(files, CSV_COLUMNS).selectExpr(
         "file_no", "file_name", "'missing_columns' AS problem", "missing AS detail"
     )
-    areas = csv_areas(files)
-    if repair_names:
-        areas = areas.withColumn("nombre", repair_mojibake("nombre"))
     with store.edit() as draft:
         keyed, _ = run_together(
             store.spark,
-            lambda: build_hierarchy_tables(areas),
+            lambda: build_hierarchy_tables(csv_areas(files)),
             lambda: report_problems(draft, CSV_PROBLEMS, skipped),
         )
         if keyed is None:
             log.warning("a level has no rows in %s; the stored hierarchy is left alone", csv_folder)
             status, written = KEPT_EARLIER if all(map(draft.has, LEVELS)) else NOT_LOADED, []
         else:
-            status = LOADED
-            _, *written = run_together(
-                store.spark,
-                lambda: write_script(hierarchy_script(keyed), draft.new_export(HIERARCHY_SCRIPT)),
-                *(partial(draft.replace, level, rows) for level, rows in keyed.tables().items()),
-            )
+            status, written = LOADED, _store_hierarchy(draft, keyed, repair_names)
     row_counts = {level.name: rows.count for level, rows in zip(LEVELS, written)}
     log.info("hierarchy load: %s %s", status, row_counts)
     return HierarchyLoad(status, row_counts, Hierarchy.read(draft))
 
 
 def publish_hierarchy(
-    store: Store, dump_folder: str | None = None, encoding: str = "UTF-8"
+    store: Store,
+    dump_folder: str | None = None,
+    encoding: str = "UTF-8",
+    repair_names: bool = False,
 ) -> HierarchyLoad:
     """Run both steps. Without `dump_folder`, start from the CSV files of the store's last run."""
     if dump_folder is not None:
@@ -138,4 +138,19 @@ def publish_hierarchy(
     csv_folder = store.snapshot().export(HIERARCHY_CSV)
     if csv_folder is None:
         raise MissingInputError([f"coded CSV files of an earlier run in {store.root}"])
-    return publish_hierarchy_tables(store, csv_folder)
+    return publish_hierarchy_tables(store, csv_folder, repair_names)
+
+
+def _store_hierarchy(draft: Draft, keyed: Hierarchy, repair_names: bool) -> list[Written]:
+    garbled = REPAIRED_NAMES.empty(draft.spark)
+    if repair_names:
+        repaired = repair_mojibake("nombre")
+        garbled = keyed.stacked().where(F.col("nombre") != repaired)
+        keyed = Hierarchy(*(rows.withColumn("nombre", repaired) for rows in keyed.tables().values()))
+    _, _, *written = run_together(
+        draft.spark,
+        lambda: write_script(hierarchy_script(keyed), draft.new_export(HIERARCHY_SCRIPT)),
+        lambda: draft.replace(REPAIRED_NAMES, garbled),
+        *(partial(draft.replace, level, rows) for level, rows in keyed.tables().items()),
+    )
+    return written

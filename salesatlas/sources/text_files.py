@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesatlas.functions.text import strip
+from salesatlas.session import literal_rows
 from salesatlas.storage.files import require_paths
 
 # The end of a path: an optional delivery number, the file's name and, if Spark wrote it as a
@@ -36,28 +39,50 @@ def tab_fields(line: Column | str) -> Column:
     return F.split(strip(line), "\t")
 
 
-def scan_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+def scan_files(
+    spark: SparkSession, folder: str, suffix: str, names: Collection[str] | None = None
+) -> DataFrame:
     """The files with a suffix in or under a folder, as `file_no`, `file_name` and `content`.
 
     Files of one name continue each other. Either they carry a delivery number, as in
     `0007_cantones.sql`, or they are the parts of a folder of that name that Spark wrote. A plain
-    `cantones.sql` has number 0. Files of no length are not listed.
+    `cantones.sql` has number 0. Number and name are a file's identity, so two files that share both
+    are an error. If `names` are given, other files are ignored.
     """
     require_paths(spark, folder)
     reader = spark.read.format("binaryFile")
     found = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").load(folder)
     delivery, name, part, chunk = (F.regexp_extract("path", _DELIVERY, n) for n in (1, 2, 3, 4))
     part_no = part.try_cast("bigint") * _CHUNKS_PER_PART + chunk.try_cast("bigint")
-    return found.select(
+    read = found.select(
         F.coalesce(part_no, delivery.try_cast("bigint"), F.lit(0)).alias("file_no"),
         name.alias("file_name"),
         "content",
-    )
+    ).where(F.lit(True) if names is None else F.col("file_name").isin(*names))
+
+    # Spark lists a file of no length but reads no row from it.
+    listed = _identities(found.inputFiles(), names)
+    listed = literal_rows(spark, listed, "file_no bigint, file_name string")
+    empty = listed.join(read, ["file_no", "file_name"], "left_anti")
+    return read.union(empty.withColumn("content", F.lit(b"")))
 
 
 def scan_text_files(
     spark: SparkSession, folder: str, suffix: str, names: Sequence[str], encoding: str = "UTF-8"
 ) -> DataFrame:
     """The files of `scan_files` that have one of some names, with `file_text` for content."""
-    named = scan_files(spark, folder, suffix).where(F.col("file_name").isin(*names))
+    named = scan_files(spark, folder, suffix, names)
     return named.select("file_no", "file_name", F.decode("content", encoding).alias("file_text"))
+
+
+def _identities(locations: Sequence[str], names: Collection[str] | None) -> list[tuple[int, str]]:
+    identities, holders = [], {}
+    for path in sorted(map(unquote, locations)):
+        delivery, name, part, chunk = re.search(_DELIVERY, path, re.ASCII).groups()
+        if names is None or name in names:
+            number = int(part) * _CHUNKS_PER_PART + int(chunk) if part else int(delivery or 0)
+            holder = holders.setdefault((number, name.rpartition(".")[0]), path)
+            if holder != path:
+                raise ValueError(f"{holder} and {path} need different numbers, as in 1_{name}")
+            identities.append((number, name))
+    return identities

@@ -9,9 +9,10 @@ import pytest
 from salesatlas import cli
 from salesatlas.geography.sql import CATALOG, CITY_CSV_LINES, CITY_SCRIPT_LINES
 from salesatlas.plans import city_catalog, hierarchy, problems
-from salesatlas.plans.full_build import BuildInputs, build_warehouse
-from salesatlas.reports.sql import TOP_PRODUCTS
-from salesatlas.schema import CITIES, CONTROL, CUSTOMERS, FACT_SALES, PROVINCES
+from salesatlas.plans.full_build import BUILT_TABLES, BuildInputs, build_warehouse
+from salesatlas.plans.holdings import province_holdings
+from salesatlas.reports.sql import BEST_SELLERS, TOP_PRODUCTS
+from salesatlas.schema import CITIES, CONTROL, CUSTOMERS, DIM_LOCATION, FACT_SALES, PROVINCES
 from salesatlas.storage.files import MissingInputError
 from tests.support import awkward, plain
 from tests.support.frames import (
@@ -98,6 +99,26 @@ def test_archives_without_delivery_numbers_are_still_numbered_apart(store, raw,
     assert_rows(catalogs.select("country", "ciudadid"), [("XE", 1), ("XA", 1)])
 
 
+def test_files_of_no_length_are_reported(store, raw, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("7_XF.zip", "1_cantones.sql"):
+        (tmp_path / "in" / name).touch()
+    catalogs = city_catalog.publish_archive_catalogs(store, f"{tmp_path}/in", f"{raw}/admin.txt")
+    areas = hierarchy.publish_hierarchy_codes(store, f"{tmp_path}/in")
+    assert catalogs.isEmpty() and areas.isEmpty()
+    published = store.snapshot()
+    assert rows_of(published.read(problems.ARCHIVE_PROBLEMS)) == [(7, "XF.zip", "unreadable", None)]
+    assert rows_of(published.read(problems.DUMP_PROBLEMS)) == [(1, "cantones.sql", "no_values", None)]
+
+
+def test_namesake_archives_in_two_folders_are_never_merged(store, raw, tmp_path):
+    for folder in ("a", "b"):
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "XE.zip").write_bytes(awkward.ARCHIVES[0][1])
+    with pytest.raises(ValueError, match="a/XE.zip and .*b/XE.zip need different numbers"):
+        city_catalog.publish_archive_catalogs(store, f"{tmp_path}/in", f"{raw}/admin.txt")
+
+
 def test_dumps_are_read_and_coded(store, raw, awkward_dir, scattered):
     with store.edit() as draft:
         assert_rows(hierarchy.read_dumps(draft, f"{raw}/hierarchy"), plain.dump_tuples(awkward_dir))
@@ -168,6 +189,32 @@ def test_a_build_that_stopped_is_completed_by_the_next(spark, store, inputs, awk
     assert_rows(redrawn.table_counts, expected)
 
 
+def test_a_build_from_csv_files_and_an_existing_catalog(spark, store, raw, awkward_dir):
+    inputs = BuildInputs(
+        awkward_dir,
+        cities=f"{awkward_dir}/ciudad.parquet",
+        hierarchy_csv=f"{raw}/hierarchy",
+        city_parishes=f"{awkward_dir}/ciudad_parroquia.parquet",
+    )
+
+    def build():
+        build_warehouse(spark, inputs, "XE", store.root, repair_names=True, fill_areas=True)
+        return store.snapshot()
+
+    first = build()
+    drawn = spark.read.parquet(f"{awkward_dir}/clientes.parquet").where("ciudadid IS NULL")
+    holdings = province_holdings(first, drawn)
+    assert_rows(holdings.drop("amount"), plain.province_holdings(awkward_dir))
+    placed = first.read(DIM_LOCATION).where("cantonid IS NOT NULL").select("ciudadid", "parroquia")
+    by_name = [(city, "puerto almirén") for city in (2, 3)]
+    assert_rows(placed, [(0, "POLO"), *by_name, (8, 'D\'A 3/4"'), (9, None)])
+    assert first.has_rows(CONTROL)
+
+    second = build()
+    for built in BUILT_TABLES:
+        assert_rows(second.read(built), rows_of(first.read(built)))
+
+
 def test_the_command_line_builds_loads_and_queries(spark, store, inputs, tmp_path, capsys):
     tables = ["--tables", inputs.tables]
     files = ["--gazetteer", inputs.gazetteer, "--admin-codes", inputs.admin_codes]
@@ -178,5 +225,8 @@ def test_the_command_line_builds_loads_and_queries(spark, store, inputs, tmp_pat
     cli.main(["load", *tables, "--store", store.root, "--incremental", "--rule", "restate"])
     assert store.snapshot().has_rows(FACT_SALES) and store.snapshot().has_rows(CONTROL)
 
+    cli.main(["sql", "FROM vw_mas_vendido", "--store", store.root, "--output", f"{tmp_path}/view"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/view"), inputs.tables, BEST_SELLERS)
+
     cli.main(["query", "top_products", *tables, "--output", f"{tmp_path}/top"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/top"), inputs.tables, TOP_PRODUCTS)
