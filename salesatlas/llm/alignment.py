@@ -22,12 +22,15 @@ _INCIDENCE_CELLS = 1 << 22
 
 def matches_needed(total_length: np.ndarray | int, similarity: Fraction) -> np.ndarray | int:
     """The fewest matches that make two sequences of this joint length similar."""
-    return -(-total_length * similarity.numerator // (similarity.numerator + similarity.denominator))
+    shared, either = similarity.as_integer_ratio()
+    return -(-total_length * shared // (shared + either))
 
 
 def are_similar(first: np.ndarray, second: np.ndarray, similarity: Fraction) -> bool:
     needed = matches_needed(len(first) + len(second), similarity)
-    return min(len(first), len(second)) >= needed and banded_matches(first, second, needed) >= needed
+    if min(len(first), len(second)) < needed:
+        return False
+    return banded_matches(first, second, needed) >= needed
 
 
 def banded_matches(first: np.ndarray, second: np.ndarray, needed: int) -> int:

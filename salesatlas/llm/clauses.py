@@ -32,7 +32,8 @@ class ClauseMatcher:
 
     def __init__(self, insults: Mapping[str, float]):
         entries = {cue: (Symbol.INSULT, weight) for cue, weight in insults.items()}
-        entries |= {word: (symbol, 1.0) for symbol, known in LEXICON.items() for word in known.split()}
+        for symbol, known in LEXICON.items():
+            entries |= dict.fromkeys(known.split(), (symbol, 1.0))
         spelled = Words(list(entries))
         if (np.diff(spelled.bounds) != 1).any():
             raise ValueError("each insult must be a single word or stem")
@@ -54,8 +55,8 @@ class ClauseMatcher:
         if not len(triggers):
             return
         characters, text_starts = words.letters.characters, words.letters.bounds
-        ends = _places_of(_CLAUSE_ENDS, characters)
-        line_ends, quotes = _places_of(code_points("\n"), characters), _places_of(_QUOTES, characters)
+        ends, quotes = _places_of(_CLAUSE_ENDS, characters), _places_of(_QUOTES, characters)
+        line_ends = _places_of(code_points("\n"), characters)
 
         for clause in np.unique(ends.searchsorted(triggers)):
             span = slice(*words.starts.searchsorted(ends[clause - 1 : clause + 1]))

@@ -112,8 +112,9 @@ def _feature_places(data: np.ndarray, starts: np.ndarray, windows: np.ndarray) -
     """Where the features begin. A text's rarest window wins every run that it is in."""
     rarity = window_order(data) + 2
     rarity[rarity > _TRIVIAL_ORDER] = 1
-    edges = np.concatenate([[0], np.column_stack([starts, starts + windows]).ravel(), [len(rarity)]])
-    in_text = np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+    edges = np.column_stack([starts, starts + windows]).ravel()
+    gaps_and_texts = np.diff(edges, prepend=0, append=len(rarity))
+    in_text = np.repeat(np.arange(len(gaps_and_texts)) % 2 == 1, gaps_and_texts)
 
     winners = (rarity * in_text) << 32 | np.arange(len(rarity))
     for doubling in range(RUN_WINDOWS.bit_length() - 1):

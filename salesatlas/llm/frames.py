@@ -24,7 +24,7 @@ BROADCAST_ROWS = 1_000_000
 
 
 def tune_for_texts(spark: SparkSession) -> None:
-    """Keep batches of long texts small and split hot join keys, unless the session says otherwise."""
+    """Keep batches of texts small and split hot join keys, unless the session says otherwise."""
     allow_skew_splits(spark)
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(ARROW_BATCH_BYTES, "4m")
@@ -64,7 +64,7 @@ def map_texts(
 
 
 def stage_lookup(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows once, and have joins broadcast them if they number `BROADCAST_ROWS` at most.
+    """Compute narrow rows once, and have joins broadcast up to `BROADCAST_ROWS` of them.
 
     The texts that they are joined to then stay where they are. Beyond that, the join shuffles.
     """

@@ -108,6 +108,9 @@ def reported_speech(opened_by, symbol):
     return opened_by, symbol, REPORTED if opened_by and symbol in _SCORED else 1.0
 
 
+CASCADE = (insult, threat, negation, target, reported_speech)
+
+
 def compose(first: Transducer, second: Transducer) -> Transducer:
     """The transducer in which `second` reads what `first` passes on."""
 
@@ -123,9 +126,7 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 class Grammar:
     """The composition of some transducers, as a table of the states that it can reach."""
 
-    def __init__(
-        self, transducers: Iterable[Transducer] = (insult, threat, negation, target, reported_speech)
-    ):
+    def __init__(self, transducers: Iterable[Transducer] = CASCADE):
         step = reduce(compose, transducers)
         states, self.table = [None], []
         for state in states:

@@ -82,7 +82,7 @@ class Element:
 
 @dataclass
 class Line:
-    """The text between two block tags, how much of it is `linked`, and the `tags` since the last."""
+    """The text between two block tags, how much of it is `linked`, and the `tags` it took."""
 
     text: str
     linked: int

@@ -196,7 +196,8 @@ def _host_priors(evidence: DataFrame, languages: Sequence[str], crawl: Column) -
     size = len(languages)
     hosts = evidence.groupBy("host").agg(_sums("by_text", size).alias("in_host"))
     domain = F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host")
-    hosts = stage(hosts.withColumns({"domain": domain, "suffix": F.substring_index("host", ".", -1)}))
+    suffix = F.substring_index("host", ".", -1)
+    hosts = stage(hosts.withColumns({"domain": domain, "suffix": suffix}))
     domains = hosts.groupBy("suffix", "domain").agg(_sums("in_host", size).alias("in_domain"))
     suffixes = hosts.groupBy("suffix").agg(_sums("in_host", size).alias("in_suffix"))
 

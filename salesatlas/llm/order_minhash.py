@@ -38,7 +38,8 @@ def labelled(sequence: np.ndarray) -> np.ndarray:
     if not (ordered[1:] == ordered[:-1]).any():
         return sequence
     earlier = np.empty(len(sequence), np.uint64)
-    earlier[sequence.argsort(kind="stable")] = np.arange(len(ordered)) - ordered.searchsorted(ordered)
+    places_in_run = np.arange(len(ordered)) - ordered.searchsorted(ordered)
+    earlier[sequence.argsort(kind="stable")] = places_in_run
     return np.where(earlier == 0, sequence, scramble(sequence + earlier))
 
 

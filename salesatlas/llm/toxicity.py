@@ -78,7 +78,7 @@ def fit_toxicity_model(
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The chance, from 0 to 1, that a whole text is toxic. Null and empty texts have no evidence."""
+    """The chance, from 0 to 1, that a whole text is toxic. A null text is an empty one."""
     matcher, calibration = ClauseMatcher(model.insults), np.array(model.calibration)
     return map_texts(
         text, lambda texts: pa.array(_logistic(_features(matcher, texts) @ calibration)), "double"
@@ -160,11 +160,15 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
         return {}
     odds = uses["toxic"] / uses["clean"]
 
-    stems = (f"if(length(word) > {n}, left(word, {n}) || '{STEM_MARK}', NULL)" for n in STEM_LETTERS)
-    cues = words.withColumn("cue", F.expr(f"explode(array(word, {', '.join(stems)}))")).dropna()
+    stems = (
+        F.expr(f"if(length(word) > {letters}, left(word, {letters}) || '{STEM_MARK}', NULL)")
+        for letters in STEM_LETTERS
+    )
+    cues = words.withColumn("cue", F.explode(F.array("word", *stems))).dropna()
     cues = cues.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    fewest = F.greatest(F.col("clean") * MIN_LIFT * odds, F.lit(MIN_SURPRISE / math.log1p(1 / odds)))
-    return _choose_cues(cues.where(F.col("toxic") >= fewest).collect(), odds)
+    lifted = F.col("toxic") >= F.col("clean") * MIN_LIFT * odds
+    can_surprise = F.col("toxic") >= MIN_SURPRISE / math.log1p(1 / odds)
+    return _choose_cues(cues.where(lifted & can_surprise).collect(), odds)
 
 
 def _describe(texts: pa.Array) -> pa.Array:

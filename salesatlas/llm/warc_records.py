@@ -50,7 +50,8 @@ def parse_head(record: bytes) -> tuple[dict[str, str], int]:
     end = record.find(_BLANK_LINE)
     head = record[: max(end, 0)].replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ")
     version, *lines = head.decode(errors="replace").split("\r\n")
-    fields = {name.lower(): value.strip(" \t") for name, _, value in (x.partition(":") for x in lines)}
+    named = (line.partition(":") for line in lines)
+    fields = {name.lower(): value.strip(" \t") for name, _, value in named}
     if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
         raise DamagedArchiveError("no WARC record begins where one should")
     return fields, end + len(_BLANK_LINE)

@@ -35,6 +35,7 @@ _HTTP_HEAD = (
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_ARCHIVE = "data.warc.gz"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -95,7 +96,7 @@ def _write_package(path: str, captures: Iterable[_Capture], moment: datetime, li
         for capture in captures:
             url = _UNSAFE_IN_URL.sub(lambda c: f"%{ord(c[0]):02X}", capture.url or "about:blank")
             record = _record(capture, url, date)
-            place = {"url": url, "filename": "data.warc.gz", "offset": offset, "length": len(record)}
+            place = {"url": url, "filename": _ARCHIVE, "offset": offset, "length": len(record)}
             index.append(f"{_sort_key(url)} {stamp} {json.dumps(place)}\n".encode())
             yield record
             if (offset := offset + len(record)) >= limit:
@@ -105,7 +106,7 @@ def _write_package(path: str, captures: Iterable[_Capture], moment: datetime, li
     file_system.create_dir(inner_path.rpartition("/")[0])
     with file_system.open_output_stream(inner_path, buffer_size=1 << 20) as file:
         with zipfile.ZipFile(file, "w") as package:
-            resources = [_add_member(package, "archive/data.warc.gz", records())]
+            resources = [_add_member(package, f"archive/{_ARCHIVE}", records())]
             resources.append(_add_member(package, "indexes/index.cdxj", sorted(index)))
             manifest = {"profile": "data-package", "created": date, "resources": resources}
             package.writestr("datapackage.json", json.dumps(manifest))

@@ -82,9 +82,10 @@ def _directory_extent(file: pa.NativeFile) -> tuple[int, int]:
     while at > 0 and (at := tail.rfind(_END.signature, 0, at + 3)) >= 0:
         length, offset, comment_length = _END.unpack(tail, at)
         if at + _END.size + comment_length == len(tail):
-            if at < locator_size or not tail.startswith(_ZIP64_LOCATOR.signature, at - locator_size):
+            locator = tail[:at][-locator_size:]
+            if not locator.startswith(_ZIP64_LOCATOR.signature):
                 return length, offset
-            (wide_end,) = _ZIP64_LOCATOR.unpack(tail, at - locator_size)
+            (wide_end,) = _ZIP64_LOCATOR.unpack(locator)
             return _ZIP64_END.unpack(file.read_at(_ZIP64_END.size, wide_end))
     raise DamagedArchiveError("no ZIP directory ends the file")
 

@@ -31,7 +31,7 @@ def words_of(text):
 
 
 def documents(spark, rows):
-    """Rows of id, text, language and source over several partitions; the last two are optional."""
+    """Rows of id, text, language and source; the last two are optional."""
     padded = [(*row, *[None] * (4 - len(row))) for row in rows]
     return literal_rows(spark, padded, DOCUMENT_COLUMNS)
 

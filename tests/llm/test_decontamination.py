@@ -60,7 +60,8 @@ def test_verdicts_equal_brute_force_even_with_a_full_filter(spark, scattered, mo
     texts = [" ".join(prose(100 + n, draw.randint(0, 60), vocabulary=3)) for n in range(200)]
     expected = {n: any(overlaps(text, item) for item in items) for n, text in enumerate(texts)}
     assert 20 < sum(expected.values()) < 180
-    flagged = flag_contaminated(numbered_documents(spark, texts), benchmark(spark, enumerate(items)))
+    numbered_items = benchmark(spark, enumerate(items))
+    flagged = flag_contaminated(numbered_documents(spark, texts), numbered_items)
     assert by_id(flagged, "contaminated") == expected
 
 
@@ -73,7 +74,7 @@ LEAKS = [
     (22, SHORT_ITEM),
     (22, SHORT_ITEM),
 ]
-CLEAN = [*enumerate(ODD_TEXTS), (22, "Same id as a leak"), (23, text_of(1, 10)), (24, text_of(2, 8))]
+CLEAN = [*enumerate(ODD_TEXTS), (22, "A leak's id"), (23, text_of(1, 10)), (24, text_of(2, 8))]
 
 
 def test_odd_rows_and_the_span_of_the_longest_overlap(spark):

@@ -64,7 +64,8 @@ def test_equal_texts_have_equal_fingerprints_wherever_they_stand(spark):
 
 
 def test_odd_pairs(spark):
-    assert likenesses(spark, [(None, ""), ("a", "a"), ("a", "b"), ("", text_of(1, 99))]) == [1, 1, 0, 0]
+    pairs = [(None, ""), ("a", "a"), ("a", "b"), ("", text_of(1, 99))]
+    assert likenesses(spark, pairs) == [1, 1, 0, 0]
     missing = literal_rows(spark, [(None, "AA==")], "a string, b string")
     assert rows_of(missing, likeness("a", "b")) == [(None,)]
 

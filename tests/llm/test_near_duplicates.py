@@ -70,7 +70,8 @@ def test_the_band_follows_long_edited_sequences():
     draw = np.random.default_rng(1)
     for _ in range(30):
         first = draw.integers(0, 50, 600)
-        second = np.insert(np.delete(first, draw.integers(0, 600, 40)), 300, draw.integers(0, 50, 70))
+        shortened = np.delete(first, draw.integers(0, 600, 40))
+        second = np.insert(shortened, 300, draw.integers(0, 50, 70))
         longest = int(common_length(first, second))
         assert alignment.banded_matches(first, second, longest) == longest
 
@@ -109,7 +110,8 @@ def families():
     """Tight and loose groups of copies, a chain, and texts that only share a long passage."""
     draw, texts = random.Random(5), []
     for seed, size, edits in ((1, 40, 1), (2, 60, 3), (3, 30, 2)):
-        texts += [substituted(prose(seed, 150), draw.sample(range(150), edits)) for _ in range(size)]
+        original = prose(seed, 150)
+        texts += [substituted(original, draw.sample(range(150), edits)) for _ in range(size)]
     texts += [substituted(prose(4, 120), range(0, 12 * step, 6)) for step in range(10)]
     texts += [prose(5, 100) + prose(100 + n // 2, 40) + prose(n, n % 3) for n in range(40)]
     texts += [prose(6, 12) * 10, substituted(prose(6, 12) * 10, [3]), prose(6, 12) * 20]

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesatlas.llm import grammar, queries
+from salesatlas.llm import queries
 from salesatlas.llm.clauses import ClauseMatcher
-from salesatlas.llm.grammar import Grammar, Symbol
+from salesatlas.llm.grammar import CASCADE, Grammar, Symbol
 from salesatlas.llm.toxicity import (
     ToxicityModel,
     drop_toxic,
@@ -68,11 +68,10 @@ def test_clauses_are_scored_by_their_grammar(text, score):
 
 
 def test_the_composed_table_equals_running_the_transducers_in_turn():
-    cascade = (grammar.insult, grammar.threat, grammar.negation, grammar.target)
     composed, inputs = Grammar(), list(Symbol)[: Symbol.QUOTE + 1]
     for clause in product(inputs, repeat=4):
         symbols, weights = list(clause), np.ones(len(clause))
-        for transducer in (*cascade, grammar.reported_speech):
+        for transducer in CASCADE:
             state = None
             for at, symbol in enumerate(symbols):
                 state, symbols[at], weight = transducer(state, symbol)
@@ -149,4 +148,5 @@ def test_held_out_labels_have_no_say(spark, data_root, tmp_path):
     flipped = F.expr(f"if({queries.HELD_OUT}, 1 - toxic, toxic)")
     marks = queries.read_table(spark, str(folder), "labels").withColumn("toxic", flipped)
     marks.write.parquet(str(tmp_path / "labels.parquet"))
-    assert queries.toxicity_model(spark, str(tmp_path)) == queries.toxicity_model(spark, str(folder))
+    misled, sound = (queries.toxicity_model(spark, str(path)) for path in (tmp_path, folder))
+    assert misled == sound

@@ -58,7 +58,7 @@ def zipped(members, comment=b""):
 def test_members_are_located_in_plain_and_zip64_directories(monkeypatch, zip64_limit, comment):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_limit)
     contents = {"a/ñ.txt": b"first" * 40, "empty": b"", "b.txt": b"PK\x01\x02 last"}
-    data = zipped({name: (content, zipfile.ZIP_STORED) for name, content in contents.items()}, comment)
+    data = zipped({name: (contents[name], zipfile.ZIP_STORED) for name in contents}, comment)
     assert (b"PK\x06\x06" in data) == (zip64_limit <= 100)
     members = list_members(pa.BufferReader(data))
     assert {m.name: data[m.offset : m.offset + m.length] for m in members} == contents
@@ -109,8 +109,8 @@ def test_foreign_packages_with_compressed_indexes_or_none(spark, tmp_path):
     packed = [gzip.compress(record) for record in plain]
 
     def index(name, first, second):
-        places = [{"offset": 0, "length": len(first)}, {"offset": len(first), "length": len(second)}]
-        lines = (json.dumps({"filename": name} | {k: str(p[k]) for k in p}) for p in places)
+        places = [("0", len(first)), (len(first), str(len(second)))]
+        lines = (json.dumps({"filename": name, "offset": at, "length": n}) for at, n in places)
         return ("!meta 0 {}\n" + "\n".join(f"test,c)/ 2024 {line}" for line in lines)).encode()
 
     in_blocks = index("b.warc", *plain[2:4])
