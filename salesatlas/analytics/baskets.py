@@ -18,6 +18,7 @@ from salesatlas.storage.scratch import pin, stage, stage_counted
 # A basket's products are paired up in blocks of about this many, each of which any task can take.
 _BLOCK_PRODUCTS = 128
 
+_ITEM = ["ordenid", "productoid"]
 _PAIR = ("productoid", "companion_id")
 
 
@@ -39,9 +40,9 @@ def top_companions(lines: DataFrame, count: int = 5, min_shared: int = 2) -> Dat
     contenders = stage(_contenders(items, count))
 
     counted = stage(_pairs(items, contenders))
-    passed_over = items.join(contenders, ["ordenid", "productoid"], "left_anti")
+    passed_over = items.join(contenders, _ITEM, "left_anti")
     passed_over = stage(passed_over.selectExpr("ordenid", "productoid AS companion_id"))
-    missed = counted.join(passed_over, "companion_id").join(items, ["ordenid", "productoid"], "semi")
+    missed = counted.join(passed_over, "companion_id").join(items, _ITEM, "left_semi")
     shared = (
         counted.unionByName(missed.selectExpr(*_PAIR, "1 AS shared_orders"))
         .groupBy(*_PAIR)

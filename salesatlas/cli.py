@@ -108,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=summary, description=summary)
         arguments.set_defaults(run=run)
         if run is not _sql:
-            arguments.add_argument("--tables", required=True, help="folder of <table>.parquet files")
+            arguments.add_argument("--tables", required=True, help="folder of <table>.parquet")
         return arguments.add_argument
 
     add = command("build", _build, "build geography and star from raw files")

@@ -146,7 +146,8 @@ def _store_hierarchy(draft: Draft, keyed: Hierarchy, repair_names: bool) -> list
     if repair_names:
         repaired = repair_mojibake("nombre")
         garbled = keyed.stacked().where(F.col("nombre") != repaired)
-        keyed = Hierarchy(*(rows.withColumn("nombre", repaired) for rows in keyed.tables().values()))
+        levels = keyed.tables().values()
+        keyed = Hierarchy(*(rows.withColumn("nombre", repaired) for rows in levels))
     _, _, *written = run_together(
         draft.spark,
         lambda: write_script(hierarchy_script(keyed), draft.new_export(HIERARCHY_SCRIPT)),

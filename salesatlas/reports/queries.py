@@ -122,7 +122,7 @@ def best_seller_every_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_ranking(spark: SparkSession, data_dir: str, month: int = 1) -> DataFrame:
-    """All product descriptions ranked by units sold in one month of any year, from the earlier star."""
+    """All descriptions ranked by units sold in one month of any year, from the earlier star."""
     star = build_legacy_star(Store.scratch(spark), _unlocated(spark, data_dir))
     return products.month_ranking(star.sales(), month)
 

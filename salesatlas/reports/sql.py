@@ -78,7 +78,8 @@ stored AS (
 )
 SELECT 'view' AS report, CAST(NULL AS INT) AS call_no, * FROM {winners("stored")}
 UNION ALL BY NAME
-SELECT 'province' AS report, provincia, sum(montototal) AS total_ventas FROM stored GROUP BY provincia
+SELECT 'province' AS report, provincia, sum(montototal) AS total_ventas
+FROM stored GROUP BY provincia
 UNION ALL BY NAME
 SELECT 'lookup' AS report, * FROM {_answers("stored")}
 """

@@ -49,7 +49,7 @@ _STORED_FILE = re.compile(r"/write=([^/]+)((?:/\w+=-?\d+)*)/([^/]+)$")
 class Manifest:
     """What one version of a store holds.
 
-    `tables` has the layout of each table, and `progress` the last batch that each stream has merged.
+    `tables` has the layout of each table, and `progress` the last batch that each stream merged.
     """
 
     version: int = 0
@@ -60,8 +60,9 @@ class Manifest:
 
     def writes(self) -> set[str]:
         """All writes that this version's tables and exports consist of."""
-        partitions = (_writes(parts) for layout in self.tables.values() for parts in layout.values())
-        return {folder.rpartition("/")[2] for folder in self.exports.values()}.union(*partitions)
+        partitions = (parts for layout in self.tables.values() for parts in layout.values())
+        exported = {folder.rpartition("/")[2] for folder in self.exports.values()}
+        return exported.union(*map(_writes, partitions))
 
 
 @dataclass(frozen=True)
@@ -236,7 +237,9 @@ class Draft(Snapshot):
         }
         return Written(self.read_files(table, added), count)
 
-    def _write(self, table: Table, rows: DataFrame, unmoved: DataFrame | None) -> tuple[Layout, int]:
+    def _write(
+        self, table: Table, rows: DataFrame, unmoved: DataFrame | None
+    ) -> tuple[Layout, int]:
         brings_keys = table.key in map(str.lower, rows.columns)
         supplied = rows = table.conform(rows)
         metrics = {"count": F.count("*")}
@@ -246,7 +249,8 @@ class Draft(Snapshot):
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         if table.generates_keys:
-            in_use = max(self.highest_key(table), max_key(supplied, table.key) if brings_keys else 0)
+            highest_supplied = max_key(supplied, table.key) if brings_keys else 0
+            in_use = max(self.highest_key(table), highest_supplied)
             rows = fill_keys(rows, table.key, above=in_use)
             metrics["highest_key"] = F.greatest(F.max(table.key), F.lit(in_use))
         if unmoved is not None:

@@ -65,7 +65,7 @@ def test_frequent_sets_of_every_size(spark, scattered):
 
 def test_frequent_sets_beside_a_basket_of_two_thousand_common_products(spark, scattered):
     orders = [range(2000), *([product] for product in range(2000)), [5, 700, 1999]]
-    expected = [(s, len(s), 2, 2 / len(orders)) for n in (2, 3) for s in combinations(orders[-1], n)]
+    expected = [(s, n, 2, 2 / len(orders)) for n in (2, 3) for s in combinations(orders[-1], n)]
     assert_rows(baskets.frequent_sets(lines_of(spark, orders), 0.0, min_orders=2), expected)
 
 

@@ -107,8 +107,8 @@ def test_files_of_no_length_are_reported(store, raw, tmp_path):
     areas = hierarchy.publish_hierarchy_codes(store, f"{tmp_path}/in")
     assert catalogs.isEmpty() and areas.isEmpty()
     published = store.snapshot()
-    assert rows_of(published.read(problems.ARCHIVE_PROBLEMS)) == [(7, "XF.zip", "unreadable", None)]
-    assert rows_of(published.read(problems.DUMP_PROBLEMS)) == [(1, "cantones.sql", "no_values", None)]
+    assert_rows(published.read(problems.ARCHIVE_PROBLEMS), [(7, "XF.zip", "unreadable", None)])
+    assert_rows(published.read(problems.DUMP_PROBLEMS), [(1, "cantones.sql", "no_values", None)])
 
 
 def test_namesake_archives_in_two_folders_are_never_merged(store, raw, tmp_path):
