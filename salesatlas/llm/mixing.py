@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesatlas.llm.frames import stage_lookup, unwrapped, wrapped
-from salesatlas.operators.numbering import running_totals
 from salesatlas.session import allow_skew_splits
 from salesatlas.storage.scratch import stage
 
@@ -82,9 +81,8 @@ def mix_sources(
     visits = stage_lookup(_visits(in_blocks(sizes), recipe))
     whole = in_blocks(rows).join(visits.where("room IS NULL"), ["source", "block"])
     last = in_blocks(rows).join(visits.where("room IS NOT NULL"), ["source", "block"])
-    so_far = Window.partitionBy("source", "block").orderBy("draw")
-    spent = F.sum("n_tokens").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    last = last.withColumn("spent", spent).where("spent - n_tokens / 2 <= room")
+    last = last.withColumn("spent", _sum_before("n_tokens", ["source", "block"], "draw"))
+    last = last.where("spent + n_tokens / 2 <= room")
     return unwrapped(whole, *results).union(unwrapped(last, *results))
 
 
@@ -152,10 +150,14 @@ def _visits(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     blocks = sizes.groupBy("source", "block", "total", "quota").agg(F.sum("n_tokens").alias("size"))
     visits = blocks.withColumn("epoch", F.explode(F.expr("sequence(0, int(quota div total))")))
     visits = visits.withColumn("turn", F.xxhash64(F.lit(recipe.seed), "source", "epoch", "block"))
-    visits = running_totals(
-        visits, ["turn", "block"], {"reached": F.col("size")}, within=["source", "epoch"]
-    )
-    visits = visits.withColumn("start", F.expr("epoch * total + reached - size"))
+
+    # Turns are uniform, so their top bits cut an epoch into 1,024 stretches that are summed apart.
+    visits = visits.withColumn("stretch", F.shiftright("turn", 54))
+    epoch, stretch = ["source", "epoch"], ["source", "epoch", "stretch"]
+    stretches = visits.groupBy(*stretch).agg(F.sum("size").alias("size"))
+    stretches = stretches.select(*stretch, _sum_before("size", epoch, "stretch").alias("offset"))
+    start = F.expr("epoch * total + offset") + _sum_before("size", stretch, "turn")
+    visits = visits.join(stretches, stretch).withColumn("start", start)
     return visits.where("start < quota").selectExpr(
         "source",
         "block",
@@ -163,3 +165,8 @@ def _visits(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         "(start + least(size, quota - start) / 2) / quota AS position",
         "if(quota - start < size, quota - start, NULL) AS room",
     )
+
+
+def _sum_before(value: str, group: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
