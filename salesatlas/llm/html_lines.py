@@ -52,14 +52,14 @@ class Element:
     """An element, and the lines from `first` up to `end` that lie in it.
 
     `furniture` says that its tag or name marks it as no part of the article. `kind` is equal for
-    elements that have the same tag, class and id.
+    elements that have the same tag and, apart from numbers, the same class and id.
     """
 
     __slots__ = ("tag", "parent", "kind", "furniture", "article", "unread", "first", "end")
 
     def __init__(self, tag: str, attributes: dict, parent: Element | None, first: int):
         self.tag, self.parent, self.first, self.end = tag, parent, first, first
-        self.kind = (tag, attributes.get("class"), attributes.get("id"))
+        self.kind = (tag,)
         self.article = tag in ("article", "main")
         self.furniture = tag in FURNITURE or tag == "form"
         self.unread = tag in UNREAD or (parent is not None and parent.unread)
@@ -70,6 +70,7 @@ class Element:
         # A heading's id is made from its words, and says nothing about its part in the page.
         naming = ("class", "role") if self.tag in HEADINGS else ("class", "id", "role")
         names = _NAME_WORD.findall(" ".join([attributes.get(name) or "" for name in naming]))
+        self.kind += tuple(names)
         self.furniture |= not FURNITURE_NAMES.isdisjoint(map(str.lower, names))
         self.article |= attributes.get("role") in ("article", "main")
         self.unread |= (

@@ -25,6 +25,9 @@ SIGMA = 1.0
 # Outside prose, a line with more than this share of its text in links is an entry of a menu.
 MENU_LINK_SHARE = 0.7
 
+# A region that has or follows a headline counts this many times, against long unmarked comments.
+HEADLINE_FACTOR = 4
+
 _REACH = round(3 * SIGMA)
 _KERNEL = np.exp(-0.5 * (np.arange(-_REACH, _REACH + 1) / SIGMA) ** 2)
 
@@ -113,8 +116,13 @@ def _content_region(
     amounts = Counter()
     for number in dense:
         amounts[regions[lines[number].block]] += dense_text[number]
-    main = max(amounts, key=amounts.__getitem__)
 
+    def weight(region: Element) -> int:
+        opening = lines[max(region.first - 1, 0) : region.first + 1]
+        headed = any(line.block.tag == "h1" for line in opening)
+        return amounts[region] * (HEADLINE_FACTOR if headed else 1)
+
+    main = max(amounts, key=weight)
     kept = np.zeros(len(lines), bool)
     if main.tag in ("html", "body"):
         # No element sets the article apart, so it ends where density and prose do.
@@ -124,7 +132,7 @@ def _content_region(
         kept[own[0] : own[-1] + 1] = True
     else:
         for region in amounts:
-            if region.kind == main.kind and region.parent.kind == main.parent.kind:
+            if region is main or _continues(main, region):
                 kept[region.first : region.end] = True
     first = int(np.argmax(kept))
     if first and lines[first - 1].block.tag == "h1" and lines[first].block.tag != "h1":
@@ -132,12 +140,20 @@ def _content_region(
     return kept
 
 
+def _continues(main: Element, other: Element) -> bool:
+    """Whether two regions are parts of one article. Bare boxes are too alike to tell."""
+    if main.tag == other.tag == "section" and main.parent is other.parent:
+        return True
+    named = len(main.kind) > 1 or main.article
+    return named and main.kind == other.kind and main.parent.kind == other.parent.kind
+
+
 def _regions(blocks: Sequence[Element]) -> dict[Element, Element]:
     """Each block's nearest declared article or, if it has none, its nearest grouping of lines."""
     holds_prose = {block.parent for block in blocks if block.tag in PROSE}
     regions = {blocks[0]: blocks[0]}
     for block in blocks[1:]:
-        if block.tag == "td":
+        if block.tag in ("td", "section"):
             groups = block in holds_prose
         else:
             groups = block.end - block.first > 1 and not _is_running_text(block)

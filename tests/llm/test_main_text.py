@@ -32,6 +32,10 @@ LAYOUTS = {
     "line breaks": f"{LINKS}<div>Title<br>{ONE}<br/><br>Yes.<br>{TWO}</div>{LINKS}",
     "in parts": f"""<div class="part"><h1>Title</h1><p>{ONE}</p></div><div class="x">{LINKS}</div>
         <div class="part"><p>Yes.</p><p>{TWO}</p></div>""",
+    "in sections": f"""{LINKS}<div><h1>Title</h1><section id="rise"><p>{ONE}<p>Yes.</section>
+        <section id="fall"><p>{TWO}</section></div><div>Bye</div>""",
+    "unmarked comments": f"""{LINKS}<div>{BODY}</div><div><div><b>Someone</b><p>{NOISE * 3}</div>
+        <div><b>Other</b><p>{NOISE}</div></div><div><p>{NOISE}<p>All rights kept</div>""",
     "cluttered": f"""<article><header><h1>Title</h1><p>By Someone</p></header><p>{ONE}</p>
         <script>var end = "</p></article>";</script><style>p {{}}</style><!-- <p>old</p> -->
         <p hidden>{NOISE}</p><p>Yes.<span class="ad">Buy</span></p><form><label>Mail</label></form>
