@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.llm.counting import count_cells
 from salesatlas.llm.frames import map_texts, slices, tune_for_texts, whole_text
 from salesatlas.llm.main_text import article_text
 from salesatlas.llm.words import Letters
@@ -88,21 +89,14 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
         raise ValueError(f"there may be at most {MAX_LANGUAGES} languages")
     languages = tuple(sorted(row.lang for row in found))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(languages) * _BUCKETS, np.int64)
-        for numbers, texts in (batch.columns for batch in batches):
-            for part in slices(texts):
-                buckets, bounds = _trigrams(texts[part].to_pylist())
-                rows = np.repeat(numbers[part].to_numpy() * _BUCKETS, np.diff(bounds))
-                np.add.at(counts, rows + buckets, 1)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "uses": counts[counts > 0]})
+    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        numbers, texts = batch.columns
+        for part in slices(texts):
+            buckets, bounds = _trigrams(texts[part].to_pylist())
+            yield np.repeat(numbers[part].to_numpy() * _BUCKETS, np.diff(bounds)) + buckets
 
     numbered = labelled.select(_number_of(F.col("lang"), languages), "text")
-    cells = numbered.mapInArrow(count, "cell bigint, uses bigint").groupBy("cell").sum("uses")
-    cell, uses = (column.to_numpy() for column in cells.toArrow().columns)
-    counts = np.full((len(languages), _BUCKETS), 0.1)
-    counts.ravel()[cell] += uses
-
+    counts = count_cells(numbered, cells_of, len(languages) * _BUCKETS).reshape(-1, _BUCKETS) + 0.1
     shares = counts / counts[:, 1:].sum(axis=1, keepdims=True)
     shares[:, 0] = 1
     return LanguageModel(languages, np.log(shares).astype(np.float32))
