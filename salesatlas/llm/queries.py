@@ -49,7 +49,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its smallest member."""
-    return duplicate_classes(read_table(spark, data_dir, "documents"))
+    return duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,5 +172,5 @@ def test_no_documents(spark):
 def test_the_query_equals_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
     ids, texts = zip(*sql_rows(folder, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
-    expected = [(ids[n], ids[label], size) for n, label, size in brute_force_classes(texts)]
+    expected = [(ids[n], ids[label]) for n, label, _ in brute_force_classes(texts)]
     assert_rows(queries.near_duplicate_classes(spark, folder), expected)
