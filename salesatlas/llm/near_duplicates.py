@@ -20,12 +20,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.llm.alignment import group_classes
+from salesatlas.llm.counting import count_cells
 from salesatlas.llm.frames import map_texts, stage_lookup, text_digest, unwrapped, wrapped
-from salesatlas.llm.order_minhash import SHINGLE_WORDS, shingles, sketch
+from salesatlas.llm.order_minhash import shingles, sketch
 from salesatlas.llm.words import Words
 from salesatlas.operators.components import connected_components
 from salesatlas.operators.joins import look_up
@@ -37,6 +38,9 @@ SIMILARITY = 0.8
 # A block holds about this many words, in between 8 and 1,024 texts.
 BLOCK_WORDS = 1 << 18
 
+# The size of the table of shingle counts, which is collected and sent to the tasks: 16 MB.
+_COUNTED_CELLS = 1 << 22
+
 
 def duplicate_classes(
     documents: DataFrame, similarity: float = SIMILARITY, block_words: int = BLOCK_WORDS
@@ -147,20 +151,28 @@ def _with_homes(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(texts: DataFrame, similarity: Fraction) -> DataFrame:
-    """As a `bucket` each, so many of a text's rarest shingles that no similar text can lack all."""
-    run = ", ".join(f"get(words, at + {offset})" for offset in range(SHINGLE_WORDS))
-    uses = (
-        stage(texts)
-        .withColumn("length", F.expr(f"bigint(greatest(size(words) - {SHINGLE_WORDS - 1}, 1))"))
-        .withColumn("at", F.expr("explode(sequence(0, int(length) - 1))"))
-        .selectExpr("digest", "weight", "home", "length", f"xxhash64({run}) AS bucket")
-    )
-    uses = look_up(uses, uses.groupBy("bucket").count(), "bucket")
-    rank = F.row_number().over(Window.partitionBy("digest").orderBy("count", "bucket"))
-    may_differ = 1 - similarity
-    spare = F.expr(f"length * {may_differ.numerator} div {may_differ.denominator}")
-    rarest = uses.withColumn("rank", rank).where((F.col("rank") <= spare + 1) & F.expr("count > 1"))
-    return stage(rarest.select("digest", "weight", "home", "bucket").distinct())
+    """As a `bucket` each, so many of a text's rarest shingles that no similar text can lack all.
+
+    That holds under any order of shingles which all texts use, so a hashed table of counts will do
+    for rarity. It never undercounts, and a shingle that it has just once can't be shared.
+    """
+    texts = stage(texts)
+    counts = count_cells(
+        texts.select("words"),
+        lambda batch: (text % _COUNTED_CELLS for text in _shingled(batch["words"])),
+        _COUNTED_CELLS,
+    ).astype(np.float32)
+
+    def rarest(sequence: np.ndarray) -> np.ndarray:
+        uses = counts[sequence % _COUNTED_CELLS]
+        first = np.lexsort((sequence, uses))[: int(len(sequence) * (1 - similarity)) + 1]
+        return np.unique(sequence[first[uses[first] > 1]]).view(np.int64)
+
+    def buckets(words: pa.Array) -> pa.Array:
+        return pa.array(list(map(rarest, _shingled(words))), pa.list_(pa.int64()))
+
+    chosen = texts.withColumn("buckets", F.arrow_udf(buckets, "array<bigint>")("words"))
+    return stage(chosen.drop("words")).withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
@@ -187,16 +199,16 @@ def _align(members: DataFrame, words: DataFrame, similarity: Fraction) -> DataFr
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         pivots, tiles, settled, digests = (column.to_pylist() for column in batch.columns[:4])
-        sequences = (shingles(text.values.to_numpy()) for text in batch["words"])
-        return zip(pivots, tiles, settled, digests, sequences)
+        return zip(pivots, tiles, settled, digests, _shingled(batch["words"]))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, rows = [], (row for batch in batches for row in rows_of(batch))
         for (pivot, _), tile in groupby(rows, itemgetter(0, 1)):
             _, _, settled, digests, sequences = zip(*tile)
             roots = group_classes(sequences, sum(settled), similarity)
-            for text in np.flatnonzero(roots != np.arange(len(roots))):
-                links.append({"pivot": pivot, "digest": digests[text], "root": digests[roots[text]]})
+            for digest, root in zip(digests, roots):
+                if digest != digests[root]:
+                    links.append({"pivot": pivot, "digest": digest, "root": digests[root]})
             if len(links) >= 10_000:
                 yield pa.RecordBatch.from_pylist(links)
                 links = []
@@ -218,3 +230,7 @@ def _sketches(texts: pa.Array) -> pa.Array:
 def _words(texts: pa.Array) -> pa.Array:
     words = Words(texts.to_pylist())
     return pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.hashes.astype(np.int32))
+
+
+def _shingled(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (shingles(words.values.to_numpy()) for words in texts)
