@@ -28,6 +28,14 @@ def named_by(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return _hide_partitioning(look_up(rows, others.select(key).distinct(), key, "left_semi"), key)
 
 
+def in_groups(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows that equal one of some others in some columns, nulls too; or else the rest."""
+    groups = others.select(F.struct(*on).alias("_group")).distinct()
+    return rows.join(_hide_partitioning(groups, "_group"), F.struct(*on) == F.col("_group"), how)
+
+
 def _hide_partitioning(rows: DataFrame, key: str) -> DataFrame:
     """To the planner a generator's output is a new column. This costs nothing under a broadcast."""
     return with_column_once(rows, key, F.col(key))

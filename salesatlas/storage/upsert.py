@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.operators.joins import in_groups
 from salesatlas.operators.merge import (
     INSERTED,
     KEPT,
@@ -106,6 +107,18 @@ def merge_into(
     return differences
 
 
+def replace_groups(
+    draft: Draft, table: Table, rows: DataFrame, on: Sequence[str], partitions: Sequence[Partition]
+) -> None:
+    """Put staged rows in place of those that match them `on` some columns, in some partitions.
+
+    Nulls match each other. Only the files that hold a match are rewritten.
+    """
+    stale = draft.files_with(table, lambda stored: in_groups(stored, rows, on), partitions)
+    staying = in_groups(draft.read_files(table, stale), rows, on, "left_anti")
+    draft.replace_files(table, stale, table.conform(rows).union(staying))
+
+
 def add_totals(
     draft: Draft,
     table: Table,

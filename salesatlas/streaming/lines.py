@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from salesatlas.operators.joins import named_by
+from salesatlas.operators.joins import in_groups, named_by
 from salesatlas.operators.key_sets import KeySet
 from salesatlas.reports.best_sellers import BEST_SELLERS, CONTEST, TOTAL, daily_units, pick_winners
 from salesatlas.schema import FACT_SALES, LINES, MONTH, ORDERS, PRODUCTS, Table
@@ -22,7 +22,7 @@ from salesatlas.session import run_together
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.scratch import stage
 from salesatlas.storage.store import Draft, Store
-from salesatlas.storage.upsert import add_totals
+from salesatlas.storage.upsert import add_totals, replace_groups
 from salesatlas.streaming.runner import merge_stream
 from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.facts import SALE, keyed_sales
@@ -75,13 +75,15 @@ def stream_best_sellers(
     """Keep the stored best sellers current, with categories upper-cased.
 
     A return can unseat a leader, so every product's daily units are stored, not only the winners'.
+    A batch decides anew just the contests that it has sales in.
     """
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
         arrived, _ = _admit(draft, BEST_SELLERS_LEDGER, batch, sources)
-        units = daily_units(located_sales(arrived))
+        units = stage(daily_units(located_sales(arrived)))
         months = add_totals(draft, DAILY_UNITS, units, on=[*CONTEST, "producto"], totals=[TOTAL])
-        draft.replace(BEST_SELLERS, pick_winners(draft.read(DAILY_UNITS, months)), months)
+        reopened = in_groups(draft.read(DAILY_UNITS, months), units, CONTEST)
+        replace_groups(draft, BEST_SELLERS, stage(pick_winners(reopened)), CONTEST, months)
 
     owned = [DAILY_UNITS, BEST_SELLERS]
     return merge_stream(lines, store, "best_sellers", merge_batch, every, owns=owned)
