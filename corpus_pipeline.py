@@ -9,6 +9,9 @@ carried along whatever their names, and no documents give none.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesatlas.llm.decontamination import drop_contaminated
@@ -17,6 +20,7 @@ from salesatlas.llm.near_duplicates import drop_near_duplicates
 from salesatlas.llm.queries import SHARDS, TRAINING_MIX, read_table, toxicity_model
 from salesatlas.llm.sharding import shard_evenly
 from salesatlas.llm.toxicity import drop_toxic
+from salesatlas.session import build_session
 from salesatlas.storage.scratch import stage
 
 
@@ -60,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder, which gets a subfolder for each shard")
+    options = parser.parse_args(argv)
+    run(build_session(), options.tables).write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
