@@ -9,6 +9,7 @@ Planning sees one row for each block, never a document.
 from __future__ import annotations
 
 import heapq
+import json
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from salesatlas.llm.flow import Arc, min_cost_flow
 from salesatlas.llm.frames import unwrapped, wrapped
 from salesatlas.operators.rows import union_all
 from salesatlas.session import literal_rows
+from salesatlas.storage.files import create_small_file, read_small_file
 
 # What a stored row takes besides its text.
 ROW_OVERHEAD = 16
@@ -40,6 +42,8 @@ CROSS_ZONE_COST = 4
 
 UNPLACED = -1
 
+_MANIFEST = "_shards.json"
+
 
 class Block(NamedTuple):
     old_shard: int
@@ -55,6 +59,12 @@ class ShardSet:
     roots: Mapping[int, str]
     schema: StructType
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> ShardSet:
+        """The shards as the write to a folder left them. Some may lie in earlier folders."""
+        manifest = json.loads(read_small_file(spark, f"{folder}/{_MANIFEST}"))
+        return cls(dict(manifest["roots"]), StructType.fromJson(manifest["schema"]))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with their `shard` and `slot`."""
         folders = defaultdict(list)
@@ -84,14 +94,20 @@ class Resharding:
         return {shard for route in self.transfers if route[0] != route[1] for shard in route}
 
     def write(self, folder: str, stored: ShardSet | None = None) -> ShardSet:
-        """Write the shards to a new folder, except unaffected ones that are already `stored`."""
+        """Write the shards to a new folder, except unaffected ones that are already `stored`.
+
+        A manifest for `ShardSet.open` comes last, so a write that fails leaves nothing to open.
+        """
         affected, stored_roots = self.affected, stored.roots if stored else {}
         kept = {shard: root for shard, root in stored_roots.items() if shard not in affected}
         written = {new: folder for _, new in self.transfers if new not in kept}
         if written:
             rows = self.rows.where(~F.col("shard").isin(list(kept)))
             rows.write.partitionBy("shard").parquet(folder, compression="zstd")
-        return ShardSet(kept | written, self.rows.schema)
+        shards = ShardSet(kept | written, self.rows.schema)
+        manifest = {"roots": sorted(shards.roots.items()), "schema": shards.schema.jsonValue()}
+        create_small_file(self.rows.sparkSession, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        return shards
 
 
 def stored_size(text: Column | str) -> Column:

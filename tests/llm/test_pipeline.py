@@ -1,9 +1,14 @@
 import pytest
 
 import corpus_pipeline
+from salesatlas.llm.main_text import extract_main_text
+from salesatlas.llm.near_duplicates import drop_near_duplicates
+from salesatlas.llm.sharding import shard_evenly
+from salesatlas.llm.warc_reader import find_packages, read_index, read_records
+from salesatlas.llm.warc_writer import write_packages
 from salesatlas.session import literal_rows
 from salesatlas.storage.scratch import stage
-from tests.llm.corpus import ODD_TEXTS, documents, prose, substituted, text_of, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, pages, prose, substituted, text_of, with_clashes
 from tests.support.frames import assert_rows, rows_of
 
 ITEM = text_of(1000, 30)
@@ -46,10 +51,26 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert set(mixed) <= {row[:2] for row in distinct} and len(set(mixed)) < len(mixed)
     assert_rows(docs.select("doc_id", "text"), mixed)
     assert docs.select("shard", "slot").distinct().count() == len(mixed)
-    assert_rows(corpus_pipeline.run(spark, folder), rows_of(docs))
+
+    corpus_pipeline.main([folder, f"{tmp_path}/corpus"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/corpus").to(docs.schema), rows_of(docs))
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_a_corpus_with_next_to_nothing(spark, tmp_path, rows):
     folder, _ = write_folder(spark, tmp_path, rows)
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "text") == rows
+
+
+def test_a_crawl_becomes_shards_of_its_distinct_articles(spark, tmp_path):
+    crawl = [(n, f"https://{n}.test/", f"<nav>{n}</nav><p>{text_of(n % 3, 40)}") for n in range(9)]
+    write_packages(pages(spark, crawl), f"{tmp_path}/crawl")
+
+    records = read_records(read_index(find_packages(spark, f"{tmp_path}/crawl/*.wacz")))
+    fetched = records.selectExpr(
+        "xxhash64(record_id) AS doc_id", "try_parse_url(url, 'HOST') AS source", "payload AS html"
+    )
+    articles = stage(extract_main_text(fetched).drop("html"))
+    shards = shard_evenly(stage(drop_near_duplicates(articles)), 3).write(f"{tmp_path}/shards")
+    assert_rows(shards.read(spark).select("text"), [(text_of(n, 40),) for n in range(3)])
+    assert sorted(shards.roots) == [0, 1, 2]
