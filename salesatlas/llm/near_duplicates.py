@@ -64,7 +64,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the `duplicate_classes`.
 
-    It has the class's smallest `doc_id`. Ties between different texts go by their digests.
+    It has the class's smallest `doc_id`. Ties go by a hash of the text, then of the whole row.
     """
     rows = _classified(documents, similarity, block_words)
     first = F.min(F.expr("struct(doc_id IS NULL, doc_id, digest)"))
@@ -75,8 +75,10 @@ def drop_near_duplicates(
 
     everything = wrapped(documents, digest=text_digest("text"))
     kept = everything.join(copied.where("stays"), "digest").where("row.doc_id <=> doc_id")
+    first_repeat = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+    kept = kept.groupBy("digest").agg(first_repeat.alias("row"))
     unique = everything.join(copied, "digest", "left_anti")
-    return unwrapped(unique).union(unwrapped(kept.dropDuplicates(["digest"])))
+    return unwrapped(unique).union(unwrapped(kept))
 
 
 def _classified(documents: DataFrame, similarity: float, block_words: int) -> DataFrame:
