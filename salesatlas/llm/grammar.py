@@ -40,7 +40,7 @@ LEXICON = {
     Symbol.VIOLENCE: "beat burn choke destroy hang hurt kill murder punch shoot stab strangle",
     Symbol.INTENSIFIER: "absolute bloody complete damn fucking such total utter",
     Symbol.INTENT: "going gonna ll shall should wanna want will",
-    Symbol.TARGET: "you your yourself yourselves du dich toi tu tú usted vous",
+    Symbol.TARGET: "you your yourself yourselves bist dich toi tu tú usted vous",
     Symbol.NEGATOR: "hardly neither never no nobody not t jamais kein keine nicht nunca pas",
     Symbol.SAYING: "called calls claimed quoted reported said says told wrote dijo dit sagte",
 }
