@@ -31,7 +31,7 @@ MAX_EXAMPLES = 20_000
 # the odds against that being chance is at least `MIN_SURPRISE`.
 MIN_LIFT = 10.0
 MIN_SURPRISE = 12.0
-STEM_LETTERS = range(3, 11)
+STEM_LETTERS = range(2, 11)
 
 # The weights of the bias, the evidence and the length before any label is seen. By them, two
 # insults or an aimed one make a text of ordinary length toxic, and a single stray one doesn't.
