@@ -180,7 +180,7 @@ class Draft(Snapshot):
             dropped = {_partition_path(table, partition) for partition in partitions}
             layout = self.manifest.tables.get(table.name, {})
             kept = {path: parts for path, parts in layout.items() if path not in dropped}
-        written = self._add(table, kept, rows)
+        written = self._add(table, kept, self._write(table, rows))
         self._fold_small_files(table)
         return written
 
@@ -189,14 +189,20 @@ class Draft(Snapshot):
         return self.replace(table, rows, partitions=[])
 
     def replace_files(
-        self, table: Table, stale: Layout, rows: DataFrame, unmoved: DataFrame | None = None
+        self,
+        table: Table,
+        stale: Layout,
+        rows: DataFrame,
+        unmoved: DataFrame | None = None,
+        new_keys: bool = True,
     ) -> None:
         """Put rows in place of some files.
 
         `unmoved` are further rows, read from those files and not shuffled since. They are already
-        laid out, so they are written back from where they are.
+        laid out, so they are written back from where they are. Clear `new_keys` if every key is
+        null or was read from this table, which saves looking for the highest.
         """
-        self._add(table, self._without(table, stale), rows, unmoved)
+        self._add(table, self._without(table, stale), self._write(table, rows, unmoved, new_keys))
         self._fold_small_files(table)
 
     def new_export(self, name: str) -> str:
@@ -226,21 +232,19 @@ class Draft(Snapshot):
             rows = self.read_files(table, small)
             if not table.partition_by:
                 rows = rows.orderBy(table.key)
-            self._add(table, self._without(table, small), rows)
+            self._add(table, self._without(table, small), self._write(table, rows, new_keys=False))
 
-    def _add(
-        self, table: Table, kept: Layout, rows: DataFrame, unmoved: DataFrame | None = None
-    ) -> Written:
-        added, count = self._write(table, rows, unmoved)
+    def _add(self, table: Table, kept: Layout, written: tuple[Layout, int]) -> Written:
+        added, count = written
         self.manifest.tables[table.name] = {
             path: kept.get(path, []) + added.get(path, []) for path in sorted(kept | added)
         }
         return Written(self.read_files(table, added), count)
 
     def _write(
-        self, table: Table, rows: DataFrame, unmoved: DataFrame | None
+        self, table: Table, rows: DataFrame, unmoved: DataFrame | None = None, new_keys: bool = True
     ) -> tuple[Layout, int]:
-        brings_keys = table.key in map(str.lower, rows.columns)
+        brings_keys = new_keys and table.key in map(str.lower, rows.columns)
         supplied = rows = table.conform(rows)
         metrics = {"count": F.count("*")}
         if table.partition_by:

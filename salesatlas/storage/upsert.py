@@ -86,7 +86,7 @@ def merge_into(
     differences = stage(differences.drop(PREVIOUS))
     seen = observation.get
 
-    coming = differences.where(comes).drop(OUTCOME)
+    coming, new_keys = differences.where(comes).drop(OUTCOME), table.key in source.columns
     if seen["going"]:
         few = seen["going"] <= BROADCAST_KEYS
         going = differences.where(goes).select(table.key)
@@ -99,11 +99,11 @@ def merge_into(
         )
         staying = draft.read_files(table, stale).join(going, table.key, "left_anti")
         if few:
-            draft.replace_files(table, stale, coming, unmoved=staying)
+            draft.replace_files(table, stale, coming, staying, new_keys)
         else:
-            draft.replace_files(table, stale, coming.unionByName(staying))
+            draft.replace_files(table, stale, coming.unionByName(staying), new_keys=new_keys)
     elif seen["coming"]:
-        draft.append(table, coming)
+        draft.append(table, coming if new_keys else coming.drop(table.key))
     return differences
 
 
@@ -133,6 +133,7 @@ def add_totals(
     among them. Matches are looked for in the partitions that `delta` touches, which are returned,
     and must be `in_reach`. Only the files that hold one are rewritten.
     """
+    new_keys = table.key in delta.columns
     touched = F.collect_set(F.struct(*table.partition_by))
     delta, observation = observed(table.conform(delta), count=F.count("*"), partitions=touched)
     delta = pin(delta)
@@ -156,6 +157,5 @@ def add_totals(
         *(F.sum(name).alias(name) for name in totals),
         *(F.min_by(name, "_new").alias(name) for name in others),
     )
-    # Summed once, as a table with generated keys is first searched for the highest one supplied.
-    draft.replace_files(table, stale, stage(summed) if table.generates_keys else summed, unmoved)
+    draft.replace_files(table, stale, summed, unmoved, new_keys)
     return partitions

@@ -25,6 +25,7 @@ from salesatlas.schema import (
     PROVINCES,
     Table,
 )
+from salesatlas.session import run_together
 from salesatlas.sources.changes import apply_changes
 from salesatlas.sources.tables import (
     LOCATED_SALES_TABLES,
@@ -70,8 +71,11 @@ def warehouse_reload(spark: SparkSession, data_dir: str, rule: Rule = Rule.ACCUM
     `loaded_by` says whether the 'first' load, the 'second' or 'both' derived a fact.
     """
     store, sources = Store.scratch(spark), Sources.open(spark, data_dir)
-    later = sources.after(open_table(spark, data_dir, CHANGES))
-    load_warehouse(store, sources)
+    later, _ = run_together(
+        spark,
+        lambda: sources.after(open_table(spark, data_dir, CHANGES)),
+        lambda: load_warehouse(store, sources),
+    )
     facts = labelled_facts(load_warehouse(store, later, rule).audit, OUTCOME)
     outcome = F.col(OUTCOME)
     loaded_by = F.when(outcome == KEPT, "first").when(outcome == INSERTED, "second")
@@ -94,11 +98,16 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the facts that the second run merged, as 'inserted' or, if they matched, 'updated'.
     """
     store, sources = Store.scratch(spark), Sources.open(spark, data_dir)
-    changes, marks = open_tables(spark, data_dir, CHANGES, CONTROL)
-    with store.edit() as draft:
-        draft.replace(CONTROL, marks)
-    load_warehouse(store, sources, process=None)
-    audit = load_incremental(store, sources.after(changes)).audit
+
+    def load_history() -> None:
+        with store.edit() as draft:
+            draft.replace(CONTROL, open_table(spark, data_dir, CONTROL))
+        load_warehouse(store, sources, process=None)
+
+    later, _ = run_together(
+        spark, lambda: sources.after(open_table(spark, data_dir, CHANGES)), load_history
+    )
+    audit = load_incremental(store, later).audit
     merged = star_join(audit, *FACT_VALUES, OUTCOME).where(F.col(OUTCOME) != KEPT)
     return merged.replace(UNCHANGED, UPDATED, subset=[OUTCOME])
 
