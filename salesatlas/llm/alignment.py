@@ -27,10 +27,14 @@ def matches_needed(total_length: np.ndarray | int, similarity: Fraction) -> np.n
 
 
 def are_similar(first: np.ndarray, second: np.ndarray, similarity: Fraction) -> bool:
+    """Most copies align within a narrow band, so it is widened only while that fails."""
     needed = matches_needed(len(first) + len(second), similarity)
-    if min(len(first), len(second)) < needed:
-        return False
-    return banded_matches(first, second, needed) >= needed
+    shorter, skips = min(len(first), len(second)), _STRIP
+    while shorter - skips > needed:
+        if banded_matches(first, second, shorter - skips) >= needed:
+            return True
+        skips *= 8
+    return shorter >= needed and banded_matches(first, second, needed) >= needed
 
 
 def banded_matches(first: np.ndarray, second: np.ndarray, needed: int) -> int:

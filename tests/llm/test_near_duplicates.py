@@ -76,6 +76,12 @@ def test_the_band_follows_long_edited_sequences():
         assert alignment.banded_matches(first, second, longest) == longest
 
 
+@pytest.mark.parametrize(("shift", "similar"), [(300, True), (1000, True), (1001, False)])
+def test_the_band_widens_as_far_as_similar_sequences_can_drift(shift, similar):
+    first = np.arange(9000)
+    assert alignment.are_similar(first, first + shift, Fraction(4, 5)) == similar
+
+
 def test_sketches_agree_as_the_fourth_power_of_the_similarity():
     def agreement(edit):
         pairs = ((words, edit(words)) for words in (prose(seed, 184) for seed in range(300)))
