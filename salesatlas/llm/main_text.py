@@ -86,7 +86,8 @@ def split_threshold(values: np.ndarray) -> float:
 def _furniture(lines: Sequence[Line], blocks: Sequence[Element]) -> np.ndarray:
     """Which lines are menu entries, or lie in an element that is marked as no part of the article.
 
-    A form or a named element that holds the headline and most of the text only wraps the page.
+    A form or a named element only wraps the page if it holds most of the text, and with it the
+    headline or the `main` element.
     """
     marked = np.array(
         [
@@ -97,10 +98,15 @@ def _furniture(lines: Sequence[Line], blocks: Sequence[Element]) -> np.ndarray:
     )
     text = bounds_of([len(line.text) for line in lines])
     headlines = np.array([line.block.tag == "h1" for line in lines], bool)
+    around_main = set()
+    for block in reversed(blocks):
+        if block.tag == "main" or block in around_main:
+            around_main.update((block, block.parent))
     for block in blocks:
         if block.furniture:
             inside = slice(block.first, block.end)
-            wraps = 2 * (text[block.end] - text[block.first]) > text[-1] and headlines[inside].any()
+            holds_most = 2 * (text[block.end] - text[block.first]) > text[-1]
+            wraps = holds_most and (block in around_main or headlines[inside].any())
             if block.tag == "header" and block.parent.article:
                 marked[inside] |= ~headlines[inside]
             elif block.tag in FURNITURE or not wraps:

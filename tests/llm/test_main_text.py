@@ -28,6 +28,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}<tr><td>All rights kept</table>",
     "flat": f"{LINKS}<div>Hi</div>{LINKS}{BODY}{LINKS}<div>Bye</div>",
     "wrapped in a form": f"<form>{LINKS}<div>{BODY}</div></form><form><p>Sign in</p></form>",
+    "wrapped without a headline": f"""<div class="with-sidebar"><main>{BODY.replace("h1", "h2")}
+        <div class="comments"><p>{NOISE * 5}</div></main></div>""",
     "headline apart": f"{LINKS}<h1>Title</h1><div><p>{ONE}<p>Yes.<p>{TWO}</div>{LINKS}",
     "line breaks": f"{LINKS}<div>Title<br>{ONE}<br/><br>Yes.<br>{TWO}</div>{LINKS}",
     "in parts": f"""<div class="part"><h1>Title</h1><p>{ONE}</p></div><div class="x">{LINKS}</div>
