@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -138,6 +139,15 @@ def test_many_small_writes_are_folded_together(spark, store, partition_by):
     assert_rows(draft.read(declared).select("id", "name"), [(n + 1, str(n)) for n in names])
 
 
+def test_each_file_is_in_the_declared_order(spark, store):
+    declared = replace(NOTES, sort_by=("name",))
+    rows = spark.range(2000, numPartitions=4).selectExpr("md5(string(id)) name", "id % 3 year")
+    with store.edit() as draft:
+        draft.replace(declared, rows)
+    files = [pq.read_table(path)["name"].to_pylist() for path in Path(store.root).rglob("part-*")]
+    assert len(files) == 3 and all(names == sorted(names) for names in files)
+
+
 def test_only_a_table_without_rows_is_loaded(spark, store):
     with store.edit() as draft:
         assert load_if_empty(draft, NOTES, notes(spark))
