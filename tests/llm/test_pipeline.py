@@ -74,3 +74,15 @@ def test_a_crawl_becomes_shards_of_its_distinct_articles(spark, tmp_path):
     shards = shard_evenly(stage(drop_near_duplicates(articles)), 3).write(f"{tmp_path}/shards")
     assert_rows(shards.read(spark).select("text"), [(text_of(n, 40),) for n in range(3)])
     assert sorted(shards.roots) == [0, 1, 2]
+
+
+@pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_carries_odd_rows_and_nested_columns(spark, tmp_path, name, apply_stage):
+    folder, docs = write_folder(spark, tmp_path, ODD * 2 + [(None, None)] * 2)
+    nested = ("map('a', doc_id) AS size", "array(text) AS block", "struct(lang) AS weight")
+    docs = docs.selectExpr("*", *nested, "NULL AS label")
+    result = apply_stage(spark, docs, folder)
+    own = [column for column in docs.dtypes if column[0] != "slot"]
+    assert [column for column in result.dtypes if column[0] not in ("shard", "slot")] == own
+    rows = rows_of(result, "doc_id", "text", "size", "block")
+    assert rows and all(row[2:] == ({"a": row[0]}, [row[1]]) for row in rows)
