@@ -1,15 +1,16 @@
 """Similarity digests from a text's improbable features (after Roussev, 2010).
 
-Every window of bytes is ranked by its entropy: the lower it is, the fewer strings share the
-window's make-up and the less likely it is to come about by chance. Windows that outrank their
-surroundings are the features. They fill a chain of small Bloom filters in the order of the text,
-so an edit disturbs only the filters near it. The ranking is a fixed rule, not a corpus statistic,
-which keeps fingerprints from different runs comparable. One takes about a sixth of its text.
+Every window of bytes is ranked by how seldom its entropy occurs among all windows of the corpus.
+Windows that outrank their surroundings are the features. They fill a chain of small Bloom filters
+in the order of the text, so an edit disturbs only the filters near it. A fingerprint takes about a
+sixth of its text, and can be compared with those made under the same `Rarity`.
 """
 
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesatlas.llm.frames import map_texts
+from salesatlas.llm.counting import count_cells
+from salesatlas.llm.frames import map_texts, slices, tune_for_texts, whole_text
 from salesatlas.llm.words import bounds_of, owners, scramble
 
 WINDOW_BYTES = 32
@@ -41,26 +43,65 @@ NOISE = 0.15
 _COUNTS = np.arange(WINDOW_BYTES + 1)
 _SCALE = 256
 _ORDER_STEP = np.diff(np.rint(_SCALE * _COUNTS * np.log2(_COUNTS.clip(1)))).astype(np.int32)
+_ORDERS = int(_ORDER_STEP.sum()) + 1
 _TRIVIAL_ORDER = int(_SCALE * WINDOW_BYTES * (np.log2(WINDOW_BYTES) - TRIVIAL_ENTROPY))
 
 # No UTF-8 text has this byte.
 _PADDING = b"\xff"
 
 
-def fingerprint(text: Column | str) -> Column:
+@dataclass(frozen=True)
+class Rarity:
+    """How many `windows` of a corpus have each `window_order`. Keep it to fingerprint later texts.
+
+    Of two entropies that are equally frequent, as all are without a corpus, the lower is taken as
+    the rarer: fewer strings have it.
+    """
+
+    windows: Mapping[int, int] = field(default_factory=dict)
+
+    def ranks(self) -> np.ndarray:
+        """For each order a rank that rises with its rarity; 1 for trivial windows."""
+        counts, ranks = np.zeros((2, _ORDERS), np.int64)
+        counts[list(self.windows)] = list(self.windows.values())
+        ranks[np.argsort(-counts, kind="stable")] = np.arange(_ORDERS) + 2
+        ranks[_TRIVIAL_ORDER:] = 1
+        return ranks
+
+
+def measure_rarity(documents: DataFrame) -> Rarity:
+    """Count the entropies of all windows of every `text`. Only the counts are shuffled.
+
+    Null is the empty text, a repeated row counts again, and no documents give the default.
+    """
+
+    def orders_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in slices(batch["text"]):
+            data, _, in_text = _laid_out(batch["text"][part])
+            yield window_order(data)[in_text]
+
+    tune_for_texts(documents.sparkSession)
+    counts = count_cells(documents.select(whole_text("text").alias("text")), orders_of, _ORDERS)
+    return Rarity({int(order): int(counts[order]) for order in np.flatnonzero(counts)})
+
+
+def fingerprint(text: Column | str, rarity: Rarity = Rarity()) -> Column:
     """A whole text's chain of filters, in Base64. Equal texts have equal fingerprints.
 
     Null is the empty text. A text shorter than a window, even an empty one, is its only feature.
     """
-    return map_texts(text, _fingerprints, "string")
+    ranks = rarity.ranks()
+    return map_texts(text, lambda texts: _fingerprints(texts, ranks), "string")
 
 
-def with_fingerprints(documents: DataFrame) -> DataFrame:
+def with_fingerprints(documents: DataFrame, rarity: Rarity | None = None) -> DataFrame:
     """Add the `fingerprint` of `text`, replacing any column of that name.
 
-    Nothing is shuffled. Every row stays, repeated or not, whatever its other columns hold.
+    Unless it is given, `rarity` is measured on these documents. No text is shuffled. Every row
+    stays, repeated or not, whatever its other columns hold.
     """
-    return documents.withColumn("fingerprint", fingerprint("text"))
+    rarity = rarity or measure_rarity(documents)
+    return documents.withColumn("fingerprint", fingerprint("text", rarity))
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -92,15 +133,25 @@ def window_order(data: np.ndarray) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int64)[WINDOW_BYTES - 1 :]
 
 
-def _fingerprints(texts: pa.Array) -> pa.Array:
-    # A gap on either side of each text keeps every run of windows within one text.
+def _laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of some texts, their bounds, and whether each window lies within a text.
+
+    A gap on either side of each text keeps every run of windows from reaching two texts.
+    """
     gap = _PADDING * (WINDOW_BYTES + RUN_WINDOWS)
     padded = [text.ljust(WINDOW_BYTES, _PADDING) for text in texts.cast(pa.binary()).to_pylist()]
     data = np.frombuffer(gap.join([b"", *padded, b""]), np.uint8)
     lengths = np.array([len(text) for text in padded], np.int64)
     bounds = bounds_of(lengths + len(gap)) + len(gap)
 
-    places = _feature_places(data, bounds[:-1], lengths - WINDOW_BYTES + 1)
+    edges = np.column_stack([bounds[:-1], bounds[:-1] + lengths - WINDOW_BYTES + 1]).ravel()
+    gaps_and_texts = np.diff(edges, prepend=0, append=len(data) - WINDOW_BYTES + 1)
+    return data, bounds, np.repeat(np.arange(len(gaps_and_texts)) % 2 == 1, gaps_and_texts)
+
+
+def _fingerprints(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
+    data, bounds, in_text = _laid_out(texts)
+    places = _feature_places(ranks.take(window_order(data)) * in_text)
     hashes = np.zeros(len(places), np.uint64)
     for part in sliding_window_view(data, WINDOW_BYTES)[places].view("<u8").T:
         hashes = scramble(hashes + part)
@@ -108,20 +159,17 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     return pa.array([base64.b64encode(chain) for chain in chains], pa.string())
 
 
-def _feature_places(data: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Where the features begin. A text's rarest window wins every run that it is in."""
-    rarity = window_order(data) + 2
-    rarity[rarity > _TRIVIAL_ORDER] = 1
-    edges = np.column_stack([starts, starts + windows]).ravel()
-    gaps_and_texts = np.diff(edges, prepend=0, append=len(rarity))
-    in_text = np.repeat(np.arange(len(gaps_and_texts)) % 2 == 1, gaps_and_texts)
+def _feature_places(ranks: np.ndarray) -> np.ndarray:
+    """Where the features begin, from each window's rank, which is 0 between texts.
 
-    winners = (rarity * in_text) << 32 | np.arange(len(rarity))
+    A text's rarest window wins every run that it is in.
+    """
+    winners = ranks << 32 | np.arange(len(ranks))
     for doubling in range(RUN_WINDOWS.bit_length() - 1):
         winners = np.maximum(winners[: -(1 << doubling)], winners[1 << doubling :])
     changes = np.flatnonzero(winners[1:] != winners[:-1]) + 1
     places = winners[changes[:-1][np.diff(changes) >= FEATURE_VOTES]] & 0xFFFFFFFF
-    return places[in_text[places]]
+    return places[ranks[places] > 0]
 
 
 def _chained_filters(hashes: np.ndarray, texts: np.ndarray, count: int) -> list[np.ndarray]:

@@ -8,8 +8,10 @@ from hypothesis import strategies as st
 
 from salesatlas.llm.fingerprints import (
     WINDOW_BYTES,
+    Rarity,
     fingerprint,
     likeness,
+    measure_rarity,
     window_order,
     with_fingerprints,
 )
@@ -20,17 +22,44 @@ from tests.support.frames import final_plan, rows_of
 
 def likenesses(spark, pairs):
     frame = literal_rows(spark, pairs, "a string, b string")
-    frame = frame.select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    rarity = measure_rarity(frame.selectExpr("a AS text"))
+    frame = frame.select(*(fingerprint(name, rarity).alias(name) for name in "ab"))
     both_ways = rows_of(frame, likeness("a", "b"), likeness("b", "a"))
     assert all(one == other for one, other in both_ways)
     return [one for one, _ in both_ways]
 
 
+def orders_one_by_one(values):
+    windows = (values[at : at + WINDOW_BYTES] for at in range(len(values) - WINDOW_BYTES + 1))
+    return [sum(round(256 * n * math.log2(n)) for n in Counter(w).values()) for w in windows]
+
+
 @given(st.lists(st.integers(0, 9), min_size=WINDOW_BYTES, max_size=150))
 def test_rolling_entropy_equals_that_of_each_window_alone(values):
-    windows = (values[at : at + WINDOW_BYTES] for at in range(len(values) - WINDOW_BYTES + 1))
-    expected = [sum(round(256 * n * math.log2(n)) for n in Counter(w).values()) for w in windows]
-    assert window_order(np.array(values, np.uint8)).tolist() == expected
+    assert window_order(np.array(values, np.uint8)).tolist() == orders_one_by_one(values)
+
+
+def test_rarity_counts_every_window_of_every_text(spark):
+    texts = [*ODD_TEXTS, "-" * 99, *(text_of(n % 7, 90) for n in range(12))]
+    padded = ((text or "").encode().ljust(WINDOW_BYTES, b"\xff") for text in texts)
+    expected = Counter(order for text in padded for order in orders_one_by_one(text))
+    assert measure_rarity(documents(spark, enumerate(texts)).repartition(3)).windows == expected
+
+
+def test_rare_entropies_outrank_common_ones_but_padding_never_does():
+    common, scarce, unseen, padding = 5000, 3000, 1000, orders_one_by_one(b"-" * WINDOW_BYTES)[0]
+    ranks = Rarity({common: 900, scarce: 4}).ranks()
+    assert ranks[unseen] > ranks[scarce] > ranks[common] > ranks[padding]
+    ranks = Rarity().ranks()
+    assert ranks[common] > ranks[scarce] > ranks[unseen] > ranks[padding]
+
+
+def test_a_kept_rarity_gives_later_texts_the_same_fingerprints(spark):
+    corpus = documents(spark, [(n, text_of(n, 400)) for n in range(9)])
+    later = corpus.where("doc_id = 3")
+    first = rows_of(with_fingerprints(corpus).where("doc_id = 3"))
+    assert rows_of(with_fingerprints(later, measure_rarity(corpus))) == first
+    assert rows_of(with_fingerprints(later, Rarity())) != first
 
 
 @pytest.mark.parametrize("length", [150, 20_000])
