@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesatlas.operators.numbering import ordinal_in_parent
 from salesatlas.session import allow_skew_splits
-from salesatlas.storage.scratch import stage_counted
+from salesatlas.storage.scratch import pin, stage, stage_counted
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -22,6 +23,9 @@ SLICE_BYTES = 1 << 18
 # The most rows of a few fixed-width columns that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# The most repeats of a row that share a draw, and so a block.
+REPEATS_TOGETHER = 16
+
 
 def tune_for_texts(spark: SparkSession) -> None:
     """Keep batches of texts small and split hot join keys, unless the session says otherwise."""
@@ -78,6 +82,34 @@ def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *named)
 
 
+def whole_row_hash() -> Column:
+    """A hash of all that `wrapped` packed, to order rows that tie in their id and text."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
+def scatter_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Some `wrapped` rows whose `draw` no large group shares, and their working columns, staged.
+
+    A draw is a hash that deals rows into blocks, so all repeats of one row would fill a single
+    block. Beyond `REPEATS_TOGETHER` they are numbered, and each is drawn anew from its number.
+    """
+    measures = stage(rows.drop("row"))
+    heaps = measures.groupBy("draw").count().where(F.col("count") > REPEATS_TOGETHER)
+    heaps, any_heaps = stage_counted(heaps.select("draw"))
+    if not any_heaps:
+        return rows, measures
+
+    ties = {"content": whole_row_hash(), "arrival": F.monotonically_increasing_id()}
+    repeats = pin(rows.join(heaps, "draw", "left_semi").withColumns(ties))
+    repeats = ordinal_in_parent(repeats, ["draw"], list(ties), "repeat")
+    repeats = repeats.withColumn("draw", F.xxhash64("draw", "repeat"))
+
+    def redrawn(frame: DataFrame) -> DataFrame:
+        return frame.join(heaps, "draw", "left_anti").unionByName(repeats.select(frame.columns))
+
+    return redrawn(rows), redrawn(measures)
+
+
 def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
     """The columns packed by `wrapped` and some results, which replace columns of the same name."""
     taken = {name.lower() for name in results}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesatlas.llm.flow import Arc, min_cost_flow
-from salesatlas.llm.frames import unwrapped, wrapped
+from salesatlas.llm.frames import scatter_repeats, unwrapped, wrapped
 from salesatlas.operators.rows import union_all
 from salesatlas.session import literal_rows
 from salesatlas.storage.files import create_small_file, read_small_file
@@ -125,8 +125,9 @@ def plan_resharding(
 
     `slot` numbers a shard's rows from 0 without gaps. Both replace columns of the same name; all
     others are kept. Rows with a null `old_shard` are new, and go wherever there is room. Null ids
-    and texts are placed like any other, and rows equal in both stay together, a slot each. A text
-    is never split, so one larger than a shard overfills it. No documents give no transfers.
+    and texts are placed like any other. Rows equal in both get a slot each: a few stay together,
+    and many are spread like distinct ones. A text is never split, so one larger than a shard
+    overfills it. No documents give no transfers.
     """
     spark = documents.sparkSession
     rows = wrapped(
@@ -135,7 +136,8 @@ def plan_resharding(
         size=stored_size("text"),
         draw=F.xxhash64("doc_id", "text"),
     )
-    old_sizes = dict(rows.groupBy("old_shard").agg(F.sum("size")).take(MAX_SHARDS + 1))
+    rows, sizes = scatter_repeats(rows)
+    old_sizes = dict(sizes.groupBy("old_shard").agg(F.sum("size")).take(MAX_SHARDS + 1))
     if max(len(old_sizes), len(capacities)) > MAX_SHARDS:
         raise ValueError(f"there may be at most {MAX_SHARDS} old and new shards")
     total = sum(old_sizes.values())
@@ -144,15 +146,18 @@ def plan_resharding(
     block_bytes = min(total // (len(capacities) * BLOCKS_PER_SHARD), FILE_BYTES)
     block_bytes = max(block_bytes, total // MAX_BLOCKS + 1)
     counts = [(shard, size // block_bytes + 1) for shard, size in old_sizes.items()]
-    rows = rows.join(F.broadcast(literal_rows(spark, counts, "old_shard int, n int")), "old_shard")
-    rows = rows.withColumn("block", F.pmod("draw", "n").cast("int"))
-    measured = rows.groupBy("old_shard", "block").agg(F.sum("size"), F.count("*"))
+    counts = F.broadcast(literal_rows(spark, counts, "old_shard int, n int"))
+
+    def in_blocks(frame: DataFrame) -> DataFrame:
+        return frame.join(counts, "old_shard").withColumn("block", F.pmod("draw", "n").cast("int"))
+
+    measured = in_blocks(sizes).groupBy("old_shard", "block").agg(F.sum("size"), F.count("*"))
     blocks = [Block(*block) for block in measured.collect()]
 
     shards = _deal_blocks(blocks, plan_transfers(old_sizes, new_sizes, zones), new_sizes)
     files = literal_rows(spark, _files(shards), "old_shard int, block int, shard int, first bigint")
     in_file = Window.partitionBy("shard", "first").orderBy("draw", "row.doc_id")
-    placed = rows.join(F.broadcast(files), ["old_shard", "block"])
+    placed = in_blocks(rows).join(F.broadcast(files), ["old_shard", "block"])
     placed = placed.withColumn("slot", F.col("first") + F.row_number().over(in_file) - 1)
 
     transfers = Counter()
