@@ -3,6 +3,9 @@
 A source's weight is its share of the tokens raised to an exponent: 1 keeps the natural mix, and 0
 gives all sources the same. Each source is cut into blocks of documents, and each pass over it, an
 epoch, visits the blocks in a new order until the source has given its part of the budget.
+
+That order is a hash, so one row for each source, which says where its last epoch stops, tells every
+document how often it is drawn. Only the texts of the block in which it stops are shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesatlas.llm.frames import stage_lookup, unwrapped, wrapped
+from salesatlas.llm.frames import scatter_repeats, stage_lookup, unwrapped, wrapped
 from salesatlas.session import allow_skew_splits
 from salesatlas.storage.scratch import stage
 
@@ -62,7 +65,9 @@ def mix_sources(
 
     `tokens` is `rough_tokens` by default, and a null or smaller count is taken as 1. Null is a
     source of its own. Null ids, repeated rows and texts of any length are drawn like any other.
-    The draw depends only on `doc_id`, `text` and the seed. No documents give no mixture.
+    The draw depends only on the rows and the seed. No documents give no mixture.
+
+    Leave `position` out of the `results` unless it is needed: it takes a join with all blocks.
     """
     allow_skew_splits(documents.sparkSession)
     counted = rough_tokens("text") if tokens is None else tokens
@@ -72,17 +77,19 @@ def mix_sources(
         draw=F.xxhash64(F.lit(recipe.seed), "doc_id", "text"),
         n_tokens=F.greatest(counted.cast("bigint"), F.lit(1)),
     )
-    sizes = stage(rows.drop("row"))
+    rows, sizes = scatter_repeats(rows)
     quotas = stage_lookup(_quotas(sizes, recipe))
-
-    def in_blocks(frame: DataFrame) -> DataFrame:
-        return frame.join(quotas, "source").withColumn("block", F.pmod("draw", "blocks"))
-
-    visits = stage_lookup(_visits(in_blocks(sizes), recipe))
-    whole = in_blocks(rows).join(visits.where("room IS NULL"), ["source", "block"])
-    last = in_blocks(rows).join(visits.where("room IS NOT NULL"), ["source", "block"])
-    last = last.withColumn("spent", _sum_before("n_tokens", ["source", "block"], "draw"))
-    last = last.where("spent + n_tokens / 2 <= room")
+    visits = stage(_visits(_in_blocks(sizes, quotas), recipe))
+    stops = visits.groupBy("source").agg(F.expr("max(struct(epoch, turn, room)) AS stop"))
+
+    draws = _in_blocks(rows, stage_lookup(stops.join(quotas, "source")))
+    draws = _with_turns(draws, F.col("stop.epoch"), recipe)
+    if "position" in results:
+        draws = draws.join(visits.drop("room"), ["source", "epoch", "turn"])
+    whole = draws.where("epoch < stop.epoch OR turn < stop.turn")
+    last = draws.where("epoch = stop.epoch AND turn = stop.turn")
+    last = last.withColumn("spent", _sum_before("n_tokens", ["source"], "draw"))
+    last = last.where("spent + n_tokens / 2 <= stop.room")
     return unwrapped(whole, *results).union(unwrapped(last, *results))
 
 
@@ -145,11 +152,20 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _in_blocks(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+    return rows.join(quotas, "source").withColumn("block", F.pmod("draw", "blocks"))
+
+
+def _with_turns(rows: DataFrame, last_epoch: Column, recipe: Recipe) -> DataFrame:
+    """Each row once for every `epoch`, with the `turn` at which that visits its block."""
+    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    return rows.withColumn("turn", F.xxhash64(F.lit(recipe.seed), "source", "epoch", "block"))
+
+
 def _visits(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each visit to a block within the quota. A source's last may have `room` for only a part."""
+    """Each visit to a block within the quota, and the `room` that is left of that before it."""
     blocks = sizes.groupBy("source", "block", "total", "quota").agg(F.sum("n_tokens").alias("size"))
-    visits = blocks.withColumn("epoch", F.explode(F.expr("sequence(0, int(quota div total))")))
-    visits = visits.withColumn("turn", F.xxhash64(F.lit(recipe.seed), "source", "epoch", "block"))
+    visits = _with_turns(blocks, F.expr("int(quota div total)"), recipe)
 
     # Turns are uniform, so their top bits cut an epoch into 1,024 stretches that are summed apart.
     visits = visits.withColumn("stretch", F.shiftright("turn", 54))
@@ -160,10 +176,10 @@ def _visits(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     visits = visits.join(stretches, stretch).withColumn("start", start)
     return visits.where("start < quota").selectExpr(
         "source",
-        "block",
         "epoch",
+        "turn",
         "(start + least(size, quota - start) / 2) / quota AS position",
-        "if(quota - start < size, quota - start, NULL) AS room",
+        "quota - start AS room",
     )
 
 

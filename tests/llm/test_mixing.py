@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from salesatlas.llm import queries
+from salesatlas.llm import frames, queries
 from salesatlas.llm.mixing import Recipe, mix_sources, solve_exponent
 from tests.llm.corpus import ODD_TEXTS, documents, text_of, with_clashes
 from tests.support.frames import assert_rows, final_plan, rows_of, sql_rows
@@ -73,6 +73,23 @@ def test_the_seed_changes_the_draw_and_token_counts_can_be_given(corpus):
     assert len(first & second) < 150
 
 
+def test_texts_stay_in_place_when_the_blocks_are_too_many_to_broadcast(
+    corpus, scattered, monkeypatch
+):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", len(SIZES))
+    recipe = Recipe(budget=0.9, block_tokens=100)
+    mixture = mix_sources(corpus, recipe, results=["epoch"])
+    assert_rows(mixture, rows_of(mix_sources(corpus, recipe), *mixture.columns))
+    plan = final_plan(mixture)
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_one_much_repeated_row_is_spread_over_blocks(spark, scattered):
+    frame = documents(spark, [(None, "a " * 9)] * 3000).repartition(3)
+    positions = rows_of(mix_sources(frame, Recipe(budget=0.5, block_tokens=500)), "position")
+    assert len(positions) == 1500 and max(Counter(positions).values()) < 100
+
+
 def test_odd_rows_are_drawn_like_any_other(spark):
     rows = [*enumerate(ODD_TEXTS), (None, None), (None, None), (1, ""), (9, text_of(1, 200_000))]
     frame = with_clashes(documents(spark, rows), "Epoch", "block", "quota")
