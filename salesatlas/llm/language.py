@@ -54,7 +54,15 @@ SUFFIXES = {
     "zh": ("cn", "tw"),
 }
 
-_DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
+# Where markup declares a language. The root element overrides any `meta` element.
+_EQUALS = r"""\s*=\s*["']?\s*"""
+_CODE = r"([a-z]{2,3})(?![a-z])"
+_META_NAMES = r"(?:content-language|og:locale|dc\.language|language)(?![\w:.-])"
+_DECLARATIONS = (
+    rf"(?i)<html\b[^<>]*?[\s:]lang{_EQUALS}{_CODE}",
+    rf"(?i)<meta\b(?=[^<>]*?\s(?:http-equiv|name|property){_EQUALS}{_META_NAMES})"
+    rf"[^<>]*?\scontent{_EQUALS}{_CODE}",
+)
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 _DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:com?|org|net|edu|ac|go[bv]?)\.[a-z]{2}|[^.]+))$"
 
@@ -133,6 +141,12 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def declared_language(html: Column | str) -> Column:
+    """The language that a page's markup declares, in lower case and without region; or null."""
+    codes = (F.regexp_extract(whole_text(html), pattern, 1) for pattern in _DECLARATIONS)
+    return F.lower(F.get(F.array_remove(F.array(*codes), ""), 0))
+
+
 def _trigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the trigram around each letter, 0 for other characters, and their bounds."""
     letters = Letters(texts)
@@ -158,12 +172,11 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         known = [row if informed else None for row, informed in zip(shares, logs.any(axis=1))]
         return pa.array(known, pa.list_(pa.float64()))
 
-    declared = F.lower(F.regexp_extract(whole_text("html"), _DECLARED, 1))
     weighed = pages.select(
         "page_id",
         "url",
         F.regexp_extract(F.lower(whole_text("url")), _HOST, 1).alias("host"),
-        F.nullif(declared, F.lit("")).alias("declared_language"),
+        declared_language("html").alias("declared_language"),
         map_texts("html", weigh, "array<double>").alias("by_text"),
     )
     claim = F.coalesce(_number_of(F.col("declared_language"), model.languages) + 1, F.lit(0))
