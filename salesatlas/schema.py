@@ -245,6 +245,7 @@ DIM_PRODUCT = Table(
         text("descripcion", 100),
         Field("preciounitario", PRICE),
     ),
+    sort_by=("productoid",),
 )
 DIM_LOCATION = Table(
     "dw_dim_ubicacion",

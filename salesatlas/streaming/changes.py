@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesatlas.operators.key_sets import KeySet
 from salesatlas.operators.merge import INSERTED, OUTCOME
 from salesatlas.schema import (
     CHANGEABLE,
@@ -29,7 +30,9 @@ from salesatlas.warehouse.facts import Rule, load_fact_sales
 from salesatlas.warehouse.impact import affected_orders, current_for_orders
 from salesatlas.warehouse.load import load_warehouse
 
-PRODUCT_VERSIONS = Table("product_versions", (key("productoid"), key("cambioid")))
+PRODUCT_VERSIONS = Table(
+    "product_versions", (key("productoid"), key("cambioid")), sort_by=("productoid",)
+)
 LATEST_CHANGES = Table("latest_changes", CHANGES.fields)
 
 
@@ -43,7 +46,7 @@ def stream_product_changes(
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
         arrived = stage(latest_changes(batch, PRODUCTS))
-        applied = draft.read(PRODUCT_VERSIONS).join(arrived, "productoid", "left_semi")
+        applied = KeySet(arrived, "productoid").pick(draft.read(PRODUCT_VERSIONS), "productoid")
         compared = arrived.join(applied.toDF("productoid", "applied"), "productoid", "left")
         newer = stage(compared.where("applied IS NULL OR cambioid > applied"))
         versions = PRODUCT_VERSIONS.conform(newer)

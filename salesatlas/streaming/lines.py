@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from salesatlas.operators.joins import in_groups, named_by
+from salesatlas.operators.joins import in_groups
 from salesatlas.operators.key_sets import KeySet
 from salesatlas.reports.best_sellers import BEST_SELLERS, CONTEST, TOTAL, daily_units, pick_winners
 from salesatlas.schema import FACT_SALES, LINES, MONTH, ORDERS, PRODUCTS, Table
@@ -107,7 +107,7 @@ def _admit(
     orders, products, _ = run_together(
         draft.spark,
         lambda: stage(keys.pick(sources.orders, ORDERS.key)),
-        lambda: stage(named_by(sources.products, due, PRODUCTS.key)),
+        lambda: stage(KeySet(due, PRODUCTS.key).pick(sources.products, PRODUCTS.key)),
         lambda: draft.append(ledger.seen, unseen),
     )
     early = (

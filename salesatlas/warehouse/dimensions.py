@@ -9,6 +9,7 @@ from salesatlas.functions.dates import calendar_parts
 from salesatlas.functions.text import category_label, category_name, clean_text
 from salesatlas.geography.hierarchy import Hierarchy
 from salesatlas.geography.matching import match_by_name, place_cities
+from salesatlas.operators.key_sets import KeySet
 from salesatlas.schema import (
     DIM_CATEGORY,
     DIM_LOCATION,
@@ -68,12 +69,16 @@ def product_members(products: DataFrame, dim_category: DataFrame) -> DataFrame:
 def load_dim_product(draft: Draft, products: DataFrame, partial: bool = False) -> DataFrame:
     """Add new categories, then overwrite changed products and add new ones. Others stay.
 
-    Set `partial` if `products` are only a few of the stored ones, so that the rest need not be
-    shuffled. Returns the differences, as `merge_into` does.
+    Set `partial` if `products` are only a few of the stored ones, so that just their key ranges
+    are read. Returns the differences, as `merge_into` does.
     """
-    load_dim_category(draft, products)
+    keys, _ = run_together(
+        draft.spark,
+        lambda: KeySet(products, "productoid") if partial else None,
+        lambda: load_dim_category(draft, products),
+    )
     members = product_members(products, draft.read(DIM_CATEGORY))
-    among = draft.read(DIM_PRODUCT).join(products, "productoid", "left_semi") if partial else None
+    among = keys.pick(draft.read(DIM_PRODUCT), "productoid") if partial else None
     return merge_into(draft, DIM_PRODUCT, members, on=["productoid"], among=among)
 
 

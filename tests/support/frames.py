@@ -91,6 +91,14 @@ def exported_text(folder):
     return "".join(part.read_bytes().decode() for part in parts)
 
 
+def spoil_rows(path):
+    """Damage a Parquet file on purpose, so that only its footer, with its ranges, can be read."""
+    content = path.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    path.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
+    path.with_name(f".{path.name}.crc").unlink()
+
+
 def untouched_share(before, after, declared):
     """The share of a table's files in one snapshot that a later one still reads."""
     old, new = (set(snapshot.read(declared).inputFiles()) for snapshot in (before, after))

@@ -16,7 +16,7 @@ from salesatlas.warehouse.control import SALES_PROCESS, mark_run
 from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.facts import derive_facts
 from salesatlas.warehouse.load import load_incremental
-from tests.support.frames import assert_rows, final_plan, settings
+from tests.support.frames import assert_rows, final_plan, settings, spoil_rows
 
 # Lets a few thousand rows count as a partition that is worth splitting.
 SKEW_AT_SMALL_SIZES = {
@@ -119,10 +119,7 @@ def test_an_incremental_load_skips_old_lines_despite_a_redated_order(
     # Files that the load should skip are damaged on purpose: only their footers stay readable.
     for number, path in enumerate(sorted((tmp_path / "lines").glob("part-*"))):
         if number not in (1, 9):
-            content = path.read_bytes()
-            footer = int.from_bytes(content[-8:-4], "little") + 8
-            path.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
-            path.with_name(f".{path.name}.crc").unlink()
+            spoil_rows(path)
 
     sources = Sources.open(spark, awkward_dir).replacing(
         orders=ORDERS.conform(orders), lines=spark.read.parquet(str(tmp_path / "lines"))

@@ -33,6 +33,7 @@ from tests.support.frames import (
     assert_rows,
     rows_of,
     settings,
+    spoil_rows,
     sql_rows,
     table,
     untouched_share,
@@ -131,6 +132,19 @@ def test_one_changed_product_leaves_most_files_alone(deliver, sources, small_fil
         assert untouched_share(before, after, stored) == 7 / 8
 
 
+def test_one_changed_product_reads_no_other_stored_one(deliver, sources, small_files):
+    stream = (changes.stream_product_changes, sources.products)
+    (before,) = deliver(CHANGES, [[change(n, PRODUCTS, n, "Once") for n in range(1, 9)]], *stream)
+    for stored in (DIM_PRODUCT, changes.PRODUCT_VERSIONS):
+        others = before.files_with(stored, lambda rows: rows.where("productoid <> 3"))
+        for path in before.read_files(stored, others).inputFiles():
+            spoil_rows(Path(path.removeprefix("file://")))
+
+    (after,) = deliver(CHANGES, [[change(20, PRODUCTS, 3, "Again")]], *stream)
+    changed = changes.versioned_products(after).where("productoid = 3")
+    assert rows_of(changed, "descripcion", "cambioid") == [("Again", 20)]
+
+
 def test_one_changed_line_leaves_most_files_alone(deliver, sources, small_files):
     batches = [TABLES[CHANGES][-8:], [change(40, LINES, 9, 8, 8, 3)]]
     before, after = deliver(CHANGES, batches, changes.stream_source_changes, sources)
