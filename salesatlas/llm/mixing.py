@@ -82,15 +82,10 @@ def mix_sources(
     visits = stage(_visits(_in_blocks(sizes, quotas), recipe))
     stops = visits.groupBy("source").agg(F.expr("max(struct(epoch, turn, room)) AS stop"))
 
-    draws = _in_blocks(rows, stage_lookup(stops.join(quotas, "source")))
-    draws = _with_turns(draws, F.col("stop.epoch"), recipe)
+    draws = _draws(_in_blocks(rows, stage_lookup(stops.join(quotas, "source"))), recipe)
     if "position" in results:
-        draws = draws.join(visits.drop("room"), ["source", "epoch", "turn"])
-    whole = draws.where("epoch < stop.epoch OR turn < stop.turn")
-    last = draws.where("epoch = stop.epoch AND turn = stop.turn")
-    last = last.withColumn("spent", _sum_before("n_tokens", ["source"], "draw"))
-    last = last.where("spent + n_tokens / 2 <= stop.room")
-    return unwrapped(whole, *results).union(unwrapped(last, *results))
+        draws = draws.join(visits, ["source", "epoch", "block"])
+    return unwrapped(draws, *results)
 
 
 def solve_exponent(sizes: Mapping[int, int], recipe: Recipe) -> float:
@@ -156,16 +151,26 @@ def _in_blocks(rows: DataFrame, quotas: DataFrame) -> DataFrame:
     return rows.join(quotas, "source").withColumn("block", F.pmod("draw", "blocks"))
 
 
-def _with_turns(rows: DataFrame, last_epoch: Column, recipe: Recipe) -> DataFrame:
-    """Each row once for every `epoch`, with the `turn` at which that visits its block."""
-    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-    return rows.withColumn("turn", F.xxhash64(F.lit(recipe.seed), "source", "epoch", "block"))
+def _turn(epoch: str, recipe: Recipe) -> Column:
+    """A block's place in the order of an epoch."""
+    return F.xxhash64(F.lit(recipe.seed), "source", epoch, "block")
+
+
+def _draws(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each row once for every `epoch` that reaches it before its source's `stop`."""
+    turn, last_turn = _turn("stop.epoch", recipe), F.col("stop.turn")
+    epochs = F.col("stop.epoch") + (turn < last_turn).cast("int")
+    whole = rows.where(epochs > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
+    spent = _sum_before("n_tokens", ["source"], "draw")
+    last = rows.where(turn == last_turn).withColumns({"epoch": F.col("stop.epoch"), "spent": spent})
+    return whole.unionByName(last.where("spent + n_tokens / 2 <= stop.room").drop("spent"))
 
 
 def _visits(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Each visit to a block within the quota, and the `room` that is left of that before it."""
     blocks = sizes.groupBy("source", "block", "total", "quota").agg(F.sum("n_tokens").alias("size"))
-    visits = _with_turns(blocks, F.expr("int(quota div total)"), recipe)
+    visits = blocks.withColumn("epoch", F.explode(F.expr("sequence(0, int(quota div total))")))
+    visits = visits.withColumn("turn", _turn("epoch", recipe))
 
     # Turns are uniform, so their top bits cut an epoch into 1,024 stretches that are summed apart.
     visits = visits.withColumn("stretch", F.shiftright("turn", 54))
@@ -176,6 +181,7 @@ def _visits(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     visits = visits.join(stretches, stretch).withColumn("start", start)
     return visits.where("start < quota").selectExpr(
         "source",
+        "block",
         "epoch",
         "turn",
         "(start + least(size, quota - start) / 2) / quota AS position",
