@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from salesatlas.llm.alignment import group_classes
 from salesatlas.llm.counting import count_cells
-from salesatlas.llm.frames import map_texts, stage_lookup, text_digest, unwrapped, wrapped
+from salesatlas.llm.frames import (
+    map_texts,
+    stage_lookup,
+    text_digest,
+    unwrapped,
+    whole_row_hash,
+    wrapped,
+)
 from salesatlas.llm.order_minhash import shingles, sketch
 from salesatlas.llm.words import Words
 from salesatlas.operators.components import connected_components
@@ -65,20 +72,27 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each of the `duplicate_classes`.
 
     It has the class's smallest `doc_id`. Ties go by a hash of the text, then of the whole row.
+    Rows meet their verdicts by id and text together, so a large group of copies is no hot key.
     """
     rows = _classified(documents, similarity, block_words)
     first = F.min(F.expr("struct(doc_id IS NULL, doc_id, digest)"))
     classes = rows.groupBy("label").agg(first.alias("first"), F.count("*").alias("size"))
-    copied = look_up(rows.select("digest", "label"), classes.where("size > 1"), "label")
-    copied = copied.selectExpr("digest", "first.doc_id", "first.digest = digest AS stays")
-    copied = stage_lookup(copied.distinct())
-
-    everything = wrapped(documents, digest=text_digest("text"))
-    kept = everything.join(copied.where("stays"), "digest").where("row.doc_id <=> doc_id")
-    first_repeat = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
-    kept = kept.groupBy("digest").agg(first_repeat.alias("row"))
-    unique = everything.join(copied, "digest", "left_anti")
-    return unwrapped(unique).union(unwrapped(kept))
+    copies = look_up(rows, classes.where("size > 1"), "label").groupBy(
+        F.expr("struct(doc_id, digest) AS key"),
+        F.expr("first.doc_id <=> doc_id AND first.digest = digest AS leads"),
+    )
+    surplus = stage_lookup(copies.count().where("NOT leads OR count > 1").drop("count"))
+
+    key = F.struct("doc_id", text_digest("text").alias("digest"))
+    everything = wrapped(documents, key=key)
+    kept = unwrapped(everything.join(surplus, "key", "left_anti"))
+
+    # Where several rows tie for the lead of a class, all have just gone, and one comes back.
+    tied, any_tied = stage_counted(surplus.where("leads"))
+    if not any_tied:
+        return kept
+    repeats = everything.join(tied, "key", "left_semi").groupBy("key")
+    return kept.union(unwrapped(repeats.agg(F.min_by("row", whole_row_hash()).alias("row"))))
 
 
 def _classified(documents: DataFrame, similarity: float, block_words: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesatlas.llm import alignment, queries
+from salesatlas.llm import alignment, frames, queries
 from salesatlas.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from salesatlas.llm.order_minhash import SKETCH_VALUES, shingles, sketch
 from salesatlas.llm.words import Words
@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tests.support.frames import assert_rows, sql_rows
+from tests.support.frames import assert_rows, final_plan, sql_rows
 
 
 def common_length(first, second):
@@ -169,6 +169,17 @@ def test_exactly_one_whole_row_of_each_class_stays(spark):
     assert_rows(kept.select("lang", "stays"), [(name, "own stays") for name in names])
 
 
+def test_texts_are_shuffled_once_when_the_copies_are_too_many_to_broadcast(
+    spark, scattered, monkeypatch
+):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    texts = [text_of(n, 30) for n in range(20)] + [text_of(0, 30)] * 500
+    kept = drop_near_duplicates(numbered_documents(spark, texts))
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(20)])
+    plan = final_plan(kept)
+    assert plan.count("Join") == 1 and plan.count("Exchange") == 2
+
+
 def test_no_documents(spark):
     assert duplicate_classes(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="similarity"):
