@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.operators.joins import named_by
+from salesatlas.operators.packed import KeyFilter
 
 # Keys are summed up in this many buckets, which are collected, and then in this many ranges.
 _BUCKETS = 4096
@@ -22,7 +24,8 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, key: str):
         self._keys = rows.select(key).dropna()
-        self.ranges = _covering_ranges(self._keys, key)
+        self._count, *bounds = self._keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+        self.ranges = _covering_ranges(self._keys, key, *bounds) if self._count else []
 
     def may_hold(self, key: str) -> Column:
         """Whether a column's value lies in one of the ranges."""
@@ -31,14 +34,18 @@ class KeySet:
 
     def pick(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` is in the set."""
-        return named_by(rows.where(self.may_hold(key)), self._keys.toDF(key), key)
+        in_reach = rows.where(self.may_hold(key))
+        if self._filter.in_place:
+            return self._filter.keep(in_reach, key)
+        return named_by(in_reach, self._keys.toDF(key), key)
 
+    @cached_property
+    def _filter(self) -> KeyFilter:
+        return KeyFilter(self._keys, self._count)
 
-def _covering_ranges(keys: DataFrame, key: str) -> list[tuple[int, int]]:
+
+def _covering_ranges(keys: DataFrame, key: str, lowest: int, highest: int) -> list[tuple[int, int]]:
     """Ranges that leave out the widest gaps between the keys."""
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
-        return []
     bucket = F.expr(f"{key} div {(highest - lowest) // _BUCKETS + 1}")
     spans = sorted(row[1:] for row in keys.groupBy(bucket).agg(F.min(key), F.max(key)).collect())
     gaps = [(before[1], after[0]) for before, after in pairwise(spans)]

@@ -39,10 +39,26 @@ BEST_SELLERS = Table(
 # The answer for a day, category and city without sales.
 NO_BEST_SELLER = {"producto": "N/A", TOTAL: 0}
 
+# The contests of a day are divided into one lane for each this many rows of that day.
+LANE = "_lane"
+ROWS_PER_LANE = 500_000
+
+
+def in_lanes(sales: DataFrame, contest: Sequence[str], product: str, days: DataFrame) -> DataFrame:
+    """Bring each contest's sales together, so that one shuffle serves to sum and to rank them.
+
+    `days` has the columns that name a day, and a row for each sale or order. The contests of a
+    busy day are divided by product into lanes, which any task can take.
+    """
+    lanes = days.groupBy(*days.columns).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias(LANE))
+    sales = sales.join(F.broadcast(lanes), days.columns)
+    return sales.withColumn(LANE, F.pmod(F.xxhash64(product), LANE)).repartition(*contest, LANE)
+
 
 def daily_units(sales: DataFrame) -> DataFrame:
     """The units of `located_sales` per day, category, place and description. Namesakes pool."""
-    units = sales.groupBy(*CONTEST, "producto").agg(F.sum(UNITS).alias(TOTAL))
+    lane = [LANE] if LANE in sales.columns else []
+    units = sales.groupBy(*CONTEST, "producto", *lane).agg(F.sum(UNITS).alias(TOTAL))
     return BEST_SELLERS.conform(units.withColumns(year_and_month("fecha")))
 
 

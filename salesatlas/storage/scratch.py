@@ -15,6 +15,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # For folders that are only ever read after their writer has returned.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# For rows as many as the order lines: ascending keys are stored as differences. Small sides of
+# joins are better off without, as the planner would take many such rows for few.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -44,21 +48,21 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows once as Parquet.
 
     Unlike `pin`, this tells the planner their true size, so that a join can broadcast them when
     they are few and leave its large side where it is.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE, **(COMPACT if compact else {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def stage_counted(rows: DataFrame, compact: bool = False) -> tuple[DataFrame, int]:
     """`stage`, and the number of rows, which are counted on their way."""
     rows, observation = observed(rows, count=F.count("*"))
-    return stage(rows), observation.get["count"]
+    return stage(rows, compact), observation.get["count"]
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from salesatlas.operators.keys import fill_keys, max_key
 from salesatlas.schema import Table
 from salesatlas.storage import files
-from salesatlas.storage.scratch import NO_SUCCESS_FILE, observed, scratch_folder
+from salesatlas.storage.scratch import COMPACT, NO_SUCCESS_FILE, observed, scratch_folder
 
 # The values of a table's partition columns, which are whole numbers and never null.
 Partition = tuple[int, ...]
@@ -263,7 +263,8 @@ class Draft(Snapshot):
 
         write = self._new_write()
         folder = f"{self.root}/{table.name}/write={write}"
-        rows.write.options(**NO_SUCCESS_FILE).parquet(folder, partitionBy=list(table.partition_by))
+        options = NO_SUCCESS_FILE | (COMPACT if table.partition_by else {})
+        rows.write.options(**options).parquet(folder, partitionBy=list(table.partition_by))
 
         seen = observation.get
         if table.generates_keys:

@@ -19,11 +19,14 @@ from salesatlas.operators.merge import (
     new_rows,
     require_unique,
 )
+from salesatlas.operators.packed import HashFilter, KeyFilter
+from salesatlas.operators.rows import union_all
 from salesatlas.schema import Table
-from salesatlas.storage.scratch import observed, pin, stage
+from salesatlas.storage.scratch import observed, stage, stage_counted
 from salesatlas.storage.store import Draft, Partition
 
-# Up to this many changed keys (8 MB) are broadcast, so that the rows beside them need no shuffle.
+# Up to this many changed keys (8 MB) are broadcast as they are, and more are packed first, so
+# that the rows beside them need no shuffle.
 BROADCAST_KEYS = 1_000_000
 
 
@@ -83,22 +86,20 @@ def merge_into(
     target = draft.read(table) if among is None else among
     merged = merge_upsert(target, source, on, known_unique=True)
     differences, observation = observed(merged.where(F.col(OUTCOME) != UNCHANGED), **metrics)
-    differences = stage(differences.drop(PREVIOUS))
+    differences = stage(differences.drop(PREVIOUS), compact=bool(table.partition_by))
     seen = observation.get
 
     coming, new_keys = differences.where(comes).drop(OUTCOME), table.key in source.columns
     if seen["going"]:
-        few = seen["going"] <= BROADCAST_KEYS
-        going = differences.where(goes).select(table.key)
-        going = F.broadcast(going) if few else going
+        going = KeyFilter(differences.where(goes).select(table.key), seen["going"], BROADCAST_KEYS)
         in_reach = F.col(table.key).between(seen["lowest"], seen["highest"])
         stale = draft.files_with(
             table,
-            lambda rows: rows.where(in_reach).join(going, table.key, "left_semi"),
+            lambda rows: going.keep(rows.where(in_reach), table.key),
             seen.get("partitions"),
         )
-        staying = draft.read_files(table, stale).join(going, table.key, "left_anti")
-        if few:
+        staying = going.drop(draft.read_files(table, stale), table.key)
+        if going.in_place:
             draft.replace_files(table, stale, coming, staying, new_keys)
         else:
             draft.replace_files(table, stale, coming.unionByName(staying), new_keys=new_keys)
@@ -112,11 +113,16 @@ def replace_groups(
 ) -> None:
     """Put staged rows in place of those that match them `on` some columns, in some partitions.
 
-    Nulls match each other. Only the files that hold a match are rewritten.
+    Nulls match each other. Only the files that may hold a match are rewritten, and their other
+    rows are not shuffled.
     """
-    stale = draft.files_with(table, lambda stored: in_groups(stored, rows, on), partitions)
-    staying = in_groups(draft.read_files(table, stale), rows, on, "left_anti")
-    draft.replace_files(table, stale, table.conform(rows).union(staying))
+    rows = table.conform(rows)
+    hashes = HashFilter(rows, on, rows.count(), BROADCAST_KEYS)
+    stale = draft.files_with(table, hashes.keep, partitions)
+    rewritten = draft.read_files(table, stale)
+    stored, rivals = _staged_with_filter(hashes.keep(rewritten), on)
+    staying = in_groups(stored, rivals.keep(rows), on, "left_anti")
+    draft.replace_files(table, stale, rows.union(staying), hashes.drop(rewritten))
 
 
 def add_totals(
@@ -126,29 +132,31 @@ def add_totals(
     on: Sequence[str],
     totals: Sequence[str],
     in_reach: Column | str = "true",
+    known_unique: bool = False,
 ) -> list[Partition]:
     """Add `totals` to the rows of a partitioned table that match `on`, and insert the others.
 
     Nulls match each other and are skipped in sums. A matched row keeps its other columns, its key
     among them. Matches are looked for in the partitions that `delta` touches, which are returned,
-    and must be `in_reach`. Only the files that hold one are rewritten.
+    and must be `in_reach`. Only the files that may hold one are rewritten, and their other rows
+    are not shuffled. If the delta is `known_unique`, only its rows that may match are summed.
     """
     new_keys = table.key in delta.columns
     touched = F.collect_set(F.struct(*table.partition_by))
     delta, observation = observed(table.conform(delta), count=F.count("*"), partitions=touched)
-    delta = pin(delta)
+    delta = stage(delta, compact=True)
     partitions = observation.get["partitions"]
 
-    # A row that merely shares a hash with the delta is summed with nothing, and stays as it is.
-    few = observation.get["count"] <= BROADCAST_KEYS
-    hashes = delta.select(F.xxhash64(*on).alias("_hash"))
-    hashes, may_match = F.broadcast(hashes) if few else hashes, F.xxhash64(*on) == F.col("_hash")
-    stale = draft.files_with(
-        table, lambda rows: rows.where(in_reach).join(hashes, may_match, "semi"), partitions
-    )
-    stored, unmoved = draft.read_files(table, stale), None
-    if few:
-        stored, unmoved = (stored.join(hashes, may_match, how) for how in ("semi", "anti"))
+    stale, stored, unmoved, unmatched = {}, table.empty(draft.spark), None, []
+    if draft.folders(table, partitions):
+        # A row that merely shares a hash with the delta is summed with nothing, and stays as it is.
+        hashes = HashFilter(delta, on, observation.get["count"], BROADCAST_KEYS)
+        stale = draft.files_with(table, lambda rows: hashes.keep(rows.where(in_reach)), partitions)
+        rewritten = draft.read_files(table, stale)
+        stored, unmoved = hashes.keep(rewritten), hashes.drop(rewritten)
+    if known_unique:
+        stored, rivals = _staged_with_filter(stored, on)
+        delta, unmatched = rivals.keep(delta), [rivals.drop(delta)]
 
     group = list(dict.fromkeys([*on, *table.partition_by]))
     others = [name for name in table.columns if name not in (*group, *totals)]
@@ -157,5 +165,10 @@ def add_totals(
         *(F.sum(name).alias(name) for name in totals),
         *(F.min_by(name, "_new").alias(name) for name in others),
     )
-    draft.replace_files(table, stale, summed, unmoved, new_keys)
+    draft.replace_files(table, stale, union_all(summed, *unmatched), unmoved, new_keys)
     return partitions
+
+
+def _staged_with_filter(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, HashFilter]:
+    rows, count = stage_counted(rows, compact=True)
+    return rows, HashFilter(rows, on, count, BROADCAST_KEYS)

@@ -12,21 +12,29 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesatlas.operators.joins import in_groups
 from salesatlas.operators.key_sets import KeySet
-from salesatlas.reports.best_sellers import BEST_SELLERS, CONTEST, TOTAL, daily_units, pick_winners
+from salesatlas.operators.packed import HashFilter, KeyFilter
+from salesatlas.reports.best_sellers import (
+    BEST_SELLERS,
+    CONTEST,
+    TOTAL,
+    daily_units,
+    in_lanes,
+    pick_winners,
+)
 from salesatlas.schema import FACT_SALES, LINES, MONTH, ORDERS, PRODUCTS, Table
 from salesatlas.session import run_together
 from salesatlas.sources.tables import Sources
-from salesatlas.storage.scratch import stage
+from salesatlas.storage.scratch import stage, stage_counted
 from salesatlas.storage.store import Draft, Store
-from salesatlas.storage.upsert import add_totals, replace_groups
+from salesatlas.storage.upsert import BROADCAST_KEYS, add_totals, replace_groups
 from salesatlas.streaming.runner import merge_stream
 from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.facts import SALE, keyed_sales
-from salesatlas.warehouse.sales import AMOUNT, UNITS, located_sales
+from salesatlas.warehouse.sales import AMOUNT, UNITS, dated_orders, located_sales
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +56,7 @@ class Ledger(NamedTuple):
 
 FACTS_LEDGER = Ledger.of("facts")
 BEST_SELLERS_LEDGER = Ledger.of("best_sellers")
-DAILY_UNITS = Table("daily_units", BEST_SELLERS.fields, partition_by=MONTH)
+DAILY_UNITS = Table("daily_units", BEST_SELLERS.fields, partition_by=MONTH, sort_by=CONTEST)
 
 
 def stream_facts(
@@ -80,10 +88,17 @@ def stream_best_sellers(
 
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
         arrived, _ = _admit(draft, BEST_SELLERS_LEDGER, batch, sources)
-        units = stage(daily_units(located_sales(arrived)))
-        months = add_totals(draft, DAILY_UNITS, units, on=[*CONTEST, "producto"], totals=[TOTAL])
-        reopened = in_groups(draft.read(DAILY_UNITS, months), units, CONTEST)
-        replace_groups(draft, BEST_SELLERS, stage(pick_winners(reopened)), CONTEST, months)
+        days = dated_orders(arrived.orders).select("fecha")
+        units = daily_units(in_lanes(located_sales(arrived), CONTEST, "producto", days))
+        units, count = stage_counted(units.sortWithinPartitions(*CONTEST), compact=True)
+        on = [*CONTEST, "producto"]
+        months = add_totals(draft, DAILY_UNITS, units, on, [TOTAL], known_unique=True)
+
+        # A contest that merely shares a hash with the batch is read whole, and keeps its winner.
+        contests = HashFilter(units, CONTEST, count, BROADCAST_KEYS)
+        reopened = contests.keep(draft.read(DAILY_UNITS, months))
+        winners = stage(pick_winners(reopened), compact=True)
+        replace_groups(draft, BEST_SELLERS, winners, CONTEST, months)
 
     owned = [DAILY_UNITS, BEST_SELLERS]
     return merge_stream(lines, store, "best_sellers", merge_batch, every, owns=owned)
@@ -98,23 +113,36 @@ def _admit(
     or product is still missing will join nothing, and waits on.
     """
     sources = standing() if callable(standing) else standing
-    delivered = stage(batch.dropDuplicates([LINES.key]))
-    seen = KeySet(delivered, LINES.key).pick(draft.read(ledger.seen), LINES.key)
-    unseen = stage(delivered.join(seen, LINES.key, "left_anti"))
+    unseen = _unseen(batch, draft.read(ledger.seen))
     due = unseen.unionByName(draft.read(ledger.waiting))
 
     keys = KeySet(due, ORDERS.key)
-    orders, products, _ = run_together(
+    (orders, order_count), (products, product_count), _ = run_together(
         draft.spark,
-        lambda: stage(keys.pick(sources.orders, ORDERS.key)),
-        lambda: stage(KeySet(due, PRODUCTS.key).pick(sources.products, PRODUCTS.key)),
+        lambda: stage_counted(keys.pick(sources.orders, ORDERS.key)),
+        lambda: stage_counted(KeySet(due, PRODUCTS.key).pick(sources.products, PRODUCTS.key)),
         lambda: draft.append(ledger.seen, unseen),
     )
-    early = (
-        due.join(orders.selectExpr(ORDERS.key, "true AS has_order"), ORDERS.key, "left")
-        .join(products.selectExpr(PRODUCTS.key, "true AS has_product"), PRODUCTS.key, "left")
-        .where("has_order IS NULL OR has_product IS NULL")
+    known_orders = KeyFilter(orders.select(ORDERS.key), order_count)
+    known_products = KeyFilter(products.select(PRODUCTS.key), product_count)
+    early = known_orders.drop(due, ORDERS.key).union(
+        known_orders.keep(known_products.drop(due, PRODUCTS.key), ORDERS.key)
     )
     if waiting := draft.replace(ledger.waiting, early).count:
         log.warning("%d lines in %s lack their order or product", waiting, ledger.waiting.name)
     return sources.replacing(lines=due, orders=orders, products=products), keys
+
+
+def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """One line for each key of a batch that isn't `seen`. Only repeats are shuffled whole."""
+    key = LINES.key
+    delivered = stage(batch, compact=True)
+    repeated, known = run_together(
+        batch.sparkSession,
+        lambda: stage_counted(delivered.groupBy(key).count().where("count > 1").select(key)),
+        lambda: stage_counted(KeySet(delivered, key).pick(seen, key)),
+    )
+    repeated, known = KeyFilter(*repeated), KeyFilter(*known)
+    single = repeated.drop(delivered.dropna(subset=key), key)
+    copies = repeated.keep(delivered, key).union(delivered.where(F.isnull(key)))
+    return stage(known.drop(single.union(copies.dropDuplicates([key])), key), compact=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesatlas.functions.dates import to_day
 from salesatlas.functions.money import gross_amount, net_amount
 from salesatlas.functions.text import category_label, clean_text
+from salesatlas.operators.packed import Lookup
 from salesatlas.schema import MONEY, UNKNOWN_PLACE
 from salesatlas.sources.tables import Sources
 
@@ -35,12 +36,15 @@ def dated_orders(orders: DataFrame) -> DataFrame:
 
 def sold_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of known products, with `gross`, the description and the upper-cased category."""
-    described = products.select(
+    return priced_lines(lines).join(_described(products), "productoid")
+
+
+def _described(products: DataFrame) -> DataFrame:
+    return products.select(
         "productoid",
         F.col("descripcion").alias("producto"),
         category_label("categoria").alias("categoria"),
     )
-    return priced_lines(lines).join(described, "productoid")
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:
@@ -49,9 +53,13 @@ def priced_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("gross", gross_amount()).withColumnsRenamed(renamed)
 
 
-def with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Join rows that have a `gross` amount to their dated orders, and add the net amount."""
-    return lines.join(orders, "pedidoid").withColumn(AMOUNT, net_amount(F.col("gross")))
+def with_orders(lines: DataFrame, orders: DataFrame, gross: Column | None = None) -> DataFrame:
+    """Join rows that have a `gross` amount to their dated orders, and add the net amount.
+
+    Given as an expression, that amount is worked out after the join, whose rows stay narrower.
+    """
+    gross = F.col("gross") if gross is None else gross
+    return lines.join(orders, "pedidoid").withColumn(AMOUNT, net_amount(gross))
 
 
 def sales_lines(sources: Sources) -> DataFrame:
@@ -79,9 +87,16 @@ def with_home(rows: DataFrame, customers: DataFrame, cities: DataFrame) -> DataF
     The two are joined one after the other. Joined to each other first, their size would be
     estimated as the product of both, and even small ones would cost `rows` a shuffle.
     """
+    return _with_city(_with_home_key(rows, customers), cities)
+
+
+def _with_home_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
     homes = customers.select("clienteid", F.col("ciudadid").alias("_home"))
-    with_key = rows.join(homes, "clienteid", "left")
-    return with_key.join(cities, F.col("_home") == F.col("ciudadid"), "left").drop("_home")
+    return Lookup(homes, "clienteid").join(rows, "left")
+
+
+def _with_city(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    return rows.join(cities, F.col("_home") == F.col("ciudadid"), "left").drop("_home")
 
 
 def with_place(rows: DataFrame, customers: DataFrame, cities: DataFrame) -> DataFrame:
@@ -89,6 +104,10 @@ def with_place(rows: DataFrame, customers: DataFrame, cities: DataFrame) -> Data
 
     If the customer or their city isn't found, the key is null and both names are the stand-in.
     """
+    return _with_place_names(_with_home_key(rows, customers), cities)
+
+
+def _with_place_names(rows: DataFrame, cities: DataFrame) -> DataFrame:
     places = cities.select(
         "ciudadid", clean_text("provincia").alias("provincia"), F.col("nombre").alias("ciudad")
     )
@@ -96,13 +115,17 @@ def with_place(rows: DataFrame, customers: DataFrame, cities: DataFrame) -> Data
         name: F.when(F.col("ciudadid").isNull(), UNKNOWN_PLACE).otherwise(F.col(name))
         for name in ("provincia", "ciudad")
     }
-    return with_home(rows, customers, places).withColumns(names)
+    return _with_city(rows, places).withColumns(names)
 
 
 def located_sales(sources: Sources) -> DataFrame:
-    """`sales_lines` with the columns of `with_place`, which are looked up once per order."""
-    orders = with_place(sources.orders, sources.customers, sources.cities)
-    return sales_lines(sources.replacing(orders=orders))
+    """`sales_lines` with the columns of `with_place`.
+
+    The customer is looked up once per order. Names come last, so that the joins shuffle only keys.
+    """
+    orders = _with_home_key(dated_orders(sources.orders), sources.customers)
+    lines = with_orders(priced_lines(sources.lines), orders)
+    return _with_place_names(lines.join(_described(sources.products), "productoid"), sources.cities)
 
 
 def located_order_totals(sources: Sources) -> DataFrame:
