@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesatlas.functions.dates import wall_clock
 from salesatlas.functions.money import money_or_zero, net_amount
 from salesatlas.operators.merge import INSERTED, OUTCOME, UNCHANGED, UPDATED
+from salesatlas.operators.packed import KeyFilter
 from salesatlas.operators.rows import union_labelled
 from salesatlas.schema import CONTROL, FACT_SALES, UNKNOWN_LOCATION_KEY, Table
 from salesatlas.storage.store import Snapshot
@@ -80,8 +81,8 @@ def fact_health(star: Star) -> DataFrame:
     }
     facts = star.facts
     for key, dimension in dimensions.items():
-        facts = facts.join(dimension.select(key, F.lit(True).alias(f"has_{key}")), key, "left")
-    is_orphan = reduce(operator.or_, (F.col(f"has_{key}").isNull() for key in dimensions))
+        facts = KeyFilter(dimension.select(key), dimension.count()).mark(facts, key, f"has_{key}")
+    is_orphan = reduce(operator.or_, (~F.col(f"has_{key}") for key in dimensions))
     return facts.agg(*_fact_totals(), F.count_if(is_orphan).alias("orphan_facts"))
 
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.operators.packed import KeyFilter
 from salesatlas.operators.rows import dedup_last
 from salesatlas.schema import CHANGEABLE, CHANGES, Table
 
@@ -58,9 +59,12 @@ def with_all_versions(
     }
 
 
-def overlay(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
-    """A table in which some newer rows, one per key, have replaced or joined the others."""
-    untouched = rows.join(newer, table.key, "left_anti")
+def overlay(rows: DataFrame, newer: DataFrame, table: Table, count: int | None = None) -> DataFrame:
+    """A table in which some newer rows, one per key, have replaced or joined the others.
+
+    Given their `count`, the others are spared a shuffle wherever `KeyFilter` can.
+    """
+    untouched = KeyFilter(newer.select(table.key), count).drop(rows, table.key)
     return untouched.unionByName(newer.selectExpr(*table.columns))
 
 

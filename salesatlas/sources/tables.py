@@ -107,8 +107,10 @@ class Sources:
     def overlaid(self, latest: DataFrame) -> Sources:
         """The same tables with the changes of `latest_per_row` laid over them."""
         tables = self.tables()
+        counts = dict(latest.groupBy("tabla").count().collect())
         for table in tables.keys() & set(CHANGEABLE):
-            tables[table] = overlay(tables[table], changes_for(latest, table), table)
+            newer = changes_for(latest, table)
+            tables[table] = overlay(tables[table], newer, table, counts.get(table.name, 0))
         return self.of(tables)
 
     def for_orders(self, orders: KeySet) -> Sources:

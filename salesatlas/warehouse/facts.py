@@ -7,7 +7,11 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.functions.money import gross_amount
+from salesatlas.functions.text import category_label
 from salesatlas.operators.joins import named_by
+from salesatlas.operators.key_sets import KeySet
+from salesatlas.operators.packed import Lookup
 from salesatlas.schema import (
     DIM_CATEGORY,
     DIM_LOCATION,
@@ -17,13 +21,16 @@ from salesatlas.schema import (
     UNKNOWN_LOCATION_KEY,
 )
 from salesatlas.sources.tables import Sources
+from salesatlas.storage.scratch import stage
 from salesatlas.storage.store import Draft, Snapshot
 from salesatlas.storage.upsert import merge_into
 from salesatlas.warehouse.dimensions import lookup_category_key
 from salesatlas.warehouse.sales import (
+    AMOUNT,
+    UNITS,
     dated_orders,
+    priced_lines,
     sales_measures,
-    sold_lines,
     with_home,
     with_orders,
 )
@@ -53,15 +60,20 @@ def resolve_location(orders: DataFrame, sources: Sources, dim_location: DataFram
 
 
 def keyed_sales(sources: Sources, dimensions: Snapshot) -> DataFrame:
-    """`sales_lines` with the keys of their day, location and category, which must be stored.
+    """One row per sale with the keys of its day, location and category, which must be stored.
 
-    Day and location are looked up per order, before the lines multiply it.
+    Day and location are looked up per order, before the lines multiply it. The join with orders is
+    the last step that shuffles the lines, and the only one if the categories can be packed.
     """
     days = dimensions.read(DIM_TIME).select("fecha", "tiempoid", *MONTH)
     orders = dated_orders(sources.orders).join(days, "fecha")
     orders = resolve_location(orders, sources, dimensions.read(DIM_LOCATION))
-    lines = sold_lines(sources.lines, sources.products)
-    return with_orders(lookup_category_key(lines, dimensions.read(DIM_CATEGORY)), orders)
+    products = sources.products.select("productoid", category_label("categoria").alias("categoria"))
+    categories = Lookup(lookup_category_key(products, dimensions.read(DIM_CATEGORY)), "productoid")
+    lines, gross = priced_lines(sources.lines), gross_amount(UNITS)
+    if categories.in_place:
+        return categories.join(with_orders(lines, orders, gross))
+    return with_orders(categories.join(lines), orders, gross)
 
 
 def derive_facts(sources: Sources, dimensions: Snapshot) -> DataFrame:
@@ -75,8 +87,14 @@ def load_fact_sales(
 ) -> DataFrame:
     """Merge the sources' facts. A match has its measures and category replaced, never added to.
 
-    `among` and the returned differences are as in `merge_into`.
+    `among` and the returned differences are as in `merge_into`. Without `among`, all facts are
+    compared order by order first, and only those of orders that differ are matched one by one.
     """
+    if among is None and draft.has_rows(FACT_SALES):
+        stored = draft.read(FACT_SALES)
+        orders = _differing_orders(stored, derive_facts(sources, draft))
+        among = orders.pick(stored, "pedidoid").unionByName(stored.where("pedidoid IS NULL"))
+        sources = sources.for_orders(orders)
     return merge_into(
         draft,
         FACT_SALES,
@@ -86,3 +104,25 @@ def load_fact_sales(
         drop_unmatched=rule is Rule.MIRROR,
         known_unique=rule is not Rule.RESTATE,
     )
+
+
+def _differing_orders(stored: DataFrame, derived: DataFrame) -> KeySet:
+    """The orders whose facts differ, by their number and a 64-bit digest of all their values.
+
+    An order with facts on several days or locations always counts, as the rules differ on those.
+    """
+    values = (*PLACED_SALE, "categoriaid", *MONTH, UNITS, AMOUNT)
+    # A hash skips nulls, so they are hashed as flags.
+    digest = F.xxhash64(*values, *map(F.isnull, values))
+    place = F.xxhash64("tiempoid", "ubicacionid")
+
+    def digests(facts: DataFrame, side: str) -> DataFrame:
+        return facts.groupBy("pedidoid").agg(
+            F.count("*").alias(f"{side}_count"),
+            F.bit_xor(digest).alias(f"{side}_digest"),
+            (F.min(place) == F.max(place)).alias(f"{side}_placed_once"),
+        )
+
+    both = digests(stored, "old").join(digests(derived, "new"), "pedidoid", "full")
+    same = "old_count = new_count AND old_digest = new_digest AND new_placed_once"
+    return KeySet(stage(both.where(f"({same}) IS NOT TRUE").select("pedidoid")), "pedidoid")

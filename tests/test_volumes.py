@@ -139,6 +139,16 @@ def reload(spark, store, sources, monkeypatch):
 EDITED = [(1, 7, "updated"), (2, 0, "updated"), (3, None, "updated"), (100, 1, "inserted")]
 
 
+def test_a_reload_matches_only_the_orders_that_differ(reload):
+    matched, audit = reload(facts.Rule.ACCUMULATE)
+    assert matched == {1, 2, 3, 4, 5, 100}
+    assert_rows(audit, [*EDITED, (4, 1, "kept"), (4, 1, "inserted"), (5, 1, "kept")])
+
+
+def test_orphans_are_counted_without_shuffling_the_facts(store, sources, scattered):
+    assert not shuffle_keys(fact_health(load_warehouse(store, sources).star)) - {"_member"}
+
+
 def test_a_contest_that_holds_all_sales_is_spread(spark, scattered, monkeypatch):
     monkeypatch.setattr(view, "ROWS_PER_LANE", 100)
     sales = spark.range(10_000).selectExpr("id", "1 AS day")
