@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from salesatlas.functions.dates import year_and_month
 from salesatlas.functions.text import equals_ignore_case
+from salesatlas.operators.joins import look_up
 from salesatlas.operators.merge import INSERTED, KEPT, OUTCOME, PREVIOUS, UNCHANGED, merge_upsert
+from salesatlas.operators.packed import Lookup
 from salesatlas.operators.ranking import best_or_default, best_per_group, largest_first
 from salesatlas.operators.runs import daily_runs
 from salesatlas.schema import MONTH, MONTH_FIELDS, Field, Table, text
@@ -75,18 +77,34 @@ def best_sellers_of_sales(sales: DataFrame) -> DataFrame:
 def best_sellers(star: Star) -> DataFrame:
     """The view over a star. A filter on its year or month reads only those facts.
 
-    Contests are decided on the dimensions' keys, and only the winners get the names. Namesake
-    cities pool, so the smallest location key among them stands for their place.
+    Units are summed on the dimensions' keys, and only the leaders get the names, which break their
+    ties. Namesakes pool, so the smallest key among them stands for a place or a product.
     """
     namesakes = Window.partitionBy("provincia", "ciudad")
     locations = star.location.withColumn("place", F.min("ubicacionid").over(namesakes))
+    day = ["tiempoid", *MONTH]
     contest = ["fecha", *MONTH, "categoriaid", "place"]
-    sales = star_join(replace(star, location=locations), *contest, "producto", UNITS)
-    units = sales.groupBy(*contest, "producto").agg(F.sum(UNITS).alias(TOTAL))
+    sales = star_join(replace(star, location=locations), *contest, "tiempoid", "productoid", UNITS)
+    sales = Lookup(_first_namesakes(star.product), "productoid").join(sales)
+    units = (
+        in_lanes(sales, contest, "namesake", star.facts.select(*day))
+        .groupBy(*contest, LANE, F.col("namesake").alias("productoid"))
+        .agg(F.sum(UNITS).alias(TOTAL))
+    )
+    standing = F.rank().over(Window.partitionBy(*contest, LANE).orderBy(F.desc_nulls_last(TOTAL)))
+    leaders = units.withColumn("_standing", standing).where("_standing = 1")
+    units = star_join(replace(star, facts=leaders), *contest, "producto", TOTAL)
     winners = pick_winners(units, contest).withColumnRenamed("place", "ubicacionid")
     return star_join(replace(star, facts=winners), *BEST_SELLERS.columns)
 
 
+def _first_namesakes(products: DataFrame) -> DataFrame:
+    """Each `productoid` with the smallest one that has its description, null being one."""
+    described = products.select("productoid", F.struct("descripcion").alias("_name"))
+    first = described.groupBy("_name").agg(F.min("productoid").alias("namesake"))
+    return look_up(described, first, "_name").drop("_name")
+
+
 def create_best_sellers_view(star: Star) -> DataFrame:
     """The view over a star, also registered for SQL as `vw_mas_vendido`."""
     view = best_sellers(star)

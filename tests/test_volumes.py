@@ -149,6 +149,16 @@ def test_orphans_are_counted_without_shuffling_the_facts(store, sources, scatter
     assert not shuffle_keys(fact_health(load_warehouse(store, sources).star)) - {"_member"}
 
 
+def test_the_view_sums_by_keys_and_is_exact_across_lanes(
+    store, sources, awkward_dir, many_keys, monkeypatch
+):
+    monkeypatch.setattr(view, "ROWS_PER_LANE", 1)
+    found = view.best_sellers(load_warehouse(store, sources).star)
+    assert "producto" not in shuffle_keys(found)
+    found = found.withColumn("categoria", F.upper("categoria")).drop("anio", "mes")
+    assert_matches_sql(found, awkward_dir, f"WITH {SALES} FROM {winners('sales')}")
+
+
 def test_a_contest_that_holds_all_sales_is_spread(spark, scattered, monkeypatch):
     monkeypatch.setattr(view, "ROWS_PER_LANE", 100)
     sales = spark.range(10_000).selectExpr("id", "1 AS day")
