@@ -164,3 +164,10 @@ def test_a_contest_that_holds_all_sales_is_spread(spark, scattered, monkeypatch)
     sales = spark.range(10_000).selectExpr("id", "1 AS day")
     laned = view.in_lanes(sales, ["day"], "id", sales.select("day"))
     assert max(row[1] for row in laned.groupBy(F.spark_partition_id()).count().collect()) < 5000
+
+
+def test_deriving_facts_shuffles_by_neither_product_nor_customer(store, sources, many_keys):
+    with store.edit() as draft:
+        load_dimensions(draft, sources)
+    shuffled_by = shuffle_keys(facts.derive_facts(sources, draft))
+    assert "pedidoid" in shuffled_by and not shuffled_by & {"productoid", "clienteid"}
