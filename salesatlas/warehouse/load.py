@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from salesatlas.functions.dates import wall_clock
 from salesatlas.operators.joins import named_by
 from salesatlas.operators.key_sets import KeySet
-from salesatlas.operators.merge import INSERTED, OUTCOME, UNCHANGED
+from salesatlas.operators.merge import INSERTED, KEPT, OUTCOME, UNCHANGED, UPDATED
+from salesatlas.operators.packed import KeyFilter
 from salesatlas.schema import CONTROL, DIM_PRODUCT, FACT_SALES, ORDERS, PRODUCTS
 from salesatlas.session import run_together
 from salesatlas.sources.tables import Sources
@@ -32,7 +35,11 @@ class Load:
     """
 
     star: Star
-    audit: Star
+    audited_facts: Callable[[], DataFrame]
+
+    @cached_property
+    def audit(self) -> Star:
+        return replace(self.star, facts=self.audited_facts())
 
 
 def load_warehouse(
@@ -55,7 +62,7 @@ def load_warehouse(
         )
         differences = load_fact_sales(draft, sources, rule)
     star = Star.read(draft)
-    return Load(star, replace(star, facts=_audited(star.facts, differences, highest_before)))
+    return Load(star, lambda: _audited(star.facts, differences, highest_before))
 
 
 def load_incremental(
@@ -101,8 +108,7 @@ def load_incremental(
         load_dimensions(draft, recent, partial=True)
         differences = load_fact_sales(draft, recent, rule, of_these_orders(draft.read(FACT_SALES)))
     star = Star.read(draft)
-    audited = _audited(of_these_orders(star.facts), differences, highest_before)
-    return Load(star, replace(star, facts=audited))
+    return Load(star, lambda: _audited(of_these_orders(star.facts), differences, highest_before))
 
 
 def load_scheduled(
@@ -152,8 +158,10 @@ def _sold_or_new(products: DataFrame, lines: DataFrame, stored: DataFrame) -> Da
 
 
 def _audited(facts: DataFrame, differences: DataFrame, highest_before: int) -> DataFrame:
-    known = differences.where(F.col(OUTCOME) != INSERTED).select(FACT_SALES.key, OUTCOME)
-    outcome = F.when(F.col(FACT_SALES.key) > highest_before, INSERTED).otherwise(
-        F.coalesce(OUTCOME, F.lit(UNCHANGED))
-    )
-    return facts.join(known, FACT_SALES.key, "left").withColumn(OUTCOME, outcome)
+    key = FACT_SALES.key
+    known = differences.where(F.col(OUTCOME) != INSERTED)
+    outcome = F.when(F.col(key) > highest_before, INSERTED)
+    for kind, count in known.groupBy(OUTCOME).count().collect():
+        keys = KeyFilter(known.where(F.col(OUTCOME) == kind).select(key), count)
+        facts, outcome = keys.mark(facts, key, kind), outcome.when(F.col(kind), kind)
+    return facts.withColumn(OUTCOME, outcome.otherwise(UNCHANGED)).drop(UPDATED, KEPT)

@@ -149,6 +149,23 @@ def test_orphans_are_counted_without_shuffling_the_facts(store, sources, scatter
     assert not shuffle_keys(fact_health(load_warehouse(store, sources).star)) - {"_member"}
 
 
+def test_many_updates_leave_the_other_rows_unmoved(spark, store, many_keys, moved):
+    with store.edit() as draft:
+        draft.replace(COUNTS, counts_of(spark, 0, 2000, 1))
+        upsert.merge_into(draft, COUNTS, counts_of(spark, 1950, 2050, 2), ["id"])
+    assert_rows(draft.read(COUNTS).groupBy("n").count(), [(1, 1950), (2, 100)])
+    assert moved == [100]
+
+
+def test_changes_and_outcomes_are_laid_over_rows_in_place(
+    spark, store, sources, awkward_dir, many_keys
+):
+    later = sources.after(open_table(spark, awkward_dir, CHANGES))
+    assert not shuffle_keys(later.lines)
+    load_warehouse(store, sources)
+    assert not shuffle_keys(load_warehouse(store, later).audit.facts)
+
+
 def test_the_view_sums_by_keys_and_is_exact_across_lanes(
     store, sources, awkward_dir, many_keys, monkeypatch
 ):
