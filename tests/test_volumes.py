@@ -172,6 +172,12 @@ def test_a_restating_reload_matches_only_the_orders_that_differ(reload):
     assert_rows(audit, [*EDITED, (4, 1, "updated"), (5, 1, "kept")])
 
 
+def test_a_mirroring_reload_matches_only_the_orders_that_differ(reload):
+    matched, audit = reload(facts.Rule.MIRROR)
+    assert matched == {1, 2, 3, 4, 5, 100}
+    assert_rows(audit, [*EDITED, (4, 1, "inserted")])
+
+
 def test_the_view_sums_by_keys_and_is_exact_across_lanes(
     store, sources, awkward_dir, many_keys, monkeypatch
 ):
