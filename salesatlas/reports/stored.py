@@ -16,8 +16,9 @@ from salesatlas.reports.best_sellers import (
     create_best_sellers_view,
 )
 from salesatlas.reports.revenue import province_totals
-from salesatlas.schema import MONEY, Field, Table, text
-from salesatlas.session import allow_skew_splits
+from salesatlas.schema import FACT_SALES, MONEY, Field, Table, text
+from salesatlas.session import allow_skew_splits, size_tasks
+from salesatlas.storage.files import total_bytes
 from salesatlas.storage.store import Store
 from salesatlas.warehouse.sales import AMOUNT
 from salesatlas.warehouse.star import Star, star_join
@@ -37,7 +38,9 @@ _REPORT_ROWS = Table(
 def open_warehouse(spark: SparkSession, location: str) -> Star:
     """The star last published at a location, or an error that names every table it lacks."""
     allow_skew_splits(spark)
-    return Star.read(Store(spark, location).snapshot())
+    snapshot = Store(spark, location).snapshot()
+    size_tasks(spark, total_bytes(spark, *snapshot.folders(FACT_SALES)))
+    return Star.read(snapshot)
 
 
 def standard_reports(star: Star, questions: Sequence[tuple[date, str, str]]) -> DataFrame:

@@ -15,6 +15,16 @@ from pyspark.sql.types import StructType
 # partitioning the next aggregate reuses, which is exactly the shape of the fact load.
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# Spark sizes tasks by compressed bytes. Rows of keys and amounts are some twenty times larger in a
+# sort or hash table, so its defaults of 64 and 128 MB would have one task hold gigabytes.
+TASK_SIZES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+INPUT_BYTES_PER_PARTITION = 8 << 20
+_CHOSEN_PARTITIONS = "salesatlas.initialPartitionNum"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -40,6 +50,22 @@ def allow_skew_splits(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_SKEWED_JOINS, "true")
 
 
+def size_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Have larger input make more tasks, not larger ones, unless the session says otherwise.
+
+    Adaptive execution merges shuffle partitions but doesn't divide them, so there must be enough.
+    """
+    conf = spark.conf
+    for name, size in TASK_SIZES.items():
+        if conf.get(name, None) is None:
+            conf.set(name, size)
+    initial, needed = conf.get(INITIAL_PARTITIONS, None), input_bytes // INPUT_BYTES_PER_PARTITION
+    ours = initial in (None, conf.get(_CHOSEN_PARTITIONS, None))
+    if ours and needed > int(initial or conf.get("spark.sql.shuffle.partitions")):
+        conf.set(INITIAL_PARTITIONS, str(needed))
+        conf.set(_CHOSEN_PARTITIONS, str(needed))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent jobs at once, so that small ones don't leave the cluster idle.
 

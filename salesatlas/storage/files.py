@@ -36,6 +36,15 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {match.getPath().getName(): match.getLen() for match in _glob(spark, pattern)}
 
 
+def total_bytes(spark: SparkSession, *patterns: str) -> int:
+    """The length of all files at or below some paths, which may hold wildcards."""
+    return sum(
+        _locate(spark, pattern)[0].getContentSummary(match.getPath()).getLength()
+        for pattern in patterns
+        for match in _glob(spark, pattern)
+    )
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last of `matching_paths`, if there is any."""
     matches = _glob(spark, pattern)

@@ -39,8 +39,9 @@ Partition = tuple[int, ...]
 Layout = dict[str, list[str]]
 
 # Once a partition is made of more writes than this, its small files are folded into one write.
+# A file that a full task wrote must not count as small, or it would be folded again and again.
 MAX_WRITES = 12
-SMALL_FILE_BYTES = 16 << 20
+SMALL_FILE_BYTES = 2 << 20
 
 _STORED_FILE = re.compile(r"/write=([^/]+)((?:/\w+=-?\d+)*)/([^/]+)$")
 

@@ -195,6 +195,13 @@ def test_a_contest_that_holds_all_sales_is_spread(spark, scattered, monkeypatch)
     assert max(row[1] for row in laned.groupBy(F.spark_partition_id()).count().collect()) < 5000
 
 
+def test_opening_a_stored_warehouse_bounds_the_tasks_of_its_reports(spark, store, sources):
+    load_warehouse(store, sources)
+    reader = spark.newSession()
+    open_warehouse(reader, store.root)
+    assert {name: reader.conf.get(name) for name in session.TASK_SIZES} == session.TASK_SIZES
+
+
 def test_deriving_facts_shuffles_by_neither_product_nor_customer(store, sources, many_keys):
     with store.edit() as draft:
         load_dimensions(draft, sources)
