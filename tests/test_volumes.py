@@ -202,6 +202,12 @@ def test_opening_a_stored_warehouse_bounds_the_tasks_of_its_reports(spark, store
     assert {name: reader.conf.get(name) for name in session.TASK_SIZES} == session.TASK_SIZES
 
 
+def test_the_rows_of_many_keys_are_picked_in_place(spark, many_keys):
+    picked = KeySet(spark.range(0, 9000, 3), "id").pick(spark.range(10_000), "id")
+    assert_rows(picked, [(n,) for n in range(0, 9000, 3)])
+    assert not shuffle_keys(picked)
+
+
 def test_deriving_facts_shuffles_by_neither_product_nor_customer(store, sources, many_keys):
     with store.edit() as draft:
         load_dimensions(draft, sources)
