@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from salesatlas.operators.joins import look_up
 from salesatlas.operators.numbering import running_totals
+from salesatlas.operators.packed import KeyFilter
 from salesatlas.operators.ranking import largest_first, top_per_group
 from salesatlas.operators.rows import spread, union_all
 from salesatlas.session import run_together
 from salesatlas.storage.scratch import pin, stage, stage_counted
 
-# A basket's products are paired up in blocks of about this many, each of which any task can take.
+# One task lists all pairs of a basket of up to this many products.
+_LISTED_PRODUCTS = 512
+
+# A wider basket is paired up in blocks of about this many, each of which any task can take.
 _BLOCK_PRODUCTS = 128
 
 _ITEM = ["ordenid", "productoid"]
@@ -25,30 +29,26 @@ _PAIR = ("productoid", "companion_id")
 def top_companions(lines: DataFrame, count: int = 5, min_shared: int = 2) -> DataFrame:
     """For each product, those most often in the same basket, with `shared_orders` and `lift`.
 
-    In each basket every product is paired with the `_contenders`, and the pairs are counted before
-    the shuffle. Shared baskets in which the companion didn't contend are then added, so all counts
-    are exact for baskets of any size.
+    The pairs of ordinary baskets are counted once for both directions, and `_with_wide_baskets`
+    adds the rest, so all counts are exact for baskets of any size.
     """
-    items = stage(lines.select("ordenid", "productoid").distinct())
+    items = stage(lines.select("ordenid", "productoid").distinct(), compact=True)
     own, (sizes, baskets) = run_together(
         lines.sparkSession,
         lambda: stage(items.groupBy("productoid").agg(F.count("*").alias("own_baskets"))),
         lambda: stage_counted(items.groupBy("ordenid").agg(F.count("*").alias("size"))),
     )
-    items = items.join(own.where(F.col("own_baskets") >= min_shared), "productoid", "left_semi")
-    items = items.join(sizes.where("size > 1"), "ordenid")
-    contenders = stage(_contenders(items, count))
-
-    counted = stage(_pairs(items, contenders))
-    passed_over = items.join(contenders, _ITEM, "left_anti")
-    passed_over = stage(passed_over.selectExpr("ordenid", "productoid AS companion_id"))
-    missed = counted.join(passed_over, "companion_id").join(items, _ITEM, "left_semi")
-    shared = (
-        counted.unionByName(missed.selectExpr(*_PAIR, "1 AS shared_orders"))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared_orders").alias("shared_orders"))
-        .where(F.col("shared_orders") >= min_shared)
-    )
+    common = own.where(F.col("own_baskets") >= min_shared).select("productoid")
+    items = KeyFilter(common, common.count()).keep(items, "productoid")
+    listed = sizes.where(F.col("size").between(2, _LISTED_PRODUCTS)).select("ordenid")
+    ordinary = KeyFilter(listed, baskets).keep(items, "ordenid")
+    wide_sizes = stage(sizes.where(F.col("size") > _LISTED_PRODUCTS))
+    wide, wide_items = stage_counted(items.join(wide_sizes, "ordenid"))
+
+    shared = _listed_pairs(ordinary)
+    if wide_items:
+        shared = _with_wide_baskets(stage(shared, compact=True), wide, count)
+    shared = shared.where(F.col("shared_orders") >= min_shared)
     order = largest_first("shared_orders", "companion_id")
     lift = F.expr(f"double(shared_orders) * {baskets} / (double(own_baskets) * companion_baskets)")
     return (
@@ -117,6 +117,44 @@ def _grown(sets: DataFrame) -> DataFrame:
     return pin(spread(grown, "ordenid", "products"))
 
 
+def _listed_pairs(items: DataFrame) -> DataFrame:
+    """In how many baskets each product meets each other one."""
+    baskets = (
+        spread(items, "ordenid")
+        .groupBy("ordenid")
+        .agg(F.sort_array(F.collect_list("productoid")).alias("basket"))
+    )
+    return (
+        baskets.selectExpr("basket", "posexplode(basket) AS (pos, low)")
+        .selectExpr("low", "explode(slice(basket, pos + 2, size(basket))) AS high")
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("shared_orders"))
+        .selectExpr(f"stack(2, low, high, high, low) AS ({', '.join(_PAIR)})", "shared_orders")
+    )
+
+
+def _with_wide_baskets(listed: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """Add the items of wide baskets to the pair counts of all smaller ones.
+
+    In each, every product is paired with the `_contenders`, and the pairs are counted before the
+    shuffle. Shared baskets in which the companion didn't contend are then added.
+    """
+
+    def summed(*pairs: DataFrame) -> DataFrame:
+        return union_all(*pairs).groupBy(*_PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
+
+    products = KeyFilter(items.select("productoid"), items.count())
+    near = products.keep(listed, "productoid")
+    settled = products.drop(listed, "productoid").union(products.drop(near, "companion_id"))
+
+    contenders = stage(_contenders(items, count))
+    counted = stage(summed(_pairs(items, contenders), products.keep(near, "companion_id")))
+    passed_over = items.join(contenders, _ITEM, "left_anti")
+    passed_over = stage(passed_over.selectExpr("ordenid", "productoid AS companion_id"))
+    missed = counted.join(passed_over, "companion_id").join(items, _ITEM, "left_semi")
+    return union_all(settled, summed(counted, missed.selectExpr(*_PAIR, "1 AS shared_orders")))
+
+
 def _contenders(items: DataFrame, count: int) -> DataFrame:
     """The items through which a product can reach another's first `count` companions.
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.session import INITIAL_PARTITIONS
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name, keeping repeated rows."""
@@ -25,7 +27,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would pack such rows into very few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    conf = rows.sparkSession.conf
+    tasks = (conf.get("spark.sql.shuffle.partitions"), conf.get(INITIAL_PARTITIONS, "1"))
+    return rows.repartition(max(map(int, tasks)), *keys)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -213,3 +213,28 @@ def test_deriving_facts_shuffles_by_neither_product_nor_customer(store, sources,
         load_dimensions(draft, sources)
     shuffled_by = shuffle_keys(facts.derive_facts(sources, draft))
     assert "pedidoid" in shuffled_by and not shuffled_by & {"productoid", "clienteid"}
+
+
+def test_ordinary_baskets_are_paired_without_being_ranked(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "running_totals", None)
+    sold = spark.range(30).selectExpr("id div 3 AS ordenid", "id % 3 AS productoid")
+    expected = [(0, 1, 1, 10, 1.0), (1, 1, 0, 10, 1.0), (2, 1, 0, 10, 1.0)]
+    assert_rows(baskets.top_companions(sold, count=1), expected)
+
+
+@pytest.mark.parametrize(("listed", "min_shared"), [(3, 1), (100, 2)])
+def test_companions_are_exact_across_listed_and_wide_baskets(
+    spark, monkeypatch, listed, min_shared
+):
+    monkeypatch.setattr(baskets, "_LISTED_PRODUCTS", listed)
+    draw = random.Random(11)
+    orders = [draw.sample(range(-20, 60), draw.randint(1, 6)) for _ in range(150)]
+    orders += [range(120), range(30, 150), draw.sample(range(150), 70), range(10, 300)]
+    held = Counter(product for order in orders for product in order)
+    shared = Counter(pair for order in orders for pair in permutations(order, 2))
+    expected = []
+    for product in held:
+        ranked = sorted((-n, b) for b in held if (n := shared[product, b]) >= min_shared)
+        expected += [(product, rank, b, -n) for rank, (n, b) in enumerate(ranked[:5], 1)]
+    sold = table(spark, LINES, [(0, n, p) for n, order in enumerate(orders) for p in order])
+    assert_rows(baskets.top_companions(sold, 5, min_shared).drop("lift"), expected)
