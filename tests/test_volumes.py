@@ -238,3 +238,17 @@ def test_companions_are_exact_across_listed_and_wide_baskets(
         expected += [(product, rank, b, -n) for rank, (n, b) in enumerate(ranked[:5], 1)]
     sold = table(spark, LINES, [(0, n, p) for n, order in enumerate(orders) for p in order])
     assert_rows(baskets.top_companions(sold, 5, min_shared).drop("lift"), expected)
+
+
+def test_only_repeated_lines_of_a_batch_are_shuffled_whole(spark, many_keys, monkeypatch):
+    batch = table(spark, LINES, [(n, 1, 1) for n in (*range(100), 3, 50, 50, None, None)])
+    sizes, drop_duplicates = [], type(batch).dropDuplicates
+
+    def counting(rows, subset):
+        sizes.append(rows.count())
+        return drop_duplicates(rows, subset)
+
+    monkeypatch.setattr(type(batch), "dropDuplicates", counting)
+    unseen = lines._unseen(batch, spark.range(10).toDF(LINES.key))
+    assert_rows(unseen.select(LINES.key), [(n,) for n in (*range(10, 100), None)])
+    assert sizes == [7]
