@@ -19,9 +19,9 @@ from salesatlas.schema import (
     PROVINCES,
     Table,
 )
-from salesatlas.session import allow_skew_splits, run_together
+from salesatlas.session import allow_skew_splits, run_together, size_tasks
 from salesatlas.sources.changes import changes_for, latest_per_row, overlay
-from salesatlas.storage.files import require_paths
+from salesatlas.storage.files import require_paths, total_bytes
 from salesatlas.storage.scratch import stage
 
 SALES_TABLES = (LINES, ORDERS, PRODUCTS)
@@ -61,6 +61,7 @@ def open_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     paths = [table_path(data_dir, table) for table in tables]
     require_paths(spark, *paths)
     allow_skew_splits(spark)
+    size_tasks(spark, total_bytes(spark, *paths))
     return run_together(spark, *(partial(scan_table, spark, *pair) for pair in zip(paths, tables)))
 
 

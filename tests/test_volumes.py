@@ -252,3 +252,26 @@ def test_only_repeated_lines_of_a_batch_are_shuffled_whole(spark, many_keys, mon
     unseen = lines._unseen(batch, spark.range(10).toDF(LINES.key))
     assert_rows(unseen.select(LINES.key), [(n,) for n in (*range(10, 100), None)])
     assert sizes == [7]
+
+
+def test_larger_tables_get_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 16 << 10)
+
+    def largest_task(size):
+        folder, reader = str(tmp_path / str(size)), spark.newSession()
+        reader.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+        reader.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+        rows = LINES.conform(spark.range(size, numPartitions=1).toDF(LINES.key))
+        rows.write.parquet(f"{folder}/{LINES.name}.parquet")
+        grouped = open_table(reader, folder, LINES).groupBy(LINES.key).count()
+        return max(row[1] for row in grouped.groupBy(F.spark_partition_id()).count().collect())
+
+    assert largest_task(200_000) < 1.5 * largest_task(50_000)
+
+
+def test_task_sizes_that_a_session_sets_are_kept(spark):
+    reader = spark.newSession()
+    chosen = dict.fromkeys(session.TASK_SIZES, "1g") | {session.INITIAL_PARTITIONS: "3"}
+    with settings(reader, chosen):
+        session.size_tasks(reader, 1 << 40)
+        assert {name: reader.conf.get(name) for name in chosen} == chosen
