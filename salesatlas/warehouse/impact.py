@@ -1,8 +1,8 @@
 """Which orders a batch of changes can affect, so that only their facts are derived again.
 
 The large tables are only ever filtered by changed keys here, which takes no shuffle of them while
-those keys are few, however many earlier changes there have been. Lines are read in the ranges of
-those keys; only a product that is new or changes category has them searched in full.
+those keys can be packed, however many earlier changes there have been. Lines are read in the ranges
+of those keys; only a product that is new or changes category has them searched in full.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.functions.text import category_label
-from salesatlas.operators.joins import named_by
 from salesatlas.operators.key_sets import KeySet
+from salesatlas.operators.packed import KeyFilter
 from salesatlas.operators.rows import union_all
 from salesatlas.schema import CITIES, CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
 from salesatlas.sources.changes import changes_for, with_all_versions
 from salesatlas.sources.tables import Sources
-from salesatlas.storage.scratch import stage
+from salesatlas.storage.scratch import stage, stage_counted
 
 
 def affected_orders(
@@ -37,14 +37,14 @@ def affected_orders(
     cities = _altered(known[CITIES], changes, CITIES, F.lit(True))
     customers = union_all(
         _altered(known[CUSTOMERS], changes, CUSTOMERS, F.col(CITIES.key)),
-        named_by(known[CUSTOMERS], cities, CITIES.key).select(CUSTOMERS.key),
+        _with_keys(known[CUSTOMERS], cities, CITIES.key).select(CUSTOMERS.key),
     )
     orders = (
         changes_for(changes, ORDERS),
         changes_for(changes, LINES),
         KeySet(changes_for(changes, LINES), LINES.key).pick(known[LINES], LINES.key),
-        named_by(known[LINES], stage(products), PRODUCTS.key),
-        named_by(known[ORDERS], stage(customers), CUSTOMERS.key),
+        _with_keys(known[LINES], products, PRODUCTS.key),
+        _with_keys(known[ORDERS], customers, CUSTOMERS.key),
     )
     keys = union_all(*(rows.select(ORDERS.key) for rows in orders))
     return KeySet(stage(keys.distinct()), ORDERS.key)
@@ -55,11 +55,16 @@ def current_for_orders(sources: Sources, latest: DataFrame, orders: KeySet) -> S
     return sources.for_orders(orders).overlaid(latest).for_orders(orders)
 
 
+def _with_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs among some others."""
+    return KeyFilter(*stage_counted(others.select(key))).keep(rows, key)
+
+
 def _altered(versions: DataFrame, changes: DataFrame, table: Table, trait: Column) -> DataFrame:
     """The changed keys, apart from known ones whose versions and changes all agree in `trait`."""
     columns = (table.key, F.struct(trait.alias("value")).alias("trait"))
     proposed = changes_for(changes, table).select(*columns, F.lit(False).alias("known"))
-    known = named_by(versions, proposed, table.key).select(*columns, F.lit(True))
+    known = _with_keys(versions, proposed, table.key).select(*columns, F.lit(True))
     is_steady = F.bool_or("known") & (F.min("trait") == F.max("trait"))
     steady = proposed.union(known).groupBy(table.key).agg(is_steady.alias("steady")).where("steady")
     return proposed.select(table.key).distinct().join(steady, table.key, "left_anti")

@@ -24,7 +24,7 @@ from salesatlas.storage import upsert
 from salesatlas.storage.store import Draft
 from salesatlas.streaming import lines
 from salesatlas.streaming.runner import arriving_files
-from salesatlas.warehouse import facts
+from salesatlas.warehouse import facts, impact
 from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.load import load_warehouse
 from salesatlas.warehouse.sql import SALES
@@ -275,3 +275,17 @@ def test_task_sizes_that_a_session_sets_are_kept(spark):
     with settings(reader, chosen):
         session.size_tasks(reader, 1 << 40)
         assert {name: reader.conf.get(name) for name in chosen} == chosen
+
+
+def test_affected_orders_are_found_without_shuffling_lines_or_orders(
+    spark, sources, awkward_dir, many_keys, monkeypatch
+):
+    shuffled_by, stage = [], impact.stage
+
+    def watching(rows):
+        shuffled_by.append(shuffle_keys(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(impact, "stage", watching)
+    impact.affected_orders(sources, open_table(spark, awkward_dir, CHANGES))
+    assert shuffled_by[-1] == {ORDERS.key}
