@@ -18,7 +18,9 @@ from salesatlas.operators.ranking import best_or_default, best_per_group, larges
 from salesatlas.operators.runs import daily_runs
 from salesatlas.schema import MONTH, MONTH_FIELDS, Field, Table, text
 from salesatlas.session import literal_rows
+from salesatlas.storage.scratch import pin
 from salesatlas.storage.store import Store
+from salesatlas.storage.upsert import BROADCAST_KEYS
 from salesatlas.warehouse.sales import UNITS
 from salesatlas.warehouse.star import Star, star_join
 
@@ -78,26 +80,44 @@ def best_sellers(star: Star) -> DataFrame:
     """The view over a star. A filter on its year or month reads only those facts.
 
     Units are summed on the dimensions' keys, and only the leaders get the names, which break their
-    ties. Namesakes pool, so the smallest key among them stands for a place or a product.
+    ties. Namesakes pool, so the smallest key among them stands for a place or a product. Where
+    places are too many to broadcast, the shuffle that brings their names also gathers the ties.
     """
-    namesakes = Window.partitionBy("provincia", "ciudad")
-    locations = star.location.withColumn("place", F.min("ubicacionid").over(namesakes))
     day = ["tiempoid", *MONTH]
-    contest = ["fecha", *MONTH, "categoriaid", "place"]
-    sales = star_join(replace(star, location=locations), *contest, "tiempoid", "productoid", UNITS)
+    place_and_day = ["ubicacionid", "fecha"]
+    contest = [*place_and_day, *MONTH, "categoriaid"]
+    sales = star_join(star, *contest, "tiempoid", "productoid", UNITS)
+    sales = _at_first_namesakes(sales, star.location)
     sales = Lookup(_first_namesakes(star.product), "productoid").join(sales)
     units = (
-        in_lanes(sales, contest, "namesake", star.facts.select(*day))
+        in_lanes(sales, place_and_day, "namesake", star.facts.select(*day))
         .groupBy(*contest, LANE, F.col("namesake").alias("productoid"))
         .agg(F.sum(UNITS).alias(TOTAL))
     )
     standing = F.rank().over(Window.partitionBy(*contest, LANE).orderBy(F.desc_nulls_last(TOTAL)))
     leaders = units.withColumn("_standing", standing).where("_standing = 1")
-    units = star_join(replace(star, facts=leaders), *contest, "producto", TOTAL)
-    winners = pick_winners(units, contest).withColumnRenamed("place", "ubicacionid")
+    leaders = star_join(replace(star, facts=leaders), *contest, TOTAL, "producto")
+    leaders = star_join(replace(star, facts=leaders), *leaders.columns, "provincia", "ciudad")
+    # Unlike `pick_winners`, this leaves the winners by month and place, ready to be stored.
+    rivals = Window.partitionBy(*MONTH, *place_and_day, "categoriaid")
+    standing = F.row_number().over(rivals.orderBy(*largest_first(TOTAL, "producto")))
+    winners = leaders.withColumn("_standing", standing).where("_standing = 1")
     return star_join(replace(star, facts=winners), *BEST_SELLERS.columns)
 
 
+def _at_first_namesakes(sales: DataFrame, locations: DataFrame) -> DataFrame:
+    """Replace each `ubicacionid` by the smallest one that has its province and city.
+
+    Only the keys that change are joined, and those are few even in a large catalog.
+    """
+    first = F.min("ubicacionid").over(Window.partitionBy("provincia", "ciudad")).alias("_first")
+    later = pin(locations.select("ubicacionid", first).where("_first < ubicacionid"))
+    if later.count() <= BROADCAST_KEYS:
+        later = F.broadcast(later)
+    pooled = sales.join(later, "ubicacionid", "left")
+    return pooled.withColumn("ubicacionid", F.coalesce("_first", "ubicacionid")).drop("_first")
+
+
 def _first_namesakes(products: DataFrame) -> DataFrame:
     """Each `productoid` with the smallest one that has its description, null being one."""
     described = products.select("productoid", F.struct("descripcion").alias("_name"))
@@ -113,9 +133,12 @@ def create_best_sellers_view(star: Star) -> DataFrame:
 
 
 def materialize_view(store: Store, view: DataFrame) -> DataFrame:
-    """Publish the view as a table and return that. Readers get the old table or the new one."""
+    """Publish the view as a table and return that. Readers get the old table or the new one.
+
+    Winners are widest once they have their names, so they are stored from where they got them.
+    """
     with store.edit() as draft:
-        return draft.replace(BEST_SELLERS, view).rows
+        return draft.replace_in_place(BEST_SELLERS, view).rows
 
 
 def changed_winners(before: DataFrame, after: DataFrame) -> DataFrame:

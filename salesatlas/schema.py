@@ -42,7 +42,8 @@ class Table:
     """A table whose first column is its key.
 
     With `generates_keys`, storing fills null keys. Files are in the order of `sort_by`, so that a
-    filter on those columns skips most of each.
+    filter on those columns skips most of each. A `compact` table has about as many rows as there
+    are order lines, and its ascending keys are stored as differences, as in partitioned tables.
     """
 
     name: str
@@ -50,6 +51,7 @@ class Table:
     generates_keys: bool = False
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    compact: bool = False
 
     @property
     def key(self) -> str:
@@ -180,6 +182,7 @@ LINES = Table(
         Field("cantidad", "bigint", digits=10),
         Field("preciounit", PRICE),
     ),
+    compact=True,
 )
 
 TRANSACTIONAL = (CUSTOMERS, PRODUCTS, ORDERS, LINES)

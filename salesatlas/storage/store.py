@@ -185,6 +185,14 @@ class Draft(Snapshot):
         self._fold_small_files(table)
         return written
 
+    def replace_in_place(self, table: Table, rows: DataFrame) -> Written:
+        """Put rows that have their keys in place of a whole table, without shuffling them.
+
+        Each task writes a file to every partition that it has rows for, so files are smaller.
+        """
+        written = self._write(table, table.empty(self.spark), unmoved=table.conform(rows))
+        return self._add(table, {}, written)
+
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows to a table, leaving the stored ones as they are."""
         return self.replace(table, rows, partitions=[])
@@ -264,7 +272,8 @@ class Draft(Snapshot):
 
         write = self._new_write()
         folder = f"{self.root}/{table.name}/write={write}"
-        options = NO_SUCCESS_FILE | (COMPACT if table.partition_by else {})
+        encoding = COMPACT if table.compact or table.partition_by else {"compression": "zstd"}
+        options = NO_SUCCESS_FILE | encoding
         rows.write.options(**options).parquet(folder, partitionBy=list(table.partition_by))
 
         seen = observation.get

@@ -21,6 +21,7 @@ from salesatlas.reports.stored import open_warehouse
 from salesatlas.schema import CHANGES, LINES, ORDERS, Field, Table, key
 from salesatlas.sources.tables import Sources, open_table
 from salesatlas.storage import upsert
+from salesatlas.storage.files import total_bytes
 from salesatlas.storage.store import Draft
 from salesatlas.streaming import lines
 from salesatlas.streaming.runner import arriving_files
@@ -289,3 +290,21 @@ def test_affected_orders_are_found_without_shuffling_lines_or_orders(
     monkeypatch.setattr(impact, "stage", watching)
     impact.affected_orders(sources, open_table(spark, awkward_dir, CHANGES))
     assert shuffled_by[-1] == {ORDERS.key}
+
+
+def test_the_view_is_shuffled_by_day_once_and_stored_in_place(store, sources, many_keys):
+    found = view.best_sellers(load_warehouse(store, sources).star)
+    assert len(re.findall(r"hashpartitioning\(.*fecha#", final_plan(found))) == 1
+
+    one_month = store.spark.range(30, numPartitions=3).selectExpr(
+        "2024 AS anio", "1 AS mes", f"id AS {view.TOTAL}"
+    )
+    stored = view.materialize_view(store, one_month)
+    assert len(stored.inputFiles()) == 3
+    assert_rows(store.snapshot().read(view.BEST_SELLERS).select(view.TOTAL), zip(range(30)))
+
+
+def test_ascending_keys_of_stored_lines_take_under_a_byte(spark, store):
+    with store.edit() as draft:
+        draft.replace(LINES, spark.range(100_000, numPartitions=1).toDF(LINES.key))
+    assert total_bytes(spark, *draft.folders(LINES)) < 100_000
