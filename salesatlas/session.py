@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # Spark sizes tasks by compressed bytes. Rows of keys and amounts are some twenty times larger in a
-# sort or hash table, so its defaults of 64 and 128 MB would have one task hold gigabytes.
+# sort or hash table, so its defaults of 64 and 128 MB would have one task hold gigabytes. So would
+# the 256 MB to which it lets the partition of a hot key grow before splitting it.
 TASK_SIZES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.files.maxPartitionBytes": "16m",
 }
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"

@@ -308,3 +308,13 @@ def test_ascending_keys_of_stored_lines_take_under_a_byte(spark, store):
     with store.edit() as draft:
         draft.replace(LINES, spark.range(100_000, numPartitions=1).toDF(LINES.key))
     assert total_bytes(spark, *draft.folders(LINES)) < 100_000
+
+
+def test_a_hot_key_is_split_once_it_fills_a_few_tasks(spark):
+    reader = spark.newSession()
+    session.size_tasks(reader, 0)
+    hot = reader.range(4_000_000, numPartitions=8).selectExpr("id div 4000000 id", "xxhash64(id) x")
+    joined = hot.join(reader.range(100).hint("merge"), "id")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("x")).collect()
+    assert sum(row[1] for row in tasks) == 4_000_000
+    assert max(row[1] for row in tasks) <= 2_000_000
