@@ -124,22 +124,24 @@ def rule_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
 def constraint_summary(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """How often each declared constraint of some tables is broken.
 
-    For 'unique' the `violations` are repeated values; for 'foreign_key' they are rows.
+    For 'unique' the `violations` are repeated values; for 'foreign_key' they are rows. Those are
+    counted per value before the join, so that no task sorts all the rows of a common one.
     """
 
-    def counted(column: str, rule: str, violations: DataFrame) -> DataFrame:
+    def counted(column: str, rule: str, violations: DataFrame, count: Column) -> DataFrame:
         labels = (F.lit(column).alias("column_name"), F.lit(rule).alias("rule_name"))
-        return violations.select(*labels, F.count("*").alias("violations"))
+        return violations.select(*labels, count.alias("violations"))
 
     def summary(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
         yield check_columns(rows, declared_rules(table)).drop("checked")
         for field in table.fields:
             name, is_key = field.name, field.name == table.key
             if field.unique or is_key:
-                yield counted(name, "unique", check_unique(rows, name, primary=is_key))
+                repeated = check_unique(rows, name, primary=is_key)
+                yield counted(name, "unique", repeated, F.count("*"))
             if field.parent in tables:
-                orphans = check_foreign_key(rows, tables[field.parent], name)
-                yield counted(name, "foreign_key", orphans)
+                orphans = check_foreign_key(rows.groupBy(name).count(), tables[field.parent], name)
+                yield counted(name, "foreign_key", orphans, F.coalesce(F.sum("count"), F.lit(0)))
 
     summaries = {table.name: union_all(*summary(table, rows)) for table, rows in tables.items()}
     return union_labelled("table_name", summaries)

@@ -14,11 +14,12 @@ from salesatlas import session
 from salesatlas.analytics import baskets
 from salesatlas.operators import packed
 from salesatlas.operators.key_sets import KeySet
+from salesatlas.quality import constraints
 from salesatlas.quality.warehouse import fact_health
 from salesatlas.reports import best_sellers as view
 from salesatlas.reports.sql import winners
 from salesatlas.reports.stored import open_warehouse
-from salesatlas.schema import CHANGES, LINES, ORDERS, Field, Table, key
+from salesatlas.schema import CHANGES, LINES, ORDERS, PRODUCTS, Field, Table, key
 from salesatlas.sources.tables import Sources, open_table
 from salesatlas.storage import upsert
 from salesatlas.storage.files import total_bytes
@@ -318,3 +319,19 @@ def test_a_hot_key_is_split_once_it_fills_a_few_tasks(spark):
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("x")).collect()
     assert sum(row[1] for row in tasks) == 4_000_000
     assert max(row[1] for row in tasks) <= 2_000_000
+
+
+@pytest.mark.parametrize("orphans", [0, 300])
+def test_broken_links_are_counted_by_joining_each_value_once(spark, monkeypatch, orphans):
+    joined, check = [], constraints.check_foreign_key
+
+    def counting(children, *others):
+        joined.append(children.count())
+        return check(children, *others)
+
+    monkeypatch.setattr(constraints, "check_foreign_key", counting)
+    sold = [(n, 1, product) for n, product in enumerate([1] * 500 + [2] * orphans + [None] * 9)]
+    tables = {LINES: table(spark, LINES, sold), PRODUCTS: table(spark, PRODUCTS, [(1,)])}
+    summary = constraints.constraint_summary(tables).where("rule_name = 'foreign_key'")
+    assert_rows(summary.select("violations"), [(orphans,)])
+    assert max(joined) <= 3
