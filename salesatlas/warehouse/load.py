@@ -145,7 +145,9 @@ def rewrite_month(store: Store, sources: Sources, year: int, month: int) -> Star
     start = wall_clock(datetime(year, month, 1))
     end = wall_clock(datetime(year + month // 12, month % 12 + 1, 1))
     orders = sources.orders.where((F.col("fechaorden") >= start) & (F.col("fechaorden") < end))
-    sources = sources.replacing(orders=orders)
+    orders = stage(orders)
+    lines = KeySet(orders, ORDERS.key).pick(sources.lines, ORDERS.key)
+    sources = sources.replacing(orders=orders, lines=lines)
     with store.edit() as draft:
         load_dimensions(draft, sources)
         draft.replace(FACT_SALES, derive_facts(sources, draft), partitions=[(year, month)])

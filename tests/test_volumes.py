@@ -26,7 +26,7 @@ from salesatlas.storage.files import total_bytes
 from salesatlas.storage.store import Draft
 from salesatlas.streaming import lines
 from salesatlas.streaming.runner import arriving_files
-from salesatlas.warehouse import facts, impact
+from salesatlas.warehouse import facts, impact, load
 from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.load import load_warehouse
 from salesatlas.warehouse.sql import SALES
@@ -335,3 +335,18 @@ def test_broken_links_are_counted_by_joining_each_value_once(spark, monkeypatch,
     summary = constraints.constraint_summary(tables).where("rule_name = 'foreign_key'")
     assert_rows(summary.select("violations"), [(orphans,)])
     assert max(joined) <= 3
+
+
+def test_rewriting_a_month_joins_only_its_lines(spark, store, sources, monkeypatch):
+    joined = []
+
+    def counting(given, dimensions):
+        joined.append(given.lines.count())
+        return facts.derive_facts(given, dimensions)
+
+    monkeypatch.setattr(load, "derive_facts", counting)
+    orders = table(spark, ORDERS, [(n, 1, None, datetime(2024, n % 12 + 1, 1)) for n in range(36)])
+    sold = table(spark, LINES, [(n, n // 2, 1, 1) for n in range(72)])
+    star = load.rewrite_month(store, sources.replacing(orders=orders, lines=sold), 2024, 3)
+    assert_rows(star.facts.select("pedidoid", "cantidadvendida"), [(2, 2), (14, 2), (26, 2)])
+    assert joined == [6]
