@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.geography.hierarchy import Hierarchy, is_level
-from salesatlas.operators.joins import named_by
+from salesatlas.operators.packed import KeyFilter
 from salesatlas.operators.rows import union_all
 from salesatlas.plans.hierarchy import REPAIRED_NAMES
 from salesatlas.schema import CANTONS, MONEY, ORDERS, PARISHES, PROVINCES, Field, Table
+from salesatlas.storage.scratch import stage_counted
 from salesatlas.storage.store import Snapshot
 from salesatlas.warehouse.sales import AMOUNT
 from salesatlas.warehouse.star import Star
@@ -40,9 +41,8 @@ def province_holdings(built: Snapshot, drawn_customers: DataFrame) -> DataFrame:
         keys = repaired.where(is_level(level)).selectExpr(f"area_id AS {level.key}")
         return rows.join(keys.withColumn("repaired_names", F.lit(1)), level.key, "left")
 
-    drawn = named_by(built.read(ORDERS), drawn_customers, "clienteid")
     sales = (
-        star.facts.join(drawn.selectExpr("ordenid AS pedidoid", "clienteid"), "pedidoid", "left")
+        _with_customer(star.facts, built.read(ORDERS), drawn_customers)
         .groupBy("ubicacionid")
         .agg(
             F.sum(AMOUNT).alias("amount"),
@@ -59,3 +59,14 @@ def province_holdings(built: Snapshot, drawn_customers: DataFrame) -> DataFrame:
     held = union_all(*map(_SHARES.conform, shares)).groupBy(PROVINCES.key).agg(*totals)
     named = held.join(areas.provinces, PROVINCES.key, "left")
     return named.select(*PROVINCES.columns, *_COUNTS, *_AMOUNTS)
+
+
+def _with_customer(facts: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add `clienteid` to the facts of some customers. The others get null, and are not shuffled."""
+    theirs = KeyFilter(*stage_counted(customers.select("clienteid"))).keep(orders, "clienteid")
+    theirs, count = stage_counted(theirs.selectExpr("ordenid AS pedidoid", "clienteid"))
+    keys = KeyFilter(theirs.select("pedidoid"), count)
+    if not keys.in_place:
+        return facts.join(theirs, "pedidoid", "left")
+    named = keys.keep(facts, "pedidoid").join(theirs, "pedidoid")
+    return named.unionByName(keys.drop(facts, "pedidoid"), allowMissingColumns=True)

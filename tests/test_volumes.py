@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from salesatlas import session
 from salesatlas.analytics import baskets
+from salesatlas.geography.hierarchy import LEVELS
 from salesatlas.operators import packed
 from salesatlas.operators.key_sets import KeySet
+from salesatlas.plans import holdings
 from salesatlas.quality import constraints
 from salesatlas.quality.warehouse import fact_health
 from salesatlas.reports import best_sellers as view
@@ -350,3 +352,16 @@ def test_rewriting_a_month_joins_only_its_lines(spark, store, sources, monkeypat
     star = load.rewrite_month(store, sources.replacing(orders=orders, lines=sold), 2024, 3)
     assert_rows(star.facts.select("pedidoid", "cantidadvendida"), [(2, 2), (14, 2), (26, 2)])
     assert joined == [6]
+
+
+def test_holdings_do_not_gather_the_orders_of_a_customer(spark, store, sources, many_keys):
+    orders = table(spark, ORDERS, [(n, n % 4, None, datetime(2024, 1, 1)) for n in range(40)])
+    sold = table(spark, LINES, [(n, n, 1, 1, Decimal(1)) for n in range(40)])
+    load_warehouse(store, sources.replacing(orders=orders, lines=sold))
+    with store.edit() as draft:
+        draft.replace(ORDERS, orders)
+        for level in LEVELS:
+            draft.replace(level, level.empty(spark))
+    held = holdings.province_holdings(draft, spark.range(1).toDF("clienteid"))
+    assert "clienteid" not in shuffle_keys(held)
+    assert_rows(held.agg(F.sum("amount"), F.sum("given_amount")), [(40, 30)])
