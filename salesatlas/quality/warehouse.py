@@ -57,6 +57,8 @@ def reconcile(lines: DataFrame, orders: DataFrame, facts: DataFrame) -> DataFram
     """
     per_discount = (
         priced_lines(lines)
+        .groupBy("pedidoid")
+        .agg(F.sum("gross").alias("gross"))
         .join(orders.withColumnRenamed("ordenid", "pedidoid"), "pedidoid", "left")
         .groupBy("descuento")
         .agg(F.sum("gross").alias("source_gross"))

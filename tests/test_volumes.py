@@ -17,11 +17,11 @@ from salesatlas.operators import packed
 from salesatlas.operators.key_sets import KeySet
 from salesatlas.plans import holdings
 from salesatlas.quality import constraints
-from salesatlas.quality.warehouse import fact_health
+from salesatlas.quality.warehouse import fact_health, reconcile
 from salesatlas.reports import best_sellers as view
 from salesatlas.reports.sql import winners
 from salesatlas.reports.stored import open_warehouse
-from salesatlas.schema import CHANGES, LINES, ORDERS, PRODUCTS, Field, Table, key
+from salesatlas.schema import CHANGES, FACT_SALES, LINES, ORDERS, PRODUCTS, Field, Table, key
 from salesatlas.sources.tables import Sources, open_table
 from salesatlas.storage import upsert
 from salesatlas.storage.files import total_bytes
@@ -365,3 +365,11 @@ def test_holdings_do_not_gather_the_orders_of_a_customer(spark, store, sources,
     held = holdings.province_holdings(draft, spark.range(1).toDF("clienteid"))
     assert "clienteid" not in shuffle_keys(held)
     assert_rows(held.agg(F.sum("amount"), F.sum("given_amount")), [(40, 30)])
+
+
+def test_reconciling_sums_the_lines_of_an_order_before_joining_it(spark, scattered):
+    sold = table(spark, LINES, [(n, [1, 2, None][n % 3], 1, 1, Decimal(1)) for n in range(300)])
+    orders = table(spark, ORDERS, [(1, 1, None, None, Decimal(50))])
+    totals = reconcile(sold, orders, FACT_SALES.empty(spark))
+    assert re.search(r"keys=\[pedidoid#\w+\], functions=\[partial_sum", final_plan(totals))
+    assert_rows(totals.select("source_gross", "source_net"), [(300, 250)])
