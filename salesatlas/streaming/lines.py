@@ -34,13 +34,15 @@ from salesatlas.storage.upsert import BROADCAST_KEYS, add_totals, replace_groups
 from salesatlas.streaming.runner import merge_stream
 from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.facts import SALE, keyed_sales
-from salesatlas.warehouse.sales import AMOUNT, UNITS, dated_orders, located_sales
+from salesatlas.warehouse.sales import AMOUNT, UNITS, dated_orders, located_sales, sales_measures
 
 log = logging.getLogger(__name__)
 
 # The other tables, or a function that opens them anew so that a running stream sees them grow.
 Standing = Sources | Callable[[], Sources]
 
+_LINKS = ("tiempoid", "ubicacionid", "categoriaid", *MONTH)
+
 
 class Ledger(NamedTuple):
     """The keys of all lines that a stream has `seen`, and the lines that are still `waiting`."""
@@ -50,7 +52,7 @@ class Ledger(NamedTuple):
 
     @classmethod
     def of(cls, stream: str) -> Ledger:
-        seen = Table(f"lines_in_{stream}", LINES.fields[:1], sort_by=(LINES.key,))
+        seen = Table(f"lines_in_{stream}", LINES.fields[:1], sort_by=(LINES.key,), compact=True)
         return cls(seen, Table(f"lines_waiting_for_{stream}", LINES.fields))
 
 
@@ -71,8 +73,11 @@ def stream_facts(
     def merge_batch(draft: Draft, batch: DataFrame) -> None:
         arrived, orders = _admit(draft, FACTS_LEDGER, batch, sources)
         load_dimensions(draft, arrived, partial=True)
-        sales = keyed_sales(arrived, draft)
-        add_totals(draft, FACT_SALES, sales, SALE, [UNITS, AMOUNT], orders.may_hold("pedidoid"))
+        # The join with orders has brought each order's lines together, so this takes no shuffle.
+        links = (F.first(name).alias(name) for name in _LINKS)
+        sales = keyed_sales(arrived, draft).groupBy(*SALE).agg(*sales_measures(), *links)
+        in_reach = orders.may_hold("pedidoid")
+        add_totals(draft, FACT_SALES, sales, SALE, [UNITS, AMOUNT], in_reach, known_unique=True)
 
     return merge_stream(lines, store, "facts", merge_batch, every, owns=[FACT_SALES])
 
@@ -137,12 +142,14 @@ def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """One line for each key of a batch that isn't `seen`. Only repeats are shuffled whole."""
     key = LINES.key
     delivered = stage(batch, compact=True)
-    repeated, known = run_together(
+    (repeated, repeated_count), (known, known_count) = run_together(
         batch.sparkSession,
         lambda: stage_counted(delivered.groupBy(key).count().where("count > 1").select(key)),
         lambda: stage_counted(KeySet(delivered, key).pick(seen, key)),
     )
-    repeated, known = KeyFilter(*repeated), KeyFilter(*known)
+    if not (repeated_count or known_count):
+        return delivered
+    repeated, known = KeyFilter(repeated, repeated_count), KeyFilter(known, known_count)
     single = repeated.drop(delivered.dropna(subset=key), key)
     copies = repeated.keep(delivered, key).union(delivered.where(F.isnull(key)))
     return stage(known.drop(single.union(copies.dropDuplicates([key])), key), compact=True)

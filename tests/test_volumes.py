@@ -373,3 +373,25 @@ def test_reconciling_sums_the_lines_of_an_order_before_joining_it(spark, scatter
     totals = reconcile(sold, orders, FACT_SALES.empty(spark))
     assert re.search(r"keys=\[pedidoid#\w+\], functions=\[partial_sum", final_plan(totals))
     assert_rows(totals.select("source_gross", "source_net"), [(300, 250)])
+
+
+def test_a_stream_sums_again_only_the_sales_that_batches_share(
+    spark, store, sources, tmp_path, monkeypatch
+):
+    summed_again, union_all = [], upsert.union_all
+
+    def counting(summed, *others):
+        summed_again.append(summed.count())
+        return union_all(summed, *others)
+
+    monkeypatch.setattr(upsert, "union_all", counting)
+    orders = table(spark, ORDERS, [(n, 1, None, datetime(2024, 1, 1)) for n in range(20)])
+    inbox = str(tmp_path / "inbox")
+    for batch in (range(21), range(21, 40)):
+        sold = table(spark, LINES, [(n, n // 2, 1, 1, Decimal(3)) for n in batch])
+        sold.coalesce(1).write.mode("append").parquet(inbox)
+        arriving = arriving_files(spark, inbox, LINES)
+        lines.stream_facts(arriving, sources.replacing(orders=orders), store).awaitTermination()
+    stored = store.snapshot().read(FACT_SALES).select("pedidoid", "cantidadvendida", "montototal")
+    assert_rows(stored, [(n, 2, 6) for n in range(20)])
+    assert summed_again == [0, 1]
