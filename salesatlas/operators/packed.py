@@ -99,8 +99,9 @@ class HashFilter:
 class Lookup:
     """A frame of two bigint columns, a key and a value, to be joined to many rows.
 
-    `in_place` says that it is packed, so that those are not shuffled. It is left to Spark if it is
-    small, too large or scattered, or repeats a key, and in a session that broadcasts no tables.
+    `in_place` says that it is packed, so that those are not shuffled. A few pairs are broadcast as
+    they are. More are left to Spark if they are too many or scattered, or repeat a key, and so are
+    any in a session that broadcasts no tables.
     """
 
     def __init__(self, pairs: DataFrame, key: str):
@@ -109,6 +110,10 @@ class Lookup:
         self._blocks = self._pack()
         self.in_place = self._blocks is not None
 
+    @staticmethod
+    def suits(pairs: DataFrame) -> bool:
+        return [data_type for _, data_type in pairs.dtypes] == ["bigint", "bigint"]
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows with the value for their key, by an 'inner' or a 'left' join."""
         if not self.in_place:
@@ -130,6 +135,7 @@ class Lookup:
         sizes = pairs.agg(F.count("*"), F.approx_count_distinct(block), magnitude)
         count, blocks, largest = sizes.first()
         if count <= FEW_KEYS:
+            self._pairs = F.broadcast(pairs)
             return None
         width = min(width for width in _SLOT_TYPES if largest.bit_length() < 8 * width)
         if blocks * _LOOKUP_SLOTS * width > MAX_BYTES:

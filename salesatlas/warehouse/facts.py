@@ -95,10 +95,14 @@ def load_fact_sales(
         orders = _differing_orders(stored, derive_facts(sources, draft))
         among = orders.pick(stored, "pedidoid").unionByName(stored.where("pedidoid IS NULL"))
         sources = sources.for_orders(orders)
+    derived = derive_facts(sources, draft)
+    if rule is Rule.RESTATE and draft.has_rows(FACT_SALES):
+        # Matching needs this shuffle anyway. After it, no task both sums and checks for repeats.
+        derived = derived.repartition(*SALE)
     return merge_into(
         draft,
         FACT_SALES,
-        derive_facts(sources, draft),
+        derived,
         on=SALE if rule is Rule.RESTATE else PLACED_SALE,
         among=among,
         drop_unmatched=rule is Rule.MIRROR,

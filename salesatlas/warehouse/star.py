@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.operators.packed import Lookup
 from salesatlas.schema import DIM_CATEGORY, DIM_LOCATION, DIM_PRODUCT, DIM_TIME, FACT_SALES, Table
 from salesatlas.storage.store import Snapshot
 from salesatlas.warehouse.sales import AMOUNT, UNITS
@@ -50,10 +51,15 @@ def star_join(star: Star, *columns: str) -> DataFrame:
     for key, dimension in dimensions.items():
         offered = set(dimension.columns) - set(star.facts.columns)
         if wanted := [name for name in columns if name in offered]:
-            joined = joined.join(dimension.selectExpr(key, *wanted), key)
+            joined = _with_members(joined, dimension.selectExpr(key, *wanted), key)
     return joined.selectExpr(*columns)
 
 
+def _with_members(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Members that only give one key for another are looked up, so the facts stay in place."""
+    return Lookup(members, key).join(facts) if Lookup.suits(members) else facts.join(members, key)
+
+
 def labelled_facts(star: Star, *columns: str) -> DataFrame:
     """The values of each fact, its upper-cased `categoria` and any further columns."""
     facts = star_join(star, *FACT_VALUES, "categoria", *columns)

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from itertools import permutations
@@ -21,7 +22,7 @@ from salesatlas.quality.warehouse import fact_health, reconcile
 from salesatlas.reports import best_sellers as view
 from salesatlas.reports.sql import winners
 from salesatlas.reports.stored import open_warehouse
-from salesatlas.schema import CHANGES, FACT_SALES, LINES, ORDERS, PRODUCTS, Field, Table, key
+from salesatlas.schema import CHANGES, FACT_SALES, LINES, ORDERS, PRODUCTS, STAR, Field, Table, key
 from salesatlas.sources.tables import Sources, open_table
 from salesatlas.storage import upsert
 from salesatlas.storage.files import total_bytes
@@ -32,6 +33,7 @@ from salesatlas.warehouse import facts, impact, load
 from salesatlas.warehouse.dimensions import load_dimensions
 from salesatlas.warehouse.load import load_warehouse
 from salesatlas.warehouse.sql import SALES
+from salesatlas.warehouse.star import Star, star_join
 from tests.support.awkward import TABLES
 from tests.support.frames import assert_matches_sql, assert_rows, final_plan, settings, table
 
@@ -395,3 +397,17 @@ def test_a_stream_sums_again_only_the_sales_that_batches_share(
     stored = store.snapshot().read(FACT_SALES).select("pedidoid", "cantidadvendida", "montototal")
     assert_rows(stored, [(n, 2, 6) for n in range(20)])
     assert summed_again == [0, 1]
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_facts_are_given_their_city_without_being_shuffled(spark, many_keys, monkeypatch, few):
+    monkeypatch.setattr(packed, "FEW_KEYS", few)
+    location_key = "shiftleft(id % 3, 33) + id AS ubicacionid"
+    star = replace(
+        Star(*(declared.empty(spark) for declared in (FACT_SALES, *STAR[:-1]))),
+        facts=spark.range(210).selectExpr("id AS factid", location_key),
+        location=spark.range(200).selectExpr(location_key, "nullif(id * 7, 0) AS ciudadid"),
+    )
+    found = star_join(star, "factid", "ciudadid")
+    assert_rows(found, [(n, n * 7 or None) for n in range(200)])
+    assert not shuffle_keys(found)
