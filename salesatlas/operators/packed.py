@@ -119,11 +119,22 @@ class Lookup:
         if not self.in_place:
             return rows.join(self._pairs, self._key, how)
         key = F.col(self._key)
+        others = (name for name in rows.columns if name != self._key)
+        return self._unpack(rows, key, how, key, *others)
+
+    def follow(self, rows: DataFrame, link: str) -> DataFrame:
+        """Add the key and value of the pair that a column names; both are null without one."""
+        key = F.col(link)
+        if not self.in_place:
+            return rows.join(self._pairs, key == F.col(self._key), "left")
+        found = F.when(F.col("_known").isNotNull(), key).alias(self._key)
+        return self._unpack(rows, key, "left", *rows.columns, found)
+
+    def _unpack(self, rows: DataFrame, key: Column, how: str, *kept: Column | str) -> DataFrame:
         in_block = F.shiftright(key, _LOOKUP_SHIFT) == F.col("_block")
         is_known = F.col("_known").bitwiseAND(_bit(key)) != 0
-        others = (name for name in rows.columns if name != self._key)
         return rows.join(F.broadcast(self._blocks), in_block & is_known, how).select(
-            key, *others, F.col("_values")[_slot(key)].cast("bigint").alias(self._value)
+            *kept, F.col("_values")[_slot(key)].cast("bigint").alias(self._value)
         )
 
     def _pack(self) -> DataFrame | None:

@@ -96,6 +96,8 @@ def _with_home_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _with_city(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    if Lookup.suits(cities):
+        return Lookup(cities, "ciudadid").follow(rows, "_home").drop("_home")
     return rows.join(cities, F.col("_home") == F.col("ciudadid"), "left").drop("_home")
 
 

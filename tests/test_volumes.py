@@ -411,3 +411,19 @@ def test_facts_are_given_their_city_without_being_shuffled(spark, many_keys, mon
     found = star_join(star, "factid", "ciudadid")
     assert_rows(found, [(n, n * 7 or None) for n in range(200)])
     assert not shuffle_keys(found)
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_orders_are_located_without_being_shuffled(spark, many_keys, monkeypatch, few):
+    monkeypatch.setattr(packed, "FEW_KEYS", few)
+    # Customer 0 has no city, that of 4 has left the catalog, that of 5 is unknown, and so is 6.
+    given = Sources(
+        customers=spark.range(6).selectExpr("id AS clienteid", "nullif(id, 0) AS ciudadid"),
+        cities=spark.range(4).toDF("ciudadid"),
+    )
+    locations = spark.range(5).selectExpr("id AS ciudadid", "id + 10 AS ubicacionid")
+    orders = spark.range(70).selectExpr("id % 7 AS clienteid")
+    located = facts.resolve_location(orders, given, locations)
+    expected = [(n, n, n + 10) for n in (1, 2, 3)] + [(n, None, 0) for n in (0, 4, 5, 6)]
+    assert_rows(located, expected * 10)
+    assert not shuffle_keys(located) & {"clienteid", "_home"}
