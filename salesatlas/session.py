@@ -25,6 +25,7 @@ TASK_SIZES = {
 }
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 INPUT_BYTES_PER_PARTITION = 8 << 20
+ROWS_PER_PARTITION = 500_000
 _CHOSEN_PARTITIONS = "salesatlas.initialPartitionNum"
 
 SETTINGS = {
@@ -52,16 +53,18 @@ def allow_skew_splits(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_SKEWED_JOINS, "true")
 
 
-def size_tasks(spark: SparkSession, input_bytes: int) -> None:
+def size_tasks(spark: SparkSession, input_bytes: int = 0, rows: int = 0) -> None:
     """Have larger input make more tasks, not larger ones, unless the session says otherwise.
 
     Adaptive execution merges shuffle partitions but doesn't divide them, so there must be enough.
+    Give the `rows` where they are known: their bytes on disk depend on how well they compress.
     """
     conf = spark.conf
     for name, size in TASK_SIZES.items():
         if conf.get(name, None) is None:
             conf.set(name, size)
-    initial, needed = conf.get(INITIAL_PARTITIONS, None), input_bytes // INPUT_BYTES_PER_PARTITION
+    needed = max(input_bytes // INPUT_BYTES_PER_PARTITION, rows // ROWS_PER_PARTITION)
+    initial = conf.get(INITIAL_PARTITIONS, None)
     ours = initial in (None, conf.get(_CHOSEN_PARTITIONS, None))
     if ours and needed > int(initial or conf.get("spark.sql.shuffle.partitions")):
         conf.set(INITIAL_PARTITIONS, str(needed))

@@ -20,6 +20,7 @@ from salesatlas.schema import (
     MONTH,
     UNKNOWN_LOCATION_KEY,
 )
+from salesatlas.session import size_tasks
 from salesatlas.sources.tables import Sources
 from salesatlas.storage.scratch import stage
 from salesatlas.storage.store import Draft, Snapshot
@@ -90,6 +91,8 @@ def load_fact_sales(
     `among` and the returned differences are as in `merge_into`. Without `among`, all facts are
     compared order by order first, and only those of orders that differ are matched one by one.
     """
+    if among is None:
+        size_tasks(draft.spark, rows=sources.lines.count())
     if among is None and draft.has_rows(FACT_SALES):
         stored = draft.read(FACT_SALES)
         orders = _differing_orders(stored, derive_facts(sources, draft))

@@ -16,9 +16,9 @@ from salesatlas.operators.key_sets import KeySet
 from salesatlas.operators.merge import INSERTED, KEPT, OUTCOME, UNCHANGED, UPDATED
 from salesatlas.operators.packed import KeyFilter
 from salesatlas.schema import CONTROL, DIM_PRODUCT, FACT_SALES, ORDERS, PRODUCTS
-from salesatlas.session import run_together
+from salesatlas.session import run_together, size_tasks
 from salesatlas.sources.tables import Sources
-from salesatlas.storage.scratch import stage
+from salesatlas.storage.scratch import stage, stage_counted
 from salesatlas.storage.store import Draft, Store
 from salesatlas.warehouse.control import SALES_PROCESS, last_run, mark_run
 from salesatlas.warehouse.dimensions import load_dimensions
@@ -98,11 +98,12 @@ def load_incremental(
         def of_these_orders(facts: DataFrame) -> DataFrame:
             return keys.pick(facts.where(in_reach), "pedidoid")
 
-        lines, _ = run_together(
+        (lines, line_count), _ = run_together(
             store.spark,
-            lambda: stage(keys.pick(sources.lines, ORDERS.key)),
+            lambda: stage_counted(keys.pick(sources.lines, ORDERS.key)),
             lambda: record_run(draft, process, orders, at),
         )
+        size_tasks(store.spark, rows=line_count)
         products = stage(_sold_or_new(sources.products, lines, draft.read(DIM_PRODUCT)))
         recent = sources.replacing(orders=orders, lines=lines, products=products)
         load_dimensions(draft, recent, partial=True)

@@ -26,7 +26,7 @@ from salesatlas.schema import CHANGES, FACT_SALES, LINES, ORDERS, PRODUCTS, STAR
 from salesatlas.sources.tables import Sources, open_table
 from salesatlas.storage import upsert
 from salesatlas.storage.files import total_bytes
-from salesatlas.storage.store import Draft
+from salesatlas.storage.store import Draft, Store
 from salesatlas.streaming import lines
 from salesatlas.streaming.runner import arriving_files
 from salesatlas.warehouse import facts, impact, load
@@ -427,3 +427,27 @@ def test_orders_are_located_without_being_shuffled(spark, many_keys, monkeypatch
     expected = [(n, n, n + 10) for n in (1, 2, 3)] + [(n, None, 0) for n in (0, 4, 5, 6)]
     assert_rows(located, expected * 10)
     assert not shuffle_keys(located) & {"clienteid", "_home"}
+
+
+def test_the_tasks_of_a_load_are_bounded_however_few_bytes_its_lines_take(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 1000, raising=False)
+    loader, sizes = spark.newSession(), []
+    loader.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    loader.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    loader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def counting(draft, declared, derived, **options):
+        sizes.extend(row[1] for row in derived.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(facts, "merge_into", counting)
+    numbers = loader.range(32_000, numPartitions=2).toDF(ORDERS.key)
+    given = Sources.open(loader, awkward_dir).replacing(
+        lines=LINES.conform(numbers.selectExpr("*", "1 productoid")),
+        orders=ORDERS.conform(numbers.selectExpr("*", "1 clienteid", "'2024-01-01' fechaorden")),
+    )
+    with Store(loader, str(tmp_path / "store")).edit() as draft:
+        load_dimensions(draft, given)
+        facts.load_fact_sales(draft, given)
+    assert sum(sizes) == 32_000 and max(sizes) < 1500
