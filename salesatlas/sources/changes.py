@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesatlas.operators.packed import KeyFilter
 from salesatlas.operators.rows import dedup_last
 from salesatlas.schema import CHANGEABLE, CHANGES, Table
+from salesatlas.storage.scratch import stage_counted
 
 
 def is_for(table: Table) -> Column:
@@ -69,5 +70,9 @@ def overlay(rows: DataFrame, newer: DataFrame, table: Table, count: int | None =
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    """A table in which the latest change to each key has replaced or added the row."""
-    return overlay(rows, latest_changes(changes, table), table)
+    """A table in which the latest change to each key has replaced or added the row.
+
+    The latest changes are worked out here, once, and laid over the other rows where those are.
+    """
+    newer, count = stage_counted(latest_changes(changes, table))
+    return overlay(rows, newer, table, count)

@@ -23,6 +23,7 @@ from salesatlas.reports import best_sellers as view
 from salesatlas.reports.sql import winners
 from salesatlas.reports.stored import open_warehouse
 from salesatlas.schema import CHANGES, FACT_SALES, LINES, ORDERS, PRODUCTS, STAR, Field, Table, key
+from salesatlas.sources.changes import apply_changes
 from salesatlas.sources.tables import Sources, open_table
 from salesatlas.storage import upsert
 from salesatlas.storage.files import total_bytes
@@ -451,3 +452,13 @@ def test_the_tasks_of_a_load_are_bounded_however_few_bytes_its_lines_take(
         load_dimensions(draft, given)
         facts.load_fact_sales(draft, given)
     assert sum(sizes) == 32_000 and max(sizes) < 1500
+
+
+def test_changes_to_one_table_leave_its_other_rows_in_place(spark, many_keys):
+    orders = ORDERS.conform(spark.range(100).selectExpr("id AS ordenid", "0 AS clienteid"))
+    changes = spark.range(1, 21).selectExpr(
+        "id AS cambioid", f"'{ORDERS.name}' AS tabla", "95 + id % 10 AS ordenid", "id AS clienteid"
+    )
+    later = apply_changes(orders, CHANGES.conform(changes), ORDERS).select("ordenid", "clienteid")
+    assert_rows(later, [(n, 0) for n in range(95)] + [(95 + n % 10, n) for n in range(11, 21)])
+    assert not shuffle_keys(later)
