@@ -41,6 +41,7 @@ from salesatlas.warehouse.sales import (
     located_sales,
     order_totals,
     sales_lines,
+    sales_measures,
 )
 from salesatlas.warehouse.star import Star, star_join
 
@@ -183,7 +184,9 @@ def sales_by_canton(spark: SparkSession, data_dir: str) -> DataFrame:
         fill_location_areas(draft, sources.cities, hierarchy, city_parishes)
     star = Star.read(store.snapshot())
     locations = star.location.join(draft.read(CITY_PLACEMENTS), "ciudadid", "left")
-    star = replace(star, location=locations.fillna({"placement": "no_city"}))
+    # Summed first, the facts of a large city don't all meet in one task of the join.
+    totals = star.facts.groupBy("ubicacionid").agg(*sales_measures())
+    star = replace(star, facts=totals, location=locations.fillna({"placement": "no_city"}))
     sales = star_join(star, "provincia", "cantonid", "canton", "placement", UNITS, AMOUNT)
     return revenue.sales_by_canton(sales)
 

@@ -20,6 +20,7 @@ from salesatlas.plans import holdings
 from salesatlas.quality import constraints
 from salesatlas.quality.warehouse import fact_health, reconcile
 from salesatlas.reports import best_sellers as view
+from salesatlas.reports.queries import sales_by_canton
 from salesatlas.reports.sql import winners
 from salesatlas.reports.stored import open_warehouse
 from salesatlas.schema import CHANGES, FACT_SALES, LINES, ORDERS, PRODUCTS, STAR, Field, Table, key
@@ -462,3 +463,8 @@ def test_changes_to_one_table_leave_its_other_rows_in_place(spark, many_keys):
     later = apply_changes(orders, CHANGES.conform(changes), ORDERS).select("ordenid", "clienteid")
     assert_rows(later, [(n, 0) for n in range(95)] + [(95 + n % 10, n) for n in range(11, 21)])
     assert not shuffle_keys(later)
+
+
+def test_facts_are_summed_per_location_before_they_meet_their_canton(spark, awkward_dir, scattered):
+    plan = final_plan(sales_by_canton(spark, awkward_dir))
+    assert re.search(r"keys=\[ubicacionid#\w+\], functions=\[partial_sum", plan)
